@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests import awkward_data
+from tests.support import add_to_data_dir
 from tillhouse import Warehouse, build_session
 
 
@@ -35,3 +37,18 @@ def samples() -> Path:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return add_to_data_dir(tmp_path_factory.mktemp("awkward"), awkward_data.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return add_to_data_dir(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def sample(samples) -> str:
+    return str(samples / "sf0.01")

@@ -18,7 +18,7 @@ from tillhouse.plans.warehouse import AUDIT, Warehouse
 from tillhouse.session import run_together
 from tillhouse.sources.extracts import extract_stamp, read_extract
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import BATCH, AppendTable, VersionedTable
+from tillhouse.sources.tables import AppendTable, VersionedTable
 from tillhouse.sources.uploads import Uploads, read_csv_lines
 
 STARTING_BATCH = "start"
@@ -138,10 +138,10 @@ def rows_per_upload(warehouse: Warehouse) -> DataFrame:
     """Count, from bronze itself, the rows and null cells that each loaded upload left there."""
     rows = stack(
         warehouse.bronze(feed)
-        .read(BATCH)
+        .read(batch="string")
         .select(
             F.lit(feed.table).alias("table_name"),
-            F.col(BATCH).alias("fingerprint"),
+            F.col("batch").alias("fingerprint"),
             null_cells(feed.columns).alias("nulls"),
         )
         for feed in FEEDS

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from typing import TypeVar
 from uuid import uuid4
 
@@ -11,13 +12,16 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from tillhouse.feeds import FEEDS, PRODUCTS, SALES_DATES, Feed, Layer
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import AppendTable, StoredTable, VersionedTable, sql_string
+from tillhouse.sources.tables import AppendTable, PartitionedTable, StoredTable, VersionedTable, sql_string
 
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 AUDIT = "audit"
 
+TABLE_FILE = "_table.json"
+TABLE_KINDS = {kind.__name__: kind for kind in (AppendTable, VersionedTable, PartitionedTable)}
+
 Table = TypeVar("Table", bound=StoredTable)
 Versioned = TypeVar("Versioned", bound=VersionedTable)
 
@@ -67,7 +71,10 @@ class Warehouse:
         full_name = f"{self.schema(layer)}.{name}"
         if full_name not in self._tables:
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._tables[full_name] = kind(full_name, self.root / layer / name, columns)
+            table = kind(full_name, self.root / layer / name, columns)
+            if not (table.folder / TABLE_FILE).exists():
+                table.folder.write_text(TABLE_FILE, json.dumps({"kind": kind.__name__, "columns": columns.toDDL()}))
+            self._tables[full_name] = table
         return self._tables[full_name]
 
     def table_starting_as(self, kind: type[Versioned], layer: str, name: str, rows: DataFrame) -> Versioned:
@@ -99,3 +106,12 @@ class Warehouse:
         for feed in FEEDS:
             self.bronze(feed)
             self.silver(feed)
+
+    def open_tables(self) -> None:
+        """Show every table stored under the root in this session's catalog."""
+        for layer in (BRONZE, SILVER, GOLD, AUDIT):
+            for name in (self.root / layer).children():
+                folder = self.root / layer / name
+                if (folder / TABLE_FILE).exists():
+                    described = json.loads(folder.read_text(TABLE_FILE))
+                    self.table(TABLE_KINDS[described["kind"]], layer, name, described["columns"])

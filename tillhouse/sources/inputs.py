@@ -1,4 +1,7 @@
-"""A data folder: one Parquet file or folder per raw feed, plus the two landing tables."""
+"""A data folder: a Parquet file or folder ``<table>.parquet`` for each raw feed and landing table.
+
+The root of a warehouse can serve as a data folder too. Its bronze tables are then the raw feeds.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.feeds import FEEDS, Feed, Layer
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.uploads import FILES_SCHEMA, LINES_SCHEMA, Uploads
 
 LANDING_FILES = "landing_files"
@@ -21,8 +25,15 @@ DEFAULT_AS_OF = date(2025, 1, 1)
 MICRO_BATCH_BYTES = 1 << 40
 
 
+def _place(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where in ``data_dir`` a table lies."""
+    in_warehouse = f"{'audit' if table in (LANDING_FILES, LANDING_LINES) else 'bronze'}/{table}"
+    return in_warehouse if (Folder(spark, data_dir) / in_warehouse).exists() else f"{table}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+    rows = spark.read.schema(schema).parquet(f"{data_dir}/{_place(spark, data_dir, table)}")
+    return rows.select(*schema.names)
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -45,8 +56,9 @@ def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:
 
 def _stream(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
     # The file source refuses a path that names one file, but accepts a pattern that matches it.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(pattern)
+    parent, _, name = f"{data_dir}/{_place(spark, data_dir, table)}".rpartition("/")
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=MICRO_BATCH_BYTES, recursiveFileLookup=True)
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.folders import Folder
 
@@ -38,9 +38,13 @@ class StoredTable:
         self.schema = schema.toNullable()
 
     def stage(self, rows: DataFrame, *split_by: str) -> Folder:
-        """Write rows where no reader looks, in one subfolder per value of ``split_by``."""
+        """Write rows where no reader looks, in one subfolder per value of ``split_by``.
+
+        Columns that start with an underscore are kept in the files, but are not part of the table.
+        """
         staged = Folder(self.spark, f"{self.folder.uri}{STAGING_SUFFIX}") / uuid4().hex
-        columns = dict.fromkeys([*self.schema.names, *split_by])
+        lineage = [name for name in rows.columns if name.startswith("_")]
+        columns = dict.fromkeys([*self.schema.names, *lineage, *split_by])
         rows.select(*columns).write.partitionBy(*split_by).parquet(staged.uri)
         return staged
 
@@ -82,10 +86,11 @@ class AppendTable(StoredTable):
         staged.create().rename(self.folder / f"{BATCH}={batch}")
         self.spark.catalog.refreshTable(self.name)
 
-    def read(self, *folder_columns: str) -> DataFrame:
-        """The rows as of now, plus ``batch`` or ``split_by`` columns, whose filters skip folders."""
-        labels = [StructField(name, StringType()) for name in folder_columns]
-        schema = StructType([*self.schema, *labels])
+    def read(self, **extra_types: str) -> DataFrame:
+        """The rows as of now. Name ``batch``, a ``split_by`` or a lineage column with its type to get it too."""
+        schema = StructType(list(self.schema))
+        for name, data_type in extra_types.items():
+            schema.add(name, data_type)
         return self.spark.read.schema(schema).parquet(self.folder.uri).select(*schema.names)
 
 

@@ -34,17 +34,12 @@ def ingest_lines(warehouse: Warehouse, uploads: Uploads) -> None:
     def store(lines: DataFrame, batch: str) -> None:
         checked = Uploads(uploads.files, lines).checked_lines().persist()
         valid = checked.where("reason IS NULL")
-        writes = [(quarantine, checked.where("reason IS NOT NULL"), [])] + [
-            (table, read_csv_lines(valid.where(F.col("table_name") == feed.table), feed), ["file_id"])
-            for feed, table in bronze.items()
-        ]
-
-        def append(write: tuple[AppendTable, DataFrame, list[str]]) -> None:
-            table, rows, split_by = write
-            table.append(batch, rows, *split_by)
-
+        rows = {quarantine: checked.where("reason IS NOT NULL")}
+        for feed, table in bronze.items():
+            typed = read_csv_lines(valid.where(F.col("table_name") == feed.table), feed)
+            rows[table] = typed.withColumnRenamed("file_id", "_file_id")
         try:
-            run_together(lines.sparkSession, append, writes)
+            run_together(lines.sparkSession, lambda table: table.append(batch, rows[table]), rows)
         finally:
             checked.unpersist()
 
@@ -55,10 +50,10 @@ def ingested_per_file(warehouse: Warehouse) -> DataFrame:
     """Count, from the stored tables, the rows, rejects and null cells that each upload left."""
     appended = [
         warehouse.bronze(feed)
-        .read("file_id")
-        .where("file_id IS NOT NULL")
+        .read(_file_id="long")
+        .where("_file_id IS NOT NULL")
         .select(
-            F.col("file_id").cast("bigint"),
+            F.col("_file_id").alias("file_id"),
             F.lit(feed.table).alias("table_name"),
             null_cells(feed.columns).alias("nulls"),
         )

@@ -66,7 +66,7 @@ def append_first_occurrences(warehouse: Warehouse, line_stream: DataFrame) -> Ap
     def store(lines: DataFrame, batch: str) -> None:
         if table.batches():
             months = [row.month for row in lines.select("month").distinct().collect()]
-            fresh = lines.subtract(table.read("month").where(F.col("month").isin(months)))
+            fresh = lines.subtract(table.read(month="string").where(F.col("month").isin(months)))
         else:
             fresh = lines.distinct()
         table.append(batch, fresh.hint("rebalance", "month"), "month")
