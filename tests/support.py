@@ -6,12 +6,15 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +22,7 @@ from pyspark.sql.types import StructType
 from tillhouse import Warehouse
 from tillhouse.feeds import FEEDS
 from tillhouse.plain_sql import plain_sql
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import LANDING_FILES, LANDING_LINES
 from tillhouse.sources.uploads import FILES_SCHEMA, LINES_SCHEMA, Uploads
 
@@ -117,6 +121,20 @@ def settings(spark: SparkSession, values: Mapping[str, object]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def crash_on_commit(table: str, survives: int = 0):
+    """Expect the block to die when it commits to ``table``, after ``survives`` successful commits."""
+    rename, commits = Folder.rename, count()
+
+    def crashing(self: Folder, target: Folder) -> None:
+        if f"/{table}/" in target.uri and next(commits) >= survives:
+            raise OSError("simulated crash")
+        rename(self, target)
+
+    with patch.object(Folder, "rename", crashing), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan after adaptive execution has had its say."""
     rows.collect()

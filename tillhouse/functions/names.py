@@ -15,11 +15,19 @@ def _base_letters() -> dict[str, str]:
     return {letter: base for letter, base in bases.items() if letter.islower() and base != letter}
 
 
+def _folded(name: Column) -> Column:
+    bases = _base_letters()
+    return F.translate(F.regexp_replace(F.lower(name), r"\p{M}", ""), "".join(bases), "".join(bases.values()))
+
+
 def comparable_name(name: Column) -> Column:
     """Just the letters, in lower case and without accents; null if there are none."""
-    bases = _base_letters()
-    letters = F.regexp_replace(F.lower(name), r"\P{L}", "")
-    return F.nullif(F.translate(letters, "".join(bases), "".join(bases.values())), F.lit(""))
+    return F.nullif(F.regexp_replace(_folded(name), r"\P{L}", ""), F.lit(""))
+
+
+def name_words(name: Column) -> Column:
+    """The comparable parts of a name such as ``Quill-van Fenn``, without initials and short particles."""
+    return F.regexp_extract_all(_folded(name), F.lit(r"\p{L}{4,}"), 0)
 
 
 def typo_variants(name: Column) -> Column:

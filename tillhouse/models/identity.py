@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import UNKNOWN
-from tillhouse.functions.names import comparable_name, typo_variants
+from tillhouse.functions.names import comparable_name, name_words, typo_variants
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.history import first_per_key
 from tillhouse.operators.joins import look_up, stack
@@ -63,35 +63,36 @@ def likely_duplicates(customers: DataFrame) -> DataFrame:
 
     There is one row per suspect id, with its strongest ``evidence``:
 
-    * ``name_birthdate_country``: one name is equal and the other at most one typing slip away,
-      and birth date and country are equal.
-    * ``name_birthdate``: the same, but with the country unknown for one or both.
+    * ``name_birthdate_country``: one name, the birth date and the country are equal, and the other
+      name is at most one typing slip away or has a word in common.
+    * ``name_birthdate``: the same, but with a country unknown.
+    * ``one_name_birthdate_country``: the same as the first, but with the other name missing.
     * ``name_country``: both names and the country are equal, with a birth date unknown.
 
-    The last two apply only if the namesakes do not contradict each other in what is known.
+    The last three apply only if the look-alikes do not contradict each other in what is known.
     """
     people = materialize(
         customers.select(
             "customer_id",
             F.expr("IF(trim(customer_number) != '', customer_number, 'id ' || customer_id)").alias("number"),
             F.concat_ws(" ", "first_name", "last_name").alias("name"),
+            "first_name",
+            "last_name",
             comparable_name(F.col("first_name")).alias("first"),
             comparable_name(F.col("last_name")).alias("last"),
             "birthdate",
             F.nullif("country", F.lit(UNKNOWN)).alias("country"),
         )
-    ).dropna(subset=["first", "last"])
-
-    either_name = F.expr("stack(2, 'first', first, last, 'last', last, first) AS (part, intact, other)")
-    same_birth = ["birthdate", "part", "intact"]
-    variants = materialize(
-        _in_mixed_groups(people.dropna(subset="birthdate").select("*", either_name), same_birth)
-        .drop("head")
-        .withColumn("variant", F.explode(typo_variants(F.col("other"))))
     )
+    either_name = F.expr("stack(2, 1, first, last, last_name, 2, last, first, first_name) AS (part, intact, other, raw)")
+    block = ["birthdate", "part", "intact"]
+    # Few people share a birth date and a name, so only those have their other name's variants spelled out.
+    alike = materialize(_in_mixed_groups(people.select("*", either_name), block).drop("head"))
+    variants = alike.withColumn("variant", F.explode(F.array_union(typo_variants(F.col("other")), name_words(F.col("raw")))))
     evidence = {
-        "name_birthdate_country": _in_mixed_groups(variants, [*same_birth, "variant", "country"]),
-        "name_birthdate": _in_mixed_groups(variants, [*same_birth, "variant"], agree_on="country"),
+        "name_birthdate_country": _in_mixed_groups(variants, [*block, "variant", "country"]),
+        "name_birthdate": _in_mixed_groups(variants, [*block, "variant"], agree_on="country"),
+        "one_name_birthdate_country": _in_mixed_groups(alike, [*block, "country"], agree_on="other"),
         "name_country": _in_mixed_groups(people, ["first", "last", "country"], agree_on="birthdate"),
     }
     links = stack(

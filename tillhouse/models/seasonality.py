@@ -28,6 +28,7 @@ LEVEL_DAYS = 365
 # counts as much as the shared season.
 OWN_SEASON_UNITS = 3000
 NEIGHBOUR_DAYS = 45
+WILD_DAY_FACTOR = 4
 MAD_TO_DEVIATION = 1.4826
 
 
@@ -189,13 +190,17 @@ def sales_anomalies(star: Star, threshold: float = 5.0) -> DataFrame:
         in_lines = F.try_divide(F.greatest(F.col(column), F.lit(0)), F.col("per_line"))
         return 2 * F.sqrt(in_lines + 0.375)
 
-    level = F.try_divide(on_other_days("actual"), on_other_days("typical"))
+    # One wild day must not raise what is expected of its neighbours, so its part in their level is limited.
+    usual = F.col("typical") * F.median(F.when(F.col("actual") > 0, F.col("actual") / F.col("typical"))).over(series)
+    tamed = F.least(F.greatest("actual", F.lit(0)), WILD_DAY_FACTOR * usual)
+    level = F.try_divide(on_other_days("tamed"), on_other_days("typical"))
     deviation = F.greatest(F.median(F.abs("residual")).over(series) * MAD_TO_DEVIATION, F.lit(1.0))
     return (
         _with_every_trading_day(materialize(_daily_series(star)))
         .withColumn("line_count", F.col("lines"))
         .unpivot(["dimension", "member", "day", "typical", "line_count"], ["lines", "revenue"], "measure", "actual")
         .withColumn("per_line", F.median(F.try_divide(F.abs("actual"), "line_count")).over(series))
+        .withColumn("tamed", tamed)
         .withColumn("expected", F.zeroifnull(F.col("typical") * level))
         .withColumn("residual", on_root_scale("actual") - on_root_scale("expected"))
         .withColumn("score", F.col("residual") / deviation)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from tillhouse.feeds import FEEDS, Feed
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans.warehouse import AUDIT, Warehouse
 from tillhouse.session import run_together
-from tillhouse.sources.extracts import list_files
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import LANDING_FILES, LANDING_LINES
 from tillhouse.sources.tables import AppendTable
@@ -36,19 +37,18 @@ def receive_files(warehouse: Warehouse, source: Folder) -> Uploads:
 
     def receive(feed: Feed) -> None:
         file = source / feed.path
-        stamp = F.xxhash64(F.lit(feed.path), "length", "modificationTime")
-        entry = list_files(file).select(
-            F.shiftrightunsigned(stamp, 1).alias("file_id"),
-            F.lit(feed.path).alias("file_path"),
-            F.col("modificationTime").alias("uploaded_at"),
+        size, changed = file.file_state()
+        file_id = int.from_bytes(blake2b(f"{feed.path} {size} {changed}".encode(), digest_size=7).digest())
+        batch = f"file-{file_id}"
+        if not lines.holds(batch):
+            staged = lines.stage(numbered_lines(file).withColumn("file_id", F.lit(file_id).cast("bigint")))
+            if file.file_state() != (size, changed):
+                raise OSError(f"{file.uri} changed while it was being read")
+            lines.commit(batch, staged)
+        entry = warehouse.spark.sql(
+            "SELECT bigint(?) AS file_id, ? AS file_path, timestamp_millis(?) AS uploaded_at", [file_id, feed.path, changed]
         )
-        found = entry.select("file_id").take(2)
-        if len(found) > 1:
-            raise IsADirectoryError(f"{file.uri} holds several files; load it as an extract")
-        for (file_id,) in found:
-            batch = f"file-{file_id}"
-            lines.append(batch, numbered_lines(file).withColumn("file_id", F.lit(file_id).cast("long")))
-            files.append(batch, entry)
+        files.append(batch, entry)
 
     run_together(warehouse.spark, receive, [feed for feed in FEEDS if (source / feed.path).exists()])
     return Uploads(files.read(), lines.read())

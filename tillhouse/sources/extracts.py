@@ -14,7 +14,7 @@ DIALECT = {"header": "true", "escape": '"', "dateFormat": "yyyy-MM-dd"}
 
 
 def list_files(folder: Folder) -> DataFrame:
-    """The ``path``, ``length`` and ``modificationTime`` of all files in a folder, left unopened."""
+    """The ``path``, ``length`` and ``modificationTime`` of the non-empty files in a folder, left unopened."""
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     return reader.load(folder.uri).select("path", "length", "modificationTime")
 

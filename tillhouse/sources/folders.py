@@ -34,6 +34,13 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def file_state(self) -> tuple[int, int]:
+        """For a path that names a file: its size in bytes and last change in epoch milliseconds."""
+        status = self._file_system.getFileStatus(self._path)
+        if status.isDirectory():
+            raise IsADirectoryError(f"{self.uri} is a folder, not a file")
+        return status.getLen(), status.getModificationTime()
+
     def create(self) -> Folder:
         """Make the folder and its parents where missing."""
         if not self.exists():
