@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "n/a"
 
 
-def _look_up(key: Column, labels: Mapping[str, str]) -> Column:
+def translate(key: Column, labels: Mapping[str, str]) -> Column:
+    """The label of ``key``, matched exactly; null if it has none."""
     return F.try_element_at(F.map_from_arrays(F.lit([*labels]), F.lit([*labels.values()])), key)
 
 
@@ -21,13 +22,13 @@ def or_unknown(label: Column | str) -> Column:
 
 def decode(code: Column, labels: Mapping[str, str]) -> Column:
     """Spell out a code, ignoring its case and outer spaces. Anything unlisted becomes ``n/a``."""
-    return or_unknown(_look_up(F.upper(F.trim(code)), labels))
+    return or_unknown(translate(F.upper(F.trim(code)), labels))
 
 
 def standardise(name: Column, aliases: Mapping[str, str]) -> Column:
     """Trim a name and resolve its alias, if it is one. Only blanks become ``n/a``."""
     trimmed = F.trim(name)
-    return F.coalesce(_look_up(trimmed, {**aliases, "": UNKNOWN}), trimmed, F.lit(UNKNOWN))
+    return F.coalesce(translate(trimmed, {**aliases, "": UNKNOWN}), trimmed, F.lit(UNKNOWN))
 
 
 def strip_prefix(text: Column, prefix: str) -> Column:

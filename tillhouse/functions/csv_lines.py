@@ -1,7 +1,8 @@
 """The CSV dialect of the uploads: fields split at every comma, no quoting, empty means null.
 
-Spark's CSV reader is more forgiving than the feeds' declared schemas. It drops blank lines, takes
-``+1`` for an integer, ignores lengths and cannot say which field was wrong.
+Spark's CSV parser cannot hold to it. It takes ``+1`` for an integer, ignores lengths, always has a
+quote character and cannot say which field was wrong. So each line is matched against one pattern made
+from its feed's declared schema, and the lines that fit are split and cast.
 """
 
 from __future__ import annotations
@@ -12,42 +13,56 @@ from pyspark.sql.types import DateType, LongType
 
 from tillhouse.feeds import Feed, Field
 
-INTEGER_PATTERN = r"\A-?[0-9]{1,18}\z"
-DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INTEGER = "-?[0-9]{1,18}"
 
+DAY_OF_EVERY_MONTH = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+DAY_OF_LONGER_MONTH = "(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+LEAP_DAY = f"(?:[0-9][0-9]{MULTIPLE_OF_FOUR}|{MULTIPLE_OF_FOUR}00)-02-29"
+DATE = f"(?!0000)[0-9]{{4}}-(?:{DAY_OF_EVERY_MONTH}|{DAY_OF_LONGER_MONTH})|{LEAP_DAY}"
 
-def split_fields(line: Column) -> Column:
-    """A line's fields. One trailing carriage return is part of the line end, not of the data."""
-    body = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return F.split(body, ",")
 
-
-def _violation(field: Field, text: str) -> tuple[str, str]:
-    """The SQL condition under which non-empty ``text`` does not fit ``field``, and its name."""
+def _rule(field: Field) -> tuple[str, str]:
+    """The pattern that a field's text must match, and what it is called if it does not."""
     if field.data_type == LongType():
-        return f"{text} NOT RLIKE r'{INTEGER_PATTERN}'", "bad_integer"
+        return f"(?:{INTEGER})?", "bad_integer"
     if field.data_type == DateType():
-        return f"{text} NOT RLIKE r'{DATE_PATTERN}' OR try_cast({text} AS DATE) IS NULL", "bad_date"
-    return f"length({text}) > {field.max_length}", "too_long"
-
-
-def line_defect(feed: Feed, fields: str) -> Column:
-    """``(reason, column_name)`` of the leftmost defect in the array column ``fields``, or null."""
-    cases = [(f"size({fields}) != {len(feed.fields)}", "field_count", "NULL")]
-    for position, field in enumerate(feed.fields):
-        text = f"{fields}[{position}]"
-        condition, reason = _violation(field, text)
-        cases.append((f"{text} != '' AND ({condition})", reason, f"'{field.name}'"))
-    branches = " ".join(
-        f"WHEN {condition} THEN named_struct('reason', '{reason}', 'column_name', string({column}))"
-        for condition, reason, column in cases
-    )
-    return F.expr(f"CASE {branches} END")
-
-
-def typed_fields(feed: Feed, fields: str) -> list[Column]:
-    """The feed's columns, bound by position to the array column ``fields`` of a valid line."""
+        return f"(?:{DATE})?", "bad_date"
+    return f"[^,]{{0,{field.max_length}}}", "too_long"
+
+
+def defect_position(line: str, feed: Feed) -> Column:
+    """What is wrong with the text column ``line``: null if nothing, else a number for :func:`describe_defect`.
+
+    The number is 0 for the wrong count of fields, or the position of the leftmost bad field.
+    """
+    patterns = [pattern for pattern, _ in map(_rule, feed.fields)]
+    valid_line = rf"\A{','.join(patterns)}\r?\z"
+    valid_start = ""
+    for pattern in reversed(patterns[:-1]):
+        valid_start = f"(?:{pattern},{valid_start})?"
+    return F.expr(f"""
+        CASE WHEN {line} RLIKE r'{valid_line}' THEN NULL
+             WHEN size(split({line}, ',')) != {len(patterns)} THEN 0
+             ELSE size(split(regexp_extract({line}, r'{valid_start}', 0), ','))
+        END""")
+
+
+def describe_defect(position: str, feed: Feed) -> Column:
+    """The ``reason`` and ``column_name`` behind a :func:`defect_position`, as a struct."""
+    defects = ["named_struct('reason', 'field_count', 'column_name', NULL)"]
+    defects += [f"named_struct('reason', '{_rule(field)[1]}', 'column_name', '{field.name}')" for field in feed.fields]
+    return F.expr(f"get(array({', '.join(defects)}), {position})")
+
+
+def split_fields(line: str) -> Column:
+    """The fields of the text column ``line``. One trailing carriage return is not part of the data."""
+    return F.split(F.expr(rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"), ",")
+
+
+def typed_fields(fields: str, feed: Feed) -> list[Column]:
+    """The feed's declared columns, bound by position to the array column ``fields`` of a valid line."""
     return [
-        F.expr(f"nullif({fields}[{position}], '')").cast(field.data_type).alias(field.name)
+        F.expr(f"cast(nullif({fields}[{position}], '') AS {field.data_type.simpleString()}) AS {field.name}")
         for position, field in enumerate(feed.fields)
     ]

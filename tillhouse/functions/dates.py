@@ -8,25 +8,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNKNOWN_MONTH = "unknown"
+DAYS_IN_MONTH = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 
 
-def int_to_date(value: Column) -> Column:
-    """Read an integer as yyyymmdd; null unless it has eight digits and names a real day.
+def _is_real_date(column: str) -> str:
+    """SQL that is true if an integer column has eight digits and names a real day, else false or null.
+
+    It is kept short because Spark copies it into filters, and the JVM does not compile overlong methods.
+    """
+    common_day = f"{column} % 100 BETWEEN 1 AND get(array{(0, *DAYS_IN_MONTH)}, int({column} DIV 100 % 100))"
+    # 29 February of every 4th year, but of a 100th year only if it is a 400th.
+    leap_day = f"{column} % 40000 = 229 AND ({column} % 1000000 != 229 OR {column} % 4000000 = 229)"
+    return f"{column} BETWEEN 10000000 AND 99999999 AND ({common_day} OR {leap_day})"
+
+
+def int_to_date(column: str) -> Column:
+    """Read an integer column as yyyymmdd; null unless it has eight digits and names a real day.
 
     Plain arithmetic, because parsing three texts per order line would dominate the cleaning.
     """
-    year = (value / 10_000).cast("int")
-    month = (value % 10_000 / 100).cast("int")
-    day = (value % 100).cast("int")
-    plausible = value.between(10_000_000, 99_999_999) & month.between(1, 12) & (day >= 1)
-    in_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
-    return F.when(plausible, F.when(in_month, F.make_date(year, month, day)))
+    parts = f"int({column} DIV 10000), int({column} DIV 100 % 100), int({column} % 100)"
+    return F.expr(f"IF({_is_real_date(column)}, make_date({parts}), NULL)")
 
 
-def is_impossible_date(value: Column) -> Column:
+def is_impossible_date(column: str) -> Column:
     """True if an integer is eight characters long, a minus sign included, yet is no real date."""
-    eight_long = value.between(10_000_000, 99_999_999) | value.between(-9_999_999, -1_000_000)
-    return value.isNotNull() & eight_long & int_to_date(value).isNull()
+    return F.expr(f"IF({_is_real_date(column)}, false, length(string({column})) <=> 8)")
 
 
 def date_to_int(day: date) -> int:

@@ -11,17 +11,11 @@ def total(measure: Column | str) -> Column:
     return F.coalesce(F.sum(measure), F.lit(0))
 
 
-def _negated(value: Column) -> Column:
-    return F.try_subtract(F.lit(0), value)
-
-
 def repaired_amount(amount: Column, quantity: Column, price: Column) -> Column:
     """Quantity times the absolute price; where that is unknown, the stated amount if positive."""
-    # The lowest 64-bit number cannot be negated, so the sign may have to move to the other factor.
-    with_sign_flipped = F.coalesce(
-        F.try_multiply(quantity, _negated(price)), F.try_multiply(_negated(quantity), price)
-    )
-    computed = F.when(price >= 0, F.try_multiply(quantity, price)).otherwise(with_sign_flipped)
+    # The lowest 64-bit number has no absolute value, so the price's sign moves to the quantity.
+    signed_quantity = F.try_multiply(quantity, F.when(price < 0, -1).otherwise(1))
+    computed = F.when(price == -1, quantity).otherwise(F.try_multiply(signed_quantity, price))
     return F.coalesce(computed, F.when(amount > 0, amount))
 
 

@@ -9,7 +9,7 @@ from tillhouse.feeds import CUSTOMERS
 from tillhouse.incremental.deliveries import Deliveries
 from tillhouse.operators.history import field_changes
 from tillhouse.operators.joins import stack, with_keys_of, without_keys_of
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import running_totals
 from tillhouse.plans.bronze import STARTING_BATCH
 from tillhouse.plans.silver import clean_customers, latest_records, tidy_customers
 from tillhouse.plans.warehouse import GOLD, SILVER, Warehouse
@@ -62,7 +62,7 @@ def open_key_map(warehouse: Warehouse, records: DataFrame) -> AppendTable:
     """The table ``customer_keys``, which starts by numbering the ids of ``records`` in order."""
     key_map = warehouse.table(AppendTable, GOLD, "customer_keys", KEY_MAP_SCHEMA)
     ids = records.select(F.col("cst_id").alias("customer_id")).dropna().distinct()
-    numbered = number_rows(ids, "customer_key", ["customer_id"])
+    numbered = running_totals(ids, {"customer_key": "1"}, ["customer_id"])
     key_map.append(STARTING_BATCH, numbered.withColumn("first_file_id", F.lit(None).cast("bigint")))
     return key_map
 
@@ -83,7 +83,7 @@ def extend_key_map(key_map: AppendTable, deliveries: Deliveries) -> None:
         .join(known, "customer_id", "left_anti")
     )
     last_key = known.select(F.zeroifnull(F.max("customer_key"))).scalar()
-    keyed = number_rows(newcomers, "place", ["arrival", "customer_id"]).withColumns(
+    keyed = running_totals(newcomers, {"place": "1"}, ["arrival", "customer_id"]).withColumns(
         {"customer_key": last_key + F.col("place"), "first_file_id": F.col("file_id")}
     )
     staged = key_map.stage(keyed, "file_id")

@@ -48,7 +48,7 @@ class Deliveries:
 
 def accepted_deliveries(uploads: Uploads, feed: Feed, warehouse: Warehouse | None = None) -> Deliveries:
     """A feed's well-formed uploads with new content. A warehouse saves checking old ones again."""
-    uploads = uploads.to_feeds([feed])
+    uploads = uploads.to_feed(feed)
     inspected = inspect_uploads(warehouse, uploads) if warehouse else uploads.inspected_files()
     accepted = decide_on_arrival(inspected).where("rows_loaded > 0")
     listed = accepted.select(F.unix_micros("uploaded_at"), "file_id", "fingerprint").collect()

@@ -2,71 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import CUSTOMERS, PRODUCTS, SALES
+from tillhouse.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
 from tillhouse.incremental import customers, products, sales
-from tillhouse.incremental.deliveries import accepted_deliveries
-from tillhouse.plans.warehouse import Warehouse, silver_schema
+from tillhouse.incremental.deliveries import Deliveries, accepted_deliveries
+from tillhouse.plans.warehouse import Table, Warehouse, silver_schema
+from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import read_feed, read_uploads
 
 
-def silver_customers_upsert(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+def _merged(
+    warehouse: Warehouse,
+    data_dir: str,
+    feed: Feed,
+    open_table: Callable[[Warehouse, DataFrame], Table],
+    merge: Callable[[Table, Deliveries], None],
 ) -> DataFrame:
+    """Open a table that starts from a raw feed, merge the feed's new uploads into it, and read it."""
+    spark = warehouse.spark
+    table, deliveries = side_by_side(
+        spark,
+        lambda: open_table(warehouse, read_feed(spark, data_dir, feed)),
+        lambda: accepted_deliveries(read_uploads(spark, data_dir), feed, warehouse),
+    )
+    merge(table, deliveries)
+    return table.read()
+
+
+def silver_customers_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge customer uploads into the stored customers, noting where each row came from."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = customers.open_merged_customers(warehouse, read_feed(spark, data_dir, CUSTOMERS))
-    deliveries = accepted_deliveries(read_uploads(spark, data_dir), CUSTOMERS, warehouse)
-    customers.merge_customers(table, deliveries)
-    return table.read()
+    return _merged(warehouse, data_dir, CUSTOMERS, customers.open_merged_customers, customers.merge_customers)
 
 
-def silver_products_version_merge(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def silver_products_version_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge new and back-dated product versions into the history, re-dating their neighbours."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    history = products.open_product_history(warehouse, read_feed(spark, data_dir, PRODUCTS))
-    deliveries = accepted_deliveries(read_uploads(spark, data_dir), PRODUCTS, warehouse)
-    products.merge_product_versions(history, deliveries)
-    return history.read().select(*silver_schema(PRODUCTS).names)
+    history = _merged(warehouse, data_dir, PRODUCTS, products.open_product_history, products.merge_product_versions)
+    return history.select(*silver_schema(PRODUCTS).names)
 
 
 def silver_sales_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge sales uploads so that restated order lines replace earlier ones."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = sales.open_merged_sales(warehouse, read_feed(spark, data_dir, SALES))
-    sales.merge_sales(table, accepted_deliveries(read_uploads(spark, data_dir), SALES, warehouse))
-    return table.read().drop(sales.MONTH)
+    return _merged(warehouse, data_dir, SALES, sales.open_merged_sales, sales.merge_sales).drop(sales.MONTH)
 
 
-def monthly_sales_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def monthly_sales_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fold sales uploads, late lines included, into the stored totals per month and product."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    summary = sales.open_monthly_summary(warehouse, read_feed(spark, data_dir, SALES))
-    deliveries = accepted_deliveries(read_uploads(spark, data_dir), SALES, warehouse)
-    sales.refresh_monthly_summary(summary, deliveries)
-    return summary.read().drop(sales.MONTH)
+    summary = _merged(warehouse, data_dir, SALES, sales.open_monthly_summary, sales.refresh_monthly_summary)
+    return summary.drop(sales.MONTH)
 
 
 def customer_stable_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep a map of customer surrogate keys in which new customers get the next free numbers."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    key_map = customers.open_key_map(warehouse, read_feed(spark, data_dir, CUSTOMERS))
-    deliveries = accepted_deliveries(read_uploads(spark, data_dir), CUSTOMERS, warehouse)
-    customers.extend_key_map(key_map, deliveries)
-    return key_map.read()
+    return _merged(warehouse, data_dir, CUSTOMERS, customers.open_key_map, customers.extend_key_map)
 
 
 def fact_late_key_repair(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fill in the keys of stored sales whose customer arrived later, and list the affected lines."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    key_map = customers.open_key_map(warehouse, read_feed(spark, data_dir, CUSTOMERS))
-    fact = sales.open_keyed_sales(warehouse, read_feed(spark, data_dir, SALES), key_map.read())
-    sales.repair_late_keys(fact, customer_stable_keys(spark, data_dir, warehouse))
+    keys_so_far = customers.open_key_map(warehouse, read_feed(spark, data_dir, CUSTOMERS)).read()
+    fact, all_keys = side_by_side(
+        spark,
+        lambda: sales.open_keyed_sales(warehouse, read_feed(spark, data_dir, SALES), keys_so_far),
+        lambda: customer_stable_keys(spark, data_dir, warehouse),
+    )
+    sales.repair_late_keys(fact, all_keys)
     return fact.read(["no_id", "waiting", "repaired"]).select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_sales", "customer_key", "status"
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS
 from tillhouse.models import identity, product_lines, recommendations, repeat_purchase, seasonality, segments
-from tillhouse.plans.gold import CUSTOMER_FEEDS, PRODUCT_FEEDS
-from tillhouse.plans.on_demand import read_lines, read_star
+from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
+from tillhouse.plans.on_demand import read_lines, read_silver, read_star
 from tillhouse.reports.customers import recency_frequency_spend
 from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed
 
@@ -22,8 +22,8 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Find people who registered twice without a shared key, by name, birth date and country."""
-    star = read_star(spark, data_dir, as_of, CUSTOMER_FEEDS)
-    return identity.likely_duplicates(star.customers)
+    customers = DIM_CUSTOMERS.counted_rows(read_silver(spark, data_dir, DIM_CUSTOMERS.feeds, as_of))
+    return identity.likely_duplicates(customers)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -47,7 +47,8 @@ def product_recommendations(
 
 def product_line_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a line for the products that lack one, from the names and categories of the others."""
-    return product_lines.propose_product_lines(read_star(spark, data_dir, feeds=PRODUCT_FEEDS).dim_products)
+    products = DIM_PRODUCTS.keyed_rows(read_silver(spark, data_dir, DIM_PRODUCTS.feeds))
+    return product_lines.propose_product_lines(products)
 
 
 def sales_forecast(

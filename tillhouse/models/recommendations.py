@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillhouse.operators.joins import look_up, stack
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.repeating import repeat_rows
 from tillhouse.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def _ranked_products(owned: DataFrame) -> DataFrame:
     """Each product's ``place`` and ``share`` of buyers in both of its rankings."""
     entries = owned.groupBy("sls_prd_key").agg(F.count("*").alias("buyers")).select("*", _rankings_of("sls_prd_key"))
     totals = entries.groupBy("ranking").agg(F.sum("buyers").alias("all_buyers"))
-    placed = number_rows(entries, "place", ["buyers DESC", "sls_prd_key"], ["ranking"])
+    placed = running_totals(entries, {"place": "1"}, ["-buyers", "sls_prd_key"], ["ranking"])
     return look_up(placed, totals, "ranking").withColumn("share", F.col("buyers") / F.col("all_buyers"))
 
 
@@ -46,7 +46,7 @@ def recommend(purchases: DataFrame, top: int = 10) -> DataFrame:
     affinity = F.when(F.col("ranking") != ALL_PRODUCTS, F.col("count") * F.col("share")).otherwise(0.0)
     prior = F.col("buyers") * (PRIOR_PURCHASES / max(owned.count(), 1))
     candidates = (
-        repeat_rows(interests, f"count + {top}", "sls_cust_id, ranking", "place")
+        repeat_rows(interests, f"count + {top}", ["sls_cust_id", "ranking"], "place")
         .join(products, ["ranking", "place"])
         .select("sls_cust_id", "sls_prd_key", (affinity + prior).alias("score"))
     )

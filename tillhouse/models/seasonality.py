@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.codes import or_unknown
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import stack
-from tillhouse.plans.gold import Star
+from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import materialize
 
 SEASON_KNOTS = 26
@@ -122,9 +122,9 @@ def forecast_units(star: Star, horizon: Period) -> DataFrame:
     """
     daily = materialize(
         star.sales_with("category")
-        .where((F.col("quantity") > 0) & (F.col("order_date") <= horizon.last))
+        .where((F.col("units") > 0) & (F.col("order_date") <= horizon.last))
         .groupBy(or_unknown("category").alias("category"), F.col("order_date").alias("day"))
-        .agg(F.sum("quantity").alias("units"))
+        .agg(F.sum("units").alias("units"))
     )
     history = daily.where(F.col("day") < horizon.first)
     just_before = F.col("day") >= horizon.first - timedelta(days=len(horizon))
@@ -150,7 +150,7 @@ def _daily_series(star: Star) -> DataFrame:
         star.sales_with("category", "country")
         .dropna(subset="order_date")
         .groupBy(*(or_unknown(name).alias(name) for name in ("category", "country")), F.col("order_date").alias("day"))
-        .agg(F.count("*").alias("lines"), total("sales_amount").alias("revenue"))
+        .agg(F.sum("lines").alias("lines"), total("revenue").alias("revenue"))
         .unpivot(["day", "lines", "revenue"], ["category", "country"], "dimension", "member")
         .groupBy("dimension", "member", "day")
         .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import look_up
+from tillhouse.sources.scratch import materialize
 
 LANES = 256
 
@@ -21,9 +21,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def with_end_dates(
-    versions: DataFrame, key: str, start: str, ties: Sequence[str], end: str
-) -> DataFrame:
+def with_end_dates(versions: DataFrame, key: str, start: str, ties: Sequence[str], end: str) -> DataFrame:
     """Set ``end`` to the day before the key's next version starts, or null for its last version.
 
     Versions follow each other by ``start``, then by ``ties``, with nulls last.
@@ -48,21 +46,24 @@ def with_end_dates(
     )
 
 
-def join_as_of(
-    events: DataFrame, versions: DataFrame, *, key: str, day: str, start: str
-) -> DataFrame:
+def join_as_of(events: DataFrame, versions: DataFrame, *, key: str, day: str, start: str) -> DataFrame:
     """Give each event the version of its key that started last on or before its ``day``.
 
-    ``versions`` must have one row per key and non-null start. Events without a version stay.
+    ``versions`` must have one row per key and non-null start, so the calendar bounds a key's history.
+    Events without a version stay.
+
+    A range join would compare every event with every version of its key. Here an event meets one
+    row, its key's sorted history, and finds its version there by binary search.
     """
-    following = F.lead(start).over(Window.partitionBy(key).orderBy(start))
-    spans = versions.withColumn("_until", following).withColumnRenamed(key, "_key")
-    in_force = (
-        (F.col(key) == F.col("_key"))
-        & (F.col(start) <= F.col(day))
-        & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
-    )
-    return look_up(events, spans, in_force).drop("_key", "_until")
+    details = [start, *(name for name in versions.columns if name not in (key, start))]
+    histories = materialize(versions.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*details))).alias("_all")))
+    longest = histories.agg(F.max(F.size("_all"))).first()[0] or 0
+    searched = events.join(histories, key, "left").withColumn("_started", F.lit(0))
+    for power in reversed(range(longest.bit_length())):
+        probe = f"_started + {2**power}"
+        has_started = f"try_element_at(_all, {probe}).{start} <= {day}"
+        searched = searched.withColumn("_started", F.expr(f"IF({has_started}, {probe}, _started)"))
+    return searched.withColumn("_version", F.expr("get(_all, _started - 1)")).select(*events.columns, "_version.*")
 
 
 def field_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

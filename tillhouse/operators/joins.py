@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left"
-) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     Adaptive execution broadcasts the table if it measures small. Otherwise it splits the hot
@@ -46,3 +44,8 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name and null where a part lacks one."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """``rows`` behind constant columns that say where they come from once they are stacked."""
+    return rows.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")

@@ -3,15 +3,19 @@
 A plain ``sum(x) OVER (ORDER BY ...)`` moves all rows to a single task. Here two ordinary windows
 share the work:
 
-1. Rows are dealt evenly into *lanes*. A few rows are picked as *cuts*, and a marker for every cut
-   goes into every lane. Walking its lane in order, a row learns which cut it follows, and a marker
-   learns how much of its lane lies before it.
+1. Rows are dealt by hash into *lanes*. The few rows with the lowest hashes become *cuts*, and a
+   marker for every cut goes into every lane. Walking its lane in order, a row learns which cut it
+   follows, and a marker learns how much of its lane lies before it.
 2. Rows are regrouped into the *slices* between neighbouring cuts. A slice starts with the markers
    of its cut, which together carry the total of everything earlier. So a running total within the
    slice is the running total overall.
 
-The result is exact whichever cuts are picked, and slices are about equally large however skewed
-the keys are. Nothing is collected or fixed in advance, so the SQL can be the body of a view.
+The result is exact whichever rows become cuts, and a group gets cuts in proportion to its size.
+Everything follows from the rows' values, so a lost task is recomputed to the same effect. Nothing is
+collected or fixed in advance, so the SQL can be the body of a view.
+
+An ``order_by`` here is a list of SQL expressions that sort ascending with nulls first. Negate a
+number to sort it downwards, and see :func:`nulls_last`.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.repeating import repeat_rows_sql
+
 MAX_SLICES = 2048
 
 
@@ -35,61 +41,73 @@ def slice_count(spark: SparkSession) -> int:
     return min(max(partitions, 4 * spark.sparkContext.defaultParallelism), MAX_SLICES)
 
 
-def running_totals_sql(
-    source: str,
-    totals: Mapping[str, str],
-    order_by: Sequence[str],
-    partition_by: Sequence[str] = (),
-    *,
-    slices: int,
+def _running_totals_sql(
+    query: str, totals: Mapping[str, str], order_by: Sequence[str], partition_by: Sequence[str], slices: int
 ) -> str:
-    """The query behind :func:`running_totals`, over a table name or a query in parentheses."""
     group = "".join(f"{key}, " for key in partition_by)
     order = ", ".join(order_by)
-    frame = f"ORDER BY {order}, _tie, _is_marker DESC ROWS UNBOUNDED PRECEDING"
-    # Sorting first gives each row the same tie-breaker when a lost task is computed again.
-    tagged = f"""(
-        SELECT *, monotonically_increasing_id() AS _tie
-        FROM (SELECT * FROM {source} SORT BY {group}{order}))"""
-    dealt = f"""(
-        SELECT *, false AS _is_marker, pmod(hash(_tie), {slices}) AS _lane FROM {tagged}
-        UNION ALL
-        SELECT *, true, explode(sequence(0, {slices - 1}))
-        FROM (SELECT * FROM {tagged} ORDER BY xxhash64(_tie), _tie LIMIT {slices}))"""
-    carried = ", ".join(
-        f"IF(_is_marker, sum(IF(_is_marker, 0, {weight})) OVER lane, {weight}) AS _{name}"
+    so_far = f"ORDER BY {order}, _is_marker DESC ROWS UNBOUNDED PRECEDING"
+    weights = ", ".join(
+        f"IF(_is_marker, sum(IF(_is_marker, 0, {weight})) OVER lane, {weight}) AS _weight_{name}"
         for name, weight in totals.items()
     )
-    sliced = f"""(
-        SELECT *, sum(int(_is_marker)) OVER lane AS _slice, {carried} FROM {dealt}
-        WINDOW lane AS (PARTITION BY {group}_lane {frame}))"""
-    sums = ", ".join(f"sum(_{name}) OVER slice AS {name}" for name in totals)
-    summed = f"(SELECT *, {sums} FROM {sliced} WINDOW slice AS (PARTITION BY {group}_slice {frame}))"
-    helpers = ", ".join(["_tie", "_is_marker", "_lane", "_slice", *(f"_{name}" for name in totals)])
-    return f"SELECT * EXCEPT ({helpers}) FROM {summed} WHERE NOT _is_marker"
+    sums = ", ".join(f"sum(_weight_{name}) OVER slice AS {name}" for name in totals)
+    helpers = ", ".join(["_hash", "_is_marker", "_lane", "_slice", *(f"_weight_{name}" for name in totals)])
+    return f"""
+        WITH hashed AS (
+            SELECT *, xxhash64({group}{order}) AS _hash FROM ({query})),
+        cuts AS (
+            SELECT * FROM hashed ORDER BY _hash, {group}{order} LIMIT {slices}),
+        dealt AS (
+            SELECT *, false AS _is_marker, pmod(_hash, {slices}) AS _lane FROM hashed
+            UNION ALL
+            SELECT *, true, explode(sequence(0, {slices - 1})) FROM cuts),
+        sliced AS (
+            SELECT *, sum(int(_is_marker)) OVER lane AS _slice, {weights} FROM dealt
+            WINDOW lane AS (PARTITION BY {group}_lane {so_far})),
+        summed AS (
+            SELECT *, {sums} FROM sliced
+            WINDOW slice AS (PARTITION BY {group}_slice {so_far}))
+        SELECT * EXCEPT ({helpers}) FROM summed WHERE NOT _is_marker"""
 
 
 def running_totals(
-    rows: DataFrame,
-    totals: Mapping[str, str],
-    order_by: Sequence[str],
-    partition_by: Sequence[str] = (),
+    rows: DataFrame, totals: Mapping[str, str], order_by: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add one column per entry of ``totals``: its SQL weight summed up to and including the row.
 
-    ``order_by`` lists SQL sort expressions and must leave no ties but between identical rows.
-    Weights must not be null.
+    ``order_by`` must tell the rows of a group apart, and weights must not be null. A weight of 1
+    gives row numbers.
     """
     spark = rows.sparkSession
-    query = running_totals_sql("{rows}", totals, order_by, partition_by, slices=slice_count(spark))
+    query = _running_totals_sql("SELECT * FROM {rows}", totals, order_by, partition_by, slice_count(spark))
     return spark.sql(query, rows=rows)
 
 
-def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each group from 1 without gaps, like a 64-bit ``row_number``."""
-    return running_totals(rows, {name: "1"}, order_by, partition_by)
+def number_copies_sql(
+    query: str, name: str, order_by: Sequence[str], partition_by: Sequence[str] = (), *, slices: int
+) -> str:
+    """The SQL behind :func:`number_copies`, over the rows of another ``query``."""
+    summed = _running_totals_sql(query, {"_through": "copies"}, order_by, partition_by, slices)
+    return f"""
+        SELECT _through - copies + _copy AS {name}, * EXCEPT (_through, copies, _copy)
+        FROM ({repeat_rows_sql(summed, "copies", [*partition_by, "_through"], "_copy")})"""
+
+
+def number_copies(rows: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Give each row as often as its column ``copies`` says, numbered in the new first column ``name``."""
+    spark = rows.sparkSession
+    query = number_copies_sql("SELECT * FROM {rows}", name, order_by, partition_by, slices=slice_count(spark))
+    return spark.sql(query, rows=rows)
+
+
+def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 1 without gaps, like a 64-bit ``row_number``.
+
+    Only identical rows may tie in ``order_by``. They travel as one row, however many there are.
+    """
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return number_copies(distinct, name, order_by, partition_by).select(*rows.columns, name)
 
 
 def count_below(rows: DataFrame, value: str, partition_by: Sequence[str]) -> DataFrame:
@@ -111,7 +129,7 @@ def quantile_scores(rows: DataFrame, measures: Mapping[str, Column], bands: int)
     floors = ranked.groupBy("measure", score).agg(F.min("value").alias("value")).collect()
 
     def score_of(name: str) -> Column:
-        reached = (F.when(measures[name] >= f.value, f.score) for f in floors if f.measure == name)
+        reached = (F.when(measures[name] >= floor.value, floor.score) for floor in floors if floor.measure == name)
         return F.array_max(F.array(F.lit(1), *reached))
 
     return rows.withColumns({name: score_of(name) for name in measures})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.codes import UNKNOWN
 from tillhouse.functions.measures import total
 
-# 2**14 HyperLogLog buckets give a standard error of about 0.8%.
-SKETCH_BITS = 14
+# A mergeable sketch of a column's distinct non-null values. Its 2**14 HyperLogLog buckets give a
+# standard error of about 0.8%. Values are hashed first: the sketch takes no dates and skips empty text.
+DISTINCT_SKETCH = "hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), 14)"
 
+ROW_AND_NULL_COUNTS = {"row_count": "count(*)", "null_count": "count(*) - count({column})"}
 
-def distinct_sketch(column: str) -> Column:
-    """A mergeable sketch of a column's distinct non-null values.
 
-    Values are hashed first, because the sketch takes no dates and would overlook empty text.
-    """
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_BITS)
+def distinct_sketch(column: str) -> Column:
+    """A sketch of the distinct values of ``column``, for ``hll_union_agg`` and ``hll_sketch_estimate``."""
+    return F.expr(DISTINCT_SKETCH.format(column=column))
 
 
 def _row_sum(terms: Iterable[str]) -> Column:
@@ -42,35 +42,35 @@ def cell_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _per_column(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    """One row per column, from one scan. ``figures`` are SQL over its ``{column}``, ``{position}`` and ``{type}``."""
+    entry = ", ".join(f"{figure} AS {name}" for name, figure in {"column_name": "'{column}'", **figures}.items())
+    entries = ", ".join(
+        f"struct({entry.format(column=column, position=position, type=data_type)})"
+        for position, (column, data_type) in enumerate(rows.dtypes, start=1)
+    )
+    return rows.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
+
+
 def column_catalog(rows: DataFrame) -> DataFrame:
-    """One row per column, with its position, type, and counts of rows and nulls."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("column_position"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-        )
-        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    """One row per column, with its position, its type, and counts of rows and nulls."""
+    return _per_column(rows, {"column_position": "{position}", "data_type": "'{type}'", **ROW_AND_NULL_COUNTS})
+
+
+def column_layout(rows: DataFrame) -> DataFrame:
+    """One row per column, with its position, its type and the table's size. No column is read."""
+    return _per_column(rows, {"column_position": "{position}", "data_type": "'{type}'", "table_rows": "count(*)"})
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column, with exact counts and range and an estimate of its distinct values."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.min(name).cast("string").alias("min_value"),
-            F.max(name).cast("string").alias("max_value"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
-        )
-        for name in rows.columns
-    ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    figures = {
+        **ROW_AND_NULL_COUNTS,
+        "min_value": "string(min({column}))",
+        "max_value": "string(max({column}))",
+        "distinct_estimate": f"hll_sketch_estimate({DISTINCT_SKETCH})",
+    }
+    return _per_column(rows, figures)
 
 
 def as_text_values(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:

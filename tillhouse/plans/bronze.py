@@ -15,11 +15,11 @@ from tillhouse.feeds import FEEDS, Feed, Layer
 from tillhouse.operators.joins import stack
 from tillhouse.operators.profiles import null_cells
 from tillhouse.plans.warehouse import AUDIT, Warehouse
-from tillhouse.session import run_together
+from tillhouse.session import run_together, side_by_side
 from tillhouse.sources.extracts import extract_stamp, read_extract
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import AppendTable, VersionedTable
-from tillhouse.sources.uploads import Uploads, read_csv_lines
+from tillhouse.sources.uploads import Uploads, malformed, read_csv_lines
 
 STARTING_BATCH = "start"
 
@@ -38,17 +38,15 @@ OnAppend = Callable[[int], None]
 
 def seed_bronze(warehouse: Warehouse, raw: Layer) -> None:
     """Take existing raw tables into bronze, unless that was done before."""
-    tables = {feed: warehouse.bronze(feed) for feed in raw}
-    run_together(warehouse.spark, lambda feed: tables[feed].append(STARTING_BATCH, raw[feed]), raw)
+    run_together(warehouse.spark, lambda feed: warehouse.bronze(feed).append(STARTING_BATCH, raw[feed]), raw)
 
 
 def load_extracts(warehouse: Warehouse, source: Folder, *, quoted_line_breaks: bool = True) -> None:
     """Append the full extracts of all feeds under ``source``; unchanged ones are skipped."""
-    tables = {feed: warehouse.bronze(feed) for feed in FEEDS}
 
     def load(feed: Feed) -> None:
         rows = read_extract(source, feed, quoted_line_breaks=quoted_line_breaks)
-        tables[feed].append(f"extract-{extract_stamp(source, feed)}", rows)
+        warehouse.bronze(feed).append(f"extract-{extract_stamp(source, feed)}", rows)
 
     run_together(warehouse.spark, load, FEEDS)
 
@@ -56,15 +54,17 @@ def load_extracts(warehouse: Warehouse, source: Folder, *, quoted_line_breaks: b
 def inspect_uploads(warehouse: Warehouse, uploads: Uploads) -> DataFrame:
     """The findings of :meth:`Uploads.inspected_files`, kept so that each upload is read once."""
     findings = warehouse.table(AppendTable, AUDIT, "inspected_uploads", INSPECTION_SCHEMA)
-    if not findings.batches():
-        findings.append_next(uploads.inspected_files())
-        return findings.read()
     unseen = uploads.files.join(findings.read(), "file_id", "left_anti").select("file_id").collect()
     if unseen:
         findings.append_next(uploads.with_ids(row.file_id for row in unseen).inspected_files())
     return findings.read().join(uploads.files, "file_id", "left_semi")
 
 
+def seed_and_inspect(warehouse: Warehouse, raw: Layer, uploads: Uploads) -> None:
+    """Prepare a first load: seed bronze, and meanwhile check the uploads that are to follow."""
+    side_by_side(warehouse.spark, lambda: seed_bronze(warehouse, raw), lambda: inspect_uploads(warehouse, uploads))
+
+
 def decide_on_arrival(inspected: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Add ``status`` and ``rows_loaded`` to the inspected uploads that ``ledger`` lacks."""
     if ledger is None:
@@ -104,10 +104,9 @@ def append_uploads(
     """
     due = decisions.where("rows_loaded > 0").select("table_name", "file_id", "fingerprint").collect()
     due_tables = {row.table_name for row in due}
-    tables = {feed: warehouse.bronze(feed) for feed in FEEDS if feed.table in due_tables}
 
     def append(feed: Feed) -> None:
-        table = tables[feed]
+        table = warehouse.bronze(feed)
         missing = {
             row.file_id: row.fingerprint
             for row in due
@@ -121,7 +120,7 @@ def append_uploads(
             if on_append:
                 on_append(file_id)
 
-    run_together(warehouse.spark, append, tables)
+    run_together(warehouse.spark, append, [feed for feed in FEEDS if feed.table in due_tables])
 
 
 def load_uploads(warehouse: Warehouse, uploads: Uploads, on_append: OnAppend | None = None) -> None:
@@ -129,9 +128,10 @@ def load_uploads(warehouse: Warehouse, uploads: Uploads, on_append: OnAppend | N
 
     A changed file is appended in full, so rows it shares with its predecessor repeat.
     """
-    entries = new_ledger_entries(warehouse, uploads)
-    append_uploads(warehouse, uploads, entries, on_append)
-    upload_ledger(warehouse).append_next(entries)
+    ledger = upload_ledger(warehouse)
+    entries = ledger.stage(new_ledger_entries(warehouse, uploads))
+    append_uploads(warehouse, uploads, ledger.read_folder(entries), on_append)
+    ledger.commit(ledger.next_batch(), entries)
 
 
 def rows_per_upload(warehouse: Warehouse) -> DataFrame:
@@ -160,5 +160,5 @@ def rows_per_upload(warehouse: Warehouse) -> DataFrame:
 def quarantine_malformed_lines(warehouse: Warehouse, uploads: Uploads) -> VersionedTable:
     """Store the uploads' malformed lines with their reasons, for the feed's owner to correct."""
     quarantine = warehouse.table(VersionedTable, AUDIT, "malformed_lines", REJECTED_SCHEMA)
-    quarantine.replace(uploads.rejected_lines())
+    quarantine.replace(malformed(uploads.checked_lines()))
     return quarantine

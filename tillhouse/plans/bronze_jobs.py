@@ -11,6 +11,7 @@ from tillhouse.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PROD
 from tillhouse.operators.joins import stack
 from tillhouse.plans import bronze, daily_load
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import side_by_side
 from tillhouse.sources.inputs import read_feeds, read_uploads
 
 
@@ -35,8 +36,11 @@ def load_once_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def _load_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, feed: Feed) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(spark)
-    bronze.seed_bronze(warehouse, read_feeds(spark, data_dir, [feed]))
-    bronze.load_uploads(warehouse, read_uploads(spark, data_dir).to_feeds([feed]))
+    side_by_side(
+        spark,
+        lambda: bronze.seed_bronze(warehouse, read_feeds(spark, data_dir, [feed])),
+        lambda: bronze.load_uploads(warehouse, read_uploads(spark, data_dir).to_feed(feed)),
+    )
     return warehouse.bronze(feed).read()
 
 
@@ -73,8 +77,9 @@ def bronze_locations(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def bronze_load_all(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Make the daily loads of all six feeds, and report the outcome per run and feed."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    bronze.seed_bronze(warehouse, read_feeds(spark, data_dir))
-    daily_load.run_daily_loads(warehouse, read_uploads(spark, data_dir))
+    uploads = read_uploads(spark, data_dir)
+    bronze.seed_and_inspect(warehouse, read_feeds(spark, data_dir), uploads)
+    daily_load.run_daily_loads(warehouse, uploads)
     report = daily_load.load_report(warehouse).read()
     return report.select("run_date", "table_name", "file_id", "status", "rows_loaded", "table_rows")
 
@@ -97,12 +102,13 @@ def bronze_load_restart(spark: SparkSession, data_dir: str, warehouse: Warehouse
         raise InterruptedError(f"stopped after upload {file_id}")
 
     stopped = warehouse or Warehouse.scratch(spark)
-    bronze.seed_bronze(stopped, read_feeds(spark, data_dir))
+    uploads = read_uploads(spark, data_dir)
+    bronze.seed_and_inspect(stopped, read_feeds(spark, data_dir), uploads)
     with suppress(InterruptedError):
-        bronze.load_uploads(stopped, read_uploads(spark, data_dir), on_append=break_off)
+        bronze.load_uploads(stopped, uploads, on_append=break_off)
 
     restarted = Warehouse(spark, stopped.root.uri, stopped.prefix)
-    bronze.load_uploads(restarted, read_uploads(spark, data_dir))
+    bronze.load_uploads(restarted, uploads)
     return bronze.rows_per_upload(restarted)
 
 

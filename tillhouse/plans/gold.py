@@ -1,225 +1,143 @@
 """The star schema: a customer and a product dimension around the sales fact.
 
 Gold is written in Spark SQL, because only a view defined by SQL text follows its tables when they
-are refreshed. The same text also serves DataFrames that were never stored.
+are refreshed. A name in braces stands for a table, so the same text also serves DataFrames that
+were never stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
-from typing import Protocol
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES, Feed, Layer
-from tillhouse.functions.codes import UNKNOWN
+from tillhouse.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Feed, Layer
 from tillhouse.functions.dates import month_label
-from tillhouse.operators.ordering import running_totals_sql, slice_count
-from tillhouse.operators.repeating import repeat_rows_sql
+from tillhouse.operators.ordering import nulls_last, number_copies_sql, slice_count
+from tillhouse.plans.gold_columns import COLUMN_NOTES
 from tillhouse.plans.warehouse import GOLD, Warehouse
 from tillhouse.session import run_together
-from tillhouse.sources.tables import PartitionedTable, VersionedTable
+from tillhouse.sources.tables import PartitionedTable, VersionedTable, sql_string
+
+# Every combination of a CRM customer with its ERP rows. The CRM's gender wins if it has one.
+#
+# ERP rows are counted before the joins, so no task takes all the copies of a row sent over and over.
+# The second join spells the customer number differently from the first: Spark splits a hot key only
+# in a join that has a shuffle of its own.
+CUSTOMER_ROWS = """
+    WITH births AS (SELECT cid, bdate, gen, count(*) AS copies FROM {erp_cust_az12} GROUP BY ALL),
+         homes AS (SELECT cid, cntry, count(*) AS copies FROM {erp_loc_a101} GROUP BY ALL)
+    SELECT cst_id AS customer_id, cst_key AS customer_number,
+           cst_firstname AS first_name, cst_lastname AS last_name,
+           cntry AS country, cst_marital_status AS marital_status,
+           coalesce(nullif(cst_gndr, 'n/a'), gen, 'n/a') AS gender,
+           bdate AS birthdate, cst_create_date AS create_date,
+           coalesce(births.copies, 1) * coalesce(homes.copies, 1) AS copies
+    FROM {crm_cust_info}
+    LEFT JOIN births ON births.cid = cst_key
+    LEFT JOIN homes ON homes.cid = coalesce(births.cid, cst_key)"""
+
+# The current product versions with their categories.
+PRODUCT_ROWS = """
+    SELECT prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name,
+           cat_id AS category_id, cat AS category, subcat AS subcategory, maintenance,
+           prd_cost AS cost, prd_line AS product_line, prd_start_dt AS start_date, count(*) AS copies
+    FROM {crm_prd_info} LEFT JOIN {erp_cat_g1v2} ON cat_id = id
+    WHERE prd_end_dt IS NULL
+    GROUP BY ALL"""
+
+# No line is lost, and several matches multiply it. Either dimension may be too large to broadcast,
+# so the choice of join, and the splitting of best sellers and large accounts, is left to Spark.
+FACT_ROWS = """
+    SELECT sls_ord_num AS order_number, product_key, customer_key,
+           sls_order_dt AS order_date, sls_ship_dt AS shipping_date, sls_due_dt AS due_date,
+           sls_sales AS sales_amount, sls_quantity AS quantity, sls_price AS price
+    FROM {lines}
+    LEFT JOIN {products} ON sls_prd_key = product_number
+    LEFT JOIN {customers} ON sls_cust_id = customer_id"""
 
-DIM_CUSTOMERS = "dim_customers"
-DIM_PRODUCTS = "dim_products"
-FACT_SALES = "fact_sales"
-
-CUSTOMER_FEEDS = (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)
-PRODUCT_FEEDS = (PRODUCTS, CATEGORIES)
-
-# The orders in which surrogate keys are handed out. Rows that tie on all of these are identical.
-CUSTOMER_ORDER = ("customer_id", "country", "gender", "birthdate")
-PRODUCT_ORDER = (
-    "start_date",
-    "product_number",
-    "product_id",
-    "product_name",
-    "category_id",
-    "category",
-    "subcategory",
-    "maintenance",
-    "cost",
-    "product_line",
-)
-SURROGATE_KEYS = ("product_key", "customer_key")
-PRODUCT_MATCH = "sls_prd_key = product_number"
-CUSTOMER_MATCH = "sls_cust_id = customer_id"
-
-SqlNames = Mapping[Feed, str]
-"""What the silver tables are called in a query."""
 
+@dataclass(frozen=True)
+class Dimension:
+    """How a dimension is made from the silver tables of its ``feeds``.
 
-def _customers_sql(silver: SqlNames) -> str:
-    """Every combination of a CRM customer with its ERP rows. The CRM's gender wins if it has one.
-
-    ERP rows are counted before the joins and repeated afterwards, so no task has to take all the
-    copies of a row that was delivered over and over.
+    ``query`` gives its rows, each with a number of ``copies``. The surrogate ``key`` counts all copies
+    from 1 in the order of the columns ``key_order``; rows that tie on all of those are identical.
     """
-    erp = f"""(
-        SELECT cid, bdate, gen, cntry, coalesce(born, 1) * coalesce(located, 1) AS matches
-        FROM (SELECT cid, bdate, gen, count(*) AS born FROM {silver[DEMOGRAPHICS]}
-              WHERE cid IS NOT NULL GROUP BY ALL)
-        FULL JOIN (SELECT cid, cntry, count(*) AS located FROM {silver[LOCATIONS]}
-                   WHERE cid IS NOT NULL GROUP BY ALL) USING (cid))"""
-    combined = f"""(
-        SELECT cst_id AS customer_id, cst_key AS customer_number,
-               cst_firstname AS first_name, cst_lastname AS last_name,
-               cntry AS country, cst_marital_status AS marital_status,
-               coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}') AS gender,
-               bdate AS birthdate, cst_create_date AS create_date, coalesce(matches, 1) AS copies
-        FROM {silver[CUSTOMERS]} LEFT JOIN {erp} ON cst_key = cid)"""
-    repeated = repeat_rows_sql(combined, "copies", "customer_id", "copy")
-    return f"SELECT * EXCEPT (copies, copy) FROM ({repeated})"
-
-
-def _products_sql(silver: SqlNames) -> str:
-    """The current product versions with their categories."""
-    return f"""
-        SELECT prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name,
-               cat_id AS category_id, cat AS category, subcat AS subcategory, maintenance,
-               prd_cost AS cost, prd_line AS product_line, prd_start_dt AS start_date
-        FROM {silver[PRODUCTS]} LEFT JOIN {silver[CATEGORIES]} ON cat_id = id
-        WHERE prd_end_dt IS NULL"""
-
-
-def _keyed_sql(query: str, key: str, order: Sequence[str], slices: int) -> str:
-    order_by = [f"{column} NULLS LAST" for column in order]
-    numbered = running_totals_sql(f"({query})", {key: "1"}, order_by, slices=slices)
-    return f"SELECT {key}, * EXCEPT ({key}) FROM ({numbered})"
-
-
-def _dim_customers_sql(silver: SqlNames, slices: int) -> str:
-    return _keyed_sql(_customers_sql(silver), "customer_key", CUSTOMER_ORDER, slices)
-
-
-def _dim_products_sql(silver: SqlNames, slices: int) -> str:
-    return _keyed_sql(_products_sql(silver), "product_key", PRODUCT_ORDER, slices)
-
-
-def _fact_columns(attributes: Sequence[str]) -> list[str]:
-    return [
-        "sls_ord_num AS order_number",
-        *attributes,
-        "sls_order_dt AS order_date",
-        "sls_ship_dt AS shipping_date",
-        "sls_due_dt AS due_date",
-        "sls_sales AS sales_amount",
-        "sls_quantity AS quantity",
-        "sls_price AS price",
-    ]
-
-
-def _fact_sales_sql(lines: str, products: str, customers: str) -> str:
-    return f"""
-        SELECT {", ".join(_fact_columns(SURROGATE_KEYS))}
-        FROM {lines} LEFT JOIN {products} ON {PRODUCT_MATCH} LEFT JOIN {customers} ON {CUSTOMER_MATCH}"""
-
-
-def fact_rows(
-    lines: DataFrame, products: DataFrame, customers: DataFrame, attributes: Sequence[str] = SURROGATE_KEYS
-) -> DataFrame:
-    """Silver order lines with columns of both dimensions. No line is lost; several matches multiply it.
-
-    Either dimension may be too large to broadcast, so the choice of join, and the splitting of best
-    sellers and large accounts, is left to adaptive execution.
-    """
-    matched = lines.join(products, F.expr(PRODUCT_MATCH), "left").join(customers, F.expr(CUSTOMER_MATCH), "left")
-    return matched.selectExpr(*_fact_columns(attributes))
-
-
-class Star(Protocol):
-    """What reports need of a star schema, stored or not."""
-
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_sales: DataFrame
-
-    def sales_with(self, *attributes: str) -> DataFrame:
-        """The fact rows, with the named dimension columns in place of the two keys."""
-
-
-class DerivedStar:
-    """The star as a query over silver DataFrames."""
-
-    def __init__(self, silver: Layer) -> None:
-        self.silver = silver
-        self._spark = next(iter(silver.values())).sparkSession
-        self._names = {feed: f"{{{feed.table}}}" for feed in silver}
-        self._slices = slice_count(self._spark)
-
-    def _run(self, query: str) -> DataFrame:
-        return self._spark.sql(query, **{feed.table: rows for feed, rows in self.silver.items()})
 
-    @cached_property
-    def customers(self) -> DataFrame:
-        """The rows of the customer dimension, without the cost of numbering them."""
-        return self._run(_customers_sql(self._names))
+    name: str
+    key: str
+    natural_key: str
+    feeds: tuple[Feed, ...]
+    query: str
+    key_order: tuple[str, ...]
 
-    @cached_property
-    def products(self) -> DataFrame:
-        """The rows of the product dimension, without the cost of numbering them."""
-        return self._run(_products_sql(self._names))
+    def keyed_query(self, spark: SparkSession) -> str:
+        """The query for the finished dimension."""
+        return number_copies_sql(self.query, self.key, nulls_last(*self.key_order), slices=slice_count(spark))
 
-    @cached_property
-    def dim_customers(self) -> DataFrame:
-        return self._run(_dim_customers_sql(self._names, self._slices))
+    def keyed_rows(self, silver: Layer) -> DataFrame:
+        """The finished dimension."""
+        return self._run(self.keyed_query(silver[self.feeds[0]].sparkSession), silver)
 
-    @cached_property
-    def dim_products(self) -> DataFrame:
-        return self._run(_dim_products_sql(self._names, self._slices))
+    def counted_rows(self, silver: Layer) -> DataFrame:
+        """The rows with their ``copies`` and no key, which spares the cost of numbering them."""
+        return self._run(self.query, silver)
 
-    @cached_property
-    def fact_sales(self) -> DataFrame:
-        return self.sales_with(*SURROGATE_KEYS)
+    def _run(self, query: str, silver: Layer) -> DataFrame:
+        return silver[self.feeds[0]].sparkSession.sql(query, **{feed.table: silver[feed] for feed in self.feeds})
 
-    def sales_with(self, *attributes: str) -> DataFrame:
-        """Joins each dimension once, on its natural key, and numbers it only if its key is wanted."""
-        products = self.dim_products if "product_key" in attributes else self.products
-        customers = self.dim_customers if "customer_key" in attributes else self.customers
-        return fact_rows(self.silver[SALES], products, customers, attributes)
 
+DIM_CUSTOMERS = Dimension(
+    name="dim_customers",
+    key="customer_key",
+    natural_key="customer_id",
+    feeds=(CUSTOMERS, DEMOGRAPHICS, LOCATIONS),
+    query=CUSTOMER_ROWS,
+    key_order=("customer_id", "country", "gender", "birthdate"),
+)
+DIM_PRODUCTS = Dimension(
+    name="dim_products",
+    key="product_key",
+    natural_key="product_number",
+    feeds=(PRODUCTS, CATEGORIES),
+    query=PRODUCT_ROWS,
+    key_order=(
+        "start_date",
+        "product_number",
+        "product_id",
+        "product_name",
+        "category_id",
+        "category",
+        "subcategory",
+        "maintenance",
+        "cost",
+        "product_line",
+    ),
+)
+DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS)
+FACT_SALES = "fact_sales"
 
-@dataclass(frozen=True)
-class StoredStar:
-    """The star as three tables or views."""
-
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_sales: DataFrame
 
-    def sales_with(self, *attributes: str) -> DataFrame:
-        """Joins only the dimensions that have something to add."""
-        sales = self.fact_sales
-        order_number, *measures = [name for name in sales.columns if name not in SURROGATE_KEYS]
-        for key, dimension in zip(SURROGATE_KEYS, (self.dim_products, self.dim_customers)):
-            if wanted := [name for name in dimension.columns if name in attributes and name != key]:
-                sales = sales.join(dimension.select(key, *wanted), key, "left")
-        return sales.select(order_number, *attributes, *measures)
+def fact_rows(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Silver order lines with the surrogate keys of the two dimensions in place of their natural keys."""
+    return lines.sparkSession.sql(FACT_ROWS, lines=lines, customers=customers, products=products)
 
 
 def _publish(warehouse: Warehouse, view: str, query: str) -> str:
     name = f"{warehouse.schema(GOLD)}.{view}"
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    columns = ", ".join(f"{column} COMMENT {sql_string(note)}" for column, note in COLUMN_NOTES[view].items())
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) AS {query}")
     return name
 
 
-def _silver_names(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> SqlNames:
-    return {feed: warehouse.silver(feed).name for feed in feeds}
-
-
-def publish_dim_customers(warehouse: Warehouse) -> str:
-    """Create or replace the view ``dim_customers`` and return its full name."""
-    query = _dim_customers_sql(_silver_names(warehouse, CUSTOMER_FEEDS), slice_count(warehouse.spark))
-    return _publish(warehouse, DIM_CUSTOMERS, query)
-
-
-def publish_dim_products(warehouse: Warehouse) -> str:
-    """Create or replace the view ``dim_products`` and return its full name."""
-    query = _dim_products_sql(_silver_names(warehouse, PRODUCT_FEEDS), slice_count(warehouse.spark))
-    return _publish(warehouse, DIM_PRODUCTS, query)
+def publish_dimension(warehouse: Warehouse, dimension: Dimension) -> str:
+    """Create or replace a dimension's view over silver, and return its full name."""
+    tables = {feed.table: warehouse.silver(feed).name for feed in dimension.feeds}
+    return _publish(warehouse, dimension.name, dimension.keyed_query(warehouse.spark).format(**tables))
 
 
 def publish_views(warehouse: Warehouse) -> dict[str, str]:
@@ -227,33 +145,40 @@ def publish_views(warehouse: Warehouse) -> dict[str, str]:
 
     The views number the dimensions on every read, so keys may change when silver does.
     """
-    customers, products = publish_dim_customers(warehouse), publish_dim_products(warehouse)
-    fact = _fact_sales_sql(warehouse.silver(SALES).name, products, customers)
+    customers, products = run_together(warehouse.spark, partial(publish_dimension, warehouse), DIMENSIONS)
+    fact = FACT_ROWS.format(lines=warehouse.silver(SALES).name, customers=customers, products=products)
     return {
-        DIM_CUSTOMERS: customers,
-        DIM_PRODUCTS: products,
+        DIM_CUSTOMERS.name: customers,
+        DIM_PRODUCTS.name: products,
         FACT_SALES: _publish(warehouse, FACT_SALES, fact),
     }
 
 
-def store_star(warehouse: Warehouse, silver: Layer) -> StoredStar:
-    """Replace the three ``*_stored`` gold tables. The fact gets one folder per ``ship_month``.
+def published_sales(warehouse: Warehouse, attributes: Iterable[str]) -> DataFrame:
+    """The fact view, with the named columns of the dimension views added through its keys."""
+    sales = fact = warehouse.read(GOLD, FACT_SALES)
+    for dimension in DIMENSIONS:
+        sales = sales.join(warehouse.read(GOLD, dimension.name), dimension.key, "left")
+    return sales.select(*fact.columns, *attributes)
+
+
+def store_star(warehouse: Warehouse, silver: Layer) -> PartitionedTable:
+    """Replace the three ``*_stored`` gold tables, and return the fact, which has a folder per ``ship_month``.
 
     The fact takes its keys from the very files that become the dimensions, and nothing is swapped
     in until all three are written.
     """
-    star = DerivedStar(silver)
-    dimensions = {
-        warehouse.table(VersionedTable, GOLD, f"{name}_stored", rows.schema): rows
-        for name, rows in ((DIM_CUSTOMERS, star.dim_customers), (DIM_PRODUCTS, star.dim_products))
-    }
-    folders = run_together(warehouse.spark, lambda table: table.stage(dimensions[table]), dimensions)
-    staged = dict(zip(dimensions, folders))
+    rows = {}
+    for dimension in DIMENSIONS:
+        keyed = dimension.keyed_rows(silver)
+        rows[warehouse.table(VersionedTable, GOLD, f"{dimension.name}_stored", keyed.schema)] = keyed
+    staged = dict(zip(rows, run_together(warehouse.spark, lambda table: table.stage(rows[table]), rows)))
+
     customers, products = (table.read_folder(folder) for table, folder in staged.items())
-    sales = fact_rows(silver[SALES], products, customers)
-    sales = sales.withColumn("ship_month", month_label(F.col("shipping_date")))
+    sales = fact_rows(silver[SALES], customers, products).withColumn("ship_month", month_label(F.col("shipping_date")))
     fact = warehouse.table(PartitionedTable, GOLD, f"{FACT_SALES}_stored", sales.schema)
     staged[fact] = fact.stage(sales.hint("rebalance", "ship_month"))
+
     for table, folder in staged.items():
         table.commit(folder)
-    return StoredStar(*(table.read() for table in staged))
+    return fact

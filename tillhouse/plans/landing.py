@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, Feed
-from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.ordering import running_totals
 from tillhouse.plans.warehouse import AUDIT, Warehouse
 from tillhouse.session import run_together
 from tillhouse.sources.folders import Folder
@@ -24,7 +24,7 @@ def numbered_lines(file: Folder) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
     )
-    return number_rows(lines, "line_no", ["block", "place"]).select("line_no", "line_text")
+    return running_totals(lines, {"line_no": "1"}, ["block", "place"]).select("line_no", "line_text")
 
 
 def receive_files(warehouse: Warehouse, source: Folder) -> Uploads:
@@ -45,10 +45,8 @@ def receive_files(warehouse: Warehouse, source: Folder) -> Uploads:
             if file.file_state() != (size, changed):
                 raise OSError(f"{file.uri} changed while it was being read")
             lines.commit(batch, staged)
-        entry = warehouse.spark.sql(
-            "SELECT bigint(?) AS file_id, ? AS file_path, timestamp_millis(?) AS uploaded_at", [file_id, feed.path, changed]
-        )
-        files.append(batch, entry)
+        entry = "SELECT bigint(?) AS file_id, ? AS file_path, timestamp_millis(?) AS uploaded_at"
+        files.append(batch, warehouse.spark.sql(entry, [file_id, feed.path, changed]))
 
     run_together(warehouse.spark, receive, [feed for feed in FEEDS if (source / feed.path).exists()])
     return Uploads(files.read(), lines.read())

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import FEEDS, SALES, Feed
+from tillhouse.feeds import FEEDS, SALES, Feed, Layer
 from tillhouse.plans import silver
-from tillhouse.plans.gold import DerivedStar
+from tillhouse.plans.star import Star
 from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed, read_feeds
 
 
@@ -18,8 +18,13 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_sales(read_feed(spark, data_dir, SALES))
 
 
-def read_star(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, feeds: Iterable[Feed] = FEEDS
-) -> DerivedStar:
-    """The star schema over the cleaned feeds. A dimension alone needs only its own ``feeds``."""
-    return DerivedStar(silver.clean(read_feeds(spark, data_dir, feeds), as_of))
+def read_silver(
+    spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS, as_of: date = DEFAULT_AS_OF
+) -> Layer:
+    """The cleaned rows of several feeds."""
+    return silver.clean(read_feeds(spark, data_dir, feeds), as_of)
+
+
+def read_star(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> Star:
+    """The star schema over the cleaned feeds."""
+    return Star(read_silver(spark, data_dir, as_of=as_of))

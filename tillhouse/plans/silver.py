@@ -3,20 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import (
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-    SALES_DATES,
-    Layer,
-)
+from tillhouse.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_DATES, Feed, Layer
 from tillhouse.functions import codes
 from tillhouse.functions.dates import int_to_date, is_impossible_date, null_if_after
 from tillhouse.functions.measures import repaired_amount, repaired_price
@@ -24,6 +16,7 @@ from tillhouse.operators.history import first_per_key, with_end_dates
 from tillhouse.operators.ordering import nulls_last
 from tillhouse.plans.warehouse import Warehouse, silver_schema
 from tillhouse.session import run_together
+from tillhouse.sources.folders import Folder
 
 # What the source systems' codes stand for, by column.
 CODE_LABELS = {
@@ -109,7 +102,7 @@ def sales_measures() -> tuple[Column, Column, Column]:
 
 def clean_sales(lines: DataFrame) -> DataFrame:
     """Every order line, with real dates and repaired measures. Both repairs see the raw values."""
-    dates = {column: int_to_date(F.col(column)) for column in SALES_DATES}
+    dates = {column: int_to_date(column) for column in SALES_DATES}
     repairs = {
         "sls_sales": repaired_amount(*sales_measures()),
         "sls_price": repaired_price(*sales_measures()),
@@ -133,22 +126,27 @@ def clean_locations(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"cid": codes.remove_separator(F.col("cid"), "-"), "cntry": label("cntry")})
 
 
-def clean(bronze: Layer, as_of: date | None = None) -> Layer:
-    """The silver rows of all the given feeds."""
+def clean_feed(feed: Feed, rows: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The silver rows of one feed."""
     rules = {
         CUSTOMERS: clean_customers,
         PRODUCTS: clean_products,
         SALES: clean_sales,
-        CATEGORIES: lambda rows: rows,
-        DEMOGRAPHICS: lambda rows: clean_demographics(rows, as_of),
+        CATEGORIES: lambda unchanged: unchanged,
+        DEMOGRAPHICS: partial(clean_demographics, as_of=as_of),
         LOCATIONS: clean_locations,
     }
-    return {feed: rules[feed](rows) for feed, rows in bronze.items()}
+    return rules[feed](rows)
+
+
+def clean(bronze: Layer, as_of: date | None = None) -> Layer:
+    """The silver rows of all the given feeds."""
+    return {feed: clean_feed(feed, rows, as_of) for feed, rows in bronze.items()}
 
 
 def impossible_date() -> Column:
     """The lowest impossible date value of a raw order line; null if it has none."""
-    return F.least(*(F.when(is_impossible_date(F.col(name)), F.col(name)) for name in SALES_DATES))
+    return F.least(*(F.when(is_impossible_date(name), F.col(name)) for name in SALES_DATES))
 
 
 def require_possible_dates(lines: DataFrame) -> None:
@@ -169,8 +167,9 @@ def refresh_silver(
     """
     if strict and SALES in bronze:
         require_possible_dates(bronze[SALES])
-    cleaned = clean(bronze, as_of)
-    tables = {feed: warehouse.silver(feed) for feed in cleaned}
-    staged = run_together(warehouse.spark, lambda feed: tables[feed].stage(cleaned[feed]), tables)
-    for table, files in zip(tables.values(), staged):
-        table.commit(files)
+
+    def stage(feed: Feed) -> Folder:
+        return warehouse.silver(feed).stage(clean_feed(feed, bronze[feed], as_of))
+
+    for feed, files in zip(bronze, run_together(warehouse.spark, stage, bronze)):
+        warehouse.silver(feed).commit(files)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from threading import RLock
 from typing import TypeVar
 from uuid import uuid4
 
@@ -47,6 +48,7 @@ class Warehouse:
         self.prefix = prefix
         self._schemas: dict[str, str] = {}
         self._tables: dict[str, StoredTable] = {}
+        self._opening = RLock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -55,27 +57,30 @@ class Warehouse:
 
     def schema(self, layer: str) -> str:
         """The catalog name of a layer's schema, which is created on first use."""
-        if layer not in self._schemas:
-            name, location = f"{self.prefix}{layer}", (self.root / layer).uri
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {name} "
-                f"COMMENT {sql_string(location)} LOCATION {sql_string(location)}"
-            )
-            if self.spark.catalog.getDatabase(name).description != location:
-                raise ValueError(f"schema {name} belongs to another warehouse; choose a prefix")
-            self._schemas[layer] = name
-        return self._schemas[layer]
+        with self._opening:
+            if layer not in self._schemas:
+                self._schemas[layer] = self._create_schema(layer)
+            return self._schemas[layer]
+
+    def _create_schema(self, layer: str) -> str:
+        name, location = f"{self.prefix}{layer}", (self.root / layer).uri
+        quoted = sql_string(location)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} COMMENT {quoted} LOCATION {quoted}")
+        if self.spark.catalog.getDatabase(name).description != location:
+            raise ValueError(f"schema {name} belongs to another warehouse; choose a prefix")
+        return name
 
     def table(self, kind: type[Table], layer: str, name: str, schema: StructType | str) -> Table:
         """Open a table, creating it empty if it is missing."""
         full_name = f"{self.schema(layer)}.{name}"
-        if full_name not in self._tables:
-            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            table = kind(full_name, self.root / layer / name, columns)
-            if not (table.folder / TABLE_FILE).exists():
-                table.folder.write_text(TABLE_FILE, json.dumps({"kind": kind.__name__, "columns": columns.toDDL()}))
-            self._tables[full_name] = table
-        return self._tables[full_name]
+        with self._opening:
+            if full_name not in self._tables:
+                columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+                table = kind(full_name, self.root / layer / name, columns)
+                if not (table.folder / TABLE_FILE).exists():
+                    table.folder.write_text(TABLE_FILE, json.dumps({"kind": kind.__name__, "columns": columns.toDDL()}))
+                self._tables[full_name] = table
+            return self._tables[full_name]
 
     def table_starting_as(self, kind: type[Versioned], layer: str, name: str, rows: DataFrame) -> Versioned:
         """Open a versioned table, filling it with ``rows`` if it was never written."""

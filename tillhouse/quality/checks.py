@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stack
-from tillhouse.operators.ordering import nulls_last, number_rows
+from tillhouse.operators.ordering import nulls_last, running_totals
 from tillhouse.operators.profiles import as_text_values
 
 # The range of yyyymmdd integers that are believable as sales dates.
@@ -30,15 +30,17 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def untrimmed_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values with leading or trailing spaces, and what trimming leaves of them."""
     return (
-        value_counts(rows, columns)
-        .select("column_name", "raw_value", F.trim("raw_value").alias("trimmed_value"), "row_count")
+        as_text_values(rows, columns, "raw_value")
+        .withColumn("trimmed_value", F.trim("raw_value"))
         .where("raw_value != trimmed_value")
+        .groupBy("column_name", "raw_value", "trimmed_value")
+        .agg(F.count("*").alias("row_count"))
     )
 
 
 def sorted_domains(counts: DataFrame) -> DataFrame:
     """Number the :func:`value_counts` of each column in sort order, with null last."""
-    return number_rows(counts, "sort_position", nulls_last("raw_value"), ["column_name"])
+    return running_totals(counts, {"sort_position": "1"}, nulls_last("raw_value"), ["column_name"])
 
 
 def implausible_int_dates(

@@ -10,8 +10,9 @@ from tillhouse.functions.codes import UNKNOWN
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.measures import measures_conflict, total
 from tillhouse.operators.joins import look_up, stack
-from tillhouse.plans.gold import DerivedStar, Star
-from tillhouse.plans.silver import clean_sales, sales_measures
+from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, Dimension
+from tillhouse.plans.silver import clean, clean_sales, sales_measures
+from tillhouse.plans.star import Star
 from tillhouse.quality.checks import orphan_keys
 
 # Each link goes from a silver column to the column in which its values should occur.
@@ -36,10 +37,13 @@ def broken_links(silver: Layer) -> DataFrame:
     )
 
 
-def _fanout(name: str, dimension: DataFrame, key: str, lines: DataFrame, line_key: str) -> DataFrame:
-    repeated = dimension.dropna(subset=key).groupBy(key).agg(F.count("*").alias("dimension_rows"))
-    sold = lines.groupBy(F.col(line_key).alias(key)).agg(
-        F.count("*").alias("lines"), F.sum("sls_sales").alias("revenue")
+def _fanout(name: str, dimension: Dimension, silver: Layer, line_key: str) -> DataFrame:
+    key = dimension.natural_key
+    repeated = dimension.counted_rows(silver).groupBy(key).agg(F.sum("copies").alias("dimension_rows")).dropna()
+    sold = (
+        silver[SALES]
+        .groupBy(F.col(line_key).alias(key))
+        .agg(F.count("*").alias("lines"), F.sum("sls_sales").alias("revenue"))
     )
     surplus = F.col("dimension_rows") - 1
     return (
@@ -56,15 +60,10 @@ def _fanout(name: str, dimension: DataFrame, key: str, lines: DataFrame, line_ke
     )
 
 
-def join_fanout(star: DerivedStar) -> DataFrame:
+def join_fanout(silver: Layer) -> DataFrame:
     """The natural keys that repeat in a dimension, with the rows and revenue they add to the fact."""
-    lines = star.silver[SALES]
-    return stack(
-        [
-            _fanout("customer", star.customers, "customer_id", lines, "sls_cust_id"),
-            _fanout("product", star.products, "product_number", lines, "sls_prd_key"),
-        ]
-    )
+    customers = _fanout("customer", DIM_CUSTOMERS, silver, "sls_cust_id")
+    return customers.unionByName(_fanout("product", DIM_PRODUCTS, silver, "sls_prd_key"))
 
 
 def gender_sources(customers: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -87,9 +86,9 @@ def gender_sources(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_layers(raw_lines: DataFrame, star: Star) -> DataFrame:
+def reconcile_layers(bronze: Layer) -> DataFrame:
     """Lines and revenue per order month in bronze, silver and gold, with the repairs in between."""
-    both = clean_sales(raw_lines.withColumns({"raw_sales": F.col("sls_sales"), "raw_price": F.col("sls_price")}))
+    both = clean_sales(bronze[SALES].withColumns({"raw_sales": F.col("sls_sales"), "raw_price": F.col("sls_price")}))
     cleaning = both.groupBy(F.trunc("sls_order_dt", "month").alias("month")).agg(
         F.count("*").alias("line_count"),
         total("raw_sales").alias("bronze_amount"),
@@ -99,9 +98,10 @@ def reconcile_layers(raw_lines: DataFrame, star: Star) -> DataFrame:
         F.count_if(measures_conflict(*sales_measures())).alias("still_inconsistent"),
     )
     joining = (
-        star.sales_with()
+        Star(clean(bronze))
+        .sales_with()
         .groupBy(F.trunc("order_date", "month").alias("gold_month"))
-        .agg(F.count("*").alias("gold_rows"), total("sales_amount").alias("gold_amount"))
+        .agg(F.sum("lines").alias("gold_rows"), total("revenue").alias("gold_amount"))
     )
     return (
         cleaning.join(joining, F.expr("month <=> gold_month"), "full")

@@ -8,26 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_DATES, Feed
+from tillhouse.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_DATES
 from tillhouse.operators import profiles
 from tillhouse.operators.history import first_per_key
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import labelled, stack
 from tillhouse.plans import silver
-from tillhouse.plans.gold import DerivedStar
+from tillhouse.plans.on_demand import read_silver
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import checks, integration, order_lines, previews, scorecard
 from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed, read_feeds
 
 
-def _of_table(feed: Feed, findings: DataFrame) -> DataFrame:
-    return findings.select(F.lit(feed.table).alias("table_name"), "*")
-
-
 def dq_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated or null customer ids, product ids and product keys."""
     keys = {CUSTOMERS: ["cst_id"], PRODUCTS: ["prd_id", "prd_key"]}
     return stack(
-        _of_table(feed, checks.key_violations(rows, keys[feed]))
+        labelled(checks.key_violations(rows, keys[feed]), table_name=feed.table)
         for feed, rows in read_feeds(spark, data_dir, keys).items()
     )
 
@@ -89,7 +85,7 @@ def dq_preview_erp_rules(spark: SparkSession, data_dir: str, as_of: date = DEFAU
     """Dry run of the ERP customer rules: every id, birth date, gender and country they change."""
     rules = {DEMOGRAPHICS: partial(silver.clean_demographics, as_of=as_of), LOCATIONS: silver.clean_locations}
     return stack(
-        _of_table(feed, previews.changed_values(rows, rules[feed]))
+        labelled(previews.changed_values(rows, rules[feed]), table_name=feed.table)
         for feed, rows in read_feeds(spark, data_dir, rules).items()
     )
 
@@ -124,24 +120,23 @@ def sales_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cleaned keys that fail to link sales, products, categories, customers and the ERP."""
-    return integration.broken_links(silver.clean(read_feeds(spark, data_dir)))
+    return integration.broken_links(read_silver(spark, data_dir))
 
 
 def dq_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find natural keys that repeat in a dimension, and how much they inflate the fact."""
-    return integration.join_fanout(DerivedStar(silver.clean(read_feeds(spark, data_dir))))
+    return integration.join_fanout(read_silver(spark, data_dir))
 
 
 def dq_gender_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often CRM and ERP agree on gender, and which source decides."""
-    cleaned = silver.clean(read_feeds(spark, data_dir, [CUSTOMERS, DEMOGRAPHICS]))
+    cleaned = read_silver(spark, data_dir, [CUSTOMERS, DEMOGRAPHICS])
     return integration.gender_sources(cleaned[CUSTOMERS], cleaned[DEMOGRAPHICS])
 
 
 def dq_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile order lines and revenue across bronze, silver and gold, month by month."""
-    raw = read_feeds(spark, data_dir)
-    return integration.reconcile_layers(raw[SALES], DerivedStar(silver.clean(raw)))
+    return integration.reconcile_layers(read_feeds(spark, data_dir))
 
 
 def dq_cleaning_scorecard(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -153,7 +148,7 @@ def dq_cleaning_scorecard(spark: SparkSession, data_dir: str, as_of: date = DEFA
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column: nulls, range and the estimated number of distinct values."""
     raw = read_feeds(spark, data_dir)
-    return stack(_of_table(feed, profiles.column_profile(rows)) for feed, rows in raw.items())
+    return stack(labelled(profiles.column_profile(rows), table_name=feed.table) for feed, rows in raw.items())
 
 
 def approx_hot_join_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

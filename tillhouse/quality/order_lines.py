@@ -11,6 +11,7 @@ from tillhouse.functions.measures import implied_price, measures_conflict, repai
 from tillhouse.operators.joins import look_up
 from tillhouse.plans.silver import clean_sales, sales_measures
 from tillhouse.plans.warehouse import SILVER, Warehouse, silver_schema
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import VersionedTable
 
 
@@ -33,9 +34,31 @@ def inconsistent_measures(lines: DataFrame) -> DataFrame:
     )
 
 
+def _suspect_orders(lines: DataFrame) -> DataFrame:
+    """All orders with a conflict, and a few sound ones, from one aggregation that keeps no sets.
+
+    Each line sets one bit of a mask, chosen by its hash. An order whose mask has as many bits as
+    it has lines cannot hold the same line twice.
+    """
+    raw_line = ", ".join(SALES.columns)
+    bits_set = [f"bit_count(bit_or(shiftleft(1L, hash({seed}, {raw_line}))))" for seed in (1, 2)]
+    signs = [
+        f"greatest({', '.join(bits_set)}) < count(*)",
+        "min(sls_cust_id) < max(sls_cust_id)",
+        "min(sls_order_dt) < max(sls_order_dt)",
+        "bool_or(least(sls_ship_dt, sls_due_dt) < sls_order_dt)",
+    ]
+    screened = lines.groupBy("sls_ord_num").agg(F.expr(" OR ".join(signs)).alias("suspect"))
+    return screened.where("suspect").select("sls_ord_num")
+
+
 def conflicting_orders(lines: DataFrame) -> DataFrame:
-    """The orders whose raw lines repeat, disagree on buyer or date, or are out of sequence."""
-    distinct_lines = lines.dropna(subset="sls_ord_num").groupBy(*SALES.columns).count()
+    """The orders whose raw lines repeat, disagree on buyer or date, or are out of sequence.
+
+    Exact distinct counts take several shuffles, so they are made only for orders that look suspect.
+    """
+    suspect_lines = lines.join(materialize(_suspect_orders(lines)), "sls_ord_num", "left_semi")
+    distinct_lines = suspect_lines.groupBy(*SALES.columns).count()
     return (
         clean_sales(distinct_lines)
         .groupBy("sls_ord_num")

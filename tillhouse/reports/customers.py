@@ -11,36 +11,58 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import age_on
 from tillhouse.functions.measures import total
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import quantile_scores
-from tillhouse.plans.gold import Star
+from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
+from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import materialize
 
 
 def behavior(star: Star) -> DataFrame:
-    """Orders, products, revenue, units and first and last order date of every customer."""
-    bought = star.fact_sales.groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("product_key").alias("product_count"),
-        F.sum("sales_amount").alias("revenue"),
-        F.sum("quantity").alias("units"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+    """Orders, products, revenue, units and first and last order date of every customer.
+
+    A product number with several dimension rows counts once for each, as it does in the fact.
+    """
+    sales = star.sales_with(through=[])
+    products = DIM_PRODUCTS.counted_rows(star.silver).groupBy("product_number").agg(F.sum("copies").alias("keys"))
+    per_product = sales.groupBy("customer_id", "product_number").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("units").alias("units"),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+    )
+    bought = (
+        look_up(per_product, products, "product_number")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("keys").alias("product_count"),
+            F.expr("sum(revenue * coalesce(keys, 1))").alias("revenue"),
+            F.expr("sum(units * coalesce(keys, 1))").alias("units"),
+            F.min("first_date").alias("first_order_date"),
+            F.max("last_date").alias("last_order_date"),
+        )
+    )
+    orders = sales.groupBy("customer_id").agg(F.count_distinct("order_number").alias("order_count"))
+    customers = DIM_CUSTOMERS.keyed_rows(star.silver).select("customer_key", "customer_id", "country")
+    return (
+        customers.join(orders, "customer_id", "left")
+        .join(bought, "customer_id", "left")
+        .select(*customers.columns, "order_count", *bought.drop("customer_id").columns)
+        .fillna(0)
     )
-    customers = star.dim_customers.select("customer_key", "customer_id", "country")
-    return customers.join(bought, "customer_key", "left").fillna(0)
 
 
 def by_demographics(star: Star) -> DataFrame:
-    """Sales by gender, marital status and decade of age at the time of the order (-1 if unknown)."""
+    """Sales to known customers by gender, marital status and decade of age when ordering (-1 if unknown)."""
     age = age_on(F.col("birthdate"), F.col("order_date"))
     return (
-        star.sales_with("customer_id", "gender", "marital_status", "birthdate")
-        .dropna(subset="customer_id")
+        star.sales_with("gender", "marital_status", "birthdate")
+        .dropna(subset="gender")
         .groupBy("gender", "marital_status", F.coalesce((age / 10).cast("int") * 10, F.lit(-1)).alias("age_decade"))
         .agg(
             F.count_distinct("customer_id").alias("customer_count"),
             F.count_distinct("order_number").alias("order_count"),
-            total("sales_amount").alias("revenue"),
+            total("revenue").alias("revenue"),
         )
     )
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import PRODUCTS, SALES
 from tillhouse.functions.dates import date_to_int
 from tillhouse.plans import silver
-from tillhouse.plans.gold import DerivedStar
 from tillhouse.plans.on_demand import read_lines, read_star
+from tillhouse.plans.star import Star
 from tillhouse.reports import customers, products, sales
 from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed, read_feeds
 
@@ -23,8 +23,8 @@ def sales_shipped_since(
     raw = read_feeds(spark, data_dir)
     # The same bound on the raw integer lets the scan skip older files and row groups.
     recent = raw[SALES].where(F.col("sls_ship_dt") >= date_to_int(since))
-    star = DerivedStar(silver.clean({**raw, SALES: recent}, as_of))
-    return star.fact_sales.where(F.col("shipping_date") >= since)
+    star = Star(silver.clean({**raw, SALES: recent}, as_of))
+    return star.fact_sales().where(F.col("shipping_date") >= since)
 
 
 def sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:

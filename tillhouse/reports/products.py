@@ -10,25 +10,27 @@ from tillhouse.functions.measures import margin, total
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.history import first_per_key, join_as_of
 from tillhouse.operators.ordering import count_below, running_totals
-from tillhouse.plans.gold import Star
+from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
+from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import materialize
 
 
 def performance(star: Star) -> DataFrame:
     """Revenue, units and margin at current cost of every product, ranked within its category."""
-    measured = F.isnotnull("sales_amount") & F.isnotnull("quantity")
+    measured = F.isnotnull("revenue") & F.isnotnull("units")
     sold = (
-        star.sales_with("product_key")
-        .groupBy("product_key")
+        star.sales_with(through=[DIM_CUSTOMERS])
+        .groupBy("product_number")
         .agg(
-            F.sum("sales_amount").alias("revenue"),
-            F.sum("quantity").alias("units"),
-            F.sum(F.when(measured, F.col("sales_amount"))).alias("measured_revenue"),
-            F.sum(F.when(measured, F.col("quantity"))).alias("measured_units"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("units").alias("units"),
+            F.sum(F.when(measured, F.col("revenue"))).alias("measured_revenue"),
+            F.sum(F.when(measured, F.col("units"))).alias("measured_units"),
         )
     )
+    dimension = DIM_PRODUCTS.keyed_rows(star.silver)
     products = materialize(
-        star.dim_products.join(sold, "product_key", "left").select(
+        dimension.join(sold, "product_number", "left").select(
             "product_key",
             "product_number",
             "product_name",
@@ -48,18 +50,28 @@ def performance(star: Star) -> DataFrame:
 
 def top_by_country(star: Star, top: int = 10) -> DataFrame:
     """The ``top`` products by revenue in each country and year; ties go to the lower key."""
+    sold = (
+        star.sales_with("country", through=[DIM_CUSTOMERS])
+        .dropna(subset="order_date")
+        .groupBy(or_unknown("country").alias("country"), F.year("order_date").alias("order_year"), "product_number")
+        .agg(total("revenue").alias("revenue"), total("units").alias("units"))
+    )
+    # Spark keeps only each task's leaders before it shuffles, so a large country stays small.
     best_first = Window.partitionBy("country", "order_year").orderBy(F.desc("revenue"), "product_key")
-    leaders = (
-        star.sales_with("product_key", "country")
-        .dropna(subset=["product_key", "order_date"])
-        .groupBy(or_unknown("country").alias("country"), F.year("order_date").alias("order_year"), "product_key")
-        .agg(total("sales_amount").alias("revenue"), total("quantity").alias("units"))
-        .withColumn("sales_rank", F.row_number().over(best_first))
+    return (
+        sold.join(DIM_PRODUCTS.keyed_rows(star.silver), "product_number")
+        .select(
+            "country",
+            "order_year",
+            F.row_number().over(best_first).alias("sales_rank"),
+            "product_key",
+            "product_number",
+            "product_name",
+            "revenue",
+            "units",
+        )
         .where(F.col("sales_rank") <= top)
     )
-    return leaders.join(star.dim_products, "product_key").select(
-        "country", "order_year", "sales_rank", "product_key", "product_number", "product_name", "revenue", "units"
-    )
 
 
 def daily_windows(lines: DataFrame) -> DataFrame:
@@ -90,7 +102,7 @@ def revenue_pareto(lines: DataFrame) -> DataFrame:
         .agg(F.sum("sls_sales").alias("revenue"))
         .where("revenue > 0")
     )
-    ranked = running_totals(products, {"sales_rank": "1", "through": "revenue"}, ["revenue DESC", "sls_prd_key"])
+    ranked = running_totals(products, {"sales_rank": "1", "through": "revenue"}, ["-revenue", "sls_prd_key"])
 
     def starts_below(percent: int) -> Column:
         return F.expr(f"(through - revenue) * 100BD < overall * {percent}BD")

@@ -6,6 +6,7 @@ Every window here runs over totals per day or month, so the calendar bounds the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.codes import or_unknown
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.measures import total
+from tillhouse.operators.joins import stack
 from tillhouse.operators.profiles import distinct_sketch
-from tillhouse.plans.gold import Star
+from tillhouse.plans.star import MEASURES, Star
+
+CUBE_AXES = ("order_year", "country", "category")
 
 
 def _order_month() -> Column:
@@ -33,9 +37,9 @@ def monthly_trends(star: Star) -> DataFrame:
         .dropna(subset="order_date")
         .groupBy(_order_month())
         .agg(
-            total("sales_amount").alias("revenue"),
+            total("revenue").alias("revenue"),
             F.count_distinct("order_number").alias("order_count"),
-            total("quantity").alias("units"),
+            total("units").alias("units"),
         )
         .select(
             "*",
@@ -45,24 +49,44 @@ def monthly_trends(star: Star) -> DataFrame:
     )
 
 
+def _order_patterns(sales: DataFrame) -> DataFrame:
+    """Group the orders by the set of cube cells they touch: one row per ``pattern`` and cell, with its ``orders``.
+
+    An order cannot touch more cells than the cube has, however many lines it has.
+    """
+    return (
+        sales.dropna(subset="order_number")
+        .groupBy("order_number")
+        .agg(F.sort_array(F.collect_set(F.struct(*CUBE_AXES))).alias("cells"))
+        .groupBy("cells")
+        .agg(F.min("order_number").alias("pattern"), F.count("*").alias("orders"))
+        .select("pattern", "orders", F.inline("cells"))
+    )
+
+
 def cube(star: Star) -> DataFrame:
     """Sales by year, country and category with all subtotals.
 
     ``rolled_up`` tells a subtotal from an unknown value: it adds 4 where years are summed over,
     2 for countries and 1 for categories.
+
+    A plain cube with a distinct count would shuffle every line eight times. Only the totals per cell
+    and the few patterns that orders form are expanded here, and a pattern counts once per subtotal.
     """
-    attributes = ["order_year", "country", "category"]
     sales = star.sales_with("country", "category").withColumn("order_year", F.year("order_date"))
+    sums = [F.sum(measure).alias(measure) for measure in MEASURES]
+    subtotals = [["pattern", *axes] for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size)]
     return (
-        sales.cube(*attributes)
+        stack([sales.groupBy(*CUBE_AXES).agg(*sums), _order_patterns(sales)])
+        .groupingSets(subtotals, "pattern", *CUBE_AXES)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.max("orders").alias("orders"), *sums)
+        .groupBy("rolled_up", *CUBE_AXES)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("line_count"),
-            total("sales_amount").alias("revenue"),
-            total("quantity").alias("units"),
-            F.count_distinct("order_number").alias("order_count"),
+            F.sum("lines").alias("line_count"),
+            total("revenue").alias("revenue"),
+            total("units").alias("units"),
+            total("orders").alias("order_count"),
         )
-        .select("rolled_up", *attributes, "line_count", "revenue", "units", "order_count")
     )
 
 
@@ -78,7 +102,7 @@ def category_year_over_year(star: Star) -> DataFrame:
         star.sales_with("category")
         .dropna(subset="order_date")
         .groupBy(or_unknown("category").alias("category"), _order_month())
-        .agg(total("sales_amount").alias("revenue"))
+        .agg(total("revenue").alias("revenue"))
         .withColumn("prior_revenue", F.sum(revenue).over(year_before))
         .withColumn("growth", _ratio(revenue - prior, prior))
         .withColumn("month_share", _ratio(revenue, F.sum(revenue).over(Window.partitionBy("order_month"))))
@@ -98,7 +122,7 @@ def lead_times(star: Star) -> DataFrame:
             _order_month(),
             F.datediff("shipping_date", "order_date").alias("days"),
         )
-        .agg(F.count("*").alias("lines"), F.count_if(F.expr("shipping_date > due_date")).alias("late"))
+        .agg(F.sum("lines").alias("lines"), F.expr("sum(IF(shipping_date > due_date, lines, 0))").alias("late"))
     )
     group = Window.partitionBy("country", "order_month")
 

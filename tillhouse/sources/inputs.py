@@ -33,7 +33,7 @@ def _place(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
     rows = spark.read.schema(schema).parquet(f"{data_dir}/{_place(spark, data_dir, table)}")
-    return rows.select(*schema.names)
+    return rows.selectExpr(*schema.names)
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

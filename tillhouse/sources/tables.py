@@ -45,13 +45,17 @@ class StoredTable:
         staged = Folder(self.spark, f"{self.folder.uri}{STAGING_SUFFIX}") / uuid4().hex
         lineage = [name for name in rows.columns if name.startswith("_")]
         columns = dict.fromkeys([*self.schema.names, *lineage, *split_by])
-        rows.select(*columns).write.partitionBy(*split_by).parquet(staged.uri)
+        rows.selectExpr(*columns).write.partitionBy(*split_by).parquet(staged.uri)
         return staged
 
     def read_folder(self, folder: Folder) -> DataFrame:
         """The rows in one of the table's folders, such as a staged one."""
         return self.spark.read.schema(self.schema).parquet(folder.uri)
 
+    def _move_in(self, staged: Folder, target: Folder) -> None:
+        """The one step that makes a write part of the table. A folder that got no rows is made first."""
+        staged.create().rename(target)
+
     def _create(self, location: Folder, clause: str = "") -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
@@ -77,13 +81,16 @@ class AppendTable(StoredTable):
         if not self.holds(batch):
             self.commit(batch, self.stage(rows, *split_by))
 
+    def next_batch(self) -> str:
+        """A numbered batch name that is still free, for rows that the caller knows to be new."""
+        return f"run-{len(self.batches()) + 1:06d}"
+
     def append_next(self, rows: DataFrame) -> None:
-        """Add ``rows``, which the caller knows to be new, as the next numbered batch."""
-        self.commit(f"run-{len(self.batches()) + 1:06d}", self.stage(rows))
+        self.append(self.next_batch(), rows)
 
     def commit(self, batch: str, staged: Folder) -> None:
-        """Make staged files visible as ``batch``. A folder that got no rows is an empty batch."""
-        staged.create().rename(self.folder / f"{BATCH}={batch}")
+        """Make staged files visible as ``batch``."""
+        self._move_in(staged, self.folder / f"{BATCH}={batch}")
         self.spark.catalog.refreshTable(self.name)
 
     def read(self, **extra_types: str) -> DataFrame:
@@ -91,7 +98,9 @@ class AppendTable(StoredTable):
         schema = StructType(list(self.schema))
         for name, data_type in extra_types.items():
             schema.add(name, data_type)
-        return self.spark.read.schema(schema).parquet(self.folder.uri).select(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(self.folder.uri).selectExpr(*schema.names)
+        # Told that there are no rows, Spark drops the joins with this table from a plan.
+        return rows if self.batches() else rows.limit(0)
 
 
 @dataclass(frozen=True)
@@ -126,7 +135,9 @@ class VersionedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The rows as of now; later versions don't disturb the returned DataFrame."""
-        return self.read_folder(self._version_folder(self.version().number))
+        number = self.version().number
+        rows = self.read_folder(self._version_folder(number))
+        return rows if number else rows.limit(0)
 
     def replace(self, rows: DataFrame, merging: Iterable[str] = ()) -> None:
         """Swap in ``rows``, recording that they include the input batches ``merging``."""
@@ -142,7 +153,7 @@ class VersionedTable(StoredTable):
 
     def _publish(self, staged: Folder, version: Version) -> None:
         staged.write_text(VERSION_FILE, json.dumps(asdict(version)))
-        staged.rename(self._version_folder(version.number))
+        self._move_in(staged, self._version_folder(version.number))
         self._point_catalog_at(version)
 
     def _point_catalog_at(self, version: Version) -> None:
@@ -171,7 +182,7 @@ class PartitionedTable(VersionedTable):
             if partitions is None or label in partitions
         ]
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def stage(self, rows: DataFrame, *split_by: str) -> Folder:
         return super().stage(rows, *split_by, self.partition_column)
@@ -179,9 +190,7 @@ class PartitionedTable(VersionedTable):
     def commit(self, staged: Folder, merging: Iterable[str] = ()) -> None:
         self._swap(self.version().partitions, staged, merging)
 
-    def replace_partitions(
-        self, partitions: Collection[str], rows: DataFrame, merging: Iterable[str] = ()
-    ) -> None:
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, merging: Iterable[str] = ()) -> None:
         """Swap the named partitions for ``rows``, which may also open new partitions."""
         self._swap(partitions, self.stage(rows), merging)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.feeds import FEEDS, SOURCE_SYSTEMS, Feed
-from tillhouse.functions.csv_lines import line_defect, split_fields, typed_fields
+from tillhouse.functions.codes import translate
+from tillhouse.functions.csv_lines import defect_position, describe_defect, split_fields, typed_fields
 from tillhouse.operators.history import first_per_key
 
-FILES_SCHEMA = (
-    StructType().add("file_id", "long").add("file_path", "string").add("uploaded_at", "timestamp")
-)
+FILES_SCHEMA = StructType().add("file_id", "long").add("file_path", "string").add("uploaded_at", "timestamp")
 LINES_SCHEMA = StructType().add("file_id", "long").add("line_no", "long").add("line_text", "string")
 
 IS_DATA_LINE = "line_no > 1"
@@ -23,13 +22,22 @@ IS_DATA_LINE = "line_no > 1"
 
 def table_of(path: Column) -> Column:
     """The bronze table that a file at ``path`` feeds; null for any other path."""
-    return F.coalesce(*(F.when(path == feed.path, feed.table) for feed in FEEDS))
+    return translate(path, {feed.path: feed.table for feed in FEEDS})
 
 
 def read_csv_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Valid data lines as ``file_id``, ``line_no`` and the feed's declared columns."""
-    fields = lines.where(IS_DATA_LINE).withColumn("fields", split_fields(F.col("line_text")))
-    return fields.select("file_id", "line_no", *typed_fields(feed, "fields"))
+    """Parse the valid lines of CSV files with the feed's declared schema, skipping each header.
+
+    The rows keep their ``file_id`` and ``line_no``.
+    """
+    records = lines.where(IS_DATA_LINE).withColumn("fields", split_fields("line_text"))
+    return records.select("file_id", "line_no", *typed_fields("fields", feed))
+
+
+def _by_feed(rule: Callable[[str, Feed], Column], column: str) -> Column:
+    """Apply ``rule`` to ``column`` for the feed that the row's ``table_name`` names; null if none."""
+    table_name = F.col("table_name")
+    return F.coalesce(*(F.when(table_name == feed.table, rule(column, feed)) for feed in FEEDS))
 
 
 def _fingerprint() -> Column:
@@ -40,15 +48,14 @@ def _fingerprint() -> Column:
 
 @dataclass(frozen=True)
 class Uploads:
-    """``files`` has one row per upload. ``lines`` has their text; line 1 is the header."""
+    """``files`` has one row per upload, a handful per day. ``lines`` has their text; line 1 is the header."""
 
     files: DataFrame
     lines: DataFrame
 
-    def to_feeds(self, feeds: Iterable[Feed]) -> Uploads:
-        """Only the uploads to the paths of ``feeds``."""
-        paths = [feed.path for feed in feeds]
-        return Uploads(self.files.where(F.col("file_path").isin(paths)), self.lines)
+    def to_feed(self, feed: Feed) -> Uploads:
+        """Only the uploads to the path of ``feed``."""
+        return Uploads(self.files.where(F.col("file_path") == feed.path), self.lines)
 
     def with_ids(self, file_ids: Iterable[int]) -> Uploads:
         """Only the given uploads. The ids reach the scan, which skips other files' lines."""
@@ -60,40 +67,32 @@ class Uploads:
         return self.files.withColumn("table_name", table_of(F.col("file_path")))
 
     def checked_lines(self) -> DataFrame:
-        """All lines with their ``table_name``, and a ``reason`` and ``column_name`` if malformed."""
+        """All lines with their ``table_name``, and a ``defect`` that is null unless they are malformed."""
         routes = self.routed_files().select("file_id", "table_name")
-        defects = [
-            F.when(F.col("table_name") == feed.table, line_defect(feed, "fields")) for feed in FEEDS
-        ]
-        # As a generated column the line is split once, even below a filter on the reason.
-        fields = F.explode(F.array(split_fields(F.col("line_text"))))
-        return (
-            self.lines.join(routes, "file_id")
-            .withColumn("fields", fields)
-            .withColumn("defect", F.when(F.expr(IS_DATA_LINE), F.coalesce(*defects)))
-            .select("file_id", "line_no", "table_name", "line_text", "defect.*")
-        )
-
-    def rejected_lines(self) -> DataFrame:
-        """The data lines that do not fit their feed's declared schema."""
-        return self.checked_lines().where(F.col("reason").isNotNull())
+        defect = F.when(F.expr(IS_DATA_LINE), _by_feed(defect_position, "line_text"))
+        return self.lines.join(routes, "file_id").withColumn("defect", defect)
 
     def inspected_files(self) -> DataFrame:
         """One row per upload: its line counts, first defect and a fingerprint of its content."""
-        bad_line = F.when(F.col("reason").isNotNull(), F.col("line_no"))
+        bad_line = F.when(F.isnotnull("defect"), F.col("line_no"))
         findings = (
             self.checked_lines()
             .groupBy("file_id")
             .agg(
                 F.count_if(F.expr(IS_DATA_LINE)).alias("data_lines"),
-                F.count("reason").alias("bad_lines"),
+                F.count("defect").alias("bad_lines"),
                 F.min(bad_line).alias("first_bad_line"),
-                F.min_by("reason", bad_line).alias("first_reason"),
+                F.min_by("defect", bad_line).alias("first_defect"),
                 _fingerprint().alias("fingerprint"),
             )
         )
-        inspected = self.routed_files().join(findings, "file_id", "left")
-        return inspected.fillna({"data_lines": 0, "bad_lines": 0, "fingerprint": "empty"})
+        return (
+            self.routed_files()
+            .join(findings, "file_id", "left")
+            .withColumn("first_reason", _by_feed(describe_defect, "first_defect")["reason"])
+            .drop("first_defect")
+            .fillna({"data_lines": 0, "bad_lines": 0, "fingerprint": "empty"})
+        )
 
     def waiting_files(self) -> DataFrame:
         """What a listing of the source folders shows now: the newest upload to each path."""
@@ -101,14 +100,19 @@ class Uploads:
         system = F.coalesce(*(F.when(path.startswith(f"{name}/"), name) for name in SOURCE_SYSTEMS))
         in_folders = self.files.withColumn("source_system", system).dropna(subset="source_system")
         newest = first_per_key(in_folders, ["file_path"], [F.desc("uploaded_at"), F.desc("file_id")])
-        sizes = self.lines.groupBy("file_id").agg(
-            F.sum(F.octet_length("line_text") + 1).alias("size_bytes")
-        )
+        sizes = self.lines.groupBy("file_id").agg(F.sum(F.octet_length("line_text") + 1).alias("size_bytes"))
         return newest.join(sizes, "file_id", "left").select(
             "file_path",
             "source_system",
             "file_id",
             "uploaded_at",
-            F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
+            F.zeroifnull("size_bytes").alias("size_bytes"),
             table_of(path).alias("table_name"),
         )
+
+
+def malformed(checked_lines: DataFrame) -> DataFrame:
+    """The :meth:`Uploads.checked_lines` that have a defect, with its ``reason`` and ``column_name``."""
+    # A sound line has nothing to inline. Unlike a filter, this does not make Spark check a line twice.
+    described = F.when(F.isnotnull("defect"), F.array(_by_feed(describe_defect, "defect")))
+    return checked_lines.select("file_id", "line_no", "table_name", "line_text", F.inline(described))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, Layer
 from tillhouse.operators.joins import look_up, stack, upsert, with_keys_of
+from tillhouse.operators.repeating import repeat_rows
 from tillhouse.plans import silver
-from tillhouse.plans.gold import DerivedStar
+from tillhouse.plans.gold import DIM_CUSTOMERS
 from tillhouse.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
@@ -70,7 +71,8 @@ def update_enriched_customers(warehouse: Warehouse, streams: Layer, as_of: date
 
     def combine(latest: DataFrame) -> DataFrame:
         erp_rows = {feed: table.read() for feed, table in erp.items()}
-        return DerivedStar({CUSTOMERS: silver.tidy_customers(latest), **erp_rows}).customers
+        counted = DIM_CUSTOMERS.counted_rows({CUSTOMERS: silver.tidy_customers(latest), **erp_rows})
+        return repeat_rows(counted, "copies", ["customer_id"], "copy").drop("copies", "copy")
 
     enriched = warehouse.table(VersionedTable, GOLD, "enriched_customers", combine(records.read()).schema)
 

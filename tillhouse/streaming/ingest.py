@@ -13,7 +13,7 @@ from tillhouse.plans.bronze import REJECTED_SCHEMA
 from tillhouse.plans.warehouse import AUDIT, Warehouse
 from tillhouse.session import run_together
 from tillhouse.sources.tables import AppendTable
-from tillhouse.sources.uploads import Uploads, read_csv_lines
+from tillhouse.sources.uploads import Uploads, malformed, read_csv_lines
 from tillhouse.streaming.catch_up import catch_up
 
 
@@ -33,8 +33,8 @@ def ingest_lines(warehouse: Warehouse, uploads: Uploads) -> None:
 
     def store(lines: DataFrame, batch: str) -> None:
         checked = Uploads(uploads.files, lines).checked_lines().persist()
-        valid = checked.where("reason IS NULL")
-        rows = {quarantine: checked.where("reason IS NOT NULL")}
+        valid = checked.where("defect IS NULL")
+        rows = {quarantine: malformed(checked)}
         for feed, table in bronze.items():
             typed = read_csv_lines(valid.where(F.col("table_name") == feed.table), feed)
             rows[table] = typed.withColumnRenamed("file_id", "_file_id")

@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import CUSTOMERS, SALES
-from tillhouse.plans.gold import CUSTOMER_FEEDS, PRODUCT_FEEDS
-from tillhouse.plans.on_demand import read_star
+from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
+from tillhouse.plans.on_demand import read_silver
+from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.inputs import DEFAULT_AS_OF, stream_feed, stream_uploads
 from tillhouse.streaming import customers, ingest, sales
@@ -30,7 +31,7 @@ def stream_fact_sales(
 ) -> DataFrame:
     """Clean order lines as they arrive and append them to a fact table with their dimension keys."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    star = read_star(spark, data_dir, as_of, [*CUSTOMER_FEEDS, *PRODUCT_FEEDS])
+    star = Star(read_silver(spark, data_dir, [*DIM_CUSTOMERS.feeds, *DIM_PRODUCTS.feeds], as_of))
     return sales.append_to_fact(warehouse, stream_feed(spark, data_dir, SALES), star).read()
 
 
@@ -59,5 +60,5 @@ def stream_customer_enrichment(
 ) -> DataFrame:
     """Keep the combined customer record current while CRM and ERP rows arrive separately."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    streams = {feed: stream_feed(spark, data_dir, feed) for feed in CUSTOMER_FEEDS}
+    streams = {feed: stream_feed(spark, data_dir, feed) for feed in DIM_CUSTOMERS.feeds}
     return customers.update_enriched_customers(warehouse, streams, as_of).read()

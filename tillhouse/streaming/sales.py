@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import SALES
 from tillhouse.functions.dates import int_to_date, month_label
 from tillhouse.functions.measures import total
-from tillhouse.plans.gold import Star, fact_rows
+from tillhouse.plans.gold import fact_rows
 from tillhouse.plans.silver import clean_sales
+from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import BRONZE, GOLD, Warehouse
-from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import AppendTable, VersionedTable
 from tillhouse.streaming.catch_up import catch_up
 
@@ -20,20 +19,11 @@ from tillhouse.streaming.catch_up import catch_up
 def append_to_fact(warehouse: Warehouse, line_stream: DataFrame, star: Star) -> AppendTable:
     """Clean new raw lines and append them to ``streamed_fact_sales`` with their dimension keys.
 
-    The dimensions are numbered once per call, and must not change between calls. The joins run in
-    the sink, where adaptive execution can split hot keys.
+    The dimensions are numbered once per call, and must not change between calls.
     """
-    key_maps = [
-        star.dim_products.select("product_number", "product_key"),
-        star.dim_customers.select("customer_id", "customer_key"),
-    ]
-    products, customers = run_together(warehouse.spark, materialize, key_maps)
-
-    def to_fact(lines: DataFrame) -> DataFrame:
-        return fact_rows(clean_sales(lines), products, customers)
-
-    fact = warehouse.table(AppendTable, GOLD, "streamed_fact_sales", to_fact(line_stream).schema)
-    catch_up(warehouse, "fact", line_stream, lambda lines, batch: fact.append(batch, to_fact(lines)))
+    keyed = fact_rows(clean_sales(line_stream), *star.key_maps())
+    fact = warehouse.table(AppendTable, GOLD, "streamed_fact_sales", keyed.schema)
+    catch_up(warehouse, "fact", keyed, lambda rows, batch: fact.append(batch, rows))
     return fact
 
 
@@ -71,6 +61,6 @@ def append_first_occurrences(warehouse: Warehouse, line_stream: DataFrame) -> Ap
             fresh = lines.distinct()
         table.append(batch, fresh.hint("rebalance", "month"), "month")
 
-    month = month_label(int_to_date(F.col("sls_order_dt")))
+    month = month_label(int_to_date("sls_order_dt"))
     catch_up(warehouse, "distinct", line_stream.withColumn("month", month), store)
     return table
