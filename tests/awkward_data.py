@@ -131,7 +131,12 @@ UPLOADS = [
         7,
         "CRM/prd_info.csv",
         "2025-02-04 02:00:00",
-        [HEADER, "10,AA-BB-X1,Back-dated,,M,2020-01-15,", "2,AA-BB-X1,Tent,0, r,2020-02-01,", "11,,Null key,1,,2020-02-01,"],
+        [
+            HEADER,
+            "10,AA-BB-X1,Back-dated,,M,2020-01-15,",
+            "2,AA-BB-X1,Tent,0, r,2020-02-01,",
+            "11,,Null key,1,,2020-02-01,",
+        ],
     ),
     (
         8,
@@ -139,7 +144,7 @@ UPLOADS = [
         "2025-02-01 01:00:00",
         [HEADER, "F,X1,20,20250101,,,10,1,10", "N,X1,1,20250102,,,10,1,10", ",X1,5,20200415,,,1,1,1", ",,,,,,,,"],
     ),
-    (9, "CRM/sales_details.csv", "2025-02-05 02:00:00", [HEADER, "N,X1,1,20200116,,,20,2,10", "N,X1,1,20200116,,,20,2,10"]),
+    (9, "CRM/sales_details.csv", "2025-02-05 02:00:00", [HEADER, *["N,X1,1,20200116,,,20,2,10"] * 2]),
     (10, "ERP/LOC_A101.csv", "2025-02-01 01:00:00", []),
     (11, "ERP/LOC_A101.csv", "2025-02-02 01:00:00", []),
     (12, "ERP/LOC_A101.csv", "2025-02-03 01:00:00", [HEADER, "﻿K-20,\x00USA\r\r", ","]),

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,28 @@ from tests import awkward_data
 from tests.support import add_to_data_dir
 from tillhouse import Warehouse, build_session
 
+CASES_AT_ONCE = 6
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the cases of a test marked ``overlapped`` side by side, as a job on small data keeps just one core busy.
+
+    The cases share their fixtures, so such a test takes only fixtures that last for the session.
+    """
+    if not pyfuncitem.get_closest_marker("overlapped"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.obj
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+            for case in pyfuncitem.session.items:
+                if case.obj is test:
+                    case.stash[OUTCOME] = pool.submit(test, **(fixtures | case.callspec.params))
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +45,11 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of short queries: compile quickly, reuse generated code and keep little history.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -29,26 +58,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    """The folder that holds the sample data in three sizes: sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture
-def warehouse(spark) -> Warehouse:
-    return Warehouse.scratch(spark)
+def folders(tmp_path_factory) -> dict[str, str]:
+    """Data folders by name: the samples under ``TEST_DATA_DIR``, one of edge cases and one without rows."""
+    samples = {name: str(Path(os.environ["TEST_DATA_DIR"]) / name) for name in ("sf0.001", "sf0.01", "sf0.1")}
+    return {
+        **samples,
+        "awkward": add_to_data_dir(tmp_path_factory.mktemp("awkward"), awkward_data.TABLES),
+        "empty": add_to_data_dir(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory) -> str:
-    return add_to_data_dir(tmp_path_factory.mktemp("awkward"), awkward_data.TABLES)
+def awkward(folders) -> str:
+    return folders["awkward"]
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory) -> str:
-    return add_to_data_dir(tmp_path_factory.mktemp("empty"), {})
+def sample(folders) -> str:
+    return folders["sf0.01"]
 
 
-@pytest.fixture(scope="session")
-def sample(samples) -> str:
-    return str(samples / "sf0.01")
+@pytest.fixture
+def warehouse(spark) -> Warehouse:
+    return Warehouse.scratch(spark)

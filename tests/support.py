@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
-from unittest.mock import patch
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import duckdb
@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 from tillhouse import Warehouse
 from tillhouse.feeds import FEEDS
 from tillhouse.plain_sql import plain_sql
-from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import LANDING_FILES, LANDING_LINES
 from tillhouse.sources.uploads import FILES_SCHEMA, LINES_SCHEMA, Uploads
 
@@ -122,20 +121,28 @@ def settings(spark: SparkSession, values: Mapping[str, object]):
 
 
 @contextmanager
-def crash_on_commit(table: str, survives: int = 0):
-    """Expect the block to die when it commits to ``table``, after ``survives`` successful commits."""
-    rename, commits = Folder.rename, count()
+def crash_on_commit(warehouse: Warehouse, table: str, survives: int = 0):
+    """Yield the warehouse in a session that must die on committing to ``table``, after ``survives`` commits."""
+    commits = count()
 
-    def crashing(self: Folder, target: Folder) -> None:
-        if f"/{table}/" in target.uri and next(commits) >= survives:
-            raise OSError("simulated crash")
-        rename(self, target)
+    class Doomed(Warehouse):
+        def table(self, kind, layer, name, schema):
+            class Crashing(kind):
+                def _move_in(self, *folders):
+                    if next(commits) >= survives:
+                        raise OSError("simulated crash")
+                    super()._move_in(*folders)
 
-    with patch.object(Folder, "rename", crashing), pytest.raises(Exception, match="simulated crash"):
-        yield
+            return super().table(Crashing if name == table else kind, layer, name, schema)
+
+    with pytest.raises(Exception, match="simulated crash"):
+        yield Doomed(warehouse.spark, warehouse.root.uri, prefix=f"doomed_{uuid4().hex[:8]}_")
+
+
+def local_path(uri: str) -> Path:
+    return Path(urlparse(uri).path)
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """The physical plan after adaptive execution has had its say."""
-    rows.collect()
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as it stands: once the rows were fetched, with the changes made by adaptive execution."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -43,8 +43,9 @@ def test_load_twice_then_query_and_run_a_job(spark, source, tmp_path, options):
     main(["sql", query, "--warehouse", root, "--prefix", prefix, "--output", str(tmp_path / "answer")])
     assert spark.read.parquet(str(tmp_path / "answer")).collect() == [("Ann", "Female", "Germany", "Shelter", 50)]
     for since, count in (("2024-01-20", 1), ("2024-01-21", 0)):
-        main(["run", "sales_shipped_since", "--data", root, "--set", f"since={since}", "--output", str(tmp_path / since)])
-        assert spark.read.parquet(str(tmp_path / since)).count() == count
+        output = str(tmp_path / since)
+        main(["run", "sales_shipped_since", "--data", root, "--set", f"since={since}", "--output", output])
+        assert spark.read.parquet(output).count() == count
 
 
 def test_a_bad_file_fails_the_command_until_it_is_corrected(spark, source, tmp_path, capsys):

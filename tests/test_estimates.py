@@ -11,27 +11,27 @@ from tillhouse.catalog import JOBS
 from tillhouse.feeds import CUSTOMERS, PRODUCTS, SALES
 from tillhouse.plain_sql import plain_sql
 
-
-@pytest.fixture(params=["awkward", "sf0.01", "sf0.1"])
-def data(request, awkward, samples):
-    return awkward if request.param == "awkward" else str(samples / request.param)
+pytestmark = [pytest.mark.overlapped, pytest.mark.parametrize("size", ["awkward", "sf0.01", "sf0.1"])]
 
 
 def near(exact):
     return pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_column_profile(spark, data):
+def test_column_profile(spark, folders, size):
+    data = folders[size]
     profile, connection = JOBS["approx_column_profile"](spark, data).collect(), duck(data)
     assert len({row[:2] for row in profile}) == 32
     for table, column, *figures, estimate in profile:
         ((*exact, distinct),) = connection.sql(f"""
-            SELECT count(*), count(*) - count({column}), min({column})::TEXT, max({column})::TEXT, count(DISTINCT {column})
+            SELECT count(*), count(*) - count({column}), min({column})::TEXT, max({column})::TEXT,
+                   count(DISTINCT {column})
             FROM {table}""").fetchall()
         assert (figures, estimate) == (exact, near(distinct))
 
 
-def test_hot_join_keys(spark, data):
+def test_hot_join_keys(spark, folders, size):
+    data = folders[size]
     exact = duck(data).sql("""
         SELECT *, count(*)
         FROM (SELECT unnest(['sls_cust_id', 'sls_prd_key']), unnest([sls_cust_id::TEXT, sls_prd_key]) AS value
@@ -40,7 +40,8 @@ def test_hot_join_keys(spark, data):
     assert exact and bag(JOBS["approx_hot_join_keys"](spark, data)) == bag(exact)
 
 
-def test_active_customers(spark, data):
+def test_active_customers(spark, folders, size):
+    data = folders[size]
     exact = duck(data).sql(f"""
         SELECT period, count(*), count(DISTINCT sls_cust_id), count(DISTINCT sls_ord_num)
         FROM (SELECT *, unnest([strftime(sls_order_dt, '%Y-%m'), strftime(sls_order_dt, '%Y'), 'all']) AS period
@@ -50,7 +51,8 @@ def test_active_customers(spark, data):
     assert found == [(period, lines, near(buyers), near(orders)) for period, lines, buyers, orders in exact]
 
 
-def test_order_value_quantiles(spark, data):
+def test_order_value_quantiles(spark, folders, size):
+    data = folders[size]
     query = f"""
         SELECT year, list(value ORDER BY value)
         FROM (SELECT year(min(sls_order_dt)) AS year, sum(sls_sales) AS value FROM ({plain_sql("silver_sales")})
@@ -67,7 +69,8 @@ def test_order_value_quantiles(spark, data):
         assert bisect_right(values, estimate) >= (percent / 100 - 0.005) * count - 1
 
 
-def test_the_preview_shows_whole_raw_rows(spark, data):
+def test_the_preview_shows_whole_raw_rows(spark, folders, size):
+    data = folders[size]
     shown = JOBS["bronze_preview"](spark, data).collect()
     for feed in (CUSTOMERS, PRODUCTS, SALES):
         rows = duck(data).sql(f"FROM {feed.table}").fetchall()

@@ -85,15 +85,16 @@ def test_integer_dates_agree_with_the_calendar(spark):
             return None
 
     parts = product([1000, 1582, 1900, 2000, 2023, 2024, 9999], [*range(14), 99], [0, 1, 10, *range(28, 33), 99])
-    expected = {y * 10_000 + m * 100 + d: real(y, m, d) for y, m, d in parts}
+    leap_days = ((year, 2, 29) for year in range(1000, 10_000))
+    expected = {y * 10_000 + m * 100 + d: real(y, m, d) for y, m, d in (*parts, *leap_days)}
     wrong_length = dict.fromkeys([None, 0, 5489, 9991231, -20210315, 202103151, LOWEST, HIGHEST])
-    check(spark, dates.int_to_date, "value long", expected | wrong_length)
+    check(spark, lambda _: dates.int_to_date("value"), "value long", expected | wrong_length)
 
 
 def test_only_eight_character_values_can_be_impossible_dates(spark):
     impossible = dict.fromkeys([20230229, 20231301, 10000000, -2021031, -1000000], True)
     harmless = dict.fromkeys([20240229, None, 0, 2021031, -999999, -20210315, 202103151], False)
-    check(spark, dates.is_impossible_date, "value long", impossible | harmless)
+    check(spark, lambda _: dates.is_impossible_date("value"), "value long", impossible | harmless)
 
 
 def test_future_dates_are_blanked_from_today_by_default(spark):

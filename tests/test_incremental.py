@@ -3,7 +3,15 @@
 import pytest
 
 from tests import awkward_data
-from tests.support import add_to_data_dir, assert_matches_sql, assert_same_rows, crash_on_commit, landing_tables, reopened
+from tests.support import (
+    add_to_data_dir,
+    assert_matches_sql,
+    assert_same_rows,
+    crash_on_commit,
+    landing_tables,
+    reopened,
+)
+from tillhouse import Warehouse
 from tillhouse.catalog import JOBS
 
 TABLE_OF_JOB = {
@@ -18,16 +26,18 @@ EARLY = [upload for upload in awkward_data.UPLOADS if upload[2] < "2025-02-02"]
 LATE = [upload for upload in awkward_data.UPLOADS if upload not in EARLY]
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("name", TABLE_OF_JOB)
-def test_a_merge_in_steps_with_a_crash_and_a_repeat(spark, warehouse, tmp_path, name):
+def test_a_merge_in_steps_with_a_crash_and_a_repeat(spark, tmp_path_factory, name):
+    warehouse, folder = Warehouse.scratch(spark), tmp_path_factory.mktemp(name)
     layer, table = TABLE_OF_JOB[name]
-    data = add_to_data_dir(tmp_path, awkward_data.TABLES | landing_tables(EARLY))
+    data = add_to_data_dir(folder, awkward_data.TABLES | landing_tables(EARLY))
     assert_matches_sql(JOBS[name](spark, data, warehouse), name, data)
     before = warehouse.read(layer, table).collect()
 
-    add_to_data_dir(tmp_path, landing_tables(LATE))
-    with crash_on_commit(table):
-        JOBS[name](spark, data, warehouse)
+    add_to_data_dir(folder, landing_tables(LATE))
+    with crash_on_commit(warehouse, table) as doomed:
+        JOBS[name](spark, data, doomed)
     after_crash = reopened(warehouse)
     after_crash.open_tables()
     assert_same_rows(after_crash.read(layer, table), before)
@@ -37,9 +47,10 @@ def test_a_merge_in_steps_with_a_crash_and_a_repeat(spark, warehouse, tmp_path,
 
 
 def test_a_crash_between_two_uploads_leaves_no_gap_in_the_keys(spark, warehouse, awkward):
-    with crash_on_commit("customer_keys", survives=2):
-        JOBS["customer_stable_keys"](spark, awkward, warehouse)
-    assert_matches_sql(JOBS["customer_stable_keys"](spark, awkward, reopened(warehouse)), "customer_stable_keys", awkward)
+    name = "customer_stable_keys"
+    with crash_on_commit(warehouse, "customer_keys", survives=2) as doomed:
+        JOBS[name](spark, awkward, doomed)
+    assert_matches_sql(JOBS[name](spark, awkward, warehouse), name, awkward)
 
 
 def test_a_sales_merge_rewrites_only_the_months_it_touches(spark, warehouse, awkward):

@@ -1,24 +1,32 @@
 """Every job whose rows plain SQL can state must give exactly those rows."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from tillhouse.catalog import JOBS
 from tillhouse.plain_sql import SQL_FILES
 
 STATED = [name for name in JOBS if name in SQL_FILES]
 UNSTATED = [name for name in JOBS if name not in SQL_FILES]
 
+ALL_PAIRS_OR_PYTHON = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
+
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["awkward", "empty", "sample"])
-def test_job_matches_plain_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("data", ["awkward", "empty", "sf0.01"])
+def test_job_matches_plain_sql(spark, folders, data, name):
+    result = JOBS[name](spark, folders[data])
+    assert not ALL_PAIRS_OR_PYTHON.search(physical_plan(result))
+    assert_matches_sql(result, name, folders[data])
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("name", UNSTATED)
-def test_other_jobs_keep_their_columns_on_awkward_and_empty_tables(spark, awkward, empty, name):
-    some, none = JOBS[name](spark, awkward), JOBS[name](spark, empty)
+def test_other_jobs_keep_their_columns_on_awkward_and_empty_tables(spark, folders, name):
+    some, none = JOBS[name](spark, folders["awkward"]), JOBS[name](spark, folders["empty"])
+    assert not ALL_PAIRS_OR_PYTHON.search(physical_plan(some))
     assert some.dtypes == none.dtypes
     assert len(some.collect()) >= len(none.collect())

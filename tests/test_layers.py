@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, reopened
+from tillhouse import Warehouse
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import CATEGORIES, CUSTOMERS, SALES
 from tillhouse.plans import gold, silver
 from tillhouse.plans.on_demand import read_star
+from tillhouse.plans.star import Star
 from tillhouse.reports import customers, products, sales
-from tillhouse.sources.inputs import read_feeds
+from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feeds
 
 LINE = ("A", "X1", 7, 20200115, 20200120, 20200125, 50, 2, 25)
 
@@ -52,6 +54,15 @@ def test_views_follow_silver_and_renumber_with_it(spark, warehouse):
     assert spark.sql(query).collect() == [(2,)]
 
 
+def test_views_describe_the_very_columns_of_their_queries(spark, warehouse, awkward):
+    star = read_star(spark, awkward)
+    rows = {dimension.name: dimension.keyed_rows(star.silver) for dimension in gold.DIMENSIONS}
+    rows[gold.FACT_SALES] = gold.fact_rows(star.silver[SALES], *rows.values())
+    for view, name in gold.publish_views(warehouse).items():
+        described = spark.catalog.listColumns(name)
+        assert [column.name for column in described if column.description] == rows[view].columns
+
+
 def test_one_month_of_the_stored_fact_is_read_alone(spark, warehouse, awkward):
     gold.store_star(warehouse, read_star(spark, awkward).silver)
     month = warehouse.read("gold", "fact_sales_stored").where("ship_month = '2020-01'")
@@ -59,8 +70,9 @@ def test_one_month_of_the_stored_fact_is_read_alone(spark, warehouse, awkward):
     assert all("/ship_month=2020-01/" in file for file in month.inputFiles())
 
 
-def test_reports_give_the_same_rows_from_the_stored_star(spark, warehouse, awkward):
-    star = gold.store_star(warehouse, read_star(spark, awkward).silver)
+def test_reports_give_the_same_rows_from_stored_tables(spark, warehouse, awkward):
+    silver.refresh_silver(warehouse, read_feeds(spark, awkward), DEFAULT_AS_OF)
+    star = Star(warehouse.read_silver())
     reports = {
         "sales_cube": sales.cube,
         "sales_trends": sales.monthly_trends,
@@ -73,10 +85,12 @@ def test_reports_give_the_same_rows_from_the_stored_star(spark, warehouse, awkwa
         assert_matches_sql(report(star), name, awkward)
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize(
     "name", ["warehouse_end_to_end", "warehouse_create_layers", "gold_store_tables", "load_once_ledger", "bronze_sales"]
 )
-def test_running_a_job_again_in_a_new_session_changes_nothing(spark, warehouse, awkward, name):
+def test_running_a_job_again_in_a_new_session_changes_nothing(spark, awkward, name):
+    warehouse = Warehouse.scratch(spark)
     JOBS[name](spark, awkward, warehouse)
     assert_matches_sql(JOBS[name](spark, awkward, reopened(warehouse)), name, awkward)
 

@@ -6,19 +6,10 @@ from datetime import date
 import pytest
 
 from tests import awkward_data
-from tests.support import (
-    add_to_data_dir,
-    assert_matches_sql,
-    assert_same_rows,
-    crash_on_commit,
-    duck,
-    reopened,
-    settings,
-    uploads_of,
-)
+from tests.support import assert_matches_sql, assert_same_rows, crash_on_commit, reopened, settings, uploads_of
+from tillhouse import Warehouse
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import FEEDS, LOCATIONS, PRODUCTS
-from tillhouse.plain_sql import plain_sql
 from tillhouse.plans import bronze, daily_load
 from tillhouse.plans.landing import numbered_lines, receive_files
 from tillhouse.sources.extracts import list_files
@@ -49,7 +40,8 @@ def test_an_upload_that_is_listed_late_does_not_double_its_content(spark, wareho
     for arrived in ([FIRST_AGAIN], [FIRST, FIRST_AGAIN]):
         bronze.load_uploads(warehouse, uploads_of(spark, arrived))
     assert warehouse.bronze(LOCATIONS).read().count() == 2
-    assert_same_rows(bronze.upload_ledger(warehouse).read().select("file_id", "status"), [(3, "loaded"), (1, "unchanged")])
+    ledger = bronze.upload_ledger(warehouse).read()
+    assert_same_rows(ledger.select("file_id", "status"), [(3, "loaded"), (1, "unchanged")])
 
 
 def test_a_load_that_stops_before_the_ledger_resumes_without_rewriting(spark, warehouse):
@@ -86,11 +78,12 @@ def test_a_run_is_made_again_when_its_file_is_corrected_in_time(spark, warehouse
     assert outcomes(warehouse, LOCATIONS) == [(2, "skipped", 0), (2, "loaded", 2)]
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("table", ["inspected_uploads", LOCATIONS.table, "load_report", "load_notices"])
-def test_the_daily_load_recovers_from_a_crash_at_any_write(spark, warehouse, table):
-    uploads = uploads_of(spark, [FIRST, CHANGED, FIRST_AGAIN])
-    with crash_on_commit(table):
-        daily_load.run_daily_loads(warehouse, uploads)
+def test_the_daily_load_recovers_from_a_crash_at_any_write(spark, table):
+    warehouse, uploads = Warehouse.scratch(spark), uploads_of(spark, [FIRST, CHANGED, FIRST_AGAIN])
+    with crash_on_commit(warehouse, table) as doomed:
+        daily_load.run_daily_loads(doomed, uploads)
     daily_load.run_daily_loads(reopened(warehouse), uploads)
     assert outcomes(warehouse, LOCATIONS) == [(1, "loaded", 2), (2, "loaded", 4), (3, "unchanged", 4)]
     assert daily_load.load_notices(warehouse).read().count() == 3
@@ -127,14 +120,7 @@ def test_a_listing_shows_every_file_with_its_size(spark, tmp_path):
     assert path.endswith("/CRM/a.csv") and length == 5
 
 
-def layer_counts(data_dir):
-    return duck(data_dir).sql(f"""
-        SELECT layer, table_name, count(*), sum(len(cells) - list_count(cells)),
-               coalesce(sum(list_sum([length(cell) FOR cell, place IN cells IF types[place] = 'VARCHAR'])), 0)
-        FROM ({plain_sql("layer_cells")}) GROUP BY ALL""").fetchall()
-
-
-def test_extracts_carry_every_value_through_csv_and_load_once(spark, warehouse, awkward, tmp_path):
+def test_extracts_carry_every_value_through_csv_and_load_once(spark, warehouse, awkward):
     without_empty_text = {
         feed.table: [tuple(None if cell == "" else cell for cell in row) for row in awkward_data.TABLES[feed.table]]
         for feed in FEEDS
@@ -143,7 +129,7 @@ def test_extracts_carry_every_value_through_csv_and_load_once(spark, warehouse,
     counts = JOBS["warehouse_first_load"](spark, awkward, warehouse)
     for feed in FEEDS:
         assert_same_rows(warehouse.bronze(feed).read(), without_empty_text[feed.table])
-    assert_same_rows(counts, layer_counts(add_to_data_dir(tmp_path, without_empty_text)))
+    assert_matches_sql(counts, "warehouse_first_load", awkward)
 
 
 def test_the_sample_survives_the_trip_through_csv(spark, warehouse, sample):

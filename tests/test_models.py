@@ -14,19 +14,19 @@ from tillhouse.catalog import JOBS
 from tillhouse.feeds import SALES
 from tillhouse.models import identity, recommendations, repeat_purchase, seasonality, segments
 from tillhouse.plain_sql import plain_sql
-from tillhouse.plans.gold import DerivedStar
 from tillhouse.plans.on_demand import read_lines, read_star
+from tillhouse.plans.star import Star
 
 MIDYEAR, LAST_QUARTER = date(2024, 7, 1), seasonality.Period(date(2024, 10, 1), date(2024, 12, 31))
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
-def data(request, samples):
-    return str(samples / request.param)
+def data(request, folders):
+    return folders[request.param]
 
 
 def with_lines(star, lines):
-    return DerivedStar({**star.silver, SALES: lines})
+    return Star({**star.silver, SALES: lines})
 
 
 def test_duplicates_need_agreeing_evidence(spark):
@@ -47,7 +47,8 @@ def test_duplicates_need_agreeing_evidence(spark):
         (20, "K20", None, " ", born, "Norway"),
         (21, "K21", None, " ", born, "Norway"),
     ]
-    schema = "customer_id long, customer_number string, first_name string, last_name string, birthdate date, country string"
+    schema = """
+        customer_id long, customer_number string, first_name string, last_name string, birthdate date, country string"""
     found = identity.likely_duplicates(frame(spark, people, schema))
     assert_same_rows(
         found.select("customer_id", "matched_customer_id", "evidence", "name_distance"),
@@ -83,7 +84,9 @@ def test_segments_are_tight_and_repeatable(spark, data):
 
 
 def test_buyers_in_two_tight_clumps_still_fill_all_segments(spark):
-    buyers = spark.range(300).selectExpr("id % 2 AS recency_days", "1 AS frequency", "(id % 2 * 999 + 1) * 1e7 + id AS monetary")
+    buyers = spark.range(300).selectExpr(
+        "id % 2 AS recency_days", "1 AS frequency", "(id % 2 * 999 + 1) * 1e7 + id AS monetary"
+    )
     assert segments.assign_segments(buyers).select("segment").distinct().count() == 5
 
 
@@ -140,8 +143,8 @@ def test_recommendations_equal_scoring_every_product(spark):
         assert [score(buyer, product) for product in found[buyer]] == best[:10]
 
 
-def test_recommendations_beat_the_best_sellers(spark, samples):
-    data = str(samples / "sf0.1")
+def test_recommendations_beat_the_best_sellers(spark, folders):
+    data = folders["sf0.1"]
     bought = duck(data).sql(f"""
         SELECT DISTINCT sls_cust_id, sls_prd_key, sls_order_dt < '2024-07-01'
         FROM ({plain_sql("attributable_sales")}) WHERE sls_prd_key IS NOT NULL""").fetchall()
@@ -162,8 +165,8 @@ def test_recommendations_beat_the_best_sellers(spark, samples):
 
 def test_proposed_product_lines_beat_the_commonest_line(spark, data):
     found = JOBS["product_line_imputation"](spark, data)
-    dimension = duck(data).sql(f"SELECT product_key, product_number, product_line FROM ({plain_sql('gold_dim_products')})")
-    assert_same_rows(found.drop("data_split", "predicted_line"), dimension.fetchall())
+    dimension = f"SELECT product_key, product_number, product_line FROM ({plain_sql('gold_dim_products')})"
+    assert_same_rows(found.drop("data_split", "predicted_line"), duck(data).sql(dimension).fetchall())
     products = found.toPandas()
     train, test = (products[products.data_split == split] for split in ("train", "test"))
     assert set(products.predicted_line) <= set(train.product_line) and (test.product_key % 5 == 0).all()
@@ -199,11 +202,12 @@ def test_the_forecast_sees_neither_the_future_nor_far_off_dates(spark, sample):
     assert forecasts(past.union(mistyped)) == pytest.approx(forecasts(lines))
 
 
-def test_alerts_find_a_lost_day_and_a_misscaled_feed_and_little_else(spark, samples):
-    star = read_star(spark, str(samples / "sf0.1"))
+def test_alerts_find_a_lost_day_and_a_misscaled_feed_and_little_else(spark, folders):
+    star = read_star(spark, folders["sf0.1"])
     lost, in_cents = date(2023, 6, 24), date(2022, 3, 15)
     day, amount = F.col("sls_order_dt"), F.col("sls_sales")
-    broken = star.silver[SALES].where(day != lost).withColumn("sls_sales", F.when(day == in_cents, amount * 100).otherwise(amount))
+    misscaled = F.when(day == in_cents, amount * 100).otherwise(amount)
+    broken = star.silver[SALES].where(day != lost).withColumn("sls_sales", misscaled)
     alerts = seasonality.sales_anomalies(with_lines(star, broken)).collect()
     raised = {(row.member, row.order_date, row.measure, row.direction) for row in alerts}
     for member in ("Footwear", "United States"):

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, settings
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.history import with_end_dates
+from tillhouse.operators.history import join_as_of, with_end_dates
 from tillhouse.operators.joins import upsert
-from tillhouse.operators.ordering import count_below, number_rows, quantile_scores, running_totals
+from tillhouse.operators.ordering import count_below, nulls_last, number_rows, quantile_scores, running_totals
 from tillhouse.operators.repeating import COPIES_PER_CHUNK, repeat_rows
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 64}
@@ -34,10 +34,10 @@ def test_row_numbers_equal_a_plain_window(spark, partitions):
     within = Window.partitionBy("key").orderBy(F.desc_nulls_first("value"))
     overall = Window.orderBy(F.asc_nulls_last("key"), "value")
     assert_same_rows(
-        number_rows(rows, "n", ["value DESC NULLS FIRST"], ["key"]), rows.withColumn("n", F.row_number().over(within))
+        number_rows(rows, "n", ["-value"], ["key"]), rows.withColumn("n", F.row_number().over(within))
     )
     assert_same_rows(
-        number_rows(rows, "n", ["key NULLS LAST", "value"]), rows.withColumn("n", F.row_number().over(overall))
+        number_rows(rows, "n", [*nulls_last("key"), "value"]), rows.withColumn("n", F.row_number().over(overall))
     )
 
 
@@ -45,7 +45,7 @@ def test_running_totals_equal_a_plain_window(spark):
     rows = spark.range(3000, numPartitions=5).selectExpr("id", "id % 3 AS key", "hash(id) AS weight")
     so_far = Window.partitionBy("key").orderBy(F.desc("id"))
     assert_same_rows(
-        running_totals(rows, {"place": "1", "through": "weight"}, ["id DESC"], ["key"]),
+        running_totals(rows, {"place": "1", "through": "weight"}, ["-id"], ["key"]),
         rows.select("*", F.row_number().over(so_far), F.sum("weight").over(so_far)),
     )
 
@@ -55,7 +55,8 @@ def test_numbering_splits_even_a_group_of_identical_rows(spark):
     with settings(spark, SEPARATE_TASKS):
         numbered = number_rows(rows, "n", ["key"], ["key"])
         assert largest_task_share(numbered) < 0.15
-        assert numbered.where("key = 0").agg(F.count_distinct("n"), F.min("n"), F.max("n")).first() == (20_000, 1, 20_000)
+        numbers = numbered.where("key = 0").agg(F.count_distinct("n"), F.min("n"), F.max("n"))
+        assert numbers.first() == (20_000, 1, 20_000)
 
 
 def test_filtering_numbered_rows_does_not_renumber_them(spark):
@@ -72,7 +73,7 @@ def test_equal_values_share_their_count_and_score(spark):
 def test_a_large_count_is_repeated_by_many_tasks(spark):
     copies = 40 * COPIES_PER_CHUNK + 1
     with settings(spark, SEPARATE_TASKS):
-        repeated = repeat_rows(frame(spark, [("hot", copies), ("one", 1)], "key string, n long"), "n", "key", "copy")
+        repeated = repeat_rows(frame(spark, [("hot", copies), ("one", 1)], "key string, n long"), "n", ["key"], "copy")
         assert largest_task_share(repeated) < 0.15
         counted = repeated.groupBy("key").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
         assert_same_rows(counted, [("hot", copies, copies, copies), ("one", 1, 1, 1)])
@@ -91,6 +92,26 @@ def test_end_dates_equal_a_plain_window_and_spread_a_hot_key(spark):
         assert largest_task_share(dated) < 0.15
 
 
+def test_as_of_join_equals_looking_through_all_versions(spark):
+    random = Random(2)
+    starts = {size: random.sample(range(1000), size) for size in (1, 2, 3, 4, 255, 256, 257)}
+    versions = [(key, start, -start) for key, days in starts.items() for start in days]
+    events = [(key, day) for key in (*starts, 0, None) for day in (None, *range(-1, 1001, 3))]
+
+    def in_force(key, day):
+        started = [start for start in starts.get(key, []) if day is not None and start <= day]
+        return (max(started), -max(started)) if started else (None, None)
+
+    joined = join_as_of(
+        frame(spark, events, "key long, day long"),
+        frame(spark, versions, "key long, start long, cost long"),
+        key="key",
+        day="day",
+        start="start",
+    )
+    assert_same_rows(joined, [(*event, *in_force(*event)) for event in events])
+
+
 def test_upsert_replaces_all_rows_of_a_key_and_null_is_a_key(spark):
     stored = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key long, value string")
     changes = frame(spark, [(1, "x"), (3, "y"), (None, "z")], stored.schema)

@@ -5,10 +5,10 @@ from random import Random
 import pytest
 
 from tests import awkward_data
-from tests.support import add_to_data_dir, assert_matches_sql, crash_on_commit, reopened
+from tests.support import add_to_data_dir, assert_matches_sql, crash_on_commit, local_path, reopened
+from tillhouse import Warehouse
 from tillhouse.catalog import JOBS
 from tillhouse.sources.inputs import LANDING_FILES
-from tillhouse.streaming import customers, ingest, sales
 
 LAST_TABLE_OF_JOB = {
     "stream_bronze_ingest": "rejected_lines",
@@ -33,27 +33,32 @@ def waves(name: str, seed: int) -> list[dict]:
     return dealt
 
 
+def forget_commit(warehouse: Warehouse, batch: int) -> None:
+    """Leave the checkpoint as a crash would just after the sink finished, so that Spark replays the batch."""
+    (commit,) = local_path(warehouse.root.uri).glob(f"checkpoints/*/commits/{batch}")
+    commit.unlink()
+    commit.with_name(f".{batch}.crc").unlink(missing_ok=True)
+
+
+@pytest.mark.overlapped
 @pytest.mark.parametrize("name", LAST_TABLE_OF_JOB)
-def test_a_stream_resumes_after_stops_and_a_crash_in_its_sink(spark, warehouse, tmp_path, name):
+def test_a_stream_resumes_after_stops_and_a_crash_in_its_sink(spark, tmp_path_factory, name):
+    warehouse, folder = Warehouse.scratch(spark), tmp_path_factory.mktemp(name)
     for place, wave in enumerate(waves(name, seed=1)):
-        data = add_to_data_dir(tmp_path, wave)
+        data = add_to_data_dir(folder, wave)
         if place == 1:
-            with crash_on_commit(LAST_TABLE_OF_JOB[name]):
-                JOBS[name](spark, data, reopened(warehouse))
+            with crash_on_commit(warehouse, LAST_TABLE_OF_JOB[name]) as doomed:
+                JOBS[name](spark, data, doomed)
         assert_matches_sql(JOBS[name](spark, data, reopened(warehouse)), name, data)
     assert_matches_sql(JOBS[name](spark, data, reopened(warehouse)), name, data)
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("name", LAST_TABLE_OF_JOB)
-def test_a_replayed_micro_batch_changes_nothing(spark, warehouse, tmp_path, monkeypatch, name):
-    catch_up = sales.catch_up
-
-    def catch_up_twice(target, stream_name, stream, sink, **options):
-        catch_up(target, stream_name, stream, lambda *batch: [sink(*batch), sink(*batch)], **options)
-
-    for module in (customers, ingest, sales):
-        monkeypatch.setattr(module, "catch_up", catch_up_twice)
-    for wave in waves(name, seed=2):
-        data = add_to_data_dir(tmp_path, wave)
-        result = JOBS[name](spark, data, warehouse)
-    assert_matches_sql(result, name, data)
+def test_a_replayed_micro_batch_changes_nothing(spark, tmp_path_factory, name):
+    warehouse, folder = Warehouse.scratch(spark), tmp_path_factory.mktemp(name)
+    for batch, wave in enumerate(waves(name, seed=2)):
+        data = add_to_data_dir(folder, wave)
+        JOBS[name](spark, data, warehouse)
+        forget_commit(warehouse, batch)
+    assert_matches_sql(JOBS[name](spark, data, warehouse), name, data)

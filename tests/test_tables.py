@@ -1,13 +1,11 @@
 """Stored tables: whole writes or none, each batch once, and the same rows in a later session."""
 
-from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, reopened
+from tests.support import assert_same_rows, frame, local_path, reopened
 from tillhouse import Warehouse
 from tillhouse.sources.scratch import materialize, shared_folder
 from tillhouse.sources.tables import AppendTable, PartitionedTable, VersionedTable
@@ -85,7 +83,7 @@ def test_two_warehouses_cannot_share_schema_names(spark, warehouse, tmp_path):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
-    assert Path(urlparse(file).path).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert local_path(file).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
