@@ -45,10 +45,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of short queries: compile quickly, reuse generated code and keep little history.
+            # Thousands of short queries: compile quickly and keep little history.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "3000",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "20",
         }
     )

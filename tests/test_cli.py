@@ -63,6 +63,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == JOBS.keys() and all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_a_job_is_described_with_its_parameters(capsys):
+    main(["describe", "customer_activity_spells"])
+    shown = capsys.readouterr().out
+    assert "One row per" in shown and "--set gap_days=90" in shown
+
+
 @pytest.mark.parametrize(
     "options, complaint",
     [

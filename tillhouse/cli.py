@@ -20,6 +20,8 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.folders import Folder
 
+VALUE_READERS = {date: date.fromisoformat, int: int, float: float}
+
 
 def _open(arguments: Namespace) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse, arguments.prefix)
@@ -39,11 +41,23 @@ def _list(_: Namespace) -> int:
     return 0
 
 
+def _describe(arguments: Namespace) -> int:
+    job = JOBS[arguments.job]
+    print(inspect.getdoc(job))
+    for name, default in _defaults(job).items():
+        print(f"  --set {name}={default}")
+    return 0
+
+
+def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """The parameters of a job that ``--set`` can change, with their default values."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if type(each.default) in VALUE_READERS}
+
+
 def _job_parameters(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
     """Read ``name=value`` texts as the types of the job's default values."""
-    readers = {date: date.fromisoformat, int: int, float: float}
-    parameters = inspect.signature(job).parameters.values()
-    known = {each.name: readers[type(each.default)] for each in parameters if type(each.default) in readers}
+    known = {name: VALUE_READERS[type(default)] for name, default in _defaults(job).items()}
     values = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in known:
@@ -108,6 +122,9 @@ def _parser() -> ArgumentParser:
 
     command("list", _list, "list the jobs")
 
+    describe = command("describe", _describe, "explain what a job returns and show its parameters")
+    describe.add_argument("job", choices=JOBS, metavar="JOB")
+
     load = command("load", _load, "load new CSV files, rebuild silver and publish gold; exits with 1 on a bad file")
     load.add_argument("--source", required=True, help="the folder that holds CRM/ and ERP/")
     load.add_argument("--extracts", action="store_true", help="the files are full extracts and may use quotes")

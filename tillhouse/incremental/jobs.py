@@ -33,39 +33,63 @@ def _merged(
 
 
 def silver_customers_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge customer uploads into the stored customers, noting where each row came from."""
+    """Merge customer uploads into the stored customers, noting where each row came from.
+
+    One row per id. A delivered record replaces the stored one unless it is older. ``action`` tells
+    whether the id was ``inserted``, ``updated`` or ``kept`` since the table was started.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return _merged(warehouse, data_dir, CUSTOMERS, customers.open_merged_customers, customers.merge_customers)
 
 
 def silver_products_version_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge new and back-dated product versions into the history, re-dating their neighbours."""
+    """Merge new and back-dated product versions into the history, re-dating their neighbours.
+
+    The result equals a rebuild of the silver products from all versions, but only the products that an
+    upload mentions are dated again.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     history = _merged(warehouse, data_dir, PRODUCTS, products.open_product_history, products.merge_product_versions)
     return history.select(*silver_schema(PRODUCTS).names)
 
 
 def silver_sales_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge sales uploads so that restated order lines replace earlier ones."""
+    """Merge sales uploads so that restated order lines replace earlier ones.
+
+    For each order and product, the lines of the last delivery that has them are kept, and
+    ``source_file_id`` names it. Only the order months that change are rewritten.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return _merged(warehouse, data_dir, SALES, sales.open_merged_sales, sales.merge_sales).drop(sales.MONTH)
 
 
 def monthly_sales_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Fold sales uploads, late lines included, into the stored totals per month and product."""
+    """Fold sales uploads, late lines included, into the stored totals per month and product.
+
+    One row per order month and product, equal to a summary made afresh from all lines. ``refreshed``
+    marks the rows that uploads have changed. No upload is counted twice.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     summary = _merged(warehouse, data_dir, SALES, sales.open_monthly_summary, sales.refresh_monthly_summary)
     return summary.drop(sales.MONTH)
 
 
 def customer_stable_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep a map of customer surrogate keys in which new customers get the next free numbers."""
+    """Keep a map of customer surrogate keys in which new customers get the next free numbers.
+
+    The gold views renumber their rows whenever silver changes. A key in this map never moves, so other
+    systems can store it. ``first_file_id`` is the upload that brought the id.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return _merged(warehouse, data_dir, CUSTOMERS, customers.open_key_map, customers.extend_key_map)
 
 
 def fact_late_key_repair(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Fill in the keys of stored sales whose customer arrived later, and list the affected lines."""
+    """Fill in the keys of stored sales whose customer arrived later, and list the affected lines.
+
+    One row per line that was stored without a customer key. Its ``status`` is ``repaired``, ``waiting``
+    if the customer is still unknown, or ``no_id`` if the line names nobody.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     keys_so_far = customers.open_key_map(warehouse, read_feed(spark, data_dir, CUSTOMERS)).read()
     fact, all_keys = side_by_side(
@@ -80,6 +104,10 @@ def fact_late_key_repair(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, field by field, what the customer uploads change in the cleaned customers."""
+    """List, field by field, what the customer uploads change in the cleaned customers.
+
+    One row per id and changed column, with the old and new value as text, for systems that keep a copy.
+    A delivered record that loses to a stored one changes nothing.
+    """
     deliveries = accepted_deliveries(read_uploads(spark, data_dir), CUSTOMERS)
     return customers.customer_changes(read_feed(spark, data_dir, CUSTOMERS), deliveries.rows)

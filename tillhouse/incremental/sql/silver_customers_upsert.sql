@@ -5,4 +5,5 @@ SELECT * EXCLUDE (file_id, arrival, line_no, place), file_id AS source_file_id,
             WHEN arrival = 0 THEN 'kept'
             ELSE 'updated' END AS action
 FROM tidied
-QUALIFY row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS FIRST, arrival DESC, line_no DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS FIRST, arrival DESC, line_no DESC) = 1

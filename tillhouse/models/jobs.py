@@ -16,37 +16,60 @@ from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer ids that shared customer numbers tie together, under one master id."""
+    """Group the customer ids that shared customer numbers tie together, under one master id.
+
+    One row per id. People who register again leave chains of ids and numbers in their old records. The
+    lowest id of a chain, however long, is its master.
+    """
     return identity.identity_clusters(read_feed(spark, data_dir, CUSTOMERS))
 
 
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Find people who registered twice without a shared key, by name, birth date and country."""
+    """Find people who registered twice without a shared key, by name, birth date and country.
+
+    One row per suspect id, with the earlier id it seems to repeat, both names and the kind of evidence,
+    for a person to confirm.
+    """
     customers = DIM_CUSTOMERS.counted_rows(read_silver(spark, data_dir, DIM_CUSTOMERS.feeds, as_of))
     return identity.likely_duplicates(customers)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Learn customer segments from recency, frequency and spend."""
+    """Learn customer segments from recency, frequency and spend.
+
+    One row per buyer, with a k-means ``segment`` from 0, numbered by rising spend. The same input gives
+    the same segments on any cluster.
+    """
     return segments.assign_segments(recency_frequency_spend(read_lines(spark, data_dir)), count)
 
 
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), until: date = date(2024, 12, 31)
 ) -> DataFrame:
-    """Predict which buyers order again after a cutoff, beside what they really did."""
+    """Predict which buyers order again after a cutoff, beside what they really did.
+
+    One row per buyer before ``cutoff``. The ``probability`` of an order through ``until`` uses nothing
+    from the cutoff on, so ``bought_again`` is a fair test.
+    """
     return repeat_purchase.predict_repeat_purchases(read_lines(spark, data_dir), cutoff, until)
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), top: int = 10
 ) -> DataFrame:
-    """Recommend products that each buyer does not have yet, from the orders before a cutoff."""
+    """Recommend products that each buyer does not have yet, from the orders before a cutoff.
+
+    ``top`` rows per buyer, best first. Later orders are left unseen, so that they can serve as a test.
+    """
     return recommendations.recommend(read_lines(spark, data_dir).where(F.col("sls_order_dt") < cutoff), top)
 
 
 def product_line_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a line for the products that lack one, from the names and categories of the others."""
+    """Propose a line for the products that lack one, from the names and categories of the others.
+
+    One row per row of the product dimension. Those marked ``test`` have a line that the model never
+    saw, which shows how far the proposals can be trusted.
+    """
     products = DIM_PRODUCTS.keyed_rows(read_silver(spark, data_dir, DIM_PRODUCTS.feeds))
     return product_lines.propose_product_lines(products)
 
@@ -54,10 +77,18 @@ def product_line_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1), until: date = date(2024, 12, 31)
 ) -> DataFrame:
-    """Forecast daily units per category from a cutoff on, beside the actual units and a baseline."""
+    """Forecast daily units per category from a cutoff on, beside the actual units and a baseline.
+
+    One row per category and day through ``until``. The forecast learns growth, weekdays and seasons
+    from the days before ``cutoff`` only.
+    """
     return seasonality.forecast_units(read_star(spark, data_dir), seasonality.Period(cutoff, until))
 
 
 def sales_anomaly_alerts(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
-    """Flag days when a category's or country's sales leave their pattern, as when a feed breaks."""
+    """Flag days when a category's or country's sales leave their pattern, as when a feed breaks.
+
+    One row per series, day and measure that is ``threshold`` or more deviations from what was expected.
+    A missing file shows as a drop, and one loaded twice as a spike.
+    """
     return seasonality.sales_anomalies(read_star(spark, data_dir), threshold)

@@ -16,18 +16,30 @@ from tillhouse.sources.inputs import read_feeds, read_uploads
 
 
 def list_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files now waiting in the CRM and ERP folders, with size and upload time."""
+    """List the files now waiting in the CRM and ERP folders, with size and upload time.
+
+    One row per path, for the upload that lies there now. Nothing is loaded. A null ``table_name`` marks
+    a stray file that no load will pick up.
+    """
     return read_uploads(spark, data_dir).waiting_files()
 
 
 def feed_line_validation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Check every uploaded line against its feed's schema and quarantine the malformed ones."""
+    """Check every uploaded line against its feed's schema and quarantine the malformed ones.
+
+    Replaces ``audit.malformed_lines`` and returns it: one row per bad line, with its text and its
+    leftmost defect, which is ``field_count``, ``bad_integer``, ``bad_date`` or ``too_long``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return bronze.quarantine_malformed_lines(warehouse, read_uploads(spark, data_dir)).read()
 
 
 def load_once_ledger(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Decide and record for each upload whether it is loaded, unchanged, failed or ignored."""
+    """Decide and record for each upload whether it is loaded, unchanged, failed or ignored.
+
+    Returns ``audit.upload_ledger``, one row per upload. Sources reuse their file names, so uploads are
+    told apart by content. Those already in the ledger get no second entry.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     ledger = bronze.upload_ledger(warehouse)
     ledger.append_next(bronze.new_ledger_entries(warehouse, read_uploads(spark, data_dir)))
@@ -45,37 +57,69 @@ def _load_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None,
 
 
 def bronze_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append each new CRM customer file to bronze once, and return the table."""
+    """Append each new CRM customer file to bronze once, and return the table.
+
+    Values are typed but not cleaned, so an id may have many records. A file whose content was loaded
+    before is skipped, and so is the whole of a file with a malformed line. Both show in
+    ``audit.upload_ledger``.
+    """
     return _load_feed(spark, data_dir, warehouse, CUSTOMERS)
 
 
 def bronze_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append each new CRM product file to bronze once, and return the table."""
+    """Append each new CRM product file to bronze once, and return the table.
+
+    Every delivered version is kept as it came, with the source's own end date. A file whose content was
+    loaded before is skipped, and so is the whole of a file with a malformed line. Both show in
+    ``audit.upload_ledger``.
+    """
     return _load_feed(spark, data_dir, warehouse, PRODUCTS)
 
 
 def bronze_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append each new CRM order line file to bronze once, and return the table."""
+    """Append each new CRM order line file to bronze once, and return the table.
+
+    Dates stay integers, and a changed file is appended in full, so restated lines repeat. A file whose
+    content was loaded before is skipped, and so is the whole of a file with a malformed line. Both show
+    in ``audit.upload_ledger``.
+    """
     return _load_feed(spark, data_dir, warehouse, SALES)
 
 
 def bronze_categories(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append each new ERP category file to bronze once, and return the table."""
+    """Append each new ERP category file to bronze once, and return the table.
+
+    Repeated ids stay repeated. A file whose content was loaded before is skipped, and so is the whole
+    of a file with a malformed line. Both show in ``audit.upload_ledger``.
+    """
     return _load_feed(spark, data_dir, warehouse, CATEGORIES)
 
 
 def bronze_demographics(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append each new ERP demographics file to bronze once, and return the table."""
+    """Append each new ERP demographics file to bronze once, and return the table.
+
+    Ids keep their prefix and genders their spelling. A file whose content was loaded before is skipped,
+    and so is the whole of a file with a malformed line. Both show in ``audit.upload_ledger``.
+    """
     return _load_feed(spark, data_dir, warehouse, DEMOGRAPHICS)
 
 
 def bronze_locations(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append each new ERP location file to bronze once, and return the table."""
+    """Append each new ERP location file to bronze once, and return the table.
+
+    Ids keep their hyphens and countries their spelling. A file whose content was loaded before is
+    skipped, and so is the whole of a file with a malformed line. Both show in ``audit.upload_ledger``.
+    """
     return _load_feed(spark, data_dir, warehouse, LOCATIONS)
 
 
 def bronze_load_all(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Make the daily loads of all six feeds, and report the outcome per run and feed."""
+    """Make the daily loads of all six feeds, and report the outcome per run and feed.
+
+    A run takes the newest file of each feed at 04:00 UTC. The ``status`` is ``loaded``, ``unchanged``,
+    ``absent``, ``failed``, or ``skipped`` once an earlier feed has failed. ``table_rows`` is the
+    table's size after the run.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     uploads = read_uploads(spark, data_dir)
     bronze.seed_and_inspect(warehouse, read_feeds(spark, data_dir), uploads)
@@ -85,7 +129,11 @@ def bronze_load_all(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def bronze_load_notices(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Make the daily loads, and return the success or failure notice of each run."""
+    """Make the daily loads, and return the success or failure notice of each run.
+
+    Returns ``audit.load_notices``, for alerting to pick up. A failure names the table, the first bad
+    line and its reason, and recurs in every run until the file is replaced.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     daily_load.run_daily_loads(warehouse, read_uploads(spark, data_dir))
     return daily_load.load_notices(warehouse).read()
@@ -113,7 +161,10 @@ def bronze_load_restart(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def bronze_preview(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
-    """Show a few raw rows of each CRM table as JSON, to see at a glance what was loaded."""
+    """Show a few raw rows of each CRM table as JSON, to see at a glance what was loaded.
+
+    Which rows are shown is left to Spark, so that no table has to be read in full.
+    """
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     return stack(
         table.limit(rows).select(F.lit(feed.table).alias("table_name"), as_json.alias("row_json"))

@@ -55,10 +55,14 @@ def label(column: str) -> Column:
     return codes.decode(F.col(column), CODE_LABELS[column])
 
 
+def newest_record_per(records: DataFrame, *keys: str) -> DataFrame:
+    """The newest raw customer record for each value of ``keys``, null included."""
+    return first_per_key(records, keys, [F.expr(term) for term in NEWEST_RECORD_FIRST])
+
+
 def latest_records(records: DataFrame) -> DataFrame:
     """The newest raw record of each customer id. Records without an id are dropped."""
-    newest_first = [F.expr(term) for term in NEWEST_RECORD_FIRST]
-    return first_per_key(records.dropna(subset="cst_id"), ["cst_id"], newest_first)
+    return newest_record_per(records.where("cst_id IS NOT NULL"), "cst_id")
 
 
 def tidy_customers(records: DataFrame) -> DataFrame:
@@ -157,9 +161,7 @@ def require_possible_dates(lines: DataFrame) -> None:
         raise ImpossibleDates(offending, lowest)
 
 
-def refresh_silver(
-    warehouse: Warehouse, bronze: Layer, as_of: date | None = None, *, strict: bool = False
-) -> None:
+def refresh_silver(warehouse: Warehouse, bronze: Layer, as_of: date | None = None, *, strict: bool = False) -> None:
     """Replace the silver tables of the given feeds.
 
     All tables are written before any is swapped in, so an error leaves all of silver as it was.

@@ -25,41 +25,67 @@ def _refresh_feed(
 
 
 def silver_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep each customer's latest record, with trimmed names and spelled-out codes."""
+    """Keep each customer's latest record, with trimmed names and spelled-out codes.
+
+    One row per non-null id. An undated record counts as the latest, and ties are settled by the raw
+    values, so the order of arrival never matters. Unknown codes become ``n/a``.
+    """
     return _refresh_feed(spark, data_dir, warehouse, CUSTOMERS)
 
 
 def silver_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Split product keys, default costs, spell out lines and rebuild the versions' end dates."""
+    """Split product keys, default costs, spell out lines and rebuild the versions' end dates.
+
+    One row per raw version. The source's end dates are unreliable, so a version ends the day before the
+    next one with the same raw key starts. The last version has no end.
+    """
     return _refresh_feed(spark, data_dir, warehouse, PRODUCTS)
 
 
 def silver_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Turn the order lines' integer dates into dates, and repair amounts and unit prices."""
+    """Turn the order lines' integer dates into dates, and repair amounts and unit prices.
+
+    One row per raw line. A value that is no real date becomes null. The amount becomes quantity times
+    price, and a price that is not positive is worked out from the stated amount.
+    """
     return _refresh_feed(spark, data_dir, warehouse, SALES)
 
 
 def silver_demographics(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Strip the ERP's id prefix, blank birth dates in the future and spell out gender."""
+    """Strip the ERP's id prefix, blank birth dates in the future and spell out gender.
+
+    One row per raw row, with ids that now match CRM customer numbers. ``as_of`` stands for today.
+    """
     return _refresh_feed(spark, data_dir, warehouse, DEMOGRAPHICS, as_of)
 
 
 def silver_locations(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Make location ids match CRM customer numbers, and standardise country names."""
+    """Make location ids match CRM customer numbers, and standardise country names.
+
+    One row per raw row. Known abbreviations are spelled out, blanks become ``n/a``, and any other
+    country is only trimmed.
+    """
     return _refresh_feed(spark, data_dir, warehouse, LOCATIONS)
 
 
 def silver_categories(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Refresh the category lookup, which needs no cleaning."""
+    """Refresh the category lookup, which needs no cleaning.
+
+    Like every silver refresh it replaces the whole table, and a failure leaves the previous rows.
+    """
     return _refresh_feed(spark, data_dir, warehouse, CATEGORIES)
 
 
 def silver_load_all(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Rebuild all six silver tables, and count the rows, nulls and unknown labels in each."""
+    """Rebuild all six silver tables, and count the rows, nulls and unknown labels in each.
+
+    One row per table, counted from what was stored. The tables are swapped in only after all six are
+    written, so an error reaches the caller with silver unchanged.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     raw = read_feeds(spark, data_dir)
     refresh_silver(warehouse, raw, as_of)
@@ -75,9 +101,7 @@ def silver_load_all(
     )
 
 
-def silver_sales_strict_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def silver_sales_strict_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the order lines without impossible dates, then try a strict refresh from all lines.
 
     The one result row says whether that refresh was refused, and what readers see afterwards.

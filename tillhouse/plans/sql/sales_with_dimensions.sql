@@ -1,2 +1,4 @@
 -- uses: gold_fact_sales
-SELECT * FROM gold_fact_sales LEFT JOIN gold_dim_products USING (product_key) LEFT JOIN gold_dim_customers USING (customer_key)
+SELECT * FROM gold_fact_sales
+LEFT JOIN gold_dim_products USING (product_key)
+LEFT JOIN gold_dim_customers USING (customer_key)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import labelled, stack
 from tillhouse.operators.ordering import nulls_last, running_totals
 from tillhouse.operators.profiles import as_text_values
 
@@ -82,3 +82,19 @@ def orphan_keys(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
         .where("unmatched")
         .drop("unmatched")
     )
+
+
+def near_matches(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """The :func:`orphan_keys` that differ from exactly one real key in just case, spaces or punctuation."""
+
+    def essence(column: str) -> Column:
+        return F.upper(F.regexp_replace(column, "[^A-Za-z0-9]", "")).alias("essence")
+
+    unambiguous = (
+        stack(labelled(targets.toDF("target"), link=link) for link, (_, targets) in links.items())
+        .groupBy("link", essence("target"))
+        .agg(F.min("target").alias("suggested_key"), F.max("target").alias("last_target"))
+        .where("suggested_key = last_target AND essence != ''")
+    )
+    orphans = orphan_keys(links).select("*", essence("key_value"))
+    return orphans.join(unambiguous, ["link", "essence"]).select("link", "key_value", "suggested_key", "row_count")

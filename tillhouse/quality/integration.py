@@ -9,11 +9,11 @@ from tillhouse.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PROD
 from tillhouse.functions.codes import UNKNOWN
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.measures import measures_conflict, total
-from tillhouse.operators.joins import look_up, stack
+from tillhouse.operators.joins import look_up
 from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, Dimension
 from tillhouse.plans.silver import clean, clean_sales, sales_measures
 from tillhouse.plans.star import Star
-from tillhouse.quality.checks import orphan_keys
+from tillhouse.quality.checks import near_matches, orphan_keys
 
 # Each link goes from a silver column to the column in which its values should occur.
 LINKS = {
@@ -25,16 +25,23 @@ LINKS = {
     "demographics_customer": ((DEMOGRAPHICS, "cid"), (CUSTOMERS, "cst_key")),
     "location_customer": ((LOCATIONS, "cid"), (CUSTOMERS, "cst_key")),
 }
+# The links whose keys are text that somebody typed or exported, and whose target is the master list.
+TYPED_LINKS = ("sales_product", "product_category", "demographics_customer", "location_customer")
+
+
+def _key_columns(silver: Layer, link: str) -> tuple[DataFrame, DataFrame]:
+    (feed, key), (target, target_key) = LINKS[link]
+    return silver[feed].select(key), silver[target].select(target_key)
 
 
 def broken_links(silver: Layer) -> DataFrame:
     """The keys that lead nowhere, for every link between the silver tables."""
-    return orphan_keys(
-        {
-            link: (silver[feed].select(key), silver[target].select(target_key))
-            for link, ((feed, key), (target, target_key)) in LINKS.items()
-        }
-    )
+    return orphan_keys({link: _key_columns(silver, link) for link in LINKS})
+
+
+def repairable_links(silver: Layer) -> DataFrame:
+    """The keys that lead nowhere only because they are misspelled, with the key that was meant."""
+    return near_matches({link: _key_columns(silver, link) for link in TYPED_LINKS})
 
 
 def _fanout(name: str, dimension: Dimension, silver: Layer, line_key: str) -> DataFrame:

@@ -6,21 +6,22 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_DATES
 from tillhouse.operators import profiles
-from tillhouse.operators.history import first_per_key
 from tillhouse.operators.joins import labelled, stack
 from tillhouse.plans import silver
 from tillhouse.plans.on_demand import read_silver
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.quality import checks, integration, order_lines, previews, scorecard
-from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed, read_feeds
+from tillhouse.quality import checks, drift, integration, order_lines, previews, scorecard
+from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed, read_feeds, read_uploads
 
 
 def dq_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find repeated or null customer ids, product ids and product keys."""
+    """Find repeated or null customer ids, product ids and product keys.
+
+    One row per column and offending value, with the number of raw rows that hold it.
+    """
     keys = {CUSTOMERS: ["cst_id"], PRODUCTS: ["prd_id", "prd_key"]}
     return stack(
         labelled(checks.key_violations(rows, keys[feed]), table_name=feed.table)
@@ -29,32 +30,46 @@ def dq_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_inspect_suspect_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show all raw records of null or repeated customer ids, ranked as cleaning ranks them."""
+    """Show all raw records of null or repeated customer ids, ranked as cleaning ranks them.
+
+    ``flag_last`` counts an id's records from the newest, so 1 marks the one that silver keeps.
+    """
     return previews.suspect_customer_records(read_feed(spark, data_dir, CUSTOMERS))
 
 
 def dq_preview_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the raw record that ranks first for each customer id, the null id included."""
-    newest_first = [F.expr(term) for term in silver.NEWEST_RECORD_FIRST]
-    return first_per_key(read_feed(spark, data_dir, CUSTOMERS), ["cst_id"], newest_first)
+    """Show the raw record that ranks first for each customer id, the null id included.
+
+    A dry run of the deduplication alone, before names are trimmed and codes spelled out.
+    """
+    return silver.newest_record_per(read_feed(spark, data_dir, CUSTOMERS), "cst_id")
 
 
 def dq_untrimmed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find raw names and codes with leading or trailing spaces."""
+    """Find raw names and codes with leading or trailing spaces.
+
+    One row per column and padded value, with what trimming leaves of it and how often it occurs.
+    """
     columns = {CUSTOMERS: ["cst_firstname", "cst_lastname", "cst_gndr"], PRODUCTS: ["prd_nm"]}
     raw = read_feeds(spark, data_dir, columns)
     return stack(checks.untrimmed_values(rows, columns[feed]) for feed, rows in raw.items())
 
 
 def dq_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the distinct raw values of the coded columns, sorted and counted."""
+    """List the distinct raw values of the coded columns, sorted and counted.
+
+    One row per column and value, with null as a value of its own. A new spelling shows up here first.
+    """
     columns = {CUSTOMERS: ["cst_gndr", "cst_marital_status"], PRODUCTS: ["prd_line"], LOCATIONS: ["cntry"]}
     raw = read_feeds(spark, data_dir, columns)
     return checks.sorted_domains(stack(checks.value_counts(rows, columns[feed]) for feed, rows in raw.items()))
 
 
 def dq_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each raw code turns into under the cleaning rules, and how many rows hold it."""
+    """Show what each raw code turns into under the cleaning rules, and how many rows hold it.
+
+    One row per coded column and raw value. A common value that maps to ``n/a`` calls for a new rule.
+    """
     columns = {
         CUSTOMERS: ["cst_marital_status", "cst_gndr"],
         PRODUCTS: ["prd_line"],
@@ -66,23 +81,37 @@ def dq_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_bad_product_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find raw product versions whose cost is negative or missing."""
+    """Find raw product versions whose cost is negative or missing.
+
+    Cleaning turns a missing cost into 0 and keeps a negative one, so both overstate margins.
+    """
     versions = read_feed(spark, data_dir, PRODUCTS)
     return versions.where("prd_cost IS NULL OR prd_cost < 0").select("prd_id", "prd_key", "prd_cost")
 
 
 def dq_inverted_product_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find raw product versions that end before they start."""
+    """Find raw product versions that end before they start.
+
+    These rows show why silver rebuilds the end dates. They are returned whole and unchanged.
+    """
     return read_feed(spark, data_dir, PRODUCTS).where("prd_end_dt < prd_start_dt")
 
 
 def dq_preview_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry run of the product key split and end-date rebuild, with old and new values side by side."""
+    """Dry run of the product key split and end-date rebuild, with old and new values side by side.
+
+    One row per raw version; ``end_changed`` marks those whose end date cleaning would move. Nothing is
+    stored.
+    """
     return previews.product_rules(read_feed(spark, data_dir, PRODUCTS))
 
 
 def dq_preview_erp_rules(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Dry run of the ERP customer rules: every id, birth date, gender and country they change."""
+    """Dry run of the ERP customer rules: every id, birth date, gender and country they change.
+
+    One row per table, column and changed value, with its new value and the rows it affects. Nothing is
+    stored.
+    """
     rules = {DEMOGRAPHICS: partial(silver.clean_demographics, as_of=as_of), LOCATIONS: silver.clean_locations}
     return stack(
         labelled(previews.changed_values(rows, rules[feed]), table_name=feed.table)
@@ -91,67 +120,128 @@ def dq_preview_erp_rules(spark: SparkSession, data_dir: str, as_of: date = DEFAU
 
 
 def dq_nonpositive_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find raw order lines whose integer order date is zero or negative."""
+    """Find raw order lines whose integer order date is zero or negative.
+
+    Such lines lose their date in silver and so drop out of reports by period. They are returned
+    unchanged.
+    """
     return read_feed(spark, data_dir, SALES).where("sls_order_dt <= 0")
 
 
 def dq_invalid_int_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find integer sales dates of the wrong length or outside the plausible range."""
+    """Find integer sales dates of the wrong length or outside the plausible range.
+
+    One row per line and date column with a value outside 19000101 to 20500101. A 0 is shown as null.
+    """
     lines = read_feed(spark, data_dir, SALES)
     return checks.implausible_int_dates(lines, SALES_DATES, ["sls_ord_num", "sls_prd_key"])
 
 
 def dq_sales_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find raw order lines whose amount, quantity and price don't fit, with the proposed repairs."""
+    """Find raw order lines whose amount, quantity and price don't fit, with the proposed repairs.
+
+    One row per such line. The proposed price is not rounded, which shows where silver has to round.
+    """
     return order_lines.inconsistent_measures(read_feed(spark, data_dir, SALES))
 
 
 def dq_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders whose lines repeat, disagree on buyer or date, or ship before they were ordered."""
+    """Find orders whose lines repeat, disagree on buyer or date, or ship before they were ordered.
+
+    One row per such order, with its counts of lines, repeats, buyers, order dates and early lines.
+    """
     return order_lines.conflicting_orders(read_feed(spark, data_dir, SALES))
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the order lines fit for reporting apart from the rest, and return the rest with reasons."""
+    """Store the order lines fit for reporting apart from the rest, and return the rest with reasons.
+
+    Each cleaned line goes to either ``silver.accepted_sales`` or ``silver.quarantined_sales``.
+    ``reasons`` lists every rule that a line breaks.
+    """
     raw = read_feeds(spark, data_dir, [SALES, CUSTOMERS, PRODUCTS])
     _, quarantined = order_lines.quarantine_sales(warehouse or Warehouse.scratch(spark), raw)
     return quarantined.read()
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cleaned keys that fail to link sales, products, categories, customers and the ERP."""
+    """Find cleaned keys that fail to link sales, products, categories, customers and the ERP.
+
+    One row per link and unmatched value, with the rows that hold it. These become the null keys,
+    categories, countries and birth dates of gold.
+    """
     return integration.broken_links(read_silver(spark, data_dir))
 
 
+def dq_key_repair_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the intended key for orphans that are off only in case, padding or punctuation.
+
+    One row per link and misspelled value that fits exactly one real key, with the rows a correction at
+    the source would win back.
+    """
+    return integration.repairable_links(read_silver(spark, data_dir))
+
+
 def dq_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find natural keys that repeat in a dimension, and how much they inflate the fact."""
+    """Find natural keys that repeat in a dimension, and how much they inflate the fact.
+
+    One row per customer id or product number with several dimension rows, with the extra fact rows and
+    revenue that this alone causes.
+    """
     return integration.join_fanout(read_silver(spark, data_dir))
 
 
 def dq_gender_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often CRM and ERP agree on gender, and which source decides."""
+    """Show how often CRM and ERP agree on gender, and which source decides.
+
+    One row per pair of cleaned values. ``conflict`` marks the pairs in which both systems know and
+    disagree.
+    """
     cleaned = read_silver(spark, data_dir, [CUSTOMERS, DEMOGRAPHICS])
     return integration.gender_sources(cleaned[CUSTOMERS], cleaned[DEMOGRAPHICS])
 
 
 def dq_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile order lines and revenue across bronze, silver and gold, month by month."""
+    """Reconcile order lines and revenue across bronze, silver and gold, month by month.
+
+    One row per order month. From bronze to silver the amount changes through repairs; from silver to
+    gold rows and amount grow through repeated dimension keys.
+    """
     return integration.reconcile_layers(read_feeds(spark, data_dir))
 
 
 def dq_cleaning_scorecard(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Count the rows that fail each rule before and after cleaning, to show what silver still has."""
+    """Count the rows that fail each rule before and after cleaning, to show what silver still has.
+
+    One row per table and rule. A defect that survives in silver reaches the reports.
+    """
     raw = read_feeds(spark, data_dir)
     return scorecard.cleaning_scorecard(raw, silver.clean(raw, as_of), as_of)
 
 
+def dq_upload_drift(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Compare how often each upload leaves a column empty with how often bronze does.
+
+    One row per upload and column. ``drifted`` catches what schema checks cannot: an export that is well
+    formed but has stopped filling a column.
+    """
+    return drift.null_drift(read_uploads(spark, data_dir), read_feeds(spark, data_dir), tolerance)
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column: nulls, range and the estimated number of distinct values."""
+    """Profile every raw column: nulls, range and the estimated number of distinct values.
+
+    One row per table and column, from one scan of each table. Only the distinct count is an estimate,
+    good to about 1%.
+    """
     raw = read_feeds(spark, data_dir)
     return stack(labelled(profiles.column_profile(rows), table_name=feed.table) for feed, rows in raw.items())
 
 
 def approx_hot_join_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the customers and products that hold at least ``share`` of all lines, and so skew joins."""
+    """Find the customers and products that hold at least ``share`` of all lines, and so skew joins.
+
+    One row per column and value. A sketch finds the candidates, which are then counted exactly.
+    """
     hot = profiles.hot_values(read_feed(spark, data_dir, SALES), ["sls_cust_id", "sls_prd_key"], share)
     return hot.withColumnRenamed("row_count", "rows_estimate")

@@ -2,7 +2,8 @@
 SELECT *
 FROM (
     SELECT coalesce(strftime(sls_order_dt, '%Y-%m'), 'unknown') AS order_month, count(*) AS line_count,
-           coalesce(sum(raw.sls_sales), 0)::BIGINT AS bronze_amount, coalesce(sum(sls_sales), 0)::BIGINT AS silver_amount,
+           coalesce(sum(raw.sls_sales), 0)::BIGINT AS bronze_amount,
+           coalesce(sum(sls_sales), 0)::BIGINT AS silver_amount,
            count(*) FILTER (raw.sls_sales IS DISTINCT FROM sls_sales) AS amounts_changed,
            count(*) FILTER (raw.sls_price IS DISTINCT FROM sls_price) AS prices_changed,
            count(*) FILTER ((sls_quantity > 0 AND sls_price > 0 AND sls_sales = sls_quantity::HUGEINT * sls_price)

@@ -14,6 +14,7 @@ from tillhouse.functions.measures import total
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import quantile_scores
 from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
+from tillhouse.plans.silver import newest_record_per, tidy_customers
 from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import materialize
 
@@ -67,6 +68,20 @@ def by_demographics(star: Star) -> DataFrame:
     )
 
 
+def record_history(records: DataFrame) -> DataFrame:
+    """Each customer's cleaned states over time, from the raw CRM records: one per id and day of change.
+
+    A state lasts until the day before the next. An undated record comes last and ends no other.
+    """
+    by_day = Window.partitionBy("cst_id").orderBy(F.asc_nulls_last("valid_from"))
+    return (
+        tidy_customers(newest_record_per(records.where("cst_id IS NOT NULL"), "cst_id", "cst_create_date"))
+        .withColumnRenamed("cst_create_date", "valid_from")
+        .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_day), 1))
+        .withColumn("is_current", F.lead("cst_id").over(by_day).isNull())
+    )
+
+
 def attributable(lines: DataFrame) -> DataFrame:
     """The silver lines that name a buyer and a day."""
     return lines.dropna(subset=["sls_cust_id", "sls_order_dt"])

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import PRODUCTS, SALES
+from tillhouse.feeds import CUSTOMERS, PRODUCTS, SALES
 from tillhouse.functions.dates import date_to_int
 from tillhouse.plans import silver
 from tillhouse.plans.on_demand import read_lines, read_star
@@ -19,7 +19,10 @@ from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed, read_feeds
 def sales_shipped_since(
     spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1), as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Read the fact rows shipped on or after a day, with the keys of the full dimensions."""
+    """Read the fact rows shipped on or after a day, with the keys of the full dimensions.
+
+    This is what a reporting tool asks for. The date bound reaches the scan of the order lines.
+    """
     raw = read_feeds(spark, data_dir)
     # The same bound on the raw integer lets the scan skip older files and row groups.
     recent = raw[SALES].where(F.col("sls_ship_dt") >= date_to_int(since))
@@ -28,93 +31,169 @@ def sales_shipped_since(
 
 
 def sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue, orders and units, with the change from the previous month."""
+    """Monthly revenue, orders and units, with the change from the previous month.
+
+    One row per order month that has fact rows, with a running total of revenue.
+    """
     return sales.monthly_trends(read_star(spark, data_dir))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by year, country and category with all subtotals, to feed dashboards."""
+    """Sales by year, country and category with all subtotals, to feed dashboards.
+
+    One row per group of each of the eight combinations, with lines, revenue, units and exact distinct
+    orders. ``rolled_up`` tells which attributes are summed over.
+    """
     return sales.cube(read_star(spark, data_dir))
 
 
 def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue per category, against the year before and as a share of the month."""
+    """Monthly revenue per category, against the year before and as a share of the month.
+
+    One row per category and order month. Sales without a category count under ``n/a``.
+    """
     return sales.category_year_over_year(read_star(spark, data_dir))
 
 
 def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from order to shipment by country and month, and how often that is after the due date."""
+    """Days from order to shipment by country and month, and how often that is after the due date.
+
+    One row per country and order month, with the mean, exact median and exact 90th percentile. Lines
+    that ship before they were ordered are left out.
+    """
     return sales.lead_times(read_star(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct buyers and orders per month, per year and overall."""
+    """Estimate the distinct buyers and orders per month, per year and overall.
+
+    One row per period. Line counts are exact, and the distinct counts are good to about 1%.
+    """
     return sales.active_customers(read_lines(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of order values per year."""
+    """Estimate the distribution of order values per year.
+
+    One row per year and percentile (25, 50, 75, 90 and 99). Each estimate is the value of a real order
+    whose rank is within 0.05% of the true one.
+    """
     return sales.order_value_quantiles(read_lines(spark, data_dir))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, units and margin of each current product, ranked within its category."""
+    """Revenue, units and margin of each current product, ranked within its category.
+
+    One row per row of the product dimension, sold or not. The margin uses today's cost, and equal
+    revenues share a rank.
+    """
     return products.performance(read_star(spark, data_dir))
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The products with the highest revenue in each country and year."""
+    """The products with the highest revenue in each country and year.
+
+    ``top`` rows per country and order year, ranked from 1. Buyers without a country count under
+    ``n/a``.
+    """
     return products.top_by_country(read_star(spark, data_dir), top)
 
 
 def daily_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per product, with trailing 7-day and 28-day totals and the year to date."""
+    """Daily revenue per product, with trailing 7-day and 28-day totals and the year to date.
+
+    One row per product number and day with sales. The windows span calendar days, sold on or not.
+    """
     return products.daily_windows(read_lines(spark, data_dir))
 
 
 def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by revenue and class them A, B or C by cumulative share."""
+    """Rank all products by revenue and class them A, B or C by cumulative share.
+
+    One row per product number with positive revenue. Class A brings the first 80% of it, and B the next
+    15%.
+    """
     return products.revenue_pareto(read_lines(spark, data_dir))
 
 
 def margin_at_historical_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost each order line with the product version in force on its order date."""
+    """Cost each order line with the product version in force on its order date.
+
+    One row per cleaned line. The fact knows only current costs, which misstate the margins of the past.
+    A line older than every version has no margin.
+    """
     versions = silver.tidy_products(read_feed(spark, data_dir, PRODUCTS))
     return products.margin_at_historical_cost(read_lines(spark, data_dir), versions)
 
 
 def product_basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    """Find pairs of products that are bought together, with confidence and lift."""
+    """Find pairs of products that are bought together, with confidence and lift.
+
+    One row per pair that shares at least ``min_orders`` orders. A lift above 1 means that they meet
+    more often than chance would have it.
+    """
     return products.bought_together(read_feed(spark, data_dir, SALES), min_orders)
 
 
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_share: float = 0.001, min_orders: int = 10
 ) -> DataFrame:
-    """Find every bundle of products, of any size, that is often ordered together."""
+    """Find every bundle of products, of any size, that is often ordered together.
+
+    One row per set of two or more products that is in at least ``min_share`` of all orders and in
+    ``min_orders``. The counts are exact.
+    """
     return products.frequent_bundles(read_feed(spark, data_dir, SALES), min_share, min_orders)
 
 
 def customer_behavior(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Orders, revenue, units and first and last order date of every customer."""
+    """Orders, revenue, units and first and last order date of every customer.
+
+    One row per row of the customer dimension, with zeros for those who never bought.
+    """
     return customers.behavior(read_star(spark, data_dir, as_of))
 
 
 def sales_by_demographics(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Sales by the buyer's gender, marital status and age at the time of the order."""
+    """Sales by the buyer's gender, marital status and age at the time of the order.
+
+    One row per gender, marital status and decade of age, which is -1 if unknown. Lines of unknown
+    buyers are left out.
+    """
     return customers.by_demographics(read_star(spark, data_dir, as_of))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and spend."""
+    """Score every buyer from 1 to 5 on recency, frequency and spend.
+
+    One row per buyer with a dated line. A score is the exact fifth of all buyers that they fall in,
+    with 5 the best, and equal values score alike.
+    """
     return customers.rfm_scores(read_lines(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many buyers of each first-order month come back later, and what they spend."""
+    """Show how many buyers of each first-order month come back later, and what they spend.
+
+    One row per cohort and number of months since its first, with the share of its buyers who ordered
+    then.
+    """
     return customers.cohort_retention(read_lines(spark, data_dir))
 
 
 def customer_activity_spells(spark: SparkSession, data_dir: str, gap_days: int = 90) -> DataFrame:
-    """Cut each buyer's history into spells of activity, to show lapses and returns."""
+    """Cut each buyer's history into spells of activity, to show lapses and returns.
+
+    One row per buyer and spell. A pause of more than ``gap_days`` starts a new one, and ``days_away``
+    is its length.
+    """
     return customers.activity_spells(read_lines(spark, data_dir), gap_days)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the states that each customer's CRM record went through, with the days they held.
+
+    One row per id and day on which a record was made, cleaned as in silver, which keeps only the row
+    marked ``is_current``. It answers what was known of a customer on a past day.
+    """
+    return customers.record_history(read_feed(spark, data_dir, CUSTOMERS))

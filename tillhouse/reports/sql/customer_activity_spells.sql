@@ -1,7 +1,8 @@
 -- uses: attributable_sales
 WITH days AS (
     SELECT sls_cust_id, sls_order_dt AS day, sum(sls_sales) AS amount,
-           coalesce(sls_order_dt - lag(sls_order_dt) OVER (PARTITION BY sls_cust_id ORDER BY sls_order_dt) > 90, true) AS opens
+           coalesce(sls_order_dt - lag(sls_order_dt) OVER (PARTITION BY sls_cust_id ORDER BY sls_order_dt) > 90, true)
+               AS opens
     FROM attributable_sales GROUP BY sls_cust_id, sls_order_dt
 )
 SELECT sls_cust_id, spell_no, min(day) AS first_date, max(day) AS last_date, count(*) AS order_days,

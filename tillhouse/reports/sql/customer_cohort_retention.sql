@@ -1,7 +1,8 @@
 -- uses: attributable_sales
 WITH cohorts AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
-    FROM (SELECT sls_cust_id, date_trunc('month', min(sls_order_dt))::DATE AS cohort_month FROM attributable_sales GROUP BY ALL)
+    FROM (SELECT sls_cust_id, date_trunc('month', min(sls_order_dt))::DATE AS cohort_month
+          FROM attributable_sales GROUP BY ALL)
 )
 SELECT cohort_month, date_diff('month', cohort_month, sls_order_dt)::INT AS months_since,
        count(DISTINCT sls_cust_id) AS active_customers, cohort_size,

@@ -1,6 +1,7 @@
 -- uses: basket_members
 WITH RECURSIVE baskets AS (
-    SELECT count(DISTINCT basket) AS n, greatest(10, (count(DISTINCT basket) + 999) // 1000) AS needed FROM basket_members
+    SELECT count(DISTINCT basket) AS n, greatest(10, (count(DISTINCT basket) + 999) // 1000) AS needed
+    FROM basket_members
 ), occurrences AS (
     SELECT basket, [product] AS members
     FROM basket_members

@@ -20,7 +20,11 @@ from tillhouse.streaming import customers, ingest, sales
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append newly arrived CSV lines of all feeds to bronze, and count the outcome per upload."""
+    """Append newly arrived CSV lines of all feeds to bronze, and count the outcome per upload.
+
+    Unlike the daily load, this sets a malformed line aside in ``audit.rejected_lines`` and loads the
+    rest of its file, and it takes every upload for new.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     ingest.ingest_lines(warehouse, stream_uploads(spark, data_dir))
     return ingest.ingested_per_file(warehouse)
@@ -29,28 +33,42 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, warehouse: Warehous
 def stream_fact_sales(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Clean order lines as they arrive and append them to a fact table with their dimension keys."""
+    """Clean order lines as they arrive and append them to a fact table with their dimension keys.
+
+    Returns ``gold.streamed_fact_sales``, which ends up with the rows of the fact view however the lines
+    were batched.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     star = Star(read_silver(spark, data_dir, [*DIM_CUSTOMERS.feeds, *DIM_PRODUCTS.feeds], as_of))
     return sales.append_to_fact(warehouse, stream_feed(spark, data_dir, SALES), star).read()
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep daily sales totals and repair counts current, late order lines included."""
+    """Keep daily sales totals and repair counts current, late order lines included.
+
+    One row per order date, and one for undated lines. ``repaired_lines`` counts those whose amount
+    cleaning had to change.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return sales.update_daily_totals(warehouse, stream_feed(spark, data_dir, SALES)).read()
 
 
 def stream_sales_dedup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Pass each order line on once, however often and however late it is sent again."""
+    """Pass each order line on once, however often and however late it is sent again.
+
+    Returns the distinct raw lines. Two lines are the same only if all nine columns are, so a restated
+    line is kept beside the original.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return sales.append_first_occurrences(warehouse, stream_feed(spark, data_dir, SALES)).read()
 
 
-def stream_latest_customers(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Keep one cleaned, current row per customer from raw records that arrive out of order."""
+def stream_latest_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Keep one cleaned, current row per customer from raw records that arrive out of order.
+
+    The rows equal the silver customers, with ``records_seen`` added. An old record that arrives late
+    never displaces a newer one.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return customers.update_latest_customers(warehouse, stream_feed(spark, data_dir, CUSTOMERS)).read()
 
@@ -58,7 +76,11 @@ def stream_latest_customers(
 def stream_customer_enrichment(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Keep the combined customer record current while CRM and ERP rows arrive separately."""
+    """Keep the combined customer record current while CRM and ERP rows arrive separately.
+
+    The rows equal the customer dimension without its surrogate key. A row is withdrawn as soon as a
+    newer CRM record or a matching ERP row makes it obsolete.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     streams = {feed: stream_feed(spark, data_dir, feed) for feed in DIM_CUSTOMERS.feeds}
     return customers.update_enriched_customers(warehouse, streams, as_of).read()

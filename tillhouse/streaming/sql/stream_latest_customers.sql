@@ -1,2 +1,4 @@
 -- uses: silver_customers
-SELECT * FROM silver_customers JOIN (SELECT cst_id, count(*) AS records_seen FROM crm_cust_info GROUP BY cst_id) USING (cst_id)
+SELECT *
+FROM silver_customers
+JOIN (SELECT cst_id, count(*) AS records_seen FROM crm_cust_info GROUP BY cst_id) USING (cst_id)
