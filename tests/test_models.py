@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, duck, frame, settings
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import SALES
-from tillhouse.models import identity, recommendations, repeat_purchase, seasonality, segments
+from tillhouse.models import duplicates, recommendations, repeat_purchase, seasonality, segments
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.on_demand import read_lines, read_star
 from tillhouse.plans.star import Star
@@ -49,7 +49,7 @@ def test_duplicates_need_agreeing_evidence(spark):
     ]
     schema = """
         customer_id long, customer_number string, first_name string, last_name string, birthdate date, country string"""
-    found = identity.likely_duplicates(frame(spark, people, schema))
+    found = duplicates.likely_duplicates(frame(spark, people, schema))
     assert_same_rows(
         found.select("customer_id", "matched_customer_id", "evidence", "name_distance"),
         [(2, 1, "name_birthdate_country", 2), (3, 1, "name_birthdate", 1), (4, 1, "name_country", 0)],

@@ -1,22 +1,16 @@
-"""Finding the customer ids that belong to one person.
+"""Finding the customer ids that shared customer numbers tie together.
 
-Neither job compares the members of a group with each other. Each member is linked to the group's
-lowest id instead, so the work stays linear even if a third of all records look alike.
+The ids that share a number are never paired with each other. Each is linked to the lowest of them,
+so the work stays linear even if a third of all records have one number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.codes import UNKNOWN
-from tillhouse.functions.names import comparable_name, name_words, typo_variants
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.history import first_per_key
-from tillhouse.operators.joins import look_up, stack
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.joins import look_up
 
 
 def _masters_of_linked_ids(records: DataFrame) -> DataFrame:
@@ -43,70 +37,3 @@ def identity_clusters(records: DataFrame) -> DataFrame:
         .withColumn("master_id", F.coalesce("master_id", "cst_id"))
     )
     return look_up(ids, sizes, "master_id").select("cst_id", "master_id", "cluster_size").fillna(1, "cluster_size")
-
-
-def _in_mixed_groups(people: DataFrame, group: Sequence[str], agree_on: str | None = None) -> DataFrame:
-    """The people whose group has several customer numbers, with its lowest id as ``head``.
-
-    A group whose known values of ``agree_on`` differ is left out.
-    """
-    usable = F.min("number") < F.max("number")
-    if agree_on:
-        usable &= F.min(agree_on).eqNullSafe(F.max(agree_on))
-    head = F.min(F.struct("customer_id", "number", "name", "first", "last"))
-    groups = people.groupBy(*group).agg(head.alias("head"), usable.alias("usable"))
-    return look_up(people, groups.where("usable").drop("usable"), list(group), "inner")
-
-
-def likely_duplicates(customers: DataFrame) -> DataFrame:
-    """The rows of the customer dimension that seem to be an earlier customer under another number.
-
-    There is one row per suspect id, with its strongest ``evidence``:
-
-    * ``name_birthdate_country``: one name, the birth date and the country are equal, and the other
-      name is at most one typing slip away or has a word in common.
-    * ``name_birthdate``: the same, but with a country unknown.
-    * ``one_name_birthdate_country``: the same as the first, but with the other name missing.
-    * ``name_country``: both names and the country are equal, with a birth date unknown.
-
-    The last three apply only if the look-alikes do not contradict each other in what is known.
-    """
-    people = materialize(
-        customers.select(
-            "customer_id",
-            F.expr("IF(trim(customer_number) != '', customer_number, 'id ' || customer_id)").alias("number"),
-            F.concat_ws(" ", "first_name", "last_name").alias("name"),
-            "first_name",
-            "last_name",
-            comparable_name(F.col("first_name")).alias("first"),
-            comparable_name(F.col("last_name")).alias("last"),
-            "birthdate",
-            F.nullif("country", F.lit(UNKNOWN)).alias("country"),
-        )
-    )
-    either_name = F.expr("stack(2, 1, first, last, last_name, 2, last, first, first_name) AS (part, intact, other, raw)")
-    block = ["birthdate", "part", "intact"]
-    # Few people share a birth date and a name, so only those have their other name's variants spelled out.
-    alike = materialize(_in_mixed_groups(people.select("*", either_name), block).drop("head"))
-    variants = alike.withColumn("variant", F.explode(F.array_union(typo_variants(F.col("other")), name_words(F.col("raw")))))
-    evidence = {
-        "name_birthdate_country": _in_mixed_groups(variants, [*block, "variant", "country"]),
-        "name_birthdate": _in_mixed_groups(variants, [*block, "variant"], agree_on="country"),
-        "one_name_birthdate_country": _in_mixed_groups(alike, [*block, "country"], agree_on="other"),
-        "name_country": _in_mixed_groups(people, ["first", "last", "country"], agree_on="birthdate"),
-    }
-    links = stack(
-        found.where("number != head.number").withColumns({"evidence": F.lit(name), "weakness": F.lit(place)})
-        for place, (name, found) in enumerate(evidence.items())
-    )
-    strongest_first = [F.col(name) for name in ("weakness", "head.customer_id", "birthdate", "country")]
-    return first_per_key(links, ["customer_id"], strongest_first).select(
-        "customer_id",
-        F.col("head.customer_id").alias("matched_customer_id"),
-        "name",
-        F.col("head.name").alias("matched_name"),
-        "birthdate",
-        "country",
-        "evidence",
-        (F.levenshtein("first", "head.first") + F.levenshtein("last", "head.last")).alias("name_distance"),
-    )

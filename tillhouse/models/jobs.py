@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS
-from tillhouse.models import identity, product_lines, recommendations, repeat_purchase, seasonality, segments
+from tillhouse.models import (
+    duplicates,
+    identity,
+    product_lines,
+    recommendations,
+    repeat_purchase,
+    seasonality,
+    segments,
+)
 from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from tillhouse.plans.on_demand import read_lines, read_silver, read_star
 from tillhouse.reports.customers import recency_frequency_spend
@@ -31,7 +39,7 @@ def customer_fuzzy_matching(spark: SparkSession, data_dir: str, as_of: date = DE
     for a person to confirm.
     """
     customers = DIM_CUSTOMERS.counted_rows(read_silver(spark, data_dir, DIM_CUSTOMERS.feeds, as_of))
-    return identity.likely_duplicates(customers)
+    return duplicates.likely_duplicates(customers)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -11,15 +11,16 @@ That gives the exact top ``k`` without scoring every buyer against every product
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tillhouse.operators.joins import look_up, stack
 from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.repeating import repeat_rows
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
+# Overall popularity weighs as much as this many purchases of the buyer's own.
 PRIOR_PURCHASES = 8
 # The name of the ranking of all products. No family can have it, as families contain no hyphen.
 ALL_PRODUCTS = "-"
@@ -38,21 +39,44 @@ def _ranked_products(owned: DataFrame) -> DataFrame:
     return look_up(placed, totals, "ranking").withColumn("share", F.col("buyers") / F.col("all_buyers"))
 
 
+def _interests(owned: DataFrame) -> DataFrame:
+    """How many products of each ranking a buyer ``owns``."""
+    entries = owned.select("sls_cust_id", _rankings_of("sls_prd_key"))
+    return entries.groupBy("sls_cust_id", "ranking").agg(F.count("*").alias("owns"))
+
+
+def _candidates(owned: DataFrame, top: int) -> DataFrame:
+    """The products, owned or not, that may be among a buyer's ``top``, with their ``score``."""
+    products, interests, purchases = side_by_side(
+        owned.sparkSession,
+        lambda: materialize(_ranked_products(owned)),
+        lambda: materialize(_interests(owned)),
+        owned.count,
+    )
+    affinity = F.when(F.col("ranking") != ALL_PRODUCTS, F.col("owns") * F.col("share")).otherwise(0.0)
+    score = affinity + F.col("buyers") * (PRIOR_PURCHASES / max(purchases, 1))
+    depth = f"owns + {top}"
+    # One ranking alone fills the list by that depth, so whatever scores below it there is out.
+    bars = (
+        interests.withColumn("place", F.expr(depth))
+        .join(products, ["ranking", "place"])
+        .groupBy("sls_cust_id")
+        .agg(F.max(score).alias("bar"))
+    )
+    return (
+        repeat_rows(look_up(interests, bars, "sls_cust_id"), depth, ["sls_cust_id", "ranking"], "place")
+        .join(products, ["ranking", "place"])
+        .where(score >= F.zeroifnull("bar"))
+        .select("sls_cust_id", "sls_prd_key", score.alias("score"))
+    )
+
+
 def recommend(purchases: DataFrame, top: int = 10) -> DataFrame:
     """For every buyer in ``purchases``, the ``top`` likeliest products they don't have, best first."""
     owned = materialize(purchases.select("sls_cust_id", "sls_prd_key").dropna().distinct())
-    products = materialize(_ranked_products(owned))
-    interests = owned.select("sls_cust_id", _rankings_of("sls_prd_key")).groupBy("sls_cust_id", "ranking").count()
-    affinity = F.when(F.col("ranking") != ALL_PRODUCTS, F.col("count") * F.col("share")).otherwise(0.0)
-    prior = F.col("buyers") * (PRIOR_PURCHASES / max(owned.count(), 1))
-    candidates = (
-        repeat_rows(interests, f"count + {top}", ["sls_cust_id", "ranking"], "place")
-        .join(products, ["ranking", "place"])
-        .select("sls_cust_id", "sls_prd_key", (affinity + prior).alias("score"))
-    )
     best_first = Window.partitionBy("sls_cust_id").orderBy(F.desc("score"), "sls_prd_key")
     return (
-        stack([candidates, owned])
+        stack([_candidates(owned, top), owned])
         .groupBy("sls_cust_id", "sls_prd_key")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")

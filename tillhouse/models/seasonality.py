@@ -21,14 +21,20 @@ from tillhouse.operators.joins import stack
 from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import materialize
 
+# The season is a broken line through this many points of the year.
 SEASON_KNOTS = 26
+# Days with sales that are further apart than this belong to different stretches of trading.
 LONGEST_PAUSE_DAYS = 45
+# A forecast takes a category's level from this many days before it starts.
 LEVEL_DAYS = 365
 # How many units a series must have sold in a calendar month before its own record for that month
 # counts as much as the shared season.
 OWN_SEASON_UNITS = 3000
+# An alert takes a series' level from this many days on either side. Each of them counts with at
+# most WILD_DAY_FACTOR times its usual value.
 NEIGHBOUR_DAYS = 45
 WILD_DAY_FACTOR = 4
+# The standard deviation of a normal distribution, in median absolute deviations.
 MAD_TO_DEVIATION = 1.4826
 
 
@@ -66,11 +72,12 @@ def trading_period(volumes: DataFrame) -> Period | None:
 
 def _calendar_features(trading: Period) -> Column:
     """Years of growth (held beyond a year ahead), the weekday, and a broken line through the year."""
-    years = f"least(datediff(day, DATE '{trading.last}') / 365.25, 1)"
-    weekdays = [f"int(weekday(day) = {weekday})" for weekday in range(7)]
-    place = f"(dayofyear(day) - 1) * {SEASON_KNOTS} / 365.25"
-    season = [f"greatest(1 - abs(pmod({place} - {knot - 1}, {SEASON_KNOTS}) - 1), 0)" for knot in range(SEASON_KNOTS)]
-    return array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in [years, *weekdays, *season])})"))
+    years = f"array(least(datediff(day, DATE '{trading.last}') / 365.25D, 1))"
+    weekdays = "transform(sequence(0, 6), each -> double(weekday(day) = each))"
+    place = f"(dayofyear(day) - 1) * {SEASON_KNOTS} / 365.25D"
+    nearness = f"greatest(1 - abs(pmod({place} - knot + 1, {SEASON_KNOTS}) - 1), 0)"
+    season = f"transform(sequence(0, {SEASON_KNOTS - 1}), knot -> {nearness})"
+    return array_to_vector(F.expr(f"concat({years}, {weekdays}, {season})"))
 
 
 def typical_volumes(volumes: DataFrame, trading: Period, days: Period) -> DataFrame:

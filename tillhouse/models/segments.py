@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 MEASURES = ("recency_days", "frequency", "monetary")
 GRID_DECIMALS = 1
+# Buyers who crowd into fewer grid cells than this are clustered by their exact points.
 FEWEST_CELLS = 100
+# Seeding depends on how the points are partitioned, so that must not vary with the cluster.
 TRAINING_TASKS = 4
 SEED = 7
 

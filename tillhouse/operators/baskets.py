@@ -1,9 +1,11 @@
 """Exact counts of the items that occur together in baskets.
 
-Three things keep a huge basket from swamping the work. Items too rare to qualify are removed first.
-The very largest baskets are never expanded: a set that must be in ``n`` baskets is still found
-without ``n - 1`` of them, and these are then merely asked whether they contain it. Any other large
-basket is cut into tiles that different tasks pair up.
+Three things keep a huge basket from swamping the work:
+
+* It is held in *tiles* of a few hundred items, which different tasks pair up.
+* Its items that are too rare to qualify are removed before any pairing.
+* The very largest baskets are never expanded at all. A set that must be in ``n`` baskets is still
+  found without ``n - 1`` of them, and these are then merely asked whether they contain it.
 """
 
 from __future__ import annotations
@@ -17,42 +19,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
-from tillhouse.session import run_together
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
 TILE_SIZE = 256
+# Sizes only decide how baskets are cut, so a rough estimate of them will do.
+SIZE_ERROR = 0.25
+# Each basket that is set aside takes one bit of a 64-bit mask.
 MOST_SET_ASIDE = 64
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """``members`` has one row per ``basket`` and ``item``; ``supports`` counts each item's baskets."""
+    """The distinct items of ``count`` baskets.
+
+    ``tiles`` holds them as arrays ``items`` per ``basket`` and ``tile``. The tile is null for a basket
+    that fits into one; the others are listed in ``large`` with their ``tile_count``. ``supports`` says
+    in how many baskets each ``item`` is.
+    """
 
-    members: DataFrame
+    tiles: DataFrame
+    large: DataFrame
     supports: DataFrame
-    sizes: DataFrame
     count: int
-    tile_size: int
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str, tile_size: int = TILE_SIZE) -> Baskets:
         """Group the distinct non-null ``item`` values of ``rows`` by their non-null ``basket``."""
-        members = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
-        counts = [
-            members.groupBy("item").agg(F.count("*").alias("support")),
-            members.groupBy("basket").agg(F.count("*").alias("size")),
-        ]
-        supports, sizes = run_together(rows.sparkSession, materialize, counts)
-        return cls(members, supports, sizes, sizes.count(), tile_size)
+        members = rows.select(basket, item).toDF("basket", "item").dropna()
+        tile_count = F.ceil(F.approx_count_distinct("item", SIZE_ERROR) / tile_size).alias("tile_count")
+        large = materialize(members.groupBy("basket").agg(tile_count).where("tile_count > 1"))
+        # Grouping by a new expression, not by the join's key, leaves Spark free to split a hot basket.
+        tiles = materialize(
+            members.join(large.toDF("large_basket", "tile_count"), F.expr("basket = large_basket"), "left")
+            .groupBy(
+                F.coalesce("large_basket", "basket").alias("basket"),
+                F.pmod(F.xxhash64("item"), "tile_count").alias("tile"),
+            )
+            .agg(F.collect_set("item").alias("items"))
+        )
+        items = tiles.select(F.explode("items").alias("item"))
+        supports, small_count, large_count = side_by_side(
+            rows.sparkSession,
+            lambda: materialize(items.groupBy("item").agg(F.count("*").alias("support"))),
+            tiles.where("tile IS NULL").count,
+            large.count,
+        )
+        return cls(tiles, large, supports, small_count + large_count)
 
     def pairs(self, min_count: int) -> DataFrame:
         """The pairs that share at least ``min_count`` baskets, as sorted ``items`` and ``together``."""
         aside = self._largest(min_count - 1)
-        tiles = self._tiles(self._members_to_expand(min_count, aside))
-        within = tiles.select("items", F.explode("items").alias("a")).select("a", F.explode("items").alias("b"))
-        found = within.where("a < b")
-        if self._large().count() > len(aside):
-            found = found.unionByName(self._across_tiles(tiles))
+        found = _pairs_within(self.tiles.where("tile IS NULL"))
+        if self.large.count() > len(aside):
+            members = self._members_to_expand(min_count, aside).where("tile IS NOT NULL")
+            split = members.groupBy("basket", "tile").agg(F.collect_list("item").alias("items"))
+            found = found.union(_pairs_within(split)).union(_pairs_across(split))
         counts = found.groupBy("a", "b").agg(F.count("*").alias("together"))
         return self._completed(counts.select(F.array("a", "b").alias("items"), "together"), aside, min_count)
 
@@ -63,8 +85,8 @@ class Baskets:
         """
         needed = max(min_count, ceil(Fraction(str(min_share)) * self.count))
         aside = self._largest(needed // 2)
-        members = self._members_to_expand(needed, aside)
-        contents = materialize(members.groupBy("basket").agg(F.collect_list("item").alias("items")).where("size(items) > 1"))
+        gathered = self._members_to_expand(needed, aside).groupBy("basket").agg(F.collect_list("item").alias("items"))
+        contents = materialize(gathered.where("size(items) > 1").select("items"))
         mined = contents.count()
         if mined < needed - len(aside):
             return contents.select("items", F.lit(0).cast("bigint").alias("together")).limit(0)
@@ -76,51 +98,26 @@ class Baskets:
         counts = found.select(F.sort_array("items").alias("items"), F.col("freq").alias("together"))
         return self._completed(counts, aside, needed)
 
-    def _large(self) -> DataFrame:
-        return self.sizes.where(F.col("size") > self.tile_size)
-
     def _largest(self, at_most: int) -> list:
-        largest = self._large().orderBy(F.desc("size"), "basket").limit(min(at_most, MOST_SET_ASIDE))
+        largest = self.large.orderBy(F.desc("tile_count"), "basket").limit(min(at_most, MOST_SET_ASIDE))
         return [row.basket for row in largest.collect()]
 
+    def _members(self) -> DataFrame:
+        return self.tiles.select("basket", "tile", F.explode("items").alias("item"))
+
     def _members_to_expand(self, min_count: int, aside: list) -> DataFrame:
         frequent = self.supports.where(F.col("support") >= min_count)
-        return self.members.where(~F.col("basket").isin(aside)).join(frequent, "item", "left_semi")
-
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Each basket's items in arrays of about ``tile_size``; most baskets need just one."""
-        tile_count = F.coalesce(F.ceil(F.col("size") / self.tile_size), F.lit(1))
-        return (
-            members.join(self._large(), "basket", "left")
-            .withColumn("tile_count", tile_count)
-            .groupBy("basket", "tile_count", F.pmod(F.xxhash64("item"), "tile_count").alias("tile"))
-            .agg(F.collect_list("item").alias("items"))
-        )
-
-    def _across_tiles(self, tiles: DataFrame) -> DataFrame:
-        """The pairs whose items lie in different tiles, with the tile pairs spread over all tasks."""
-        split = tiles.where("tile_count > 1")
-        later = split.where("tile > 0").select(
-            "basket", F.explode(F.expr("sequence(0, tile - 1)")).alias("tile"), F.col("items").alias("others")
-        )
-        tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return (
-            split.join(later, ["basket", "tile"])
-            .repartition(tasks, "basket", "tile", F.array_min("others"))
-            .select("others", F.explode("items").alias("one"))
-            .select("one", F.explode("others").alias("other"))
-            .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-        )
+        return self._members().where(~F.col("basket").isin(aside)).join(frequent, "item", "left_semi")
 
     def _completed(self, counts: DataFrame, aside: list, min_count: int) -> DataFrame:
         """Add the baskets that were set aside to the counts, and apply the minimum."""
         if aside:
-            bit = F.expr("shiftleft(1L, int(place) - 1)")
             holders = (
-                self.members.withColumn("place", F.array_position(F.lit(aside), F.col("basket")))
+                self._members()
                 .where(F.col("basket").isin(aside))
+                .withColumn("place", F.array_position(F.lit(aside), F.col("basket")))
                 .groupBy("item")
-                .agg(F.bit_or(bit).alias("holders"))
+                .agg(F.expr("bit_or(shiftleft(1L, int(place) - 1))").alias("holders"))
             )
             counts = (
                 look_up(counts.withColumn("item", F.explode("items")), holders, "item")
@@ -129,3 +126,21 @@ class Baskets:
                 .select("items", (F.col("together") + F.col("aside")).alias("together"))
             )
         return counts.where(F.col("together") >= min_count)
+
+
+def _pairs_within(tiles: DataFrame) -> DataFrame:
+    """The pairs whose items lie in one tile, as ``a`` and the greater ``b``."""
+    return tiles.selectExpr("items", "explode(items) AS a").selectExpr("a", "explode(items) AS b").where("a < b")
+
+
+def _pairs_across(tiles: DataFrame) -> DataFrame:
+    """The pairs whose items lie in different tiles of a basket, with the tile pairs spread over all tasks."""
+    later = tiles.where("tile > 0").selectExpr("basket", "explode(sequence(0, tile - 1)) AS tile", "items AS others")
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        tiles.join(later, ["basket", "tile"])
+        .repartition(tasks, "basket", "tile", F.array_min("others"))
+        .select("others", F.explode("items").alias("one"))
+        .select("one", F.explode("others").alias("other"))
+        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+    )

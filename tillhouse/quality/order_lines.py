@@ -58,7 +58,8 @@ def conflicting_orders(lines: DataFrame) -> DataFrame:
     Exact distinct counts take several shuffles, so they are made only for orders that look suspect.
     """
     suspect_lines = lines.join(materialize(_suspect_orders(lines)), "sls_ord_num", "left_semi")
-    distinct_lines = suspect_lines.groupBy(*SALES.columns).count()
+    # Grouped as a struct, the lines get a shuffle of their own, which lets Spark split a hot order in the join.
+    distinct_lines = suspect_lines.groupBy(F.struct(*SALES.columns).alias("line")).count().select("line.*", "count")
     return (
         clean_sales(distinct_lines)
         .groupBy("sls_ord_num")
