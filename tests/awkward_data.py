@@ -147,7 +147,7 @@ UPLOADS = [
     (9, "CRM/sales_details.csv", "2025-02-05 02:00:00", [HEADER, *["N,X1,1,20200116,,,20,2,10"] * 2]),
     (10, "ERP/LOC_A101.csv", "2025-02-01 01:00:00", []),
     (11, "ERP/LOC_A101.csv", "2025-02-02 01:00:00", []),
-    (12, "ERP/LOC_A101.csv", "2025-02-03 01:00:00", [HEADER, "﻿K-20,\x00USA\r\r", ","]),
+    (12, "ERP/LOC_A101.csv", "2025-02-03 01:00:00", [HEADER, "\ufeffK-20,\x00USA\r\r", ","]),
     (13, "ERP/CUST_AZ12.csv", "2025-02-01 01:00:00", [HEADER]),
     (-14, "ERP/PX_CAT_G1V2.csv", "2025-02-06 23:00:00", [HEADER, "ZZ_ZZ,New,,No"]),
     (15, "ERP/loc_a101.csv", "2025-02-08 01:00:00", [HEADER, "stray"]),

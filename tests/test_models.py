@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, duck, frame, settings
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import SALES
-from tillhouse.models import duplicates, recommendations, repeat_purchase, seasonality, segments
+from tillhouse.models import anomalies, duplicates, forecast, recommendations, repeat_purchase, seasonality, segments
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.on_demand import read_lines, read_star
 from tillhouse.plans.star import Star
@@ -192,7 +192,7 @@ def test_the_forecast_beats_the_recent_mean(spark, data):
 
 def test_the_forecast_sees_neither_the_future_nor_far_off_dates(spark, sample):
     def forecasts(lines):
-        found = seasonality.forecast_units(with_lines(star, lines), LAST_QUARTER).collect()
+        found = forecast.forecast_units(with_lines(star, lines), LAST_QUARTER).collect()
         return {row[:2]: row.forecast_units for row in found}
 
     star = read_star(spark, sample)
@@ -208,7 +208,7 @@ def test_alerts_find_a_lost_day_and_a_misscaled_feed_and_little_else(spark, fold
     day, amount = F.col("sls_order_dt"), F.col("sls_sales")
     misscaled = F.when(day == in_cents, amount * 100).otherwise(amount)
     broken = star.silver[SALES].where(day != lost).withColumn("sls_sales", misscaled)
-    alerts = seasonality.sales_anomalies(with_lines(star, broken)).collect()
+    alerts = anomalies.sales_anomalies(with_lines(star, broken)).collect()
     raised = {(row.member, row.order_date, row.measure, row.direction) for row in alerts}
     for member in ("Footwear", "United States"):
         assert {(member, lost, "lines", "drop"), (member, in_cents, "revenue", "spike")} <= raised

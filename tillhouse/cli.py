@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -113,6 +114,7 @@ def _sql(arguments: Namespace) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
+    parser.add_argument("--verbose", action="store_true", help="log every write to a table")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, action: Callable[[Namespace], int], summary: str) -> ArgumentParser:
@@ -150,4 +152,7 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
+    if arguments.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("tillhouse").setLevel(logging.INFO)
     return arguments.action(arguments)

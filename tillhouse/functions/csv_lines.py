@@ -1,8 +1,8 @@
 """The CSV dialect of the uploads: fields split at every comma, no quoting, empty means null.
 
-Spark's CSV parser cannot hold to it. It takes ``+1`` for an integer, ignores lengths, always has a
-quote character and cannot say which field was wrong. So each line is matched against one pattern made
-from its feed's declared schema, and the lines that fit are split and cast.
+Spark's CSV reader is more forgiving than the feeds' declared schemas. It drops blank lines, takes ``+1``
+for an integer, ignores lengths and cannot say which field was wrong. So before anything is read, each
+line is matched against one pattern made from its feed's schema.
 """
 
 from __future__ import annotations
@@ -55,9 +55,14 @@ def describe_defect(position: str, feed: Feed) -> Column:
     return F.expr(f"get(array({', '.join(defects)}), {position})")
 
 
+def without_line_end(line: str) -> Column:
+    """The data in the text column ``line``, which leaves out one trailing carriage return."""
+    return F.expr(rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
+
+
 def split_fields(line: str) -> Column:
-    """The fields of the text column ``line``. One trailing carriage return is not part of the data."""
-    return F.split(F.expr(rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"), ",")
+    """The fields of the text column ``line``."""
+    return F.split(without_line_end(line), ",")
 
 
 def typed_fields(fields: str, feed: Feed) -> list[Column]:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS
 from tillhouse.models import (
+    anomalies,
     duplicates,
+    forecast,
     identity,
     product_lines,
     recommendations,
@@ -90,7 +92,7 @@ def sales_forecast(
     One row per category and day through ``until``. The forecast learns growth, weekdays and seasons
     from the days before ``cutoff`` only.
     """
-    return seasonality.forecast_units(read_star(spark, data_dir), seasonality.Period(cutoff, until))
+    return forecast.forecast_units(read_star(spark, data_dir), seasonality.Period(cutoff, until))
 
 
 def sales_anomaly_alerts(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
@@ -99,4 +101,4 @@ def sales_anomaly_alerts(spark: SparkSession, data_dir: str, threshold: float =
     One row per series, day and measure that is ``threshold`` or more deviations from what was expected.
     A missing file shows as a drop, and one loaded twice as a spike.
     """
-    return seasonality.sales_anomalies(read_star(spark, data_dir), threshold)
+    return anomalies.sales_anomalies(read_star(spark, data_dir), threshold)

@@ -1,4 +1,4 @@
-"""The calendar pattern of sales, and the forecasts and alerts that rest on it.
+"""The calendar pattern of sales, on which forecasts and alerts rest.
 
 The fact is first reduced to totals per day and series. One regression on the overall daily volume
 then learns growth, weekdays and the season. Each series scales that shared pattern, so a small
@@ -8,34 +8,19 @@ category borrows the strength of the large ones.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.codes import or_unknown
-from tillhouse.functions.measures import total
-from tillhouse.operators.joins import stack
-from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import materialize
 
 # The season is a broken line through this many points of the year.
 SEASON_KNOTS = 26
 # Days with sales that are further apart than this belong to different stretches of trading.
 LONGEST_PAUSE_DAYS = 45
-# A forecast takes a category's level from this many days before it starts.
-LEVEL_DAYS = 365
-# How many units a series must have sold in a calendar month before its own record for that month
-# counts as much as the shared season.
-OWN_SEASON_UNITS = 3000
-# An alert takes a series' level from this many days on either side. Each of them counts with at
-# most WILD_DAY_FACTOR times its usual value.
-NEIGHBOUR_DAYS = 45
-WILD_DAY_FACTOR = 4
-# The standard deviation of a normal distribution, in median absolute deviations.
-MAD_TO_DEVIATION = 1.4826
 
 
 @dataclass(frozen=True)
@@ -56,7 +41,10 @@ class Period:
 
 
 def trading_period(volumes: DataFrame) -> Period | None:
-    """The busiest stretch of days without a long pause, which leaves out mistyped, far-off dates."""
+    """The busiest stretch of days without a long pause, which leaves out mistyped, far-off dates.
+
+    ``volumes`` has one row per calendar day, so a single window can take them all.
+    """
     by_day = Window.orderBy("day")
     pause = F.datediff("day", F.lag("day").over(by_day))
     busiest = (
@@ -90,136 +78,3 @@ def typical_volumes(volumes: DataFrame, trading: Period, days: Period) -> DataFr
     model = LinearRegression(solver="normal", regParam=0.005).fit(examples)
     predicted = model.transform(calendar.select("day", features))
     return materialize(predicted.select("day", F.exp("prediction").alias("typical")))
-
-
-def _forecasts(history: DataFrame, horizon: Period) -> DataFrame:
-    """Per category and day of the horizon: shared pattern x recent level x the category's own month."""
-    volumes = materialize(history.groupBy("day").agg(F.sum("units").alias("volume")))
-    trading = trading_period(volumes)
-    if trading is None:
-        return history.select("category", "day", F.lit(0.0).alias("forecast_units"))
-    days = Period(trading.first, horizon.last)
-    recent = Period(horizon.first - timedelta(days=LEVEL_DAYS), horizon.first - timedelta(days=1))
-    past = F.col("day") < horizon.first
-    category, month = Window.partitionBy("category"), Window.partitionBy("category", F.month("day"))
-
-    def summed(measure: str, when: Column, over: Window) -> Column:
-        return F.zeroifnull(F.sum(F.when(when, F.col(measure))).over(over))
-
-    level = F.try_divide(summed("units", recent.has("day"), category), summed("typical", recent.has("day"), category))
-    usual_level = F.try_divide(summed("units", past, category), summed("typical", past, category))
-    own_season = (summed("units", past, month) + OWN_SEASON_UNITS) / (
-        summed("typical", past, month) * usual_level + OWN_SEASON_UNITS
-    )
-    return (
-        history.select("category")
-        .distinct()
-        .select("category", days.each_day())
-        .join(typical_volumes(volumes, trading, days), "day")
-        .join(history, ["category", "day"], "left")
-        .select("category", "day", (F.col("typical") * level * own_season).alias("forecast_units"))
-    )
-
-
-def forecast_units(star: Star, horizon: Period) -> DataFrame:
-    """Daily units per category over ``horizon``, learned only from the days before it.
-
-    Beside each forecast stand the actual units and a naive baseline, the daily mean of an equally
-    long period just before, so that a past horizon serves as a test.
-    """
-    daily = materialize(
-        star.sales_with("category")
-        .where((F.col("units") > 0) & (F.col("order_date") <= horizon.last))
-        .groupBy(or_unknown("category").alias("category"), F.col("order_date").alias("day"))
-        .agg(F.sum("units").alias("units"))
-    )
-    history = daily.where(F.col("day") < horizon.first)
-    just_before = F.col("day") >= horizon.first - timedelta(days=len(horizon))
-    return (
-        history.groupBy("category")
-        .agg((total(F.when(just_before, F.col("units"))) / len(horizon)).alias("baseline_units"))
-        .select("*", horizon.each_day())
-        .join(daily, ["category", "day"], "left")
-        .join(_forecasts(history, horizon), ["category", "day"], "left")
-        .select(
-            "category",
-            F.col("day").alias("forecast_date"),
-            F.zeroifnull("units").alias("actual_units"),
-            "baseline_units",
-            F.zeroifnull("forecast_units").alias("forecast_units"),
-        )
-    )
-
-
-def _daily_series(star: Star) -> DataFrame:
-    """Lines and revenue per day for every category and every country."""
-    return (
-        star.sales_with("category", "country")
-        .dropna(subset="order_date")
-        .groupBy(*(or_unknown(name).alias(name) for name in ("category", "country")), F.col("order_date").alias("day"))
-        .agg(F.sum("lines").alias("lines"), total("revenue").alias("revenue"))
-        .unpivot(["day", "lines", "revenue"], ["category", "country"], "dimension", "member")
-        .groupBy("dimension", "member", "day")
-        .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
-    )
-
-
-def _with_every_trading_day(daily: DataFrame) -> DataFrame:
-    """Add the days on which a series sold nothing, and each day's ``typical`` overall volume."""
-    volumes = materialize(daily.groupBy("day").agg(F.sum("lines").alias("volume")))
-    trading = trading_period(volumes)
-    if trading is None:
-        return daily.withColumn("typical", F.lit(None).cast("double"))
-    every_day = daily.select("dimension", "member").distinct().select("*", trading.each_day())
-    return (
-        stack([daily, every_day])
-        .groupBy("dimension", "member", "day")
-        .agg(total("lines").alias("lines"), total("revenue").alias("revenue"))
-        .join(typical_volumes(volumes, trading, trading), "day", "left")
-    )
-
-
-def sales_anomalies(star: Star, threshold: float = 5.0) -> DataFrame:
-    """The days on which a category's or country's lines or revenue stray far from what was expected.
-
-    ``expected`` is the calendar pattern at the series' level in the weeks around the day. ``score``
-    is the distance in standard deviations, taken on a square-root scale so that quiet and busy days
-    compare. The deviation is the series' own median one, but no less than that of counting noise.
-    A missing file shows as a ``drop``, and a file loaded twice, like a promotion, as a ``spike``.
-    """
-    series = Window.partitionBy("dimension", "member", "measure")
-    around = series.orderBy(F.unix_date("day")).rangeBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)
-
-    def on_other_days(column: str) -> Column:
-        return F.sum(column).over(around) - F.col(column)
-
-    def on_root_scale(column: str) -> Column:
-        in_lines = F.try_divide(F.greatest(F.col(column), F.lit(0)), F.col("per_line"))
-        return 2 * F.sqrt(in_lines + 0.375)
-
-    # One wild day must not raise what is expected of its neighbours, so its part in their level is limited.
-    usual = F.col("typical") * F.median(F.when(F.col("actual") > 0, F.col("actual") / F.col("typical"))).over(series)
-    tamed = F.least(F.greatest("actual", F.lit(0)), WILD_DAY_FACTOR * usual)
-    level = F.try_divide(on_other_days("tamed"), on_other_days("typical"))
-    deviation = F.greatest(F.median(F.abs("residual")).over(series) * MAD_TO_DEVIATION, F.lit(1.0))
-    return (
-        _with_every_trading_day(materialize(_daily_series(star)))
-        .withColumn("line_count", F.col("lines"))
-        .unpivot(["dimension", "member", "day", "typical", "line_count"], ["lines", "revenue"], "measure", "actual")
-        .withColumn("per_line", F.median(F.try_divide(F.abs("actual"), "line_count")).over(series))
-        .withColumn("tamed", tamed)
-        .withColumn("expected", F.zeroifnull(F.col("typical") * level))
-        .withColumn("residual", on_root_scale("actual") - on_root_scale("expected"))
-        .withColumn("score", F.col("residual") / deviation)
-        .where(F.abs("score") >= threshold)
-        .select(
-            "dimension",
-            "member",
-            F.col("day").alias("order_date"),
-            "measure",
-            "actual",
-            "expected",
-            "score",
-            F.when(F.col("score") > 0, "spike").otherwise("drop").alias("direction"),
-        )
-    )

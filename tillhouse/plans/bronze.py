@@ -1,12 +1,18 @@
 """Loading bronze: typed but uncleaned rows, with every file's content appended at most once.
 
-An upload's rows form a batch named after its content. They are appended first and recorded in the
-ledger afterwards, so a load that stops anywhere can simply be started again.
+An upload is checked line by line. If it is accepted, it is filed as CSV in the warehouse's ``archive``
+folder, so that its text outlasts the landing tables, and is read from there with the declared schema.
+
+Its rows form a batch named after its content. They are appended first and recorded in the ledger
+afterwards, so a load that stops anywhere can simply be started again.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
+from itertools import chain
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +22,11 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.profiles import null_cells
 from tillhouse.plans.warehouse import AUDIT, Warehouse
 from tillhouse.session import run_together, side_by_side
+from tillhouse.sources.csv_files import read_csv_files, write_csv_files
 from tillhouse.sources.extracts import extract_stamp, read_extract
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import AppendTable, VersionedTable
-from tillhouse.sources.uploads import Uploads, malformed, read_csv_lines
+from tillhouse.sources.uploads import Uploads, malformed
 
 STARTING_BATCH = "start"
 
@@ -102,25 +109,27 @@ def append_uploads(
 
     ``on_append`` hears the ``file_id`` of each upload as soon as its rows are in bronze.
     """
-    due = decisions.where("rows_loaded > 0").select("table_name", "file_id", "fingerprint").collect()
-    due_tables = {row.table_name for row in due}
+    feed_of_table = {feed.table: feed for feed in FEEDS}
+    missing: dict[Feed, dict[int, str]] = defaultdict(dict)
+    due = decisions.where("rows_loaded > 0").select("table_name", "file_id", "fingerprint")
+    for table_name, file_id, fingerprint in due.collect():
+        feed = feed_of_table[table_name]
+        if not warehouse.bronze(feed).holds(fingerprint):
+            missing[feed][file_id] = fingerprint
+    if not missing:
+        return
+    archive = warehouse.root / "archive" / uuid4().hex
+    write_csv_files(uploads.with_ids(chain(*missing.values())), archive)
 
     def append(feed: Feed) -> None:
         table = warehouse.bronze(feed)
-        missing = {
-            row.file_id: row.fingerprint
-            for row in due
-            if row.table_name == feed.table and not table.holds(row.fingerprint)
-        }
-        if not missing:
-            return
-        staged = table.stage(read_csv_lines(uploads.with_ids(missing).lines, feed), "file_id")
-        for file_id, fingerprint in missing.items():
+        staged = table.stage(read_csv_files(archive, missing[feed], feed), "file_id")
+        for file_id, fingerprint in missing[feed].items():
             table.commit(fingerprint, staged / f"file_id={file_id}")
             if on_append:
                 on_append(file_id)
 
-    run_together(warehouse.spark, append, [feed for feed in FEEDS if feed.table in due_tables])
+    run_together(warehouse.spark, append, missing)
 
 
 def load_uploads(warehouse: Warehouse, uploads: Uploads, on_append: OnAppend | None = None) -> None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,15 +149,15 @@ def clean(bronze: Layer, as_of: date | None = None) -> Layer:
     return {feed: clean_feed(feed, rows, as_of) for feed, rows in bronze.items()}
 
 
-def impossible_date() -> Column:
-    """The lowest impossible date value of a raw order line; null if it has none."""
-    return F.least(*(F.when(is_impossible_date(name), F.col(name)) for name in SALES_DATES))
+def has_impossible_date() -> Column:
+    """True if any date of a raw order line is impossible. Never null."""
+    return reduce(or_, map(is_impossible_date, SALES_DATES))
 
 
 def require_possible_dates(lines: DataFrame) -> None:
     """Raise :class:`ImpossibleDates` if any raw order line has one. Reads only the date columns."""
-    values = lines.select(impossible_date().alias("value"))
-    offending, lowest = values.agg(F.count("value"), F.min("value")).first()
+    lowest_of_line = F.least(*(F.when(is_impossible_date(name), F.col(name)) for name in SALES_DATES))
+    offending, lowest = lines.select(lowest_of_line.alias("value")).agg(F.count("value"), F.min("value")).first()
     if offending:
         raise ImpossibleDates(offending, lowest)
 

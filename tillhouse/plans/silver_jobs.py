@@ -11,7 +11,7 @@ from tillhouse.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PROD
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import stack
 from tillhouse.operators.profiles import cell_counts
-from tillhouse.plans.silver import ImpossibleDates, impossible_date, refresh_silver
+from tillhouse.plans.silver import ImpossibleDates, has_impossible_date, refresh_silver
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed, read_feeds
 
@@ -108,7 +108,7 @@ def silver_sales_strict_refresh(spark: SparkSession, data_dir: str, warehouse: W
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     lines = read_feed(spark, data_dir, SALES)
-    refresh_silver(warehouse, {SALES: lines.where(impossible_date().isNull())})
+    refresh_silver(warehouse, {SALES: lines.where(~has_impossible_date())})
     try:
         refresh_silver(warehouse, {SALES: lines}, strict=True)
         status, offending_lines, lowest_value = "replaced", 0, None

@@ -8,6 +8,7 @@ file is changed or removed. A table needs atomic folder renames and one writer a
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 BATCH = "batch"
 VERSION = "version"
 VERSION_FILE = "_version.json"
@@ -55,6 +58,7 @@ class StoredTable:
     def _move_in(self, staged: Folder, target: Folder) -> None:
         """The one step that makes a write part of the table. A folder that got no rows is made first."""
         staged.create().rename(target)
+        log.info("%s: committed %s", self.name, target.uri)
 
     def _create(self, location: Folder, clause: str = "") -> None:
         self.spark.sql(

@@ -26,9 +26,9 @@ def table_of(path: Column) -> Column:
 
 
 def read_csv_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Parse the valid lines of CSV files with the feed's declared schema, skipping each header.
+    """Parse valid lines where they are, with the feed's declared schema, skipping each header.
 
-    The rows keep their ``file_id`` and ``line_no``.
+    The rows keep their ``file_id`` and ``line_no``. Streams and merges read this way, as they keep no files.
     """
     records = lines.where(IS_DATA_LINE).withColumn("fields", split_fields("line_text"))
     return records.select("file_id", "line_no", *typed_fields("fields", feed))
