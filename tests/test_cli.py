@@ -57,6 +57,12 @@ def test_a_bad_file_fails_the_command_until_it_is_corrected(spark, source, tmp_p
     assert main(load) == 0
 
 
+def test_waiting_files_are_listed(spark, source, capsys):
+    main(["files", "--source", str(source)])
+    shown = capsys.readouterr().out
+    assert all(feed.path in shown for feed in RECORDS)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

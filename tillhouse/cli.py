@@ -9,16 +9,16 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.catalog import JOBS
 from tillhouse.plans.bronze import load_extracts
-from tillhouse.plans.daily_load import load_notices
+from tillhouse.plans.daily_load import latest_notice
 from tillhouse.plans.full_run import rebuild_from_bronze, run_warehouse
 from tillhouse.plans.gold import publish_views, store_star
 from tillhouse.plans.landing import receive_files
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
+from tillhouse.sources.extracts import list_files
 from tillhouse.sources.folders import Folder
 
 VALUE_READERS = {date: date.fromisoformat, int: int, float: float}
@@ -82,18 +82,26 @@ def _run(arguments: Namespace) -> int:
     return _deliver(job(build_session(), arguments.data, **parameters), arguments)
 
 
-def _load(arguments: Namespace) -> int:
-    warehouse = _open(arguments)
-    source = Folder(warehouse.spark, arguments.source)
+def _source(arguments: Namespace) -> Folder:
+    source = Folder(build_session(), arguments.source)
     if not source.exists():
         raise SystemExit(f"there is no folder {arguments.source}")
+    return source
+
+
+def _files(arguments: Namespace) -> int:
+    return _deliver(list_files(_source(arguments)).orderBy("path"), arguments)
+
+
+def _load(arguments: Namespace) -> int:
+    warehouse, source = _open(arguments), _source(arguments)
     notice = None
     if arguments.extracts:
         load_extracts(warehouse, source)
         rebuild_from_bronze(warehouse, strict=arguments.strict)
     else:
         run_warehouse(warehouse, receive_files(warehouse, source), strict=arguments.strict)
-        notice = load_notices(warehouse).read(batch="string").orderBy(F.desc("run_date"), F.desc("batch")).first()
+        notice = latest_notice(warehouse)
     if arguments.store:
         store_star(warehouse, warehouse.read_silver())
     if notice and notice.outcome == "failure":
@@ -127,8 +135,9 @@ def _parser() -> ArgumentParser:
     describe = command("describe", _describe, "explain what a job returns and show its parameters")
     describe.add_argument("job", choices=JOBS, metavar="JOB")
 
+    files = command("files", _files, "list the files that wait in the source folders")
+
     load = command("load", _load, "load new CSV files, rebuild silver and publish gold; exits with 1 on a bad file")
-    load.add_argument("--source", required=True, help="the folder that holds CRM/ and ERP/")
     load.add_argument("--extracts", action="store_true", help="the files are full extracts and may use quotes")
     load.add_argument("--strict", action="store_true", help="refuse to rebuild silver on an impossible date")
     load.add_argument("--store", action="store_true", help="also store the star as tables")
@@ -141,10 +150,12 @@ def _parser() -> ArgumentParser:
     run.add_argument("--data", required=True, help="a folder of raw Parquet tables, or the root of a warehouse")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
 
+    for each in (files, load):
+        each.add_argument("--source", required=True, help="the folder that holds CRM/ and ERP/")
     for each in (load, sql, run):
         each.add_argument("--warehouse", required=each is not run, help="the root folder of the stored tables")
         each.add_argument("--prefix", default="", help="put before the names of the warehouse's schemas")
-    for each in (sql, run):
+    for each in (files, sql, run):
         each.add_argument("--output", help="write the result to this new Parquet folder")
         each.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print otherwise")
     return parser

@@ -16,9 +16,10 @@ def _is_real_date(column: str) -> str:
 
     It is kept short because Spark copies it into filters, and the JVM does not compile overlong methods.
     """
-    common_day = f"{column} % 100 BETWEEN 1 AND get(array{(0, *DAYS_IN_MONTH)}, int({column} DIV 100 % 100))"
-    # 29 February of every 4th year, but of a 100th year only if it is a 400th.
-    leap_day = f"{column} % 40000 = 229 AND ({column} % 1000000 != 229 OR {column} % 4000000 = 229)"
+    # Counting days from 0 turns a day 00 into 99, so one comparison checks both ends.
+    common_day = f"({column} - 1) % 100 < get(array{(0, *DAYS_IN_MONTH)}, int({column} DIV 100 % 100))"
+    # 29 February of every fourth year, except the years 100, 200 and 300 of every 400.
+    leap_day = f"{column} % 40000 = 229 AND NOT array_contains(array(1000229, 2000229, 3000229), {column} % 4000000)"
     return f"{column} BETWEEN 10000000 AND 99999999 AND ({common_day} OR {leap_day})"
 
 

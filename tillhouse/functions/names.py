@@ -35,5 +35,4 @@ def typo_variants(name: Column) -> Column:
 
     Two names share a variant if one letter was added, dropped, replaced or moved between them.
     """
-    positions = F.sequence(F.lit(0), F.length(name))
-    return F.array_distinct(F.transform(positions, lambda at: F.concat(F.left(name, at), F.substr(name, at + 2))))
+    return F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.overlay(name, F.lit(""), at, 1))

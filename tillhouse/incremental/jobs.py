@@ -91,10 +91,11 @@ def fact_late_key_repair(spark: SparkSession, data_dir: str, warehouse: Warehous
     if the customer is still unknown, or ``no_id`` if the line names nobody.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    keys_so_far = customers.open_key_map(warehouse, read_feed(spark, data_dir, CUSTOMERS)).read()
+    key_map = customers.open_key_map(warehouse, read_feed(spark, data_dir, CUSTOMERS))
+    starting_keys = key_map.read().where("first_file_id IS NULL")
     fact, all_keys = side_by_side(
         spark,
-        lambda: sales.open_keyed_sales(warehouse, read_feed(spark, data_dir, SALES), keys_so_far),
+        lambda: sales.open_keyed_sales(warehouse, read_feed(spark, data_dir, SALES), starting_keys),
         lambda: customer_stable_keys(spark, data_dir, warehouse),
     )
     sales.repair_late_keys(fact, all_keys)

@@ -1,3 +1,4 @@
+-- Each id's newest starting record and all delivered ones, with their upload and its place in line.
 -- uses: delivered_customers
 SELECT *, NULL::BIGINT AS file_id, 0 AS arrival, 0 AS line_no
 FROM crm_cust_info

@@ -47,14 +47,23 @@ def _look_alikes(people: DataFrame, group: Sequence[str], agree_on: str | None =
     return look_up(people, groups.where("usable").drop("usable"), list(group), "inner")
 
 
-def _with_shared_spellings(people: DataFrame) -> DataFrame:
-    """One row per person and ``spelling`` that somebody else has too.
+def _shared_spellings(people: DataFrame) -> DataFrame:
+    """One row per person and spelling that somebody else has too. Most people have none.
 
-    A spelling is one name as it is, with a variant of the ``other``: one letter dropped, or one word of it.
+    A spelling keeps one ``part`` of the name ``intact``, the first or the last, and has a ``variant`` of
+    the ``other``: itself, one word of it, or what is left without one letter. With a null variant the
+    birth date stands in for the other name.
     """
-    variants = F.array_union(typo_variants(F.col("other")), name_words(F.col("other_as_written")))
-    spelled = people.withColumn("variant", F.explode(variants))
-    spelled = spelled.withColumn("spelling", F.xxhash64("part", "intact", "variant"))
+    either_name = F.expr("stack(2, 'first', first, last, last_name, 'last', last, first, first_name)")
+    of_other = F.concat(typo_variants(F.col("other")), name_words(F.col("other_as_written")))
+    stand_in = F.when(F.isnull("variant"), F.col("birthdate"))
+    spelled = (
+        people.select("*", either_name.alias("part", "intact", "other", "other_as_written"))
+        .withColumn("variant", F.array_append(F.coalesce(of_other, F.array()), F.lit(None).cast("string")))
+        .withColumn("variant", F.explode_outer("variant"))
+        .where("intact IS NOT NULL AND (variant IS NOT NULL OR birthdate IS NOT NULL)")
+        .withColumn("spelling", F.xxhash64("part", "intact", "variant", stand_in))
+    )
     shared = spelled.groupBy("spelling").agg(F.expr("min(customer_id) < max(customer_id)").alias("is_shared"))
     return spelled.join(materialize(shared.where("is_shared")), "spelling", "left_semi")
 
@@ -74,19 +83,16 @@ def likely_duplicates(customers: DataFrame) -> DataFrame:
 
     All but the first apply only if no look-alike contradicts the others in what is known.
     """
-    people = materialize(_people(customers))
-    # Everyone is looked at twice: with the first name intact and the last name in doubt, and the other way round.
-    either_name = F.expr("stack(2, 1, first, last, last_name, 2, last, first, first_name)")
-    by_name = people.select("*", either_name.alias("part", "intact", "other", "other_as_written"))
-    spelled = materialize(_with_shared_spellings(by_name))
-    similar = ["part", "intact", "variant"]
-    namesakes = _look_alikes(people, ["first", "last"], agree_on="birthdate")
+    spellings = materialize(_shared_spellings(materialize(_people(customers))))
+    similar, one_name = ["part", "intact", "variant"], ["part", "intact"]
+    by_one_name = spellings.where("variant IS NULL")
+    namesakes = _look_alikes(spellings.where("variant = other"), ["first", "last"], agree_on="birthdate")
     evidence = {
-        "name_birthdate_country": _look_alikes(spelled, [*similar, "birthdate", "country"]),
-        "name_birthdate": _look_alikes(spelled, [*similar, "birthdate"], agree_on="country"),
+        "name_birthdate_country": _look_alikes(spellings, [*similar, "birthdate", "country"]),
+        "name_birthdate": _look_alikes(spellings, [*similar, "birthdate"], agree_on="country"),
         "name_birthdate_moved": namesakes.where("birthdate = head.birthdate"),
-        "one_name_birthdate_country": _look_alikes(by_name, ["part", "intact", "birthdate", "country"], "other"),
-        "name_country": _look_alikes(spelled, [*similar, "country"], agree_on="birthdate"),
+        "one_name_birthdate_country": _look_alikes(by_one_name, [*one_name, "birthdate", "country"], agree_on="other"),
+        "name_country": _look_alikes(spellings, [*similar, "country"], agree_on="birthdate"),
         "name": namesakes.where("country IS NULL OR head.country IS NULL"),
     }
     links = stack(

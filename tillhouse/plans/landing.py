@@ -4,27 +4,35 @@ from __future__ import annotations
 
 from hashlib import blake2b
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, Feed
-from tillhouse.operators.ordering import running_totals
 from tillhouse.plans.warehouse import AUDIT, Warehouse
 from tillhouse.session import run_together
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import LANDING_FILES, LANDING_LINES
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import AppendTable
 from tillhouse.sources.uploads import FILES_SCHEMA, LINES_SCHEMA, Uploads
 
 
 def numbered_lines(file: Folder) -> DataFrame:
-    """A text file as ``line_no`` and ``line_text``, read by as many tasks as its size calls for."""
-    lines = file.spark.read.text(file.uri, lineSep="\n").select(
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
+    """A text file as ``line_no`` and ``line_text``, read by as many tasks as its size calls for.
+
+    Each task numbers the lines of its own block. The blocks' sizes, one row per task, then say how far
+    those numbers must be shifted, so the text itself is never shuffled.
+    """
+    lines = materialize(
+        file.spark.read.text(file.uri, lineSep="\n").select(
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+        )
     )
-    return running_totals(lines, {"line_no": "1"}, ["block", "place"]).select("line_no", "line_text")
+    last_line_no = F.sum(F.count("*")).over(Window.orderBy("block"))
+    shifts = lines.groupBy("block").agg((last_line_no - F.max("place")).alias("shift"))
+    return lines.join(F.broadcast(shifts), "block").selectExpr("place + shift AS line_no", "line_text")
 
 
 def receive_files(warehouse: Warehouse, source: Folder) -> Uploads:

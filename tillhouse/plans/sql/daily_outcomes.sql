@@ -1,3 +1,4 @@
+-- What each daily run finds at each feed's path, and what it does about it.
 -- uses: upload_findings
 WITH runs AS (
     SELECT DISTINCT ((uploaded_at AT TIME ZONE 'UTC') + INTERVAL 20 HOUR - INTERVAL 1 MICROSECOND)::DATE AS run_date

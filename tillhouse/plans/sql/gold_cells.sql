@@ -1,3 +1,4 @@
+-- Every gold row as the lists of its values and of their types.
 -- uses: gold_fact_sales
 SELECT 'dim_customers' AS table_name, [UNPACK(COLUMNS(*)::TEXT)] AS cells, [UNPACK(typeof(COLUMNS(*)))] AS types
 FROM gold_dim_customers

@@ -1,3 +1,4 @@
+-- The columns of the gold views, with their types.
 SELECT *
 FROM (VALUES
     ('dim_customers',

@@ -1,3 +1,4 @@
+-- Every silver row as the lists of its values and of their types.
 -- uses: silver_customers, silver_products, silver_sales, silver_categories, silver_demographics, silver_locations
 -- let cleaned_cells = bronze_cells(
 --     crm_cust_info=silver_customers, crm_prd_info=silver_products, crm_sales_details=silver_sales,

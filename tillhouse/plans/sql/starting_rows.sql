@@ -1,3 +1,4 @@
+-- The size of each raw table before any upload.
 SELECT 'crm_cust_info' AS table_name, count(*) AS starting_rows FROM crm_cust_info
 UNION ALL SELECT 'crm_prd_info', count(*) FROM crm_prd_info
 UNION ALL SELECT 'crm_sales_details', count(*) FROM crm_sales_details

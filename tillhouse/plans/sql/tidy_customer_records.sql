@@ -1,3 +1,4 @@
+-- Every customer record that has an id, cleaned, with its place among that id's records from the newest.
 SELECT * REPLACE (
            trim(cst_firstname, ' ') AS cst_firstname,
            trim(cst_lastname, ' ') AS cst_lastname,

@@ -1,3 +1,4 @@
+-- Each upload with its line counts, its first defect and a digest of its content.
 -- uses: feed_line_validation
 SELECT file_id, file_path, uploaded_at, table_name, coalesce(content, '') AS content,
        coalesce(data_lines, 0) AS data_lines, coalesce(bad_lines, 0) AS bad_lines, first_bad_line, first_reason

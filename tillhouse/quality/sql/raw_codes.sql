@@ -1,3 +1,4 @@
+-- Every raw value of the coded columns, with the number of its rows.
 SELECT *, count(*) AS row_count
 FROM (
     SELECT 'cst_gndr' AS column_name, cst_gndr AS raw_value FROM crm_cust_info

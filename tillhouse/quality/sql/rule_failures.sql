@@ -1,3 +1,4 @@
+-- How many rows of each table fail each quality rule.
 SELECT 'crm_cust_info' AS table_name, count(*) AS row_count,
        unnest(['missing_id', 'padded_name', 'padded_number']) AS rule,
        unnest([count(*) - count(cst_id),

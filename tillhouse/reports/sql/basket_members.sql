@@ -1,3 +1,4 @@
+-- Each order with each distinct product in it.
 SELECT DISTINCT sls_ord_num AS basket, sls_prd_key AS product
 FROM crm_sales_details
 WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL
