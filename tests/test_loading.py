@@ -113,6 +113,18 @@ def test_files_are_picked_up_from_the_source_folders_as_they_change(spark, wareh
     assert outcomes(warehouse, LOCATIONS) == [(2, "loaded", 2), (3, "loaded", 4), (4, "unchanged", 4), (5, "loaded", 4)]
 
 
+def test_putting_the_previous_file_back_ends_a_failure(spark, warehouse, tmp_path):
+    file = tmp_path / PRODUCTS.path
+    file.parent.mkdir()
+    good, bad = (1, GOOD_PRODUCTS[3], "success"), (5, BAD_PRODUCTS[3], "failure")
+    for day, lines, outcome in (good, bad, good):
+        file.write_text("\n".join(lines))
+        os.utime(file, (day * 86_400, day * 86_400))
+        daily_load.run_daily_loads(warehouse, receive_files(warehouse, Folder(spark, str(tmp_path))))
+        assert daily_load.latest_notice(warehouse).outcome == outcome
+    assert warehouse.bronze(PRODUCTS).read().count() == 1
+
+
 def test_a_listing_shows_every_file_with_its_size(spark, tmp_path):
     (tmp_path / "CRM").mkdir()
     (tmp_path / "CRM" / "a.csv").write_text("12345")

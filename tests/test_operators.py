@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 from itertools import combinations
 from random import Random
+from statistics import median_low
 
 import pytest
 from pyspark.sql import Window
@@ -14,7 +15,7 @@ from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.history import join_as_of, with_end_dates
 from tillhouse.operators.joins import upsert
-from tillhouse.operators.ordering import count_below, nulls_last, number_rows, quantile_scores, running_totals
+from tillhouse.operators.ordering import count_below, medians, nulls_last, number_rows, quantile_scores, running_totals
 from tillhouse.operators.repeating import COPIES_PER_CHUNK, repeat_rows
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 64}
@@ -70,6 +71,14 @@ def test_equal_values_share_their_count_and_score(spark):
     assert dict(scored.select("value", "score").collect()) == {1: 1, 2: 3, 3: 3, 4: 4, 5: 5, 9: 5}
 
 
+def test_medians_are_the_lower_middle_value(spark):
+    random = Random(4)
+    groups = {size: [random.randint(-size, size) for _ in range(size)] for size in (1, 2, 3, 4, 10, 1000)}
+    values = [(key, value) for key, group in groups.items() for value in (*group, None)]
+    found = medians(frame(spark, [*values, (None, 1), (0, None)], "key long, value long"), "value", "key")
+    assert_same_rows(found, [(key, median_low(group)) for key, group in groups.items()])
+
+
 def test_a_large_count_is_repeated_by_many_tasks(spark):
     copies = 40 * COPIES_PER_CHUNK + 1
     with settings(spark, SEPARATE_TASKS):

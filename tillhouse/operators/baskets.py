@@ -119,8 +119,9 @@ class Baskets:
                 .groupBy("item")
                 .agg(F.expr("bit_or(shiftleft(1L, int(place) - 1))").alias("holders"))
             )
+            within_reach = counts.where(F.col("together") >= min_count - len(aside))
             counts = (
-                look_up(counts.withColumn("item", F.explode("items")), holders, "item")
+                look_up(within_reach.withColumn("item", F.explode("items")), holders, "item")
                 .groupBy("items", "together")
                 .agg(F.bit_count(F.bit_and(F.zeroifnull("holders"))).alias("aside"))
                 .select("items", (F.col("together") + F.col("aside")).alias("together"))

@@ -25,7 +25,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.repeating import repeat_rows_sql
+from tillhouse.sources.scratch import materialize
 
 MAX_SLICES = 2048
 
@@ -117,6 +119,21 @@ def count_below(rows: DataFrame, value: str, partition_by: Sequence[str]) -> Dat
     return summed.select(*partition_by, value, F.expr("through - equal").alias("below"))
 
 
+def medians(rows: DataFrame, value: str, key: str) -> DataFrame:
+    """The exact ``median`` of the non-null ``value`` per non-null ``key``; of two middle values, the lower.
+
+    Spark's own ``median`` holds all distinct values of a key in the memory of one task.
+    """
+    counts = materialize(rows.dropna(subset=[key, value]).groupBy(key, value).agg(F.count("*").alias("equal")))
+    sizes = counts.groupBy(key).agg(F.sum("equal").alias("size"))
+    return (
+        look_up(running_totals(counts, {"through": "equal"}, [value], [key]), sizes, key)
+        .where("2 * through >= size")
+        .groupBy(key)
+        .agg(F.min(value).alias("median"))
+    )
+
+
 def quantile_scores(rows: DataFrame, measures: Mapping[str, Column], bands: int) -> DataFrame:
     """Add a score from 1 to ``bands`` for each integer measure, by the share of rows below it.
 

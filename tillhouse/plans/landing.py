@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,15 +44,21 @@ def receive_files(warehouse: Warehouse, source: Folder) -> Uploads:
     def receive(feed: Feed) -> None:
         file = source / feed.path
         size, changed = file.file_state()
-        file_id = int.from_bytes(blake2b(f"{feed.path} {size} {changed}".encode(), digest_size=7).digest())
-        batch = f"file-{file_id}"
+        earlier = [batch for batch in files.batches() if batch.startswith(f"{feed.table}-")]
+        if earlier and earlier[-1].endswith(f"-{size}-{changed}"):
+            return
+        batch = f"{feed.table}-{len(earlier) + 1:06d}-{size}-{changed}"
+        file_id = F.xxhash64(F.lit(batch)).alias("file_id")
         if not lines.holds(batch):
-            staged = lines.stage(numbered_lines(file).withColumn("file_id", F.lit(file_id).cast("bigint")))
+            staged = lines.stage(numbered_lines(file).select(file_id, "*"))
             if file.file_state() != (size, changed):
                 raise OSError(f"{file.uri} changed while it was being read")
             lines.commit(batch, staged)
-        entry = "SELECT bigint(?) AS file_id, ? AS file_path, timestamp_millis(?) AS uploaded_at"
-        files.append(batch, warehouse.spark.sql(entry, [file_id, feed.path, changed]))
+        # A file restored from a backup bears an old time, but must still follow the one it replaces.
+        uploaded_at = F.expr(f"greatest(timestamp_millis({changed}), max(uploaded_at) + INTERVAL 1 MILLISECOND)")
+        same_path = files.read().where(F.col("file_path") == feed.path)
+        entry = same_path.agg(file_id, F.lit(feed.path).alias("file_path"), uploaded_at.alias("uploaded_at"))
+        files.append(batch, entry)
 
     run_together(warehouse.spark, receive, [feed for feed in FEEDS if (source / feed.path).exists()])
     return Uploads(files.read(), lines.read())

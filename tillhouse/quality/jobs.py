@@ -11,7 +11,7 @@ from tillhouse.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES,
 from tillhouse.operators import profiles
 from tillhouse.operators.joins import labelled, stack
 from tillhouse.plans import silver
-from tillhouse.plans.on_demand import read_silver
+from tillhouse.plans.on_demand import read_lines, read_silver
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import checks, drift, integration, order_lines, previews, scorecard
 from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed, read_feeds, read_uploads
@@ -145,6 +145,15 @@ def dq_sales_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_lines.inconsistent_measures(read_feed(spark, data_dir, SALES))
 
 
+def dq_price_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    """Find cleaned order lines whose unit price is far from what their product usually sells for.
+
+    One row per line more than ``factor`` times above or below the product's median price. Cleaning trusts
+    any positive price and recomputes the amount from it, so a mistyped one goes straight into revenue.
+    """
+    return order_lines.price_outliers(read_lines(spark, data_dir), factor)
+
+
 def dq_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders whose lines repeat, disagree on buyer or date, or ship before they were ordered.
 

@@ -9,6 +9,7 @@ from tillhouse.feeds import CUSTOMERS, PRODUCTS, SALES, Layer
 from tillhouse.functions.codes import product_number
 from tillhouse.functions.measures import implied_price, measures_conflict, repaired_amount, total
 from tillhouse.operators.joins import look_up
+from tillhouse.operators.ordering import medians
 from tillhouse.plans.silver import clean_sales, sales_measures
 from tillhouse.plans.warehouse import SILVER, Warehouse, silver_schema
 from tillhouse.sources.scratch import materialize
@@ -34,6 +35,17 @@ def inconsistent_measures(lines: DataFrame) -> DataFrame:
     )
 
 
+def price_outliers(lines: DataFrame, factor: float) -> DataFrame:
+    """The silver lines whose positive price is over ``factor`` times their product's median, or that far under it."""
+    priced = lines.where("sls_price > 0")
+    usual = materialize(medians(priced, "sls_price", "sls_prd_key").toDF("sls_prd_key", "usual_price"))
+    return (
+        priced.join(usual, "sls_prd_key")
+        .where(F.greatest("sls_price", "usual_price") / F.least("sls_price", "usual_price") > factor)
+        .select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_price", "usual_price")
+    )
+
+
 def _suspect_orders(lines: DataFrame) -> DataFrame:
     """All orders with a conflict, and a few sound ones, from one aggregation that keeps no sets.
 

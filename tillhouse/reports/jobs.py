@@ -55,6 +55,24 @@ def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_year_over_year(read_star(spark, data_dir))
 
 
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each category's change in yearly revenue by price, volume, and new and dropped products.
+
+    One row per category and year that follows a year with sales. The four effects add up exactly to
+    ``revenue`` less ``prior_revenue``.
+    """
+    return sales.revenue_bridge(read_star(spark, data_dir))
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, day by day, how many lines were ordered but not yet shipped, and what they were worth.
+
+    One row per day on which a line was ordered or shipped. Lines that lack either date, or ship before
+    they were ordered, are left out.
+    """
+    return sales.order_backlog(read_lines(spark, data_dir))
+
+
 def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from order to shipment by country and month, and how often that is after the due date.
 

@@ -109,6 +109,59 @@ def category_year_over_year(star: Star) -> DataFrame:
     )
 
 
+def revenue_bridge(star: Star) -> DataFrame:
+    """Split each category's change in revenue from one year to the next into four effects that add up to it.
+
+    Only proper sales of known products count: a return or a line without an amount has no unit price.
+    """
+    # Every row of the product dimension has a line, so a null line marks an unknown product.
+    yearly = (
+        star.sales_with("category", "product_line")
+        .where("product_line IS NOT NULL AND order_date IS NOT NULL AND revenue > 0 AND units > 0")
+        .groupBy(or_unknown("category").alias("category"), "product_number", F.year("order_date").alias("order_year"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
+    )
+    year_before = yearly.selectExpr(
+        "category", "product_number", "order_year + 1 AS order_year", "revenue AS prior_revenue", "units AS prior_units"
+    )
+    return (
+        yearly.join(year_before, ["category", "product_number", "order_year"], "full")
+        .withColumn("at_prior_price", F.expr("cast(units AS DECIMAL(19, 0)) * prior_revenue DIV prior_units"))
+        .groupBy("category", "order_year")
+        .agg(
+            F.sum("prior_revenue").alias("prior_revenue"),
+            F.sum("revenue").alias("revenue"),
+            total(F.expr("revenue - at_prior_price")).alias("price_effect"),
+            total(F.expr("at_prior_price - prior_revenue")).alias("volume_effect"),
+            total(F.when(F.isnull("prior_revenue"), F.col("revenue"))).alias("new_products"),
+            total(F.when(F.isnull("revenue"), -F.col("prior_revenue"))).alias("dropped_products"),
+        )
+        .dropna(subset=["prior_revenue", "revenue"])
+    )
+
+
+def order_backlog(lines: DataFrame) -> DataFrame:
+    """For each day with an order or a shipment, the silver lines that still wait to be shipped at its end.
+
+    A line adds to the backlog on one day and takes from it on another, however long it waits in between.
+    """
+    waits = (
+        lines.groupBy("sls_order_dt", "sls_ship_dt")
+        .agg(F.count("*").alias("lines"), total("sls_sales").alias("amount"))
+        .where("sls_order_dt <= sls_ship_dt")
+    )
+    moves = waits.selectExpr(
+        "stack(2, sls_order_dt, lines, 0L, amount, sls_ship_dt, 0L, lines, -amount) AS (day, ordered, shipped, change)"
+    )
+    so_far = Window.orderBy("day")
+    return moves.groupBy("day").agg(
+        F.sum("ordered").alias("lines_ordered"),
+        F.sum("shipped").alias("lines_shipped"),
+        F.sum(F.sum("ordered") - F.sum("shipped")).over(so_far).alias("open_lines"),
+        F.sum(F.sum("change")).over(so_far).alias("open_amount"),
+    )
+
+
 def lead_times(star: Star) -> DataFrame:
     """Days from order to shipment per country and month, and how many lines shipped after due.
 
