@@ -15,21 +15,35 @@ CASES_AT_ONCE = 6
 OUTCOME = pytest.StashKey[Future]()
 
 
-@pytest.hookimpl(tryfirst=True)
-def pytest_pyfunc_call(pyfuncitem):
-    """Run the cases of a test marked ``overlapped`` side by side, as a job on small data keeps just one core busy.
+def arguments_for(case: pytest.Function, request: pytest.FixtureRequest) -> dict:
+    """A test case's parameters and fixtures, with a warehouse and a folder of its own."""
+    own = {
+        "warehouse": Warehouse.scratch(request.getfixturevalue("spark")),
+        "tmp_path": request.getfixturevalue("tmp_path_factory").mktemp("case"),
+        **(case.callspec.params if hasattr(case, "callspec") else {}),
+    }
+    names = inspect.signature(case.obj).parameters
+    return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+
 
-    The cases share their fixtures, so such a test takes only fixtures that last for the session.
+@pytest.fixture(autouse=True)
+def overlap(request):
+    """Run a module's ``overlapped`` tests side by side, as a job on small data keeps just one core busy.
+
+    Such a test must leave the session's settings alone. Its other fixtures are shared.
     """
-    if not pyfuncitem.get_closest_marker("overlapped"):
-        return None
-    if OUTCOME not in pyfuncitem.stash:
-        test = pyfuncitem.obj
-        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+    if request.node.get_closest_marker("overlapped") and OUTCOME not in request.node.stash:
         with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
-            for case in pyfuncitem.session.items:
-                if case.obj is test:
-                    case.stash[OUTCOME] = pool.submit(test, **(fixtures | case.callspec.params))
+            for case in request.session.items:
+                if case.module is request.module and case.get_closest_marker("overlapped"):
+                    case.stash[OUTCOME] = pool.submit(case.obj, **arguments_for(case, request))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has already run beside others."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
     pyfuncitem.stash[OUTCOME].result()
     return True
 

@@ -18,8 +18,7 @@ RECORDS = {
 }
 
 
-@pytest.fixture
-def source(tmp_path):
+def exports_in(tmp_path):
     for feed, record in RECORDS.items():
         file = tmp_path / "source" / feed.path
         file.parent.mkdir(parents=True, exist_ok=True)
@@ -31,8 +30,10 @@ def new_prefix() -> str:
     return f"cli_{uuid4().hex[:8]}_"
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("options", [["--store"], ["--store", "--extracts"]])
-def test_load_twice_then_query_and_run_a_job(spark, source, tmp_path, options):
+def test_load_twice_then_query_and_run_a_job(spark, tmp_path, options):
+    source = exports_in(tmp_path)
     root, prefix = str(tmp_path / "warehouse"), new_prefix()
     for _ in range(2):
         assert main(["load", "--source", str(source), "--warehouse", root, "--prefix", new_prefix(), *options]) == 0
@@ -48,7 +49,8 @@ def test_load_twice_then_query_and_run_a_job(spark, source, tmp_path, options):
         assert spark.read.parquet(output).count() == count
 
 
-def test_a_bad_file_fails_the_command_until_it_is_corrected(spark, source, tmp_path, capsys):
+def test_a_bad_file_fails_the_command_until_it_is_corrected(spark, tmp_path, capsys):
+    source = exports_in(tmp_path)
     load = ["load", "--source", str(source), "--warehouse", str(tmp_path / "warehouse"), "--prefix", new_prefix()]
     (source / LOCATIONS.path).write_text("cid,cntry\nK-7\n")
     assert main(load) == 1
@@ -57,7 +59,8 @@ def test_a_bad_file_fails_the_command_until_it_is_corrected(spark, source, tmp_p
     assert main(load) == 0
 
 
-def test_waiting_files_are_listed(spark, source, capsys):
+def test_waiting_files_are_listed(spark, tmp_path, capsys):
+    source = exports_in(tmp_path)
     main(["files", "--source", str(source)])
     shown = capsys.readouterr().out
     assert all(feed.path in shown for feed in RECORDS)

@@ -11,9 +11,10 @@ from tests.support import (
     landing_tables,
     reopened,
 )
-from tillhouse import Warehouse
 from tillhouse.catalog import JOBS
 
+pytestmark = pytest.mark.overlapped
+
 TABLE_OF_JOB = {
     "silver_customers_upsert": ("silver", "merged_customers"),
     "silver_products_version_merge": ("silver", "product_history"),
@@ -26,16 +27,14 @@ EARLY = [upload for upload in awkward_data.UPLOADS if upload[2] < "2025-02-02"]
 LATE = [upload for upload in awkward_data.UPLOADS if upload not in EARLY]
 
 
-@pytest.mark.overlapped
 @pytest.mark.parametrize("name", TABLE_OF_JOB)
-def test_a_merge_in_steps_with_a_crash_and_a_repeat(spark, tmp_path_factory, name):
-    warehouse, folder = Warehouse.scratch(spark), tmp_path_factory.mktemp(name)
+def test_a_merge_in_steps_with_a_crash_and_a_repeat(spark, warehouse, tmp_path, name):
     layer, table = TABLE_OF_JOB[name]
-    data = add_to_data_dir(folder, awkward_data.TABLES | landing_tables(EARLY))
+    data = add_to_data_dir(tmp_path, awkward_data.TABLES | landing_tables(EARLY))
     assert_matches_sql(JOBS[name](spark, data, warehouse), name, data)
     before = warehouse.read(layer, table).collect()
 
-    add_to_data_dir(folder, landing_tables(LATE))
+    add_to_data_dir(tmp_path, landing_tables(LATE))
     with crash_on_commit(warehouse, table) as doomed:
         JOBS[name](spark, data, doomed)
     after_crash = reopened(warehouse)

@@ -8,13 +8,14 @@ from tests.support import assert_matches_sql, physical_plan
 from tillhouse.catalog import JOBS
 from tillhouse.plain_sql import SQL_FILES
 
+pytestmark = pytest.mark.overlapped
+
 STATED = [name for name in JOBS if name in SQL_FILES]
 UNSTATED = [name for name in JOBS if name not in SQL_FILES]
 
 ALL_PAIRS_OR_PYTHON = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
-@pytest.mark.overlapped
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["awkward", "empty", "sf0.01"])
 def test_job_matches_plain_sql(spark, folders, data, name):
@@ -23,7 +24,6 @@ def test_job_matches_plain_sql(spark, folders, data, name):
     assert_matches_sql(result, name, folders[data])
 
 
-@pytest.mark.overlapped
 @pytest.mark.parametrize("name", UNSTATED)
 def test_other_jobs_keep_their_columns_on_awkward_and_empty_tables(spark, folders, name):
     some, none = JOBS[name](spark, folders["awkward"]), JOBS[name](spark, folders["empty"])

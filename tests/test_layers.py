@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, reopened
-from tillhouse import Warehouse
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import CATEGORIES, CUSTOMERS, SALES
 from tillhouse.plans import gold, silver
@@ -13,6 +12,8 @@ from tillhouse.plans.star import Star
 from tillhouse.reports import customers, products, sales
 from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feeds
 
+pytestmark = pytest.mark.overlapped
+
 LINE = ("A", "X1", 7, 20200115, 20200120, 20200125, 50, 2, 25)
 
 
@@ -85,12 +86,10 @@ def test_reports_give_the_same_rows_from_stored_tables(spark, warehouse, awkward
         assert_matches_sql(report(star), name, awkward)
 
 
-@pytest.mark.overlapped
 @pytest.mark.parametrize(
     "name", ["warehouse_end_to_end", "warehouse_create_layers", "gold_store_tables", "load_once_ledger", "bronze_sales"]
 )
-def test_running_a_job_again_in_a_new_session_changes_nothing(spark, awkward, name):
-    warehouse = Warehouse.scratch(spark)
+def test_running_a_job_again_in_a_new_session_changes_nothing(spark, warehouse, awkward, name):
     JOBS[name](spark, awkward, warehouse)
     assert_matches_sql(JOBS[name](spark, awkward, reopened(warehouse)), name, awkward)
 

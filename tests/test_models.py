@@ -19,16 +19,14 @@ from tillhouse.plans.star import Star
 
 MIDYEAR, LAST_QUARTER = date(2024, 7, 1), seasonality.Period(date(2024, 10, 1), date(2024, 12, 31))
 
-
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def data(request, folders):
-    return folders[request.param]
+at_two_sizes = pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 
 
 def with_lines(star, lines):
     return Star({**star.silver, SALES: lines})
 
 
+@pytest.mark.overlapped
 def test_duplicates_need_agreeing_evidence(spark):
     born, other = date(1980, 5, 1), date(1991, 1, 1)
     people = [
@@ -56,8 +54,11 @@ def test_duplicates_need_agreeing_evidence(spark):
     )
 
 
-def test_duplicates_recover_the_people_that_old_customer_numbers_give_away(spark, data):
+@pytest.mark.overlapped
+@at_two_sizes
+def test_duplicates_recover_the_people_that_old_customer_numbers_give_away(spark, folders, size):
     """Matching sees only current records, so the numbers on superseded records are an independent check."""
+    data = folders[size]
     clusters = duck(data).sql(plain_sql("customer_identity_clusters")).fetchall()
     master = {customer: master_id for customer, master_id, _ in clusters}
     found = JOBS["customer_fuzzy_matching"](spark, data).collect()
@@ -66,7 +67,9 @@ def test_duplicates_recover_the_people_that_old_customer_numbers_give_away(spark
     assert confirmed / sum(customer != master_id for customer, master_id in master.items()) >= 0.85
 
 
-def test_segments_are_tight_and_repeatable(spark, data):
+@at_two_sizes
+def test_segments_are_tight_and_repeatable(spark, folders, size):
+    data = folders[size]
     found = JOBS["customer_segments"](spark, data)
     buyers = found.orderBy("monetary", "sls_cust_id").toPandas()
     logs = np.log1p(buyers[list(segments.MEASURES)].clip(lower=0).to_numpy(float))
@@ -83,6 +86,7 @@ def test_segments_are_tight_and_repeatable(spark, data):
         assert_same_rows(JOBS["customer_segments"](spark, data), found)
 
 
+@pytest.mark.overlapped
 def test_buyers_in_two_tight_clumps_still_fill_all_segments(spark):
     buyers = spark.range(300).selectExpr(
         "id % 2 AS recency_days", "1 AS frequency", "(id % 2 * 999 + 1) * 1e7 + id AS monetary"
@@ -90,7 +94,10 @@ def test_buyers_in_two_tight_clumps_still_fill_all_segments(spark):
     assert segments.assign_segments(buyers).select("segment").distinct().count() == 5
 
 
-def test_repeat_purchases_are_ranked_and_calibrated(spark, data):
+@pytest.mark.overlapped
+@at_two_sizes
+def test_repeat_purchases_are_ranked_and_calibrated(spark, folders, size):
+    data = folders[size]
     found = JOBS["repeat_purchase_model"](spark, data)
     facts = duck(data).sql(f"""
         SELECT sls_cust_id, max(sls_order_dt) FILTER (sls_order_dt < '2024-07-01') AS last,
@@ -108,6 +115,7 @@ def test_repeat_purchases_are_ranked_and_calibrated(spark, data):
     assert buyers.probability.mean() == pytest.approx(returned.mean(), abs=0.05)
 
 
+@pytest.mark.overlapped
 def test_repeat_purchases_are_predicted_without_seeing_the_future(spark, sample):
     def probabilities(lines):
         found = repeat_purchase.predict_repeat_purchases(lines, MIDYEAR, LAST_QUARTER.last)
@@ -117,6 +125,7 @@ def test_repeat_purchases_are_predicted_without_seeing_the_future(spark, sample)
     assert probabilities(lines.where(F.col("sls_order_dt") < MIDYEAR)) == pytest.approx(probabilities(lines), abs=1e-6)
 
 
+@pytest.mark.overlapped
 def test_recommendations_equal_scoring_every_product(spark):
     random = Random(5)
     catalog = [f"{family}-{n}" for family in "ABC" for n in range(12)] + ["plain", "", "-"]
@@ -143,6 +152,7 @@ def test_recommendations_equal_scoring_every_product(spark):
         assert [score(buyer, product) for product in found[buyer]] == best[:10]
 
 
+@pytest.mark.overlapped
 def test_recommendations_beat_the_best_sellers(spark, folders):
     data = folders["sf0.1"]
     bought = duck(data).sql(f"""
@@ -163,7 +173,10 @@ def test_recommendations_beat_the_best_sellers(spark, folders):
     assert len(hits) >= 1.5 * sum(not later[buyer].isdisjoint(baseline(buyer)) for buyer in before)
 
 
-def test_proposed_product_lines_beat_the_commonest_line(spark, data):
+@pytest.mark.overlapped
+@at_two_sizes
+def test_proposed_product_lines_beat_the_commonest_line(spark, folders, size):
+    data = folders[size]
     found = JOBS["product_line_imputation"](spark, data)
     dimension = f"SELECT product_key, product_number, product_line FROM ({plain_sql('gold_dim_products')})"
     assert_same_rows(found.drop("data_split", "predicted_line"), duck(data).sql(dimension).fetchall())
@@ -174,7 +187,10 @@ def test_proposed_product_lines_beat_the_commonest_line(spark, data):
     assert (test.product_line == test.predicted_line).mean() >= by_commonest + 0.3
 
 
-def test_the_forecast_beats_the_recent_mean(spark, data):
+@pytest.mark.overlapped
+@at_two_sizes
+def test_the_forecast_beats_the_recent_mean(spark, folders, size):
+    data = folders[size]
     found = JOBS["sales_forecast"](spark, data)
     facts = duck(data).sql(f"""
         WITH sold AS (SELECT coalesce(category, 'n/a') AS category, order_date, sum(quantity) AS units
@@ -190,6 +206,7 @@ def test_the_forecast_beats_the_recent_mean(spark, data):
     assert errors["forecast_units"] <= 0.9 * errors["baseline_units"]
 
 
+@pytest.mark.overlapped
 def test_the_forecast_sees_neither_the_future_nor_far_off_dates(spark, sample):
     def forecasts(lines):
         found = forecast.forecast_units(with_lines(star, lines), LAST_QUARTER).collect()
@@ -202,6 +219,7 @@ def test_the_forecast_sees_neither_the_future_nor_far_off_dates(spark, sample):
     assert forecasts(past.union(mistyped)) == pytest.approx(forecasts(lines))
 
 
+@pytest.mark.overlapped
 def test_alerts_find_a_lost_day_and_a_misscaled_feed_and_little_else(spark, folders):
     star = read_star(spark, folders["sf0.1"])
     lost, in_cents = date(2023, 6, 24), date(2022, 3, 15)

@@ -27,6 +27,7 @@ def largest_task_share(rows) -> float:
     return max(Counter(tasks).values()) / len(tasks)
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_row_numbers_equal_a_plain_window(spark, partitions):
     random = Random(partitions)
@@ -42,6 +43,7 @@ def test_row_numbers_equal_a_plain_window(spark, partitions):
     )
 
 
+@pytest.mark.overlapped
 def test_running_totals_equal_a_plain_window(spark):
     rows = spark.range(3000, numPartitions=5).selectExpr("id", "id % 3 AS key", "hash(id) AS weight")
     so_far = Window.partitionBy("key").orderBy(F.desc("id"))
@@ -60,10 +62,12 @@ def test_numbering_splits_even_a_group_of_identical_rows(spark):
         assert numbers.first() == (20_000, 1, 20_000)
 
 
+@pytest.mark.overlapped
 def test_filtering_numbered_rows_does_not_renumber_them(spark):
     assert number_rows(spark.range(500), "n", ["id"]).where("id = 321").collect() == [(321, 322)]
 
 
+@pytest.mark.overlapped
 def test_equal_values_share_their_count_and_score(spark):
     rows = frame(spark, [("g", value) for value in (1, 1, 1, 1, 2, 3, 3, 4, 5, 9)], "key string, value long")
     assert_same_rows(count_below(rows, "value", ["key"]).drop("key"), [(1, 0), (2, 4), (3, 5), (4, 7), (5, 8), (9, 9)])
@@ -71,6 +75,7 @@ def test_equal_values_share_their_count_and_score(spark):
     assert dict(scored.select("value", "score").collect()) == {1: 1, 2: 3, 3: 3, 4: 4, 5: 5, 9: 5}
 
 
+@pytest.mark.overlapped
 def test_medians_are_the_lower_middle_value(spark):
     random = Random(4)
     groups = {size: [random.randint(-size, size) for _ in range(size)] for size in (1, 2, 3, 4, 10, 1000)}
@@ -101,6 +106,7 @@ def test_end_dates_equal_a_plain_window_and_spread_a_hot_key(spark):
         assert largest_task_share(dated) < 0.15
 
 
+@pytest.mark.overlapped
 def test_as_of_join_equals_looking_through_all_versions(spark):
     random = Random(2)
     starts = {size: random.sample(range(1000), size) for size in (1, 2, 3, 4, 255, 256, 257)}
@@ -121,12 +127,14 @@ def test_as_of_join_equals_looking_through_all_versions(spark):
     assert_same_rows(joined, [(*event, *in_force(*event)) for event in events])
 
 
+@pytest.mark.overlapped
 def test_upsert_replaces_all_rows_of_a_key_and_null_is_a_key(spark):
     stored = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key long, value string")
     changes = frame(spark, [(1, "x"), (3, "y"), (None, "z")], stored.schema)
     assert_same_rows(upsert(stored, changes, ["key"]), [(1, "x"), (2, "c"), (3, "y"), (None, "z")])
 
 
+@pytest.mark.overlapped
 def test_components_follow_long_chains_hubs_and_cycles(spark):
     nodes = Random(3).sample(range(-1000, 1000), 900)
     chain, hub, ring = nodes[:500], nodes[500:850], nodes[850:]
@@ -145,7 +153,7 @@ def contents():
 def baskets_of(spark, contents, tile_size):
     rows = [(f"o{number}", item) for number, items in enumerate(contents) for item in items]
     odd_rows = [*rows[:20], (None, "a"), ("o1", None), ("only nulls", None)]
-    return Baskets.of(frame(spark, rows + odd_rows, "o string, p string"), "o", "p", tile_size)
+    return Baskets(frame(spark, rows + odd_rows, "o string, p string"), "o", "p", tile_size)
 
 
 def as_counts(found):
@@ -154,6 +162,7 @@ def as_counts(found):
     return {tuple(row["items"]): row.together for row in rows}
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("tile_size, min_count", [(256, 3), (3, 1), (3, 3), (4, 9)])
 def test_pairs_equal_brute_force_however_baskets_are_cut(spark, contents, tile_size, min_count):
     counts = Counter(pair for items in contents for pair in combinations(items, 2))
@@ -162,6 +171,7 @@ def test_pairs_equal_brute_force_however_baskets_are_cut(spark, contents, tile_s
     assert as_counts(baskets.pairs(min_count)) == {pair: n for pair, n in counts.items() if n >= min_count}
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("tile_size", [256, 4])
 def test_frequent_sets_equal_brute_force(spark, contents, tile_size):
     counts = Counter(each for items in contents for size in range(2, 13) for each in combinations(items, size))
@@ -170,9 +180,10 @@ def test_frequent_sets_equal_brute_force(spark, contents, tile_size):
     assert as_counts(baskets_of(spark, contents, tile_size).frequent_sets(0.02, 2)) == expected
 
 
+@pytest.mark.overlapped
 def test_a_basket_of_everything_is_not_expanded(spark):
     """Paired up, the large basket would give five billion rows."""
     items = spark.range(100_000).selectExpr("string(id) AS p", "id")
     orders = F.explode(F.expr("array('all', 'first ' || (id DIV 2), 'second ' || (id DIV 2))"))
-    pairs = Baskets.of(items.withColumn("o", orders), "o", "p").pairs(3)
+    pairs = Baskets(items.withColumn("o", orders), "o", "p").pairs(3)
     assert pairs.agg(F.count("*"), F.min("together"), F.max("together")).first() == (50_000, 3, 3)

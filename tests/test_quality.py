@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from tests.support import assert_same_rows, frame, uploads_of
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import CUSTOMERS, LOCATIONS, SALES
@@ -9,6 +11,8 @@ from tillhouse.plans.silver import clean_sales
 from tillhouse.quality import checks, drift, order_lines
 from tillhouse.reports import customers, sales
 
+pytestmark = pytest.mark.overlapped
+
 
 def line(order="A", product="X1", ordered=20240101, shipped=20240101, price=10):
     return order, product, 7, ordered, shipped, None, price, 1, price

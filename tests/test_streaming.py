@@ -10,6 +10,8 @@ from tillhouse import Warehouse
 from tillhouse.catalog import JOBS
 from tillhouse.sources.inputs import LANDING_FILES
 
+pytestmark = pytest.mark.overlapped
+
 LAST_TABLE_OF_JOB = {
     "stream_bronze_ingest": "rejected_lines",
     "stream_fact_sales": "streamed_fact_sales",
@@ -40,12 +42,10 @@ def forget_commit(warehouse: Warehouse, batch: int) -> None:
     commit.with_name(f".{batch}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.overlapped
 @pytest.mark.parametrize("name", LAST_TABLE_OF_JOB)
-def test_a_stream_resumes_after_stops_and_a_crash_in_its_sink(spark, tmp_path_factory, name):
-    warehouse, folder = Warehouse.scratch(spark), tmp_path_factory.mktemp(name)
+def test_a_stream_resumes_after_stops_and_a_crash_in_its_sink(spark, warehouse, tmp_path, name):
     for place, wave in enumerate(waves(name, seed=1)):
-        data = add_to_data_dir(folder, wave)
+        data = add_to_data_dir(tmp_path, wave)
         if place == 1:
             with crash_on_commit(warehouse, LAST_TABLE_OF_JOB[name]) as doomed:
                 JOBS[name](spark, data, doomed)
@@ -53,12 +53,10 @@ def test_a_stream_resumes_after_stops_and_a_crash_in_its_sink(spark, tmp_path_fa
     assert_matches_sql(JOBS[name](spark, data, reopened(warehouse)), name, data)
 
 
-@pytest.mark.overlapped
 @pytest.mark.parametrize("name", LAST_TABLE_OF_JOB)
-def test_a_replayed_micro_batch_changes_nothing(spark, tmp_path_factory, name):
-    warehouse, folder = Warehouse.scratch(spark), tmp_path_factory.mktemp(name)
+def test_a_replayed_micro_batch_changes_nothing(spark, warehouse, tmp_path, name):
     for batch, wave in enumerate(waves(name, seed=2)):
-        data = add_to_data_dir(folder, wave)
+        data = add_to_data_dir(tmp_path, wave)
         JOBS[name](spark, data, warehouse)
         forget_commit(warehouse, batch)
     assert_matches_sql(JOBS[name](spark, data, warehouse), name, data)

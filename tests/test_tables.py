@@ -10,6 +10,8 @@ from tillhouse import Warehouse
 from tillhouse.sources.scratch import materialize, shared_folder
 from tillhouse.sources.tables import AppendTable, PartitionedTable, VersionedTable
 
+pytestmark = pytest.mark.overlapped
+
 SCHEMA = "n bigint, part string"
 
 

@@ -9,9 +9,10 @@ from tillhouse.feeds import SALES
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.measures import total
 from tillhouse.incremental.deliveries import Deliveries
-from tillhouse.operators.joins import look_up, stack
+from tillhouse.operators.joins import stack
 from tillhouse.plans.silver import clean_sales
 from tillhouse.plans.warehouse import GOLD, SILVER, Warehouse
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import PartitionedTable
 
 MERGE_KEY = ["sls_ord_num", "sls_prd_key"]
@@ -19,6 +20,7 @@ MONTH = "month"
 
 
 def _months_in(rows: DataFrame) -> set[str]:
+    """The partitions that ``rows`` fall in; no more than the calendar has months."""
     return {row[MONTH] for row in rows.select(MONTH).distinct().collect()}
 
 
@@ -40,12 +42,12 @@ def merge_sales(table: PartitionedTable, deliveries: Deliveries) -> None:
     new = deliveries.without(table.batches())
     if not new:
         return
-    restated = new.rows.dropna(subset=MERGE_KEY).groupBy(*MERGE_KEY).agg(F.max("arrival").alias("last"))
-    latest = look_up(new.rows, restated, MERGE_KEY).where("last IS NULL OR arrival = last")
+    restated = materialize(new.rows.dropna(subset=MERGE_KEY).groupBy(*MERGE_KEY).agg(F.max("arrival").alias("last")))
+    latest = new.rows.join(restated, MERGE_KEY, "left").where("last IS NULL OR arrival = last")
     incoming = _by_month(latest.select(*SALES.columns, F.col("file_id").alias("source_file_id")))
     # A restatement may correct the order date, so the line it replaces can be in any month.
-    months = _months_in(stack([look_up(table.read(), restated, MERGE_KEY, "left_semi"), incoming]))
-    survivors = look_up(table.read(months), restated, MERGE_KEY, "left_anti")
+    months = _months_in(stack([table.read().join(restated, MERGE_KEY, "left_semi"), incoming]))
+    survivors = table.read(months).join(restated, MERGE_KEY, "left_anti")
     merged = stack([survivors, incoming]).hint("rebalance", MONTH)
     table.replace_partitions(months, merged, new.batches.values())
 

@@ -10,16 +10,16 @@ Three things keep a huge basket from swamping the work:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import total
 from tillhouse.operators.joins import look_up
-from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
 TILE_SIZE = 256
@@ -29,51 +29,41 @@ SIZE_ERROR = 0.25
 MOST_SET_ASIDE = 64
 
 
-@dataclass(frozen=True)
 class Baskets:
-    """The distinct items of ``count`` baskets.
+    """The distinct non-null ``item`` values of ``rows``, grouped by their non-null ``basket``.
 
-    ``tiles`` holds them as arrays ``items`` per ``basket`` and ``tile``. The tile is null for a basket
-    that fits into one; the others are listed in ``large`` with their ``tile_count``. ``supports`` says
-    in how many baskets each ``item`` is.
+    ``count`` is the number of baskets.
     """
 
-    tiles: DataFrame
-    large: DataFrame
-    supports: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, basket: str, item: str, tile_size: int = TILE_SIZE) -> Baskets:
-        """Group the distinct non-null ``item`` values of ``rows`` by their non-null ``basket``."""
-        members = rows.select(basket, item).toDF("basket", "item").dropna()
+    def __init__(self, rows: DataFrame, basket: str, item: str, tile_size: int = TILE_SIZE) -> None:
+        self._members = rows.select(basket, item).toDF("basket", "item").dropna()
         tile_count = F.ceil(F.approx_count_distinct("item", SIZE_ERROR) / tile_size).alias("tile_count")
-        large = materialize(members.groupBy("basket").agg(tile_count).where("tile_count > 1"))
-        # Grouping by a new expression, not by the join's key, leaves Spark free to split a hot basket.
-        tiles = materialize(
-            members.join(large.toDF("large_basket", "tile_count"), F.expr("basket = large_basket"), "left")
-            .groupBy(
-                F.coalesce("large_basket", "basket").alias("basket"),
-                F.pmod(F.xxhash64("item"), "tile_count").alias("tile"),
-            )
-            .agg(F.collect_set("item").alias("items"))
-        )
-        items = tiles.select(F.explode("items").alias("item"))
-        supports, small_count, large_count = side_by_side(
-            rows.sparkSession,
-            lambda: materialize(items.groupBy("item").agg(F.count("*").alias("support"))),
-            tiles.where("tile IS NULL").count,
-            large.count,
+        # A row for each basket that needs several tiles, while all the others are only counted.
+        census = materialize(
+            self._members.groupBy("basket")
+            .agg(tile_count)
+            .groupBy(F.expr("IF(tile_count > 1, basket, NULL)").alias("large_basket"), "tile_count")
+            .count()
         )
-        return cls(tiles, large, supports, small_count + large_count)
+        self._large = census.dropna(subset="large_basket").drop("count")
+        self.count, self._large_count = census.agg(total("count"), F.count("large_basket")).first()
+
+    @cached_property
+    def supports(self) -> DataFrame:
+        """Each ``item`` with the number of its baskets, its ``support``."""
+        return materialize(_tile_members(self._tiles).groupBy("item").agg(F.count("*").alias("support")))
 
     def pairs(self, min_count: int) -> DataFrame:
         """The pairs that share at least ``min_count`` baskets, as sorted ``items`` and ``together``."""
         aside = self._largest(min_count - 1)
-        found = _pairs_within(self.tiles.where("tile IS NULL"))
-        if self.large.count() > len(aside):
-            members = self._members_to_expand(min_count, aside).where("tile IS NOT NULL")
-            split = members.groupBy("basket", "tile").agg(F.collect_list("item").alias("items"))
+        found = _pairs_within(self._tiles.where("tile IS NULL"))
+        if self._large_count > len(aside):
+            split = (
+                _tile_members(self._tiles.where(F.isnotnull("tile") & ~F.col("basket").isin(aside)))
+                .join(self.supports.where(F.col("support") >= min_count), "item", "left_semi")
+                .groupBy("basket", "tile")
+                .agg(F.collect_list("item").alias("items"))
+            )
             found = found.union(_pairs_within(split)).union(_pairs_across(split))
         counts = found.groupBy("a", "b").agg(F.count("*").alias("together"))
         return self._completed(counts.select(F.array("a", "b").alias("items"), "together"), aside, min_count)
@@ -81,12 +71,19 @@ class Baskets:
     def frequent_sets(self, min_share: float, min_count: int) -> DataFrame:
         """All sets of two or more items that reach both minimums, as sorted ``items`` and ``together``.
 
-        Only frequent items are gathered per basket, and ``min_share`` bounds how many there can be.
+        Only items with enough rows are gathered per basket, and ``min_share`` bounds how many there can be.
         """
         needed = max(min_count, ceil(Fraction(str(min_share)) * self.count))
         aside = self._largest(needed // 2)
-        gathered = self._members_to_expand(needed, aside).groupBy("basket").agg(F.collect_list("item").alias("items"))
-        contents = materialize(gathered.where("size(items) > 1").select("items"))
+        candidates = materialize(self._members.groupBy("item").count().where(F.col("count") >= needed))
+        contents = materialize(
+            self._members.where(~F.col("basket").isin(aside))
+            .join(candidates, "item", "left_semi")
+            .groupBy("basket")
+            .agg(F.collect_set("item").alias("items"))
+            .where("size(items) > 1")
+            .select("items")
+        )
         mined = contents.count()
         if mined < needed - len(aside):
             return contents.select("items", F.lit(0).cast("bigint").alias("together")).limit(0)
@@ -98,23 +95,26 @@ class Baskets:
         counts = found.select(F.sort_array("items").alias("items"), F.col("freq").alias("together"))
         return self._completed(counts, aside, needed)
 
-    def _largest(self, at_most: int) -> list:
-        largest = self.large.orderBy(F.desc("tile_count"), "basket").limit(min(at_most, MOST_SET_ASIDE))
-        return [row.basket for row in largest.collect()]
-
-    def _members(self) -> DataFrame:
-        return self.tiles.select("basket", "tile", F.explode("items").alias("item"))
+    @cached_property
+    def _tiles(self) -> DataFrame:
+        """The ``items`` per ``basket`` and ``tile``. The tile is null for a basket that fits into one."""
+        # Grouping by a new expression, not by the join's key, leaves Spark free to split a hot basket.
+        basket = F.coalesce("large_basket", "basket").alias("basket")
+        return materialize(
+            self._members.join(self._large, F.expr("basket = large_basket"), "left")
+            .groupBy(basket, F.pmod(F.xxhash64("item"), "tile_count").alias("tile"))
+            .agg(F.collect_set("item").alias("items"))
+        )
 
-    def _members_to_expand(self, min_count: int, aside: list) -> DataFrame:
-        frequent = self.supports.where(F.col("support") >= min_count)
-        return self._members().where(~F.col("basket").isin(aside)).join(frequent, "item", "left_semi")
+    def _largest(self, at_most: int) -> list:
+        largest = self._large.orderBy(F.desc("tile_count"), "large_basket")
+        return [row.large_basket for row in largest.take(min(at_most, self._large_count, MOST_SET_ASIDE))]
 
     def _completed(self, counts: DataFrame, aside: list, min_count: int) -> DataFrame:
         """Add the baskets that were set aside to the counts, and apply the minimum."""
         if aside:
             holders = (
-                self._members()
-                .where(F.col("basket").isin(aside))
+                self._members.where(F.col("basket").isin(aside))
                 .withColumn("place", F.array_position(F.lit(aside), F.col("basket")))
                 .groupBy("item")
                 .agg(F.expr("bit_or(shiftleft(1L, int(place) - 1))").alias("holders"))
@@ -129,6 +129,10 @@ class Baskets:
         return counts.where(F.col("together") >= min_count)
 
 
+def _tile_members(tiles: DataFrame) -> DataFrame:
+    return tiles.select("basket", "tile", F.explode("items").alias("item"))
+
+
 def _pairs_within(tiles: DataFrame) -> DataFrame:
     """The pairs whose items lie in one tile, as ``a`` and the greater ``b``."""
     return tiles.selectExpr("items", "explode(items) AS a").selectExpr("a", "explode(items) AS b").where("a < b")

@@ -141,7 +141,7 @@ def margin_at_historical_cost(lines: DataFrame, versions: DataFrame) -> DataFram
 
 def bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders, with confidence and lift."""
-    baskets = Baskets.of(lines, "sls_ord_num", "sls_prd_key")
+    baskets = Baskets(lines, "sls_ord_num", "sls_prd_key")
     pairs = baskets.pairs(min_orders).selectExpr(
         "items[0] AS product_a", "items[1] AS product_b", "together AS pair_orders"
     )
@@ -161,7 +161,7 @@ def bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
 
 def frequent_bundles(lines: DataFrame, min_share: float = 0.001, min_orders: int = 10) -> DataFrame:
     """The sets of products, of any size, in at least ``min_share`` of all orders and ``min_orders``."""
-    baskets = Baskets.of(lines, "sls_ord_num", "sls_prd_key")
+    baskets = Baskets(lines, "sls_ord_num", "sls_prd_key")
     return baskets.frequent_sets(min_share, min_orders).select(
         F.array_join("items", ",").alias("products"),
         F.size("items").alias("set_size"),
