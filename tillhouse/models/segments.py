@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEASURES = ("recency_days", "frequency", "monetary")
-GRID_DECIMALS = 1
-# Buyers who crowd into fewer grid cells than this are clustered by their exact points.
+# The model is fitted on the cells of a grid, which is made finer until it has this many.
 FEWEST_CELLS = 100
+MOST_GRID_DECIMALS = 15
 # Seeding depends on how the points are partitioned, so that must not vary with the cluster.
 TRAINING_TASKS = 4
 SEED = 7
@@ -26,26 +26,32 @@ def _coordinates(buyers: DataFrame) -> list[Column]:
     return [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
 
 
-def _weighted_points(buyers: DataFrame, coordinates: Sequence[Column]) -> DataFrame:
-    """The distinct points and their buyers, laid out alike on any cluster so that seeding repeats."""
-    points = buyers.groupBy(F.array(*coordinates).alias("point")).count()
-    arranged = points.repartition(TRAINING_TASKS, "point").sortWithinPartitions("point")
-    return arranged.select(array_to_vector(F.col("point")).alias("features"), "count").persist()
+def _grid_cells(buyers: DataFrame, coordinates: Sequence[Column]) -> DataFrame:
+    """The buyers, counted per ``cell`` of a grid whose size does not grow with their number.
+
+    Cells are a tenth of a standard deviation wide, unless nearly all buyers crowd into a few of them.
+    """
+    wanted = buyers.select(*MEASURES).distinct().limit(FEWEST_CELLS)
+    for decimals in range(1, MOST_GRID_DECIMALS + 1):
+        cell = F.array(*(F.round(x, decimals) for x in coordinates)).alias("cell")
+        cells = buyers.groupBy(cell).count().repartition(TRAINING_TASKS, "cell").sortWithinPartitions("cell").persist()
+        size = cells.count()
+        if size >= FEWEST_CELLS or size >= wanted.count():
+            break
+        cells.unpersist()
+    return cells
 
 
 def _centres(buyers: DataFrame, coordinates: Sequence[Column], segments: int) -> list[list[float]]:
-    """Fit on a grid a tenth of a standard deviation wide, whose size does not grow with the buyers."""
-    points = _weighted_points(buyers, [F.round(x, GRID_DECIMALS) for x in coordinates])
-    if points.count() < FEWEST_CELLS:
-        points.unpersist()
-        points = _weighted_points(buyers, coordinates)
+    cells = _grid_cells(buyers, coordinates)
+    points = cells.withColumn("features", array_to_vector(F.col("cell")))
     try:
         if points.isEmpty():
             return [[0.0] * len(coordinates)]
         model = KMeans(k=segments, weightCol="count", seed=SEED, maxIter=60, tol=0.005).fit(points)
         return [centre.tolist() for centre in model.clusterCenters()]
     finally:
-        points.unpersist()
+        cells.unpersist()
 
 
 def assign_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
