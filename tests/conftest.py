@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests import awkward_data
+from tests import awkward_data, random_data
 from tests.support import add_to_data_dir
 from tillhouse import Warehouse, build_session
 
@@ -71,11 +71,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: the samples under ``TEST_DATA_DIR``, one of edge cases and one without rows."""
+    """Data folders by name: the samples under ``TEST_DATA_DIR``, edge cases, random rows and no rows."""
     samples = {name: str(Path(os.environ["TEST_DATA_DIR"]) / name) for name in ("sf0.001", "sf0.01", "sf0.1")}
     return {
         **samples,
         "awkward": add_to_data_dir(tmp_path_factory.mktemp("awkward"), awkward_data.TABLES),
+        "random": add_to_data_dir(tmp_path_factory.mktemp("random"), random_data.tables(seed=1)),
         "empty": add_to_data_dir(tmp_path_factory.mktemp("empty"), {}),
     }
 

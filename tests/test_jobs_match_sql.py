@@ -17,7 +17,7 @@ ALL_PAIRS_OR_PYTHON = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InP
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data", ["awkward", "empty", "sf0.01"])
+@pytest.mark.parametrize("data", ["awkward", "random", "empty", "sf0.01"])
 def test_job_matches_plain_sql(spark, folders, data, name):
     result = JOBS[name](spark, folders[data])
     assert not ALL_PAIRS_OR_PYTHON.search(physical_plan(result))

@@ -2,16 +2,17 @@
 
 import os
 from datetime import date
+from itertools import product
 
 import pytest
 
 from tests import awkward_data
-from tests.support import assert_matches_sql, assert_same_rows, crash_on_commit, reopened, settings, uploads_of
+from tests.support import assert_matches_sql, assert_same_rows, crash_on_commit, frame, reopened, settings, uploads_of
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import FEEDS, LOCATIONS, PRODUCTS
 from tillhouse.plans import bronze, daily_load
 from tillhouse.plans.landing import numbered_lines, receive_files
-from tillhouse.sources.extracts import list_files
+from tillhouse.sources.extracts import list_files, read_extract, write_extract
 from tillhouse.sources.folders import Folder
 
 FIRST = (1, LOCATIONS.path, "2025-02-01 01:00:00", ["cid,cntry", "K1,DE", "K1,DE"])
@@ -152,6 +153,14 @@ def test_extracts_carry_every_value_through_csv_and_load_once(spark, warehouse,
     assert_matches_sql(counts, "warehouse_first_load", awkward)
 
 
+@pytest.mark.overlapped
+def test_every_short_text_of_troublesome_characters_survives_an_extract(spark, tmp_path):
+    texts = map("".join, product(["", *'a"\\,# \t\r\n\0\x1a\x85\ufeff\uffff'], repeat=3))
+    rows, source = [(text, text) for text in set(texts) - {""}] + [(None, None)], Folder(spark, str(tmp_path))
+    write_extract(frame(spark, rows, LOCATIONS.schema), source, LOCATIONS)
+    assert_same_rows(read_extract(source, LOCATIONS, quoted_line_breaks=True), rows)
+
+
 @pytest.mark.overlapped
 def test_the_sample_survives_the_trip_through_csv(spark, warehouse, sample):
     JOBS["warehouse_first_load"](spark, sample, warehouse)

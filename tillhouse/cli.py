@@ -97,7 +97,7 @@ def _load(arguments: Namespace) -> int:
     warehouse, source = _open(arguments), _source(arguments)
     notice = None
     if arguments.extracts:
-        load_extracts(warehouse, source)
+        load_extracts(warehouse, source, quoted_line_breaks=arguments.multiline)
         rebuild_from_bronze(warehouse, strict=arguments.strict)
     else:
         run_warehouse(warehouse, receive_files(warehouse, source), strict=arguments.strict)
@@ -139,6 +139,7 @@ def _parser() -> ArgumentParser:
 
     load = command("load", _load, "load new CSV files, rebuild silver and publish gold; exits with 1 on a bad file")
     load.add_argument("--extracts", action="store_true", help="the files are full extracts and may use quotes")
+    load.add_argument("--multiline", action="store_true", help="quoted values of the extracts may span lines")
     load.add_argument("--strict", action="store_true", help="refuse to rebuild silver on an impossible date")
     load.add_argument("--store", action="store_true", help="also store the star as tables")
 

@@ -36,6 +36,7 @@ def merge_customers(table: VersionedTable, deliveries: Deliveries) -> None:
     stored = table.read()
     incoming = tidy_customers(new.rows.dropna(subset="cst_id")).withColumnRenamed("file_id", "source_file_id")
     record = F.struct(*CUSTOMERS.columns, "source_file_id")
+    # A stored row has no arrival, so it loses a tie on the date. A delivered row has no action yet.
     precedence = F.struct(F.isnull("cst_create_date"), "cst_create_date", "arrival", "line_no")
     action = (
         F.when(F.coalesce("action_so_far", F.lit("inserted")) == "inserted", "inserted")

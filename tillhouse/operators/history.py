@@ -31,6 +31,7 @@ def with_end_dates(versions: DataFrame, key: str, start: str, ties: Sequence[str
     calendar day to be ordered together, however many rows the key has.
     """
     tie_order = [F.asc_nulls_last(column) for column in ties]
+    # The partition parts exact copies too. A task that is run again reads the same one, so lanes are stable.
     lane = F.pmod(F.xxhash64(*ties, F.spark_partition_id()), F.lit(LANES))
     same_day = Window.partitionBy(key, start, "_lane").orderBy(*tie_order)
     settled = F.col("_settled")

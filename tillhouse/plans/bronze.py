@@ -48,7 +48,7 @@ def seed_bronze(warehouse: Warehouse, raw: Layer) -> None:
     run_together(warehouse.spark, lambda feed: warehouse.bronze(feed).append(STARTING_BATCH, raw[feed]), raw)
 
 
-def load_extracts(warehouse: Warehouse, source: Folder, *, quoted_line_breaks: bool = True) -> None:
+def load_extracts(warehouse: Warehouse, source: Folder, *, quoted_line_breaks: bool = False) -> None:
     """Append the full extracts of all feeds under ``source``; unchanged ones are skipped."""
 
     def load(feed: Feed) -> None:
@@ -73,7 +73,11 @@ def seed_and_inspect(warehouse: Warehouse, raw: Layer, uploads: Uploads) -> None
 
 
 def decide_on_arrival(inspected: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """Add ``status`` and ``rows_loaded`` to the inspected uploads that ``ledger`` lacks."""
+    """Add ``status`` and ``rows_loaded`` to the inspected uploads that ``ledger`` lacks.
+
+    Of the uploads with equal path and content only the first is loaded. One that is already in the ledger
+    counts as the first, even if an earlier one is listed after it.
+    """
     if ledger is None:
         marked = inspected.withColumn("handled", F.lit(None))
     else:

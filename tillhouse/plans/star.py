@@ -36,17 +36,14 @@ class Star:
     def spark(self) -> SparkSession:
         return next(iter(self.silver.values())).sparkSession
 
-    def key_maps(self) -> list[DataFrame]:
-        """The natural and surrogate keys of the customers, and those of the products."""
+    def fact_sales(self) -> DataFrame:
+        """The fact, row for row."""
 
         def key_map(dimension: Dimension) -> DataFrame:
             return materialize(dimension.keyed_rows(self.silver).select(dimension.natural_key, dimension.key))
 
-        return run_together(self.spark, key_map, DIMENSIONS)
-
-    def fact_sales(self) -> DataFrame:
-        """The fact, row for row."""
-        return fact_rows(self.silver[SALES], *self.key_maps())
+        customers, products = run_together(self.spark, key_map, DIMENSIONS)
+        return fact_rows(self.silver[SALES], customers, products)
 
     def sales_with(self, *attributes: str, through: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
         """The order lines with their natural keys, dates and the named dimension columns.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import Feed
 from tillhouse.sources.folders import Folder
 
-DIALECT = {"header": "true", "escape": '"', "dateFormat": "yyyy-MM-dd"}
+# A quote inside quotes is doubled. Unless that is said twice, the reader drops NUL characters there.
+DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "dateFormat": "yyyy-MM-dd"}
 
 
 def list_files(folder: Folder) -> DataFrame:
@@ -33,11 +34,11 @@ def write_extract(rows: DataFrame, source: Folder, feed: Feed) -> None:
     unfinished.rename(target)
 
 
-def read_extract(source: Folder, feed: Feed, *, quoted_line_breaks: bool = True) -> DataFrame:
+def read_extract(source: Folder, feed: Feed, *, quoted_line_breaks: bool = False) -> DataFrame:
     """Read a feed's file or folder of parts. Fields bind by position; a bad record is an error.
 
-    A file that may have line breaks inside quotes is read by one task. Turn that off to let many
-    tasks share one large file.
+    Many tasks can share one file, unless it may have line breaks inside quotes. A large extract of that
+    kind should come in parts, as :func:`write_extract` makes them.
     """
     reader = source.spark.read.schema(feed.schema).options(**DIALECT)
     return reader.csv((source / feed.path).uri, mode="FAILFAST", multiLine=quoted_line_breaks)

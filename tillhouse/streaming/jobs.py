@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.feeds import CUSTOMERS, SALES
 from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from tillhouse.plans.on_demand import read_silver
-from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.inputs import DEFAULT_AS_OF, stream_feed, stream_uploads
 from tillhouse.streaming import customers, ingest, sales
@@ -39,8 +38,8 @@ def stream_fact_sales(
     were batched.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    star = Star(read_silver(spark, data_dir, [*DIM_CUSTOMERS.feeds, *DIM_PRODUCTS.feeds], as_of))
-    return sales.append_to_fact(warehouse, stream_feed(spark, data_dir, SALES), star).read()
+    silver = read_silver(spark, data_dir, [*DIM_CUSTOMERS.feeds, *DIM_PRODUCTS.feeds], as_of)
+    return sales.append_to_fact(warehouse, stream_feed(spark, data_dir, SALES), silver).read()
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -5,23 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import SALES
+from tillhouse.feeds import SALES, Layer
 from tillhouse.functions.dates import int_to_date, month_label
 from tillhouse.functions.measures import total
-from tillhouse.plans.gold import fact_rows
+from tillhouse.plans.gold import DIMENSIONS, Dimension, fact_rows
 from tillhouse.plans.silver import clean_sales
-from tillhouse.plans.star import Star
 from tillhouse.plans.warehouse import BRONZE, GOLD, Warehouse
+from tillhouse.session import run_together
 from tillhouse.sources.tables import AppendTable, VersionedTable
 from tillhouse.streaming.catch_up import catch_up
 
 
-def append_to_fact(warehouse: Warehouse, line_stream: DataFrame, star: Star) -> AppendTable:
+def append_to_fact(warehouse: Warehouse, line_stream: DataFrame, silver: Layer) -> AppendTable:
     """Clean new raw lines and append them to ``streamed_fact_sales`` with their dimension keys.
 
-    The dimensions are numbered once per call, and must not change between calls.
+    The first call builds the dimensions from ``silver`` and stores them beside the fact. Later calls
+    reuse them, so a key means the same in every row.
     """
-    keyed = fact_rows(clean_sales(line_stream), *star.key_maps())
+
+    def stored(dimension: Dimension) -> DataFrame:
+        name = f"streamed_{dimension.name}"
+        return warehouse.table_starting_as(VersionedTable, GOLD, name, dimension.keyed_rows(silver)).read()
+
+    customers, products = run_together(warehouse.spark, stored, DIMENSIONS)
+    keyed = fact_rows(clean_sales(line_stream), customers, products)
     fact = warehouse.table(AppendTable, GOLD, "streamed_fact_sales", keyed.schema)
     catch_up(warehouse, "fact", keyed, lambda rows, batch: fact.append(batch, rows))
     return fact
