@@ -83,6 +83,11 @@ def test_two_warehouses_cannot_share_schema_names(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path), warehouse.prefix).create_layers()
 
 
+def test_a_prefix_must_fit_into_a_schema_name(spark, tmp_path):
+    with pytest.raises(ValueError, match="prefix"):
+        Warehouse(spark, str(tmp_path), prefix="my shop.")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert local_path(file).is_relative_to(spark.conf.get("spark.checkpoint.dir"))

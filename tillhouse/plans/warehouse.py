@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from threading import RLock
 from typing import TypeVar
 from uuid import uuid4
@@ -43,6 +44,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+        if not re.fullmatch(r"\w*", prefix, re.ASCII):
+            raise ValueError(f"a prefix may hold only letters, digits and underscores, not {prefix!r}")
         self.spark = spark
         self.root = Folder(spark, root).qualified()
         self.prefix = prefix
