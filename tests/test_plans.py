@@ -28,6 +28,11 @@ def test_small_dimensions_spare_the_order_lines_a_shuffle(spark, sample):
     assert "GreaterThanOrEqual(sls_ship_dt,20240101)" in plan
 
 
+def test_uploaded_lines_are_checked_where_they_are_read(spark, sample):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Exchange hashpartitioning" not in physical_plan(read_uploads(spark, sample).checked_lines())
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, sample):
     plan = physical_plan(JOBS["approx_active_customers"](spark, sample))
     assert "ReadSchema: struct<sls_ord_num:string,sls_cust_id:bigint,sls_order_dt:bigint>" in plan

@@ -49,7 +49,10 @@ class Star:
         """The order lines with their natural keys, dates and the named dimension columns.
 
         A row stands for ``lines`` fact rows, whose amounts and quantities add up to ``revenue`` and
-        ``units``. A report that joins a dimension itself, after aggregating, leaves it out of ``through``.
+        ``units``.
+
+        A report that groups by a natural key should leave that dimension out of ``through`` and join it
+        after aggregating. Spark would otherwise reuse the join's partitions, and not split a hot key.
         """
         sales = self.silver[SALES].selectExpr(
             "sls_ord_num AS order_number",

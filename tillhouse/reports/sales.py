@@ -16,7 +16,9 @@ from tillhouse.functions.dates import month_label
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import stack
 from tillhouse.operators.profiles import distinct_sketch
+from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from tillhouse.plans.star import MEASURES, Star
+from tillhouse.sources.scratch import materialize
 
 CUBE_AXES = ("order_year", "country", "category")
 
@@ -114,13 +116,22 @@ def revenue_bridge(star: Star) -> DataFrame:
 
     Only proper sales of known products count: a return or a line without an amount has no unit price.
     """
-    # Every row of the product dimension has a line, so a null line marks an unknown product.
-    yearly = (
-        star.sales_with("category", "product_line")
-        .where("product_line IS NOT NULL AND order_date IS NOT NULL AND revenue > 0 AND units > 0")
-        .groupBy(or_unknown("category").alias("category"), "product_number", F.year("order_date").alias("order_year"))
+    sold = (
+        star.sales_with(through=[DIM_CUSTOMERS])
+        .where("order_date IS NOT NULL AND revenue > 0 AND units > 0")
+        .groupBy("product_number", F.year("order_date").alias("order_year"))
         .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
     )
+    listings = (
+        DIM_PRODUCTS.counted_rows(star.silver)
+        .groupBy("product_number", or_unknown("category").alias("category"))
+        .agg(F.sum("copies").alias("copies"))
+    )
+    yearly = materialize(
+        sold.join(listings, "product_number").selectExpr(
+            "category", "product_number", "order_year", "revenue * copies AS revenue", "units * copies AS units"
+        )
+    )
     year_before = yearly.selectExpr(
         "category", "product_number", "order_year + 1 AS order_year", "revenue AS prior_revenue", "units AS prior_units"
     )

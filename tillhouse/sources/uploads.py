@@ -18,6 +18,8 @@ FILES_SCHEMA = StructType().add("file_id", "long").add("file_path", "string").ad
 LINES_SCHEMA = StructType().add("file_id", "long").add("line_no", "long").add("line_text", "string")
 
 IS_DATA_LINE = "line_no > 1"
+# Centuries of daily uploads, and still only some tens of megabytes.
+MOST_BROADCAST_UPLOADS = 1_000_000
 
 
 def table_of(path: Column) -> Column:
@@ -69,6 +71,9 @@ class Uploads:
     def checked_lines(self) -> DataFrame:
         """All lines with their ``table_name``, and a ``defect`` that is null unless they are malformed."""
         routes = self.routed_files().select("file_id", "table_name")
+        # Joined by a shuffle, each file would be checked by a single task.
+        if routes.offset(MOST_BROADCAST_UPLOADS).isEmpty():
+            routes = F.broadcast(routes)
         defect = F.when(F.expr(IS_DATA_LINE), _by_feed(defect_position, "line_text"))
         return self.lines.join(routes, "file_id").withColumn("defect", defect)
 
