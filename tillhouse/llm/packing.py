@@ -2,6 +2,8 @@
 
 Pieces are placed by the sum-of-squares rule of Csirik et al. (2006). It keeps the numbers of open
 sequences per remaining gap level, so that a later piece is likely to find a gap of just its size.
+The rule was made for an endless stream and would also open sequences just to have gaps in stock. A
+corpus ends and leaves those unfilled, so here a sequence is opened only when no open one has room.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ class SumOfSquares:
     def __init__(self, capacity: int):
         self.capacity, self.sequences = capacity, 0
         self._open: list[list[int]] = [[] for _ in range(capacity + 1)]
-        # How the sum changes if a sequence leaves or reaches a gap. Empty and full ones do not count.
-        self._leaving = np.append(np.full(capacity, np.inf), 0)
+        # How the sum changes if a sequence leaves or reaches a gap. Full ones do not count.
+        self._leaving = np.full(capacity + 1, np.inf)
         self._reaching = np.append(0, np.ones(capacity))
 
     def _recount(self, gap: int) -> None:
@@ -41,15 +43,14 @@ class SumOfSquares:
 
     def place(self, length: int) -> tuple[int, int]:
         """The number of the sequence that takes the piece, and its offset there. A tie goes to the tightest fit."""
-        rest = int((self._leaving[length:] + self._reaching[:-length]).argmin())
-        gap = rest + length
-        if gap == self.capacity:
-            sequence = self.sequences
-            self.sequences += 1
-        else:
+        gap = length + int((self._leaving[length:] + self._reaching[:-length]).argmin())
+        if self._open[gap]:
             sequence = self._open[gap].pop()
             self._recount(gap)
-        if rest:
+        else:
+            gap, sequence = self.capacity, self.sequences
+            self.sequences += 1
+        if rest := gap - length:
             self._open[rest].append(sequence)
             self._recount(rest)
         return sequence, self.capacity - gap
