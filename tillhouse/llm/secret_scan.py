@@ -77,11 +77,13 @@ def train(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
     return RandomnessModel(tuple(round(random - ordinary, 4) for random, ordinary in pairs))
 
 
-def labelled_tokens(docs: DataFrame, max_documents: int = 2_000, max_bytes: int = 2_000_000) -> DataFrame:
-    """Samples for ``train`` where nobody has labelled any, from a bounded sample of documents.
+def labelled_tokens(
+    docs: DataFrame, max_documents: int = 2_000, max_bytes: int = 2_000_000, max_pairs: int = 5_000
+) -> DataFrame:
+    """Samples for ``train`` where nobody has labelled any, from a bounded sample of neighbouring tokens.
 
-    Ordinary are the tokens that no pattern claims, alone and joined in the common styles of
-    identifiers. Random are digests of them, written in the encodings that keys usually have.
+    Ordinary are tokens that no pattern claims, alone and joined in the common styles of identifiers.
+    Random are digests of them, written in the encodings that keys usually have.
     """
     unclaimed = whole_text()
     for pattern, _, _ in PATTERNS.values():
@@ -106,7 +108,7 @@ def labelled_tokens(docs: DataFrame, max_documents: int = 2_000, max_bytes: int
     random = [base64, F.translate(base64, "+/", "-_"), F.lower(base64), F.upper(base64), digest, F.upper(digest)]
     labelled = [(token, False) for token in ordinary] + [(F.substring(token, 1, 16), True) for token in random]
     samples = (F.struct(token.alias("token"), F.lit(label).alias("is_random")) for token, label in labelled)
-    return pairs.distinct().select(F.inline(F.array(*samples)))
+    return pairs.distinct().orderBy(F.xxhash64(pair)).limit(max_pairs).select(F.inline(F.array(*samples)))
 
 
 def _spans_of(text: Column, kind: str, pattern: str, group: int, accept: Callable[[Column], Column]) -> Column:
