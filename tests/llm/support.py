@@ -24,7 +24,8 @@ CLASHING_COLUMNS = """
 
 # Pieces from which awkward texts are put together.
 FRAGMENTS = [
-    *" \t\n\r\x0b\x0c\x00\x1c\x85\xa0 　​﻿▁'.,!<|>_-01aAzéßΩж中한😀́\U0010ffff",
+    *" \t\n\r\x0b\x0c\x00\x1c▁'.,!<|>_-01aAzéßΩж中한😀",
+    *map(chr, (0x85, 0xA0, 0x301, 0x200B, 0x2028, 0x3000, 0xFEFF, 0x10FFFF)),
     *["  ", "\n\n", "'s", "'ll", "the", " the", "ing", "aaaa", "====", "2024", "<s>", "</s>", "<unk>", "<0x41>"],
     *["<|endoftext|>", "<|endoftext", " à ", "è\n"],
 ]

@@ -37,7 +37,7 @@ def test_odd_rows_are_grouped_by_their_text_whatever_the_digest(spark, digest):
 
 
 def test_nothing_is_normalised(spark):
-    assert drop_copies(documents(spark, ["é", "é", "É", "é ", "é"])).count() == 4
+    assert drop_copies(documents(spark, ["é", "e\N{COMBINING ACUTE ACCENT}", "É", "é ", "é"])).count() == 4
 
 
 def test_a_hot_text_is_combined_before_each_shuffle(spark):

@@ -18,7 +18,7 @@ from tillhouse.llm.batches import Memo, byte_pairs, cut_texts, to_blobs, to_byte
 # Chunks that are one word in every version of Unicode. All others go to the library's pre-tokenizer.
 ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
 # White space beyond ASCII.
-WIDE_SPACES = "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+WIDE_SPACES = [chr(code) for code in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
 WordEncoder = Callable[[list[bytes]], dict[bytes, list[int]]]
 
