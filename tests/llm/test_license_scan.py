@@ -25,17 +25,17 @@ MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 #
 # The above copyright notice and this permission notice shall be included in all copies.
 """
-GPL = """This program is distributed under the terms of the GNU General Public License as published by
+GPL = """You can pass this program on and/or modify it under the terms of the GNU General Public License as published by
 the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
 
 CASES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
     "RELEASED  UNDER THE **MIT** LICENCE!": (["MIT"], "permissive"),
-    "It was released. Under the MIT dome, they cheered for their rights.": ([], "unknown"),
+    "It was released. Under the MIT dome, they cheered for their rights.": ([], "none"),
     'Licensed under the Apache License, Version 2.0 (the "License").': (["Apache-2.0"], "permissive"),
     "Licenced under CC BY-NC-SA 4.0": (["CC-BY-NC-SA-4.0"], "non_commercial"),
     "Available under a Creative Commons Attribution-ShareAlike licence.": (["CC-BY-SA"], "copyleft"),
-    "Licensed under the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
+    "This file is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "// SPDX-License-Identifier: GPL-3.0-or-later": (["GPL-3.0-or-later"], "copyleft"),
     "Released under LGPLv2.1\nPublished under the MIT license": (["LGPL-2.1", "MIT"], "copyleft"),
     GPL: (["GPL-2.0-or-later"], "copyleft"),

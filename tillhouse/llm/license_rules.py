@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-# Every known sentence holds one of these stems. A sentence without any is ordinary prose.
-LEGAL_CUE = "licen|right|permi|warrant|distribut|liab|domain|gpl|cc0|cc.by|creative"
+# A sentence that is not known counts as legal wording if it holds one of these, and otherwise as prose.
+LEGAL_WORDING = "licen[cs]|copyright|warrant[iy]|redistribution"
+# Every known sentence holds one of these, so no other needs to be normalised.
+CUE = f"{LEGAL_WORDING}|under|subject|permission|reserved|domain|provided|endorse"
 
-_UNDER = r"(?:licensed|released|distributed|published|available|provided) under (?:the terms of )?(?:the |an? )?"
+_GRANTED = "(?:licensed|released|distributed|published|available|provided|modify it) under|subject to"
+_UNDER = f"(?:{_GRANTED}) (?:the terms of )?(?:the |an? )?"
 _TAG = "spdx license identifier "
 _VERSION = "(?:version |v ?)?"
 
@@ -52,7 +55,7 @@ _NAMED = {
         for name, (short, spelled, family) in _CREATIVE_COMMONS.items()
         for version in ("4.0", "3.0")
     },
-    **{name: (_creative_commons(short, spelled), family) for name, (short, spelled, family) in _CREATIVE_COMMONS.items()},
+    **{name: (_creative_commons(*names), family) for name, (*names, family) in _CREATIVE_COMMONS.items()},
     **{name: (_gnu(*parts), "copyleft") for name, parts in _GNU.items()},
     "MPL-2.0": (rf"(?:mozilla public license|mpl) {_VERSION}2\.0", "copyleft"),
     "EPL-2.0": (rf"(?:eclipse public license|epl) {_VERSION}2\.0", "copyleft"),
@@ -69,7 +72,7 @@ _NAMED = {
 SENTENCES = {
     "denial": rf"(?:not|never|no longer|isn t) (?:be |been )?{_UNDER}\w+",
     **{f"under:{name}": f"(?:{_UNDER}|{_TAG}){wording}" for name, (wording, _) in _NAMED.items()},
-    "any-later-version": "(?:or at your option any later version|or later)",
+    "any-later-version": "(?:or at your option any later version|(?<![a-z] )or later)",
     "rights-reserved": "all rights reserved",
     "copyright": r"copyright (?:c )?\d{4}",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.expressions import let
-from tillhouse.llm.license_rules import FAMILIES, LEGAL_CUE, OTHER_LEGAL, PREAMBLE, PROSE, RULES, SENTENCES
+from tillhouse.llm.license_rules import CUE, FAMILIES, LEGAL_WORDING, OTHER_LEGAL, PREAMBLE, PROSE, RULES, SENTENCES
 
 # Notices wrap over lines, so only closing punctuation or a blank line ends a sentence; "v." and "Inc." do not.
 SENTENCE_END = r"[.!?](?<!\bv\.|\binc\.|\bltd\.)\s|\n\r?\n"
@@ -35,7 +35,8 @@ def _identifiers(sentence: Column) -> Column:
         return F.coalesce(*(F.when(wording.rlike(f"^(?:{known})$"), name) for name, known in SENTENCES.items()))
 
     def named(wordings: Column) -> Column:
-        return F.when(F.size(wordings) > 0, F.transform(wordings, identifier)).otherwise(F.lit([OTHER_LEGAL]))
+        other = F.when(sentence.rlike(LEGAL_WORDING), OTHER_LEGAL).otherwise(PROSE)
+        return F.when(F.size(wordings) > 0, F.transform(wordings, identifier)).otherwise(F.array(other))
 
     return (
         F.when(_has_cue(sentence), let(F.regexp_extract_all(_normalise(sentence), F.lit(KNOWN_SENTENCE), 0), named))
@@ -45,14 +46,15 @@ def _identifiers(sentence: Column) -> Column:
 
 
 def _has_cue(text: Column) -> Column:
-    return text.rlike(LEGAL_CUE)
+    return text.rlike(CUE)
 
 
 def sentence_identifiers(text: Column) -> Column:
     """The identifiers of a text's sentences in order, with one for a run of prose. Mere prose has none."""
 
     def squeezed(names: Column) -> Column:
-        return F.filter(names, lambda name, at: (name != PROSE) | ~F.get(names, at - 1).eqNullSafe(PROSE))
+        once = F.filter(names, lambda name, at: (name != PROSE) | ~F.get(names, at - 1).eqNullSafe(PROSE))
+        return F.when(F.exists(names, lambda name: name != PROSE), once).otherwise(F.array())
 
     def identified(lower: Column) -> Column:
         names = F.flatten(F.transform(F.split(lower, SENTENCE_END), _identifiers))
