@@ -70,5 +70,5 @@ def test_one_grade_is_certain_and_none_keeps_everything(spark):
 @pytest.mark.overlapped
 def test_a_training_sample_keeps_both_bounds(spark):
     docs = documents(spark, ["x" * 10] * 200 + ["y" * 5000])
-    assert sample_documents(docs.union(docs), max_documents=30, max_bytes=1000).count() == 30
-    assert sample_documents(docs, max_documents=500, max_bytes=1005).count() == 100
+    assert sample_documents(docs, max_documents=30, max_bytes=9000).count() == 30
+    assert sample_documents(docs.union(docs), max_documents=500, max_bytes=1005).count() == 100

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_texts, to_bytes
-from tillhouse.llm.sampling import lot
+from tillhouse.llm.sampling import is_among, lot
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -129,31 +129,26 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, passages: int = 1_000, max_bytes: int = 1 << 18) -> LanguageModel:
-    """Draw labelled text from the rows that have a ``lang`` and a letter in their ``text``.
+    """Draw labelled text from the rows that have an id, a ``lang`` and a letter in their ``text``.
 
     The sample is bounded. Of each language, ``passages`` documents are drawn and cut up, and as many
     distinct passages are drawn from those. All languages share ``max_bytes`` evenly.
     """
 
-    def first(rows: DataFrame, *order) -> DataFrame:
-        return rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(
-            F.col("n") <= passages
-        )
+    def first(rows: DataFrame, order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(order))
+        return rows.withColumn("n", place).where(F.col("n") <= passages)
 
-    usable = labelled.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    lots = first(usable.select("lang", lot().alias("lot")), "lot").groupBy("lang").agg(F.max("lot"))
-    last_lots = lots.limit(MAX_LANGUAGES + 1).collect()
-    if len(last_lots) > MAX_LANGUAGES:
+    usable = labelled.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
+    ids = first(usable.drop("text"), lot()).take(MAX_LANGUAGES * passages + 1)
+    if len({row.lang for row in ids}) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    if not last_lots:
-        return LanguageModel({})
-    last_lot = F.create_map(*(F.lit(value) for row in last_lots for value in row))[F.col("lang")]
-    cut_up = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
-    pool = usable.where(lot() <= last_lot).select("lang", F.explode(cut_up).alias("passage")).distinct()
+    cut_up = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)).alias("passage")
+    pool = usable.where(is_among(ids)).select("lang", cut_up).where(F.col("passage").rlike(r"\p{L}")).distinct()
     drawn = defaultdict(list)
     for lang, _, passage in sorted(first(pool, F.xxhash64("passage")).select("lang", "n", "passage").collect()):
         drawn[lang].append(passage)
-    share = max_bytes // len(drawn)
+    share = max_bytes // max(len(drawn), 1)
     return LanguageModel({lang: normalise(pa.array(texts)).tobytes()[:share] for lang, texts in drawn.items()})
 
 
@@ -166,7 +161,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     names = sorted(model.texts)
     if not names:
-        return docs.select(F.col("doc_id").cast("long"), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.selectExpr("bigint(doc_id) AS doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
     # A phrase costs a place in the labelled text and a byte for its length.
     bits = np.array([math.log2(len(model.texts[name])) + 8 for name in names])
     shared = docs.sparkSession.sparkContext.broadcast([automaton_edges(model.texts[name]) for name in names])

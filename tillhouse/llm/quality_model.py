@@ -99,7 +99,8 @@ def loss_gradients(scores: np.ndarray, levels: np.ndarray, steps: np.ndarray) ->
     edges = np.concatenate([[-np.inf], ordered_thresholds(steps), [np.inf]])
     below, above = _sigmoid(edges[levels] - scores), _sigmoid(scores - edges[levels + 1])
     narrowness = 1 / np.expm1(np.diff(edges))[levels]
-    by_edge = np.bincount(levels, below + narrowness, len(edges)) - np.bincount(levels + 1, above + narrowness, len(edges))
+    by_edge = np.bincount(levels, below + narrowness, len(edges))
+    by_edge -= np.bincount(levels + 1, above + narrowness, len(edges))
     by_step = np.cumsum(by_edge[-2:0:-1])[::-1]
     by_step[1:] *= np.exp(steps[1:])
     return above - below, by_step
@@ -142,8 +143,7 @@ def train(
     of text. Ratings with a null are ignored, and a document rated several times has its lowest grade.
     """
     rated = ratings.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.min("grade").alias("grade"))
-    drawn = F.broadcast(rated.join(docs, "doc_id", "left_semi").orderBy(lot()).limit(max_documents))
-    sample = sample_documents(docs.select("doc_id", "text").join(drawn, "doc_id"), max_documents, max_bytes)
+    sample = sample_documents(docs.select("doc_id", "text").join(rated, "doc_id"), max_documents, max_bytes)
 
     def start_task():
         featurize = Featurizer()
@@ -155,11 +155,11 @@ def train(
 
         return compute
 
-    examples = map_texts(sample, start_task, "columns array<int>, values array<float>").join(drawn, "doc_id")
-    table = examples.withColumn("lot", lot()).toArrow().sort_by("lot")
+    examples = map_texts(sample, start_task, "columns array<int>, values array<float>")
+    table = examples.join(sample.select("doc_id", "grade", lot().alias("lot")), "doc_id").toArrow().sort_by("lot")
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    features = Features(*(each.to_numpy() for each in (columns.value_parent_indices(), columns.flatten(), values.flatten())))
-    return fit(features, table["grade"].to_numpy(), penalty)
+    cells = columns.value_parent_indices(), columns.flatten(), values.flatten()
+    return fit(Features(*(each.to_numpy() for each in cells)), table["grade"].to_numpy(), penalty)
 
 
 def grade(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
@@ -171,9 +171,8 @@ def grade(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probabilit
     """
     columns = "expected_grade double, tail_probability double"
     if not len(model.grades):
-        return docs.select(F.col("doc_id").cast("long")).withColumns(
-            {"expected_grade": F.lit(None).cast("double"), "tail_probability": F.lit(None).cast("double"), "kept": F.lit(True)}
-        )
+        unknown = (f"double(NULL) AS {name}" for name in ("expected_grade", "tail_probability"))
+        return docs.selectExpr("bigint(doc_id) AS doc_id", *unknown, "true AS kept")
 
     def start_task():
         featurize = Featurizer()

@@ -1,13 +1,20 @@
-"""Bounded training samples that do not depend on how the rows are partitioned."""
+"""Bounded training samples that do not depend on how the rows are partitioned.
+
+Ids are drawn without reading any text, and then reach the scan as a filter. So where a corpus is
+stored in the order of its ids, a sample costs the same however large the corpus is.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import whole_text
+from tillhouse.operators.history import first_per_key
+from tillhouse.sources.scratch import materialize
 
 
 def lot() -> Column:
@@ -15,15 +22,16 @@ def lot() -> Column:
     return F.xxhash64(F.lit("training sample"), "doc_id")
 
 
+def is_among(drawn: Iterable[Row]) -> Column:
+    """Whether a row has the ``doc_id`` of one of the ``drawn``."""
+    return F.expr(f"doc_id IN ({', '.join(f'{row.doc_id}L' for row in drawn) or 'NULL'})")
+
+
 def sample_documents(docs: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
-    """Whole documents in random order, one per id, until there are ``max_documents`` or ``max_bytes`` of text.
-
-    Only the lots and lengths of the first ``max_documents`` are fetched, to find where to stop.
-    """
-    size = F.octet_length(whole_text())
-    fitting = docs.where(size <= max_bytes)
-    lots = fitting.groupBy(lot().alias("lot")).agg(F.max(size).alias("size"))
-    first = lots.orderBy("lot").limit(max_documents).collect()
-    totals = accumulate(row.size for row in first)
-    drawn = [row.lot for row, total in zip(first, totals, strict=True) if total <= max_bytes]
-    return fitting.where(lot() <= drawn[-1]).dropDuplicates(["doc_id"]) if drawn else docs.limit(0)
+    """Whole documents in random order, one per id, until there are ``max_documents`` or ``max_bytes`` of text."""
+    size = F.octet_length(whole_text()).alias("size")
+    ids = docs.select("doc_id").dropna().orderBy(lot()).take(max_documents)
+    drawn = materialize(first_per_key(docs.where(is_among(ids) & (size <= max_bytes)), ["doc_id"], [F.desc("text")]))
+    sizes = drawn.select("doc_id", size).orderBy(lot()).take(max_documents)
+    totals = accumulate(row.size for row in sizes)
+    return drawn.where(is_among(row for row, total in zip(sizes, totals, strict=True) if total <= max_bytes))
