@@ -161,5 +161,6 @@ TABLES = {
     "erp_cat_g1v2": CATEGORIES,
     "erp_cust_az12": DEMOGRAPHICS,
     "erp_loc_a101": LOCATIONS,
+    "nightly_sales": [*SALES[4:], *SALES[10:13]],
     **landing_tables(UPLOADS),
 }

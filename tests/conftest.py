@@ -3,6 +3,7 @@ from __future__ import annotations
 import inspect
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -36,7 +37,9 @@ def overlap(request):
         with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
             for case in request.session.items:
                 if case.module is request.module and case.get_closest_marker("overlapped"):
-                    case.stash[OUTCOME] = pool.submit(case.obj, **arguments_for(case, request))
+                    # A case whose fixture skips it is left to its own turn.
+                    with suppress(pytest.skip.Exception):
+                        case.stash[OUTCOME] = pool.submit(case.obj, **arguments_for(case, request))
 
 
 @pytest.hookimpl(tryfirst=True)
@@ -69,16 +72,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataFolders(dict):
+    """Data folders by name. Any other name is a sample under ``TEST_DATA_DIR``, without which its tests are skipped."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name}")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: the samples under ``TEST_DATA_DIR``, edge cases, random rows and no rows."""
-    samples = {name: str(Path(os.environ["TEST_DATA_DIR"]) / name) for name in ("sf0.001", "sf0.01", "sf0.1")}
-    return {
-        **samples,
-        "awkward": add_to_data_dir(tmp_path_factory.mktemp("awkward"), awkward_data.TABLES),
-        "random": add_to_data_dir(tmp_path_factory.mktemp("random"), random_data.tables(seed=1)),
-        "empty": add_to_data_dir(tmp_path_factory.mktemp("empty"), {}),
-    }
+def folders(tmp_path_factory) -> DataFolders:
+    """The samples, and folders with edge cases, random rows and no rows."""
+    return DataFolders(
+        awkward=add_to_data_dir(tmp_path_factory.mktemp("awkward"), awkward_data.TABLES),
+        random=add_to_data_dir(tmp_path_factory.mktemp("random"), random_data.tables(seed=1)),
+        empty=add_to_data_dir(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(scope="session")

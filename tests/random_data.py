@@ -52,4 +52,5 @@ def _uploads(random: Random) -> list[Upload]:
 
 def tables(seed: int) -> dict[str, list[tuple]]:
     random = Random(seed)
-    return {feed.table: _rows(random, feed, 1) for feed in FEEDS} | landing_tables(_uploads(random))
+    drawn = {feed.table: _rows(random, feed, 1) for feed in FEEDS} | landing_tables(_uploads(random))
+    return drawn | {"nightly_sales": random.choices(drawn[SALES.table], k=700)}

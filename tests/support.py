@@ -20,12 +20,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import Warehouse
-from tillhouse.feeds import FEEDS
+from tillhouse.feeds import FEEDS, SALES
 from tillhouse.plain_sql import plain_sql
-from tillhouse.sources.inputs import LANDING_FILES, LANDING_LINES
+from tillhouse.sources.inputs import LANDING_FILES, LANDING_LINES, NIGHTLY_SALES
 from tillhouse.sources.uploads import FILES_SCHEMA, LINES_SCHEMA, Uploads
 
-SCHEMAS = {feed.table: feed.schema for feed in FEEDS} | {LANDING_FILES: FILES_SCHEMA, LANDING_LINES: LINES_SCHEMA}
+SCHEMAS = {
+    **{feed.table: feed.schema for feed in FEEDS},
+    LANDING_FILES: FILES_SCHEMA,
+    LANDING_LINES: LINES_SCHEMA,
+    NIGHTLY_SALES: SALES.schema,
+}
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 Upload = tuple[int, str, str, Sequence[str]]
@@ -126,14 +131,14 @@ def crash_on_commit(warehouse: Warehouse, table: str, survives: int = 0):
     commits = count()
 
     class Doomed(Warehouse):
-        def table(self, kind, layer, name, schema):
+        def table(self, kind, layer, name, schema, **options):
             class Crashing(kind):
                 def _move_in(self, *folders):
                     if next(commits) >= survives:
                         raise OSError("simulated crash")
                     super()._move_in(*folders)
 
-            return super().table(Crashing if name == table else kind, layer, name, schema)
+            return super().table(Crashing if name == table else kind, layer, name, schema, **options)
 
     with pytest.raises(Exception, match="simulated crash"):
         yield Doomed(warehouse.spark, warehouse.root.uri, prefix=f"doomed_{uuid4().hex[:8]}_")
@@ -143,6 +148,12 @@ def local_path(uri: str) -> Path:
     return Path(urlparse(uri).path)
 
 
+def rows_written(warehouse: Warehouse, layer: str, table: str) -> int:
+    """The rows in all files that were ever written for a table."""
+    files = local_path((warehouse.root / layer / table).uri).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as it stands: once the rows were fetched, with the changes made by adaptive execution."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

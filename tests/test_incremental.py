@@ -10,8 +10,10 @@ from tests.support import (
     crash_on_commit,
     landing_tables,
     reopened,
+    rows_written,
 )
 from tillhouse.catalog import JOBS
+from tillhouse.feeds import CUSTOMERS, PRODUCTS, SALES
 
 pytestmark = pytest.mark.overlapped
 
@@ -52,8 +54,18 @@ def test_a_crash_between_two_uploads_leaves_no_gap_in_the_keys(spark, warehouse,
     assert_matches_sql(JOBS[name](spark, awkward, warehouse), name, awkward)
 
 
-def test_a_sales_merge_rewrites_only_the_months_it_touches(spark, warehouse, awkward):
-    files = JOBS["silver_sales_upsert"](spark, awkward, warehouse).inputFiles()
-    rewritten = {file.split("/month=")[1].split("/")[0] for file in files if "/version=2/" in file}
-    assert rewritten == {"2020-01", "2020-04", "2025-01", "unknown"}
-    assert any("/version=1/month=2021-01/" in file for file in files)
+@pytest.mark.parametrize(
+    "name, feed, line, written",
+    [
+        ("silver_sales_upsert", SALES, "A,X1,1,20240101,,,10,1,10", 1),
+        ("silver_customers_upsert", CUSTOMERS, "1,K1,Ann,New,S,F,2025-01-01", 1),
+        ("silver_products_version_merge", PRODUCTS, "10,AA-BB-X2,Later,1,M,2021-01-01,", 3),
+    ],
+)
+def test_a_change_of_one_line_writes_only_the_rows_of_its_key(spark, warehouse, tmp_path, name, feed, line, written):
+    data = add_to_data_dir(tmp_path, awkward_data.TABLES | landing_tables([]))
+    JOBS[name](spark, data, warehouse)
+    before = rows_written(warehouse, *TABLE_OF_JOB[name])
+    add_to_data_dir(tmp_path, landing_tables([(1, feed.path, "2025-02-01", ["header", line])]))
+    assert_matches_sql(JOBS[name](spark, data, warehouse), name, data)
+    assert rows_written(warehouse, *TABLE_OF_JOB[name]) == before + written

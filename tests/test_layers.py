@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, reopened
+from tests.support import assert_matches_sql, assert_same_rows, crash_on_commit, frame, reopened
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import CATEGORIES, CUSTOMERS, SALES
 from tillhouse.plans import gold, silver
@@ -55,6 +55,36 @@ def test_views_follow_silver_and_renumber_with_it(spark, warehouse):
     assert spark.sql(query).collect() == [(2,)]
 
 
+@pytest.mark.parametrize(
+    "table", [CUSTOMERS.table, SALES.table, "keyed_dim_customers", "dim_customers_stored", "fact_sales_stored"]
+)
+def test_after_a_crash_at_any_commit_an_order_still_has_its_own_customer(spark, warehouse, table):
+    def rebuild(target, buyer, *others):
+        lines = frame(spark, [(f"of {buyer}", "X1", buyer, *LINE[3:])], SALES.schema)
+        silver.refresh_silver(target, {CUSTOMERS: people(spark, buyer, *others), SALES: lines})
+        gold.store_star(target, target.read_silver())
+
+    def buyers(suffix):
+        later = reopened(warehouse)
+        later.open_tables()
+        gold.publish_views(later)
+        fact, dimension = (later.read("gold", name + suffix) for name in ("fact_sales", "dim_customers"))
+        return fact.join(dimension, "customer_key").select("order_number", "customer_id").collect()
+
+    gold.publish_views(warehouse)
+    rebuild(warehouse, 7)
+    with crash_on_commit(warehouse, table) as doomed:
+        rebuild(doomed, 8, 3)
+    assert buyers("_stored") == [("of 7", 7)]
+    assert buyers("") == ([("of 8", 8)] if table.endswith("_stored") else [("of 7", 7)])
+
+
+def test_views_published_after_a_refresh_show_its_rows(spark, warehouse):
+    silver.refresh_silver(warehouse, {CUSTOMERS: people(spark, 9, 7)})
+    view = spark.table(gold.publish_dimension(warehouse, gold.DIM_CUSTOMERS))
+    assert_same_rows(view.select("customer_key", "customer_id"), [(1, 7), (2, 9)])
+
+
 def test_views_describe_the_very_columns_of_their_queries(spark, warehouse, awkward):
     star = read_star(spark, awkward)
     rows = {dimension.name: dimension.keyed_rows(star.silver) for dimension in gold.DIMENSIONS}

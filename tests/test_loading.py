@@ -1,15 +1,25 @@
 """Loading bronze from uploads, source folders and extracts. All file contents are made up for the tests."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 from itertools import product
 
 import pytest
 
 from tests import awkward_data
-from tests.support import assert_matches_sql, assert_same_rows, crash_on_commit, frame, reopened, settings, uploads_of
+from tests.support import (
+    add_to_data_dir,
+    assert_matches_sql,
+    assert_same_rows,
+    crash_on_commit,
+    frame,
+    landing_tables,
+    reopened,
+    settings,
+    uploads_of,
+)
 from tillhouse.catalog import JOBS
-from tillhouse.feeds import FEEDS, LOCATIONS, PRODUCTS
+from tillhouse.feeds import CUSTOMERS, FEEDS, LOCATIONS, PRODUCTS
 from tillhouse.plans import bronze, daily_load
 from tillhouse.plans.landing import numbered_lines, receive_files
 from tillhouse.sources.extracts import list_files, read_extract, write_extract
@@ -76,11 +86,25 @@ def test_a_bad_file_holds_back_later_feeds_until_it_is_replaced(spark, warehouse
 
 
 @pytest.mark.overlapped
-def test_a_run_is_made_again_when_its_file_is_corrected_in_time(spark, warehouse):
+def test_calling_after_each_upload_ends_like_one_replay(spark, warehouse, tmp_path):
+    replaced = (2, LOCATIONS.path, "2025-02-01 02:00:00", CHANGED[3])
+    for upload in (FIRST, replaced, FIRST_AGAIN):
+        data = add_to_data_dir(tmp_path, landing_tables([upload]))
+        JOBS["bronze_load_all"](spark, data, warehouse, now=datetime.fromisoformat(upload[2]))
+    for name in ("bronze_load_all", "bronze_load_notices"):
+        assert_matches_sql(JOBS[name](spark, data, warehouse, now=datetime(2025, 2, 3, 4)), name, data)
+    assert outcomes(warehouse, LOCATIONS) == [(1, "loaded", 2), (3, "loaded", 4)]
+
+
+@pytest.mark.overlapped
+def test_the_last_attempt_stands_for_a_run_that_was_made_again(spark, warehouse, tmp_path):
+    customers = (7, CUSTOMERS.path, "2025-02-02 01:00:00", ["header", "1,K1,,,,,"])
     corrected = (6, PRODUCTS.path, "2025-02-02 03:00:00", GOOD_PRODUCTS[3])
-    for arrived in ([CHANGED, BAD_PRODUCTS], [CHANGED, BAD_PRODUCTS, corrected]):
-        daily_load.run_daily_loads(warehouse, uploads_of(spark, arrived))
-    assert outcomes(warehouse, LOCATIONS) == [(2, "skipped", 0), (2, "loaded", 2)]
+    for arrived in ([customers, CHANGED, BAD_PRODUCTS], [corrected]):
+        data = add_to_data_dir(tmp_path, landing_tables(arrived))
+        for name in ("bronze_load_all", "bronze_load_notices"):
+            assert_matches_sql(JOBS[name](spark, data, warehouse, now=datetime.max), name, data)
+    assert daily_load.load_notices(warehouse).read().count() == 2
 
 
 @pytest.mark.overlapped

@@ -1,14 +1,17 @@
 """Streams must end in the batch result, whatever the order of arrival and wherever they are stopped."""
 
+from itertools import permutations
 from random import Random
 
 import pytest
 
 from tests import awkward_data
-from tests.support import add_to_data_dir, assert_matches_sql, crash_on_commit, local_path, reopened
+from tests.support import add_to_data_dir, assert_matches_sql, crash_on_commit, local_path, reopened, rows_written
 from tillhouse import Warehouse
 from tillhouse.catalog import JOBS
+from tillhouse.feeds import CUSTOMERS, LOCATIONS
 from tillhouse.sources.inputs import LANDING_FILES
+from tillhouse.streaming.sales import stored_suspects
 
 pytestmark = pytest.mark.overlapped
 
@@ -60,3 +63,37 @@ def test_a_replayed_micro_batch_changes_nothing(spark, warehouse, tmp_path, name
         JOBS[name](spark, data, warehouse)
         forget_commit(warehouse, batch)
     assert_matches_sql(JOBS[name](spark, data, warehouse), name, data)
+
+
+@pytest.mark.parametrize(
+    "name, layer, arrival",
+    [
+        ("stream_latest_customers", "silver", {CUSTOMERS.table: [(1, "K1", "Ann", "New", "S", "F", None)]}),
+        ("stream_customer_enrichment", "gold", {"erp_cust_az12": [("K9", None, "F")]}),
+    ],
+)
+def test_one_arriving_row_writes_one_customer(spark, warehouse, tmp_path, name, layer, arrival):
+    JOBS[name](spark, add_to_data_dir(tmp_path, awkward_data.TABLES), warehouse)
+    before, data = rows_written(warehouse, layer, LAST_TABLE_OF_JOB[name]), add_to_data_dir(tmp_path, arrival)
+    assert_matches_sql(JOBS[name](spark, data, warehouse), name, data)
+    assert rows_written(warehouse, layer, LAST_TABLE_OF_JOB[name]) == before + 1
+
+
+def test_whole_lines_are_read_only_from_files_in_which_a_hash_matched(spark, warehouse, awkward):
+    JOBS["stream_sales_dedup"](spark, awkward, warehouse)
+    (table,) = warehouse.open_tables()
+    stored = table.read(_hash="long", month="string")
+    sent_again = spark.createDataFrame(stored.where("sls_ord_num = 'H'").toArrow())
+    suspects = stored_suspects(table, sent_again)
+    for file in stored.inputFiles():
+        if "month=2024-10" not in file:
+            local_path(file).write_text("reading this would fail")
+    assert suspects.collect() == sent_again.collect()
+
+
+@pytest.mark.parametrize("first, second", list(permutations(["stream_bronze_ingest", "bronze_locations"])))
+def test_streamed_and_whole_file_loads_cannot_double_each_other(spark, warehouse, awkward, first, second):
+    JOBS[first](spark, awkward, warehouse)
+    with pytest.raises(ValueError, match="takes its uploads"):
+        JOBS[second](spark, awkward, warehouse)
+    assert warehouse.bronze(LOCATIONS).read(batch="string").where("batch != 'start'").count() == 2

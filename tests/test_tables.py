@@ -1,5 +1,9 @@
 """Stored tables: whole writes or none, each batch once, and the same rows in a later session."""
 
+import subprocess
+import sys
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, local_path, reopened
 from tillhouse import Warehouse
+from tillhouse.sources import keyed_table
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize, shared_folder
 from tillhouse.sources.tables import AppendTable, PartitionedTable, VersionedTable
 
@@ -71,6 +77,53 @@ def test_replacing_some_partitions_rewrites_no_others(spark, warehouse):
     assert table.read(["kept"]).inputFiles() == kept_files
 
 
+def test_a_reader_always_finds_a_partitioned_table_whole(spark, warehouse):
+    def rows(n):
+        return frame(spark, [(n, "a"), (-n, f"b{n}")], SCHEMA)
+
+    table = warehouse.table_starting_as(PartitionedTable, "silver", "t", rows(0))
+    with ThreadPoolExecutor(1) as pool:
+        for n in range(1, 6):
+            writing = pool.submit(table.replace, rows(n))
+            assert spark.table(table.name).agg(F.count("*"), F.sum("n")).first() == (2, 0)
+            while not writing.done():
+                assert spark.catalog.tableExists(table.name)
+            writing.result()
+
+
+def test_an_upsert_replaces_all_rows_of_a_key_and_null_is_a_key(spark, warehouse):
+    schema = "n bigint, value string"
+    stored = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], schema)
+    table = warehouse.table_starting_as(KeyedTable, "silver", "t", stored, keys=["n"])
+    for changes in ([(1, "x"), (3, "y"), (None, "z")], [], [(3, "v"), (3, "v")]):
+        table.upsert(frame(spark, changes, schema))
+    expected = [(1, "x"), (2, "c"), (3, "v"), (3, "v"), (None, "z")]
+    assert_holds(warehouse, table, expected)
+    assert_same_rows(table.rows_of(frame(spark, [(3,), (None,), (9,)], "n long")), expected[2:])
+    table.fold()
+    assert_holds(warehouse, table, expected)
+
+
+def test_a_lookup_in_a_large_table_reads_one_bucket_and_heavy_changes_are_folded_in(spark, warehouse):
+    rows = spark.range(20_000).selectExpr("id AS n", "md5(string(id)) AS value")
+    table = warehouse.table_starting_as(KeyedTable, "silver", "t", rows, keys=["n"], bucket_bytes=70_000)
+    found = table.rows_of(rows.where("n = 77"))
+    assert found.collect() == rows.where("n = 77").collect()
+    assert len(found.inputFiles()) == 1 and len(table.read().inputFiles()) >= 8
+    for changed in ("n < 10000", "n = 15000"):
+        table.upsert(rows.where(changed).withColumn("value", F.reverse("value")))
+    assert sum(label.startswith(keyed_table.CHANGE) for label in table.version().partitions) == 1
+    assert table.read().agg(F.count("*"), F.expr("count_if(value != md5(string(n)))")).first() == (20_000, 10_001)
+
+
+def test_many_small_changes_are_merged_without_touching_the_buckets(spark, warehouse):
+    table = warehouse.table_starting_as(KeyedTable, "silver", "t", frame(spark, [(9, 9)], "n long, m long"), keys=["n"])
+    for step in range(keyed_table.MOST_CHANGES + 1):
+        table.upsert(spark.sql(f"SELECT {step % 2}L AS n, {step}L AS m"))
+    assert len(table.version().partitions) == 3 and 1 in table.version().partitions.values()
+    assert_same_rows(table.read(), [(9, 9), (step % 2, step), (1 - step % 2, step - 1)])
+
+
 def test_a_root_may_contain_spaces_and_quotes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "the shop's data"), prefix="quoted_")
     table = warehouse.table_starting_as(PartitionedTable, "silver", "t", frame(spark, [(1, "a")], SCHEMA))
@@ -93,6 +146,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert local_path(file).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_intermediate_results_go_when_the_application_ends_and_nothing_else_does(tmp_path):
+    (tmp_path / "of another job").touch()
+    application = f"""
+from tillhouse import build_session
+from tillhouse.sources.scratch import materialize
+spark = build_session({{"spark.master": "local[1]", "spark.checkpoint.dir": {str(tmp_path)!r}}})
+assert materialize(spark.range(3)).count() == 3
+"""
+    subprocess.run([sys.executable, "-c", application], cwd=Path(__file__).parents[1], check=True, capture_output=True)
+    assert (tmp_path / "of another job").exists() and not list(tmp_path.glob("tillhouse-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -6,7 +6,8 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.extracts import list_files
 from tillhouse.sources.folders import Folder
 
-VALUE_READERS = {date: date.fromisoformat, int: int, float: float}
+VALUE_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float, str: str}
 
 
 def _open(arguments: Namespace) -> Warehouse:
@@ -46,25 +47,35 @@ def _describe(arguments: Namespace) -> int:
     job = JOBS[arguments.job]
     print(inspect.getdoc(job))
     for name, default in _defaults(job).items():
-        print(f"  --set {name}={default}")
+        print(f"  --set {name}={','.join(map(str, default)) if isinstance(default, tuple) else default}")
     return 0
 
 
 def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
     """The parameters of a job that ``--set`` can change, with their default values."""
-    parameters = inspect.signature(job).parameters.values()
-    return {each.name: each.default for each in parameters if type(each.default) in VALUE_READERS}
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.name != "warehouse"}
+
+
+def _read_value(text: str, declared: object) -> object:
+    """``text`` as the ``declared`` type, which may be optional, or a sequence with commas between its values."""
+    if declared in VALUE_READERS:
+        return VALUE_READERS[declared](text)
+    inner = get_args(declared)[0]
+    if get_origin(declared) is Sequence:
+        return [_read_value(part, inner) for part in text.split(",") if part]
+    return _read_value(text, inner)
 
 
 def _job_parameters(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
-    """Read ``name=value`` texts as the types of the job's default values."""
-    known = {name: VALUE_READERS[type(default)] for name, default in _defaults(job).items()}
+    """Read ``name=value`` texts as the types that the job declares."""
+    known = _defaults(job)
     values = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in known:
             raise SystemExit(f"{job.__name__} has no parameter {name}; it has: {', '.join(known) or 'none'}")
         try:
-            values[name] = known[name](text)
+            values[name] = _read_value(text, get_type_hints(job)[name])
         except ValueError as error:
             raise SystemExit(f"bad value for {name}: {error}") from error
     return values
@@ -100,7 +111,7 @@ def _load(arguments: Namespace) -> int:
         load_extracts(warehouse, source, quoted_line_breaks=arguments.multiline)
         rebuild_from_bronze(warehouse, strict=arguments.strict)
     else:
-        run_warehouse(warehouse, receive_files(warehouse, source), strict=arguments.strict)
+        run_warehouse(warehouse, receive_files(warehouse, source), strict=arguments.strict, now=datetime.max)
         notice = latest_notice(warehouse)
     if arguments.store:
         store_star(warehouse, warehouse.read_silver())
@@ -111,10 +122,22 @@ def _load(arguments: Namespace) -> int:
     return 0
 
 
-def _sql(arguments: Namespace) -> int:
+def _open_existing(arguments: Namespace) -> Warehouse:
     warehouse = _open(arguments)
     if not warehouse.root.exists():
         raise SystemExit(f"there is no warehouse at {arguments.warehouse}")
+    return warehouse
+
+
+def _obsolete(arguments: Namespace) -> int:
+    for table in _open_existing(arguments).open_tables():
+        for folder in table.obsolete_folders():
+            print(folder.uri)
+    return 0
+
+
+def _sql(arguments: Namespace) -> int:
+    warehouse = _open_existing(arguments)
     warehouse.open_tables()
     publish_views(warehouse)
     return _deliver(warehouse.spark.sql(arguments.query), arguments)
@@ -146,14 +169,16 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql, "query a warehouse's tables and views")
     sql.add_argument("query")
 
+    obsolete = command("obsolete", _obsolete, "list the folders of old table versions, which can be deleted")
+
     run = command("run", _run, "run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="a folder of raw Parquet tables, or the root of a warehouse")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter; lists take commas")
 
     for each in (files, load):
         each.add_argument("--source", required=True, help="the folder that holds CRM/ and ERP/")
-    for each in (load, sql, run):
+    for each in (load, sql, obsolete, run):
         each.add_argument("--warehouse", required=each is not run, help="the root folder of the stored tables")
         each.add_argument("--prefix", default="", help="put before the names of the warehouse's schemas")
     for each in (files, sql, run):

@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CUSTOMERS
 from tillhouse.incremental.deliveries import Deliveries
 from tillhouse.operators.history import field_changes
-from tillhouse.operators.joins import stack, with_keys_of, without_keys_of
-from tillhouse.operators.ordering import running_totals
+from tillhouse.operators.joins import stack, with_keys_of
+from tillhouse.operators.ordering import number_copies, running_totals
 from tillhouse.plans.bronze import STARTING_BATCH
 from tillhouse.plans.silver import clean_customers, latest_records, tidy_customers
 from tillhouse.plans.warehouse import GOLD, SILVER, Warehouse
-from tillhouse.sources.tables import AppendTable, VersionedTable
+from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.tables import AppendTable
 
 KEY_MAP_SCHEMA = "customer_id bigint, customer_key bigint, first_file_id bigint"
 
 
-def open_merged_customers(warehouse: Warehouse, records: DataFrame) -> VersionedTable:
+def open_merged_customers(warehouse: Warehouse, records: DataFrame) -> KeyedTable:
     """The table ``merged_customers``, which starts as the cleaned ``records``."""
     origin = {"source_file_id": F.lit(None).cast("bigint"), "action": F.lit("kept")}
     start = clean_customers(records).withColumns(origin)
-    return warehouse.table_starting_as(VersionedTable, SILVER, "merged_customers", start)
+    return warehouse.table_starting_as(KeyedTable, SILVER, "merged_customers", start, keys=["cst_id"])
 
 
-def merge_customers(table: VersionedTable, deliveries: Deliveries) -> None:
+def merge_customers(table: KeyedTable, deliveries: Deliveries) -> None:
     """Insert new ids, and replace a stored row unless the delivered record is older.
 
     An undated record counts as the newest. Of records with equal dates, the last to arrive wins.
@@ -33,7 +34,6 @@ def merge_customers(table: VersionedTable, deliveries: Deliveries) -> None:
     new = deliveries.without(table.batches())
     if not new:
         return
-    stored = table.read()
     incoming = tidy_customers(new.rows.dropna(subset="cst_id")).withColumnRenamed("file_id", "source_file_id")
     record = F.struct(*CUSTOMERS.columns, "source_file_id")
     # A stored row has no arrival, so it loses a tie on the date. A delivered row has no action yet.
@@ -44,12 +44,12 @@ def merge_customers(table: VersionedTable, deliveries: Deliveries) -> None:
         .otherwise("updated")
     )
     winners = (
-        stack([with_keys_of(stored, incoming, ["cst_id"]), incoming])
+        stack([table.rows_of(incoming), incoming])
         .groupBy("cst_id")
         .agg(F.max_by(record, precedence).alias("winner"), F.max("action").alias("action_so_far"))
         .select("winner.*", action.alias("action"))
     )
-    table.replace(stack([without_keys_of(stored, incoming, ["cst_id"]), winners]), new.batches.values())
+    table.upsert(winners, new.batches.values())
 
 
 def customer_changes(records: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -62,9 +62,10 @@ def customer_changes(records: DataFrame, delivered: DataFrame) -> DataFrame:
 def open_key_map(warehouse: Warehouse, records: DataFrame) -> AppendTable:
     """The table ``customer_keys``, which starts by numbering the ids of ``records`` in order."""
     key_map = warehouse.table(AppendTable, GOLD, "customer_keys", KEY_MAP_SCHEMA)
-    ids = records.select(F.col("cst_id").alias("customer_id")).dropna().distinct()
-    numbered = running_totals(ids, {"customer_key": "1"}, ["customer_id"])
-    key_map.append(STARTING_BATCH, numbered.withColumn("first_file_id", F.lit(None).cast("bigint")))
+    if not key_map.holds(STARTING_BATCH):
+        ids = records.select(F.col("cst_id").alias("customer_id")).dropna().distinct()
+        numbered = number_copies(ids.withColumn("copies", F.lit(1)), "customer_key", ["customer_id"])
+        key_map.append(STARTING_BATCH, numbered.withColumn("first_file_id", F.lit(None).cast("bigint")))
     return key_map
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
-from tillhouse.incremental import customers, products, sales
+from tillhouse.incremental import customers, products, restatements, sales
 from tillhouse.incremental.deliveries import Deliveries, accepted_deliveries
 from tillhouse.plans.warehouse import Table, Warehouse, silver_schema
 from tillhouse.session import side_by_side
@@ -57,10 +57,20 @@ def silver_sales_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Merge sales uploads so that restated order lines replace earlier ones.
 
     For each order and product, the lines of the last delivery that has them are kept, and
-    ``source_file_id`` names it. Only the order months that change are rewritten.
+    ``source_file_id`` names it. A merge writes only the delivered lines.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    return _merged(warehouse, data_dir, SALES, sales.open_merged_sales, sales.merge_sales).drop(sales.MONTH)
+    return _merged(warehouse, data_dir, SALES, sales.open_merged_sales, sales.merge_sales).drop(sales.UNKEYED_IN)
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each sales upload moved the revenue of every month, closed ones included.
+
+    One row per upload and order month that it touches when merged as by ``silver_sales_upsert``: its new
+    and restated lines, the lines that those displace, and the month's revenue before and after.
+    """
+    deliveries = accepted_deliveries(read_uploads(spark, data_dir), SALES)
+    return restatements.revenue_moves(read_feed(spark, data_dir, SALES), deliveries)
 
 
 def monthly_sales_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

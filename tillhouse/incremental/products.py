@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import PRODUCTS
 from tillhouse.incremental.deliveries import Deliveries
-from tillhouse.operators.joins import stack, with_keys_of, without_keys_of
 from tillhouse.plans.silver import date_versions, tidy_products
 from tillhouse.plans.warehouse import SILVER, Warehouse, silver_schema
-from tillhouse.sources.tables import VersionedTable
+from tillhouse.sources.keyed_table import KeyedTable
 
 # Cleaning loses these raw values, but they decide where a later version belongs in the history.
 RAW_COPIES = {"prd_key": "raw_key", "prd_cost": "raw_cost", "prd_line": "raw_line"}
@@ -21,21 +20,19 @@ def _history(versions: DataFrame) -> DataFrame:
     return tidy_products(with_raw).select(*silver_schema(PRODUCTS).names, *RAW_COPIES.values())
 
 
-def open_product_history(warehouse: Warehouse, versions: DataFrame) -> VersionedTable:
+def open_product_history(warehouse: Warehouse, versions: DataFrame) -> KeyedTable:
     """The table ``product_history``, which starts as the cleaned ``versions``."""
-    return warehouse.table_starting_as(VersionedTable, SILVER, "product_history", _history(versions))
+    return warehouse.table_starting_as(KeyedTable, SILVER, "product_history", _history(versions), keys=["raw_key"])
 
 
-def merge_product_versions(history: VersionedTable, deliveries: Deliveries) -> None:
+def merge_product_versions(history: KeyedTable, deliveries: Deliveries) -> None:
     """Add delivered versions, and work out the end dates of just their products again."""
     new = deliveries.without(history.batches())
     if not new:
         return
-    stored = history.read()
     incoming = new.rows.select(*PRODUCTS.columns)
     touched = incoming.select(F.col("prd_key").alias("raw_key"))
-    neighbours = with_keys_of(stored, touched, ["raw_key"]).select(
+    neighbours = history.rows_of(touched).select(
         *(F.col(RAW_COPIES.get(name, name)).alias(name) for name in PRODUCTS.columns)
     )
-    redated = _history(neighbours.unionByName(incoming))
-    history.replace(stack([without_keys_of(stored, touched, ["raw_key"]), redated]), new.batches.values())
+    history.upsert(_history(neighbours.unionByName(incoming)), new.batches.values())

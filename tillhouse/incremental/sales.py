@@ -1,21 +1,23 @@
-"""Merges into the large sales tables. Each rewrites only the partitions that it changes."""
+"""Merges into the large sales tables. None rewrites more than it changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import SALES
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.measures import total
 from tillhouse.incremental.deliveries import Deliveries
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import look_up, stack
 from tillhouse.plans.silver import clean_sales
 from tillhouse.plans.warehouse import GOLD, SILVER, Warehouse
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.tables import PartitionedTable
 
 MERGE_KEY = ["sls_ord_num", "sls_prd_key"]
+# For a line that lacks a part of the merge key, its upload. No other delivery can then replace it.
+UNKEYED_IN = "unkeyed_in"
 MONTH = "month"
 
 
@@ -24,32 +26,29 @@ def _months_in(rows: DataFrame) -> set[str]:
     return {row[MONTH] for row in rows.select(MONTH).distinct().collect()}
 
 
-def _by_month(lines: DataFrame) -> DataFrame:
-    return clean_sales(lines).withColumn(MONTH, month_label(F.col("sls_order_dt")))
+def _merged_lines(lines: DataFrame, file_id: Column) -> DataFrame:
+    unkeyed = F.expr(" OR ".join(f"{name} IS NULL" for name in MERGE_KEY))
+    origin = file_id.alias("source_file_id"), F.when(unkeyed, file_id).alias(UNKEYED_IN)
+    return clean_sales(lines).select(*SALES.columns, *origin)
 
 
-def open_merged_sales(warehouse: Warehouse, lines: DataFrame) -> PartitionedTable:
-    """The table ``merged_sales``, split by order month, which starts as the cleaned ``lines``."""
-    start = _by_month(lines.withColumn("source_file_id", F.lit(None).cast("bigint")))
-    return warehouse.table_starting_as(PartitionedTable, SILVER, "merged_sales", start.hint("rebalance", MONTH))
+def open_merged_sales(warehouse: Warehouse, lines: DataFrame) -> KeyedTable:
+    """The table ``merged_sales``, which starts as the cleaned ``lines``."""
+    start = _merged_lines(lines, F.lit(None).cast("bigint"))
+    return warehouse.table_starting_as(KeyedTable, SILVER, "merged_sales", start, keys=[*MERGE_KEY, UNKEYED_IN])
 
 
-def merge_sales(table: PartitionedTable, deliveries: Deliveries) -> None:
-    """Let the last delivery of an order and product replace all its earlier lines.
+def merge_sales(table: KeyedTable, deliveries: Deliveries) -> None:
+    """Let the last delivery of an order and product replace all its earlier lines, without reading those.
 
     A line without an order number or product is always added and replaces nothing.
     """
     new = deliveries.without(table.batches())
     if not new:
         return
-    restated = materialize(new.rows.dropna(subset=MERGE_KEY).groupBy(*MERGE_KEY).agg(F.max("arrival").alias("last")))
-    latest = new.rows.join(restated, MERGE_KEY, "left").where("last IS NULL OR arrival = last")
-    incoming = _by_month(latest.select(*SALES.columns, F.col("file_id").alias("source_file_id")))
-    # A restatement may correct the order date, so the line it replaces can be in any month.
-    months = _months_in(stack([table.read().join(restated, MERGE_KEY, "left_semi"), incoming]))
-    survivors = table.read(months).join(restated, MERGE_KEY, "left_anti")
-    merged = stack([survivors, incoming]).hint("rebalance", MONTH)
-    table.replace_partitions(months, merged, new.batches.values())
+    last = new.rows.groupBy(*MERGE_KEY).agg(F.max("arrival").alias("last"))
+    latest = look_up(new.rows, last, MERGE_KEY).where("last IS NULL OR arrival = last")
+    table.upsert(_merged_lines(latest, F.col("file_id")), new.batches.values())
 
 
 def _monthly_totals(lines: DataFrame, *, refreshed: bool) -> DataFrame:

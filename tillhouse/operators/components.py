@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def _with_lowest_neighbour(edges: DataFrame, of: str) -> DataFrame:
@@ -39,7 +39,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has two columns with one undirected link per row.
     """
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(ends.where("high != low").withColumn("moved", F.lit(True)))
+    folder = scratch_folder(links.sparkSession)
+    edges = materialize(ends.where("high != low").withColumn("moved", F.lit(True)), folder)
     while not edges.where("moved").isEmpty():
-        edges = materialize(_contract(edges.drop("moved")))
+        previous, folder = folder, scratch_folder(links.sparkSession)
+        edges = materialize(_contract(edges.drop("moved")), folder)
+        previous.remove()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))

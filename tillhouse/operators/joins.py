@@ -20,25 +20,11 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how
     return rows.join(table.hint("rebalance"), on, how)
 
 
-def _match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = other.select(*(F.col(key).alias(f"_{key}") for key in keys)).distinct()
-    equal = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys))
-    return look_up(rows, wanted, equal, how)
-
-
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``other``. Null equals null."""
-    return _match_keys(rows, other, keys, "left_semi")
-
-
-def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in ``other``. Null equals null."""
-    return _match_keys(rows, other, keys, "left_anti")
-
-
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``changes``, plus the stored rows whose keys they don't mention."""
-    return without_keys_of(stored, changes, keys).unionByName(changes)
+    wanted = other.select(*(F.col(key).alias(f"_{key}") for key in keys)).distinct()
+    equal = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys))
+    return look_up(rows, wanted, equal, "left_semi")
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -46,6 +32,14 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
+def copies_in_both(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row of two tables, with how often it occurs ``before`` and ``after``. Null equals null."""
+    both = stack([before.withColumn("_is_after", F.lit(False)), after.withColumn("_is_after", F.lit(True))])
+    return both.groupBy(*before.columns).agg(
+        F.count_if(~F.col("_is_after")).alias("before"), F.count_if("_is_after").alias("after")
+    )
+
+
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """``rows`` behind constant columns that say where they come from once they are stacked."""
     return rows.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")

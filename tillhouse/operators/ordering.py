@@ -1,18 +1,9 @@
 """Row numbers and running totals over groups too large for one task.
 
-A plain ``sum(x) OVER (ORDER BY ...)`` moves all rows to a single task. Here two ordinary windows
-share the work:
-
-1. Rows are dealt by hash into *lanes*. The few rows with the lowest hashes become *cuts*, and a
-   marker for every cut goes into every lane. Walking its lane in order, a row learns which cut it
-   follows, and a marker learns how much of its lane lies before it.
-2. Rows are regrouped into the *slices* between neighbouring cuts. A slice starts with the markers
-   of its cut, which together carry the total of everything earlier. So a running total within the
-   slice is the running total overall.
-
-The result is exact whichever rows become cuts, and a group gets cuts in proportion to its size.
-Everything follows from the rows' values, so a lost task is recomputed to the same effect. Nothing is
-collected or fixed in advance, so the SQL can be the body of a view.
+A plain ``sum(x) OVER (ORDER BY ...)`` moves all rows to a single task. Here the rows are cut into as many
+*ranges* of their order as the session has shuffle partitions. Each range is summed up alone, and then
+shifted by the total of the ranges before it. Spark draws the cuts from a sample, so the ranges are
+stored first: every later step, and every task that is run again, sees the same ones.
 
 An ``order_by`` here is a list of SQL expressions that sort ascending with nulls first. Negate a
 number to sort it downwards, and see :func:`nulls_last`.
@@ -21,15 +12,17 @@ number to sort it downwards, and see :func:`nulls_last`.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.repeating import repeat_rows_sql
+from tillhouse.operators.repeating import COPIES_PER_CHUNK, repeat_rows
 from tillhouse.sources.scratch import materialize
 
-MAX_SLICES = 2048
+# ``monotonically_increasing_id`` counts a partition's rows in this many bits, below the partition's number.
+ROW_BITS = 33
 
 
 def nulls_last(*columns: str) -> list[str]:
@@ -37,42 +30,6 @@ def nulls_last(*columns: str) -> list[str]:
     return [part for column in columns for part in (f"{column} IS NULL", column)]
 
 
-def slice_count(spark: SparkSession) -> int:
-    """How many lanes and slices suit the cluster. The markers number its square, hence the cap."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, 4 * spark.sparkContext.defaultParallelism), MAX_SLICES)
-
-
-def _running_totals_sql(
-    query: str, totals: Mapping[str, str], order_by: Sequence[str], partition_by: Sequence[str], slices: int
-) -> str:
-    group = "".join(f"{key}, " for key in partition_by)
-    order = ", ".join(order_by)
-    so_far = f"ORDER BY {order}, _is_marker DESC ROWS UNBOUNDED PRECEDING"
-    weights = ", ".join(
-        f"IF(_is_marker, sum(IF(_is_marker, 0, {weight})) OVER lane, {weight}) AS _weight_{name}"
-        for name, weight in totals.items()
-    )
-    sums = ", ".join(f"sum(_weight_{name}) OVER slice AS {name}" for name in totals)
-    helpers = ", ".join(["_hash", "_is_marker", "_lane", "_slice", *(f"_weight_{name}" for name in totals)])
-    return f"""
-        WITH hashed AS (
-            SELECT *, xxhash64({group}{order}) AS _hash FROM ({query})),
-        cuts AS (
-            SELECT * FROM hashed ORDER BY _hash, {group}{order} LIMIT {slices}),
-        dealt AS (
-            SELECT *, false AS _is_marker, pmod(_hash, {slices}) AS _lane FROM hashed
-            UNION ALL
-            SELECT *, true, explode(sequence(0, {slices - 1})) FROM cuts),
-        sliced AS (
-            SELECT *, sum(int(_is_marker)) OVER lane AS _slice, {weights} FROM dealt
-            WINDOW lane AS (PARTITION BY {group}_lane {so_far})),
-        summed AS (
-            SELECT *, {sums} FROM sliced
-            WINDOW slice AS (PARTITION BY {group}_slice {so_far}))
-        SELECT * EXCEPT ({helpers}) FROM summed WHERE NOT _is_marker"""
-
-
 def running_totals(
     rows: DataFrame, totals: Mapping[str, str], order_by: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -81,26 +38,51 @@ def running_totals(
     ``order_by`` must tell the rows of a group apart, and weights must not be null. A weight of 1
     gives row numbers.
     """
-    spark = rows.sparkSession
-    query = _running_totals_sql("SELECT * FROM {rows}", totals, order_by, partition_by, slice_count(spark))
-    return spark.sql(query, rows=rows)
+    order = [F.expr(term) for term in order_by]
+    ranged = materialize(rows.repartitionByRange(*partition_by, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = ranged.withColumn("_group", F.struct(F.lit(0).alias("_all"), *partition_by))
+    # Only the first and the last group of a range reach into others, so two rows per range carry the shifts.
+    piece = F.struct("_group", *totals)
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        ranged.groupBy("_range", "_group")
+        .agg(*(F.expr(f"sum({weight})").alias(name) for name, weight in totals.items()))
+        .groupBy("_range")
+        .agg(F.array_distinct(F.array(F.min(piece), F.max(piece))).alias("ends"))
+        .select("_range", F.inline("ends"))
+        .select("_range", "_group", *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals))
+    )
+    so_far = Window.partitionBy("_range", *partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = (
+        (F.zeroifnull(f"_before_{name}") + F.expr(f"sum({weight})").over(so_far)).alias(name)
+        for name, weight in totals.items()
+    )
+    return ranged.join(F.broadcast(shifts), ["_range", "_group"], "left").select(*rows.columns, *summed)
+
 
+def _number_in_chunks(rows: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    summed = running_totals(rows, {"_through": "copies"}, order_by, partition_by)
+    repeated = repeat_rows(summed, "copies", [*partition_by, "_through"], "_copy")
+    return repeated.select(F.expr("_through - copies + _copy").alias(name), *rows.drop("copies").columns)
 
-def number_copies_sql(
-    query: str, name: str, order_by: Sequence[str], partition_by: Sequence[str] = (), *, slices: int
-) -> str:
-    """The SQL behind :func:`number_copies`, over the rows of another ``query``."""
-    summed = _running_totals_sql(query, {"_through": "copies"}, order_by, partition_by, slices)
-    return f"""
-        SELECT _through - copies + _copy AS {name}, * EXCEPT (_through, copies, _copy)
-        FROM ({repeat_rows_sql(summed, "copies", [*partition_by, "_through"], "_copy")})"""
 
+def number_copies(rows: DataFrame, name: str, order_by: Sequence[str]) -> DataFrame:
+    """Give each row as often as its column ``copies`` says, numbered in the new first column ``name``.
 
-def number_copies(rows: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    """Give each row as often as its column ``copies`` says, numbered in the new first column ``name``."""
-    spark = rows.sparkSession
-    query = number_copies_sql("SELECT * FROM {rows}", name, order_by, partition_by, slices=slice_count(spark))
-    return spark.sql(query, rows=rows)
+    Rows are repeated and counted as they leave the sort, which takes one shuffle in all. Only if a row has
+    too many copies for one task to make are they spread in chunks.
+    """
+    in_place = F.expr(f"explode(sequence(1, least(copies, {COPIES_PER_CHUNK})))")
+    ordered = rows.orderBy(*map(F.expr, order_by)).withColumn("_copy", in_place)
+    stored = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    its_range = F.shiftright("_place", ROW_BITS).cast("int")
+    ranges = stored.groupBy(its_range).agg(F.count("*"), F.max("copies")).collect()
+    if any(most > COPIES_PER_CHUNK for _, _, most in ranges):
+        return _number_in_chunks(stored.where("_copy = 1").select(*rows.columns), name, order_by, [])
+    sizes = {number: size for number, size, _ in ranges}
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")[its_range]
+    return stored.select((first + F.col("_place") % 2**ROW_BITS).alias(name), *rows.drop("copies").columns)
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +91,7 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], partition_b
     Only identical rows may tie in ``order_by``. They travel as one row, however many there are.
     """
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return number_copies(distinct, name, order_by, partition_by).select(*rows.columns, name)
+    return _number_in_chunks(distinct, name, order_by, partition_by).select(*rows.columns, name)
 
 
 def count_below(rows: DataFrame, value: str, partition_by: Sequence[str]) -> DataFrame:

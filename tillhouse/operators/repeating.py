@@ -5,24 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 4096
 
 
-def repeat_rows_sql(query: str, count: str, keys: Sequence[str], counter: str) -> str:
-    """The SQL behind :func:`repeat_rows`, over the rows of another ``query``."""
-    return f"""
-        WITH chunks AS (
-            SELECT *, explode(sequence(1, {count}, {COPIES_PER_CHUNK})) AS _first FROM ({query})
-            DISTRIBUTE BY {", ".join(keys)}, _first)
-        SELECT * EXCEPT (_first),
-               explode(sequence(_first, least(_first + {COPIES_PER_CHUNK - 1}, {count}))) AS {counter}
-        FROM chunks"""
-
-
 def repeat_rows(rows: DataFrame, count: str, keys: Sequence[str], counter: str) -> DataFrame:
     """Give each row as often as the positive SQL expression ``count`` says, numbered in ``counter``.
 
     The copies are made in chunks, which are spread over the cluster by ``keys`` and position.
     """
-    return rows.sparkSession.sql(repeat_rows_sql("SELECT * FROM {rows}", count, keys, counter), rows=rows)
+    return (
+        rows.withColumn("_first", F.expr(f"explode(sequence(1, {count}, {COPIES_PER_CHUNK}))"))
+        .repartition(*keys, "_first")
+        .withColumn(counter, F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK - 1}, {count})))"))
+        .drop("_first")
+    )

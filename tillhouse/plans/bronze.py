@@ -28,7 +28,12 @@ from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import AppendTable, VersionedTable
 from tillhouse.sources.uploads import Uploads, malformed
 
+# Batches are named after an upload's content, except for these.
 STARTING_BATCH = "start"
+EXTRACT_NAME = "extract"
+STREAM_NAME = "ingest"
+# The columns that trace a bronze row to its upload, and which a rewrite must carry along.
+LINEAGE = {"batch": "string", "_file_id": "long"}
 
 INSPECTION_SCHEMA = """
     file_id bigint, file_path string, uploaded_at timestamp, table_name string, data_lines bigint,
@@ -53,7 +58,7 @@ def load_extracts(warehouse: Warehouse, source: Folder, *, quoted_line_breaks: b
 
     def load(feed: Feed) -> None:
         rows = read_extract(source, feed, quoted_line_breaks=quoted_line_breaks)
-        warehouse.bronze(feed).append(f"extract-{extract_stamp(source, feed)}", rows)
+        warehouse.bronze(feed).append(f"{EXTRACT_NAME}-{extract_stamp(source, feed)}", rows)
 
     run_together(warehouse.spark, load, FEEDS)
 
@@ -106,6 +111,13 @@ def new_ledger_entries(warehouse: Warehouse, uploads: Uploads) -> DataFrame:
     return decide_on_arrival(inspect_uploads(warehouse, uploads), upload_ledger(warehouse).read())
 
 
+def require_one_way_in(table: AppendTable, *, streamed: bool) -> None:
+    """Refuse to mix streamed and whole-file loads of uploads, as neither knows what the other has stored."""
+    ways = {batch.partition("-")[0] for batch in table.batches()} - {STARTING_BATCH, EXTRACT_NAME}
+    if any((way == STREAM_NAME) != streamed for way in ways):
+        raise ValueError(f"{table.name} takes its uploads {'as whole files' if streamed else 'from a stream'} already")
+
+
 def append_uploads(
     warehouse: Warehouse, uploads: Uploads, decisions: DataFrame, on_append: OnAppend | None = None
 ) -> None:
@@ -122,6 +134,8 @@ def append_uploads(
             missing[feed][file_id] = fingerprint
     if not missing:
         return
+    for feed in missing:
+        require_one_way_in(warehouse.bronze(feed), streamed=False)
     archive = warehouse.root / "archive" / uuid4().hex
     write_csv_files(uploads.with_ids(chain(*missing.values())), archive)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,30 +114,34 @@ def bronze_locations(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return _load_feed(spark, data_dir, warehouse, LOCATIONS)
 
 
-def bronze_load_all(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def bronze_load_all(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, now: datetime | None = None
+) -> DataFrame:
     """Make the daily loads of all six feeds, and report the outcome per run and feed.
 
     A run takes the newest file of each feed at 04:00 UTC. The ``status`` is ``loaded``, ``unchanged``,
     ``absent``, ``failed``, or ``skipped`` once an earlier feed has failed. ``table_rows`` is the
-    table's size after the run.
+    table's size after the run. A run whose hour has not come by ``now``, the real time unless given, waits.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     uploads = read_uploads(spark, data_dir)
     bronze.seed_and_inspect(warehouse, read_feeds(spark, data_dir), uploads)
-    daily_load.run_daily_loads(warehouse, uploads)
-    report = daily_load.load_report(warehouse).read()
+    daily_load.run_daily_loads(warehouse, uploads, now)
+    report = daily_load.last_attempts(daily_load.load_report(warehouse), "table_name")
     return report.select("run_date", "table_name", "file_id", "status", "rows_loaded", "table_rows")
 
 
-def bronze_load_notices(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def bronze_load_notices(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, now: datetime | None = None
+) -> DataFrame:
     """Make the daily loads, and return the success or failure notice of each run.
 
     Returns ``audit.load_notices``, for alerting to pick up. A failure names the table, the first bad
     line and its reason, and recurs in every run until the file is replaced.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    daily_load.run_daily_loads(warehouse, read_uploads(spark, data_dir))
-    return daily_load.load_notices(warehouse).read()
+    daily_load.run_daily_loads(warehouse, read_uploads(spark, data_dir), now)
+    return daily_load.last_attempts(daily_load.load_notices(warehouse))
 
 
 def bronze_load_restart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

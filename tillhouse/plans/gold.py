@@ -1,26 +1,31 @@
 """The star schema: a customer and a product dimension around the sales fact.
 
-Gold is written in Spark SQL, because only a view defined by SQL text follows its tables when they
-are refreshed. A name in braces stands for a table, so the same text also serves DataFrames that
-were never stored.
+Numbering a dimension takes a sort of all its rows. That is done once per silver refresh, and the keyed
+rows are committed together with silver. The views read those, so they follow every refresh, and Spark
+knows the size of both dimensions when it plans the fact.
+
+The queries are Spark SQL, as only a view defined by SQL text follows its tables. A name in braces
+stands for a table, so the same text also serves DataFrames that were never stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Feed, Layer
 from tillhouse.functions.dates import month_label
-from tillhouse.operators.ordering import nulls_last, number_copies_sql, slice_count
-from tillhouse.plans.gold_columns import COLUMN_NOTES
-from tillhouse.plans.warehouse import GOLD, Warehouse
+from tillhouse.operators.ordering import nulls_last, number_copies
+from tillhouse.plans.gold_columns import COLUMN_NOTES, DIMENSION_SCHEMAS
+from tillhouse.plans.warehouse import GOLD, SILVER, Warehouse
 from tillhouse.session import run_together
-from tillhouse.sources.tables import PartitionedTable, VersionedTable, sql_string
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.tables import PartitionedTable, VersionedTable, commit_together, sql_string
 
 # Every combination of a CRM customer with its ERP rows. The CRM's gender wins if it has one.
 #
@@ -75,20 +80,27 @@ class Dimension:
     query: str
     key_order: tuple[str, ...]
 
-    def keyed_query(self, spark: SparkSession) -> str:
-        """The query for the finished dimension."""
-        return number_copies_sql(self.query, self.key, nulls_last(*self.key_order), slices=slice_count(spark))
+    @property
+    def keyed_name(self) -> str:
+        """The name of the table beside silver that holds the numbered rows."""
+        return f"keyed_{self.name}"
+
+    def keyed_table(self, warehouse: Warehouse) -> VersionedTable:
+        return warehouse.table(VersionedTable, SILVER, self.keyed_name, DIMENSION_SCHEMAS[self.name])
 
     def keyed_rows(self, silver: Layer) -> DataFrame:
         """The finished dimension."""
-        return self._run(self.keyed_query(silver[self.feeds[0]].sparkSession), silver)
+        return number_copies(self.counted_rows(silver), self.key, nulls_last(*self.key_order))
 
     def counted_rows(self, silver: Layer) -> DataFrame:
         """The rows with their ``copies`` and no key, which spares the cost of numbering them."""
-        return self._run(self.query, silver)
+        return silver[self.feeds[0]].sparkSession.sql(self.query, **{feed.table: silver[feed] for feed in self.feeds})
 
-    def _run(self, query: str, silver: Layer) -> DataFrame:
-        return silver[self.feeds[0]].sparkSession.sql(query, **{feed.table: silver[feed] for feed in self.feeds})
+    def stage(self, warehouse: Warehouse, staged: Mapping[VersionedTable, Folder]) -> Folder:
+        """Write the keyed rows for silver as it will be once the ``staged`` tables are committed."""
+        tables = {feed: warehouse.silver(feed) for feed in self.feeds}
+        silver = {feed: each.read_folder(staged[each]) if each in staged else each.read() for feed, each in tables.items()}
+        return self.keyed_table(warehouse).stage(self.keyed_rows(silver))
 
 
 DIM_CUSTOMERS = Dimension(
@@ -120,6 +132,7 @@ DIM_PRODUCTS = Dimension(
 )
 DIMENSIONS = (DIM_CUSTOMERS, DIM_PRODUCTS)
 FACT_SALES = "fact_sales"
+STORED_FACT = f"{FACT_SALES}_stored"
 
 
 def fact_rows(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -128,22 +141,27 @@ def fact_rows(lines: DataFrame, customers: DataFrame, products: DataFrame) -> Da
 
 
 def _publish(warehouse: Warehouse, view: str, query: str) -> str:
-    name = f"{warehouse.schema(GOLD)}.{view}"
+    """Create or replace a view. Replacing drops it for a moment, so one that is already right is left alone."""
+    name, catalog = f"{warehouse.schema(GOLD)}.{view}", warehouse.spark.catalog
     columns = ", ".join(f"{column} COMMENT {sql_string(note)}" for column, note in COLUMN_NOTES[view].items())
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) AS {query}")
+    stamp = f"Definition {sha256((columns + query).encode()).hexdigest()[:12]}"
+    if not catalog.tableExists(name) or catalog.getTable(name).description != stamp:
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT '{stamp}' AS {query}")
     return name
 
 
 def publish_dimension(warehouse: Warehouse, dimension: Dimension) -> str:
-    """Create or replace a dimension's view over silver, and return its full name."""
-    tables = {feed.table: warehouse.silver(feed).name for feed in dimension.feeds}
-    return _publish(warehouse, dimension.name, dimension.keyed_query(warehouse.spark).format(**tables))
+    """Create or replace a dimension's view, and return its full name. Silver refreshes keep it current from now on."""
+    keyed = dimension.keyed_table(warehouse)
+    if not keyed.version().number and any(warehouse.silver(feed).version().number for feed in dimension.feeds):
+        keyed.commit(dimension.stage(warehouse, {}))
+    return _publish(warehouse, dimension.name, f"SELECT * FROM {keyed.name}")
 
 
 def publish_views(warehouse: Warehouse) -> dict[str, str]:
     """Create or replace the three gold views over silver, and return their full names.
 
-    The views number the dimensions on every read, so keys may change when silver does.
+    The dimensions are numbered anew with every refresh, so keys may change when silver does.
     """
     customers, products = run_together(warehouse.spark, partial(publish_dimension, warehouse), DIMENSIONS)
     fact = FACT_ROWS.format(lines=warehouse.silver(SALES).name, customers=customers, products=products)
@@ -165,20 +183,22 @@ def published_sales(warehouse: Warehouse, attributes: Iterable[str]) -> DataFram
 def store_star(warehouse: Warehouse, silver: Layer) -> PartitionedTable:
     """Replace the three ``*_stored`` gold tables, and return the fact, which has a folder per ``ship_month``.
 
-    The fact takes its keys from the very files that become the dimensions, and nothing is swapped
-    in until all three are written.
+    The fact takes its keys from the very files that become the dimensions, and all three are committed together.
     """
-    rows = {}
-    for dimension in DIMENSIONS:
-        keyed = dimension.keyed_rows(silver)
-        rows[warehouse.table(VersionedTable, GOLD, f"{dimension.name}_stored", keyed.schema)] = keyed
-    staged = dict(zip(rows, run_together(warehouse.spark, lambda table: table.stage(rows[table]), rows)))
 
+    def stage(dimension: Dimension) -> tuple[VersionedTable, Folder]:
+        table = warehouse.table(VersionedTable, GOLD, f"{dimension.name}_stored", DIMENSION_SCHEMAS[dimension.name])
+        return table, table.stage(dimension.keyed_rows(silver))
+
+    staged = dict(run_together(warehouse.spark, stage, DIMENSIONS))
     customers, products = (table.read_folder(folder) for table, folder in staged.items())
     sales = fact_rows(silver[SALES], customers, products).withColumn("ship_month", month_label(F.col("shipping_date")))
-    fact = warehouse.table(PartitionedTable, GOLD, f"{FACT_SALES}_stored", sales.schema)
-    staged[fact] = fact.stage(sales.hint("rebalance", "ship_month"))
-
-    for table, folder in staged.items():
-        table.commit(folder)
+    fact = warehouse.table(PartitionedTable, GOLD, STORED_FACT, sales.schema)
+    commit_together({**staged, fact: fact.stage(sales.hint("rebalance", "ship_month"))})
     return fact
+
+
+def refresh_stored_star(warehouse: Warehouse) -> None:
+    """Bring the ``*_stored`` tables in line with silver, if the warehouse has them."""
+    if warehouse.has_table(GOLD, STORED_FACT):
+        store_star(warehouse, warehouse.read_silver())

@@ -38,3 +38,12 @@ COLUMN_NOTES = {
         "price": "Per unit, in whole currency units; worked out from the stated amount unless positive.",
     },
 }
+
+DIMENSION_SCHEMAS = {
+    "dim_customers": """
+        customer_key bigint, customer_id bigint, customer_number string, first_name string, last_name string,
+        country string, marital_status string, gender string, birthdate date, create_date date""",
+    "dim_products": """
+        product_key bigint, product_id bigint, product_number string, product_name string, category_id string,
+        category string, subcategory string, maintenance string, cost bigint, product_line string, start_date date""",
+}

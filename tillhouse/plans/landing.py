@@ -30,7 +30,7 @@ def numbered_lines(file: Folder) -> DataFrame:
     )
     last_line_no = F.sum(F.count("*")).over(Window.orderBy("block"))
     shifts = lines.groupBy("block").agg((last_line_no - F.max("place")).alias("shift"))
-    return lines.join(F.broadcast(shifts), "block").selectExpr("place + shift AS line_no", "line_text")
+    return lines.join(materialize(shifts), "block").selectExpr("place + shift AS line_no", "line_text")
 
 
 def receive_files(warehouse: Warehouse, source: Folder) -> Uploads:

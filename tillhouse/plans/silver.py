@@ -15,9 +15,11 @@ from tillhouse.functions.dates import int_to_date, is_impossible_date, null_if_a
 from tillhouse.functions.measures import repaired_amount, repaired_price
 from tillhouse.operators.history import first_per_key, with_end_dates
 from tillhouse.operators.ordering import nulls_last
-from tillhouse.plans.warehouse import Warehouse, silver_schema
+from tillhouse.plans.gold import DIMENSIONS, Dimension
+from tillhouse.plans.warehouse import SILVER, Warehouse, silver_schema
 from tillhouse.session import run_together
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.tables import VersionedTable, commit_together
 
 # What the source systems' codes stand for, by column.
 CODE_LABELS = {
@@ -163,16 +165,24 @@ def require_possible_dates(lines: DataFrame) -> None:
 
 
 def refresh_silver(warehouse: Warehouse, bronze: Layer, as_of: date | None = None, *, strict: bool = False) -> None:
-    """Replace the silver tables of the given feeds.
+    """Replace the silver tables of the given feeds, and the keyed rows of the published dimensions on top of them.
 
-    All tables are written before any is swapped in, so an error leaves all of silver as it was.
+    All are committed together, so an error or a crash leaves all of silver as it was.
     With ``strict``, an impossible sales date is such an error instead of becoming null.
     """
     if strict and SALES in bronze:
         require_possible_dates(bronze[SALES])
 
-    def stage(feed: Feed) -> Folder:
-        return warehouse.silver(feed).stage(clean_feed(feed, bronze[feed], as_of))
+    def stage_feed(feed: Feed) -> tuple[VersionedTable, Folder]:
+        return warehouse.silver(feed), warehouse.silver(feed).stage(clean_feed(feed, bronze[feed], as_of))
 
-    for feed, files in zip(bronze, run_together(warehouse.spark, stage, bronze)):
-        warehouse.silver(feed).commit(files)
+    def stage_for(dimension: Dimension | None) -> dict[VersionedTable, Folder]:
+        """The tables of one dimension, or else the order lines, for which no dimension need wait."""
+        feeds = [feed for feed in (dimension.feeds if dimension else [SALES]) if feed in bronze]
+        staged = dict(run_together(warehouse.spark, stage_feed, feeds))
+        if staged and dimension and warehouse.has_table(SILVER, dimension.keyed_name):
+            staged[dimension.keyed_table(warehouse)] = dimension.stage(warehouse, staged)
+        return staged
+
+    if bronze:
+        commit_together(reduce(or_, run_together(warehouse.spark, stage_for, [*DIMENSIONS, None])))

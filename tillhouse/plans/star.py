@@ -38,18 +38,14 @@ class Star:
 
     def fact_sales(self) -> DataFrame:
         """The fact, row for row."""
-
-        def key_map(dimension: Dimension) -> DataFrame:
-            return materialize(dimension.keyed_rows(self.silver).select(dimension.natural_key, dimension.key))
-
-        customers, products = run_together(self.spark, key_map, DIMENSIONS)
+        customers, products = run_together(self.spark, lambda dimension: dimension.keyed_rows(self.silver), DIMENSIONS)
         return fact_rows(self.silver[SALES], customers, products)
 
     def sales_with(self, *attributes: str, through: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
         """The order lines with their natural keys, dates and the named dimension columns.
 
-        A row stands for ``lines`` fact rows, whose amounts and quantities add up to ``revenue`` and
-        ``units``.
+        A row stands for ``lines`` fact rows of its ``quantity`` and ``price``, whose amounts and quantities
+        add up to ``revenue`` and ``units``.
 
         A report that groups by a natural key should leave that dimension out of ``through`` and join it
         after aggregating. Spark would otherwise reuse the join's partitions, and not split a hot key.
@@ -61,6 +57,8 @@ class Star:
             "sls_order_dt AS order_date",
             "sls_ship_dt AS shipping_date",
             "sls_due_dt AS due_date",
+            "sls_quantity AS quantity",
+            "sls_price AS price",
             "1L AS lines",
             "sls_sales AS revenue",
             "sls_quantity AS units",

@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tillhouse.feeds import FEEDS, PRODUCTS, SALES_DATES, Feed, Layer
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import AppendTable, PartitionedTable, StoredTable, VersionedTable, sql_string
 
@@ -22,7 +23,7 @@ GOLD = "gold"
 AUDIT = "audit"
 
 TABLE_FILE = "_table.json"
-TABLE_KINDS = {kind.__name__: kind for kind in (AppendTable, VersionedTable, PartitionedTable)}
+TABLE_KINDS = {kind.__name__: kind for kind in (AppendTable, VersionedTable, PartitionedTable, KeyedTable)}
 
 Table = TypeVar("Table", bound=StoredTable)
 Versioned = TypeVar("Versioned", bound=VersionedTable)
@@ -73,21 +74,26 @@ class Warehouse:
             raise ValueError(f"schema {name} belongs to another warehouse; choose a prefix")
         return name
 
-    def table(self, kind: type[Table], layer: str, name: str, schema: StructType | str) -> Table:
-        """Open a table, creating it empty if it is missing."""
+    def table(self, kind: type[Table], layer: str, name: str, schema: StructType | str, **options) -> Table:
+        """Open a table, creating it empty if it is missing. ``options`` are those of its ``kind``."""
         full_name = f"{self.schema(layer)}.{name}"
         with self._opening:
             if full_name not in self._tables:
                 columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-                table = kind(full_name, self.root / layer / name, columns)
+                table = kind(full_name, self.root / layer / name, columns, **options)
                 if not (table.folder / TABLE_FILE).exists():
-                    table.folder.write_text(TABLE_FILE, json.dumps({"kind": kind.__name__, "columns": columns.toDDL()}))
+                    described = {"kind": kind.__name__, "schema": columns.toDDL(), **options}
+                    table.folder.write_text(TABLE_FILE, json.dumps(described))
                 self._tables[full_name] = table
             return self._tables[full_name]
 
-    def table_starting_as(self, kind: type[Versioned], layer: str, name: str, rows: DataFrame) -> Versioned:
+    def has_table(self, layer: str, name: str) -> bool:
+        """Whether this or an earlier session has created the table."""
+        return (self.root / layer / name / TABLE_FILE).exists()
+
+    def table_starting_as(self, kind: type[Versioned], layer: str, name: str, rows: DataFrame, **options) -> Versioned:
         """Open a versioned table, filling it with ``rows`` if it was never written."""
-        table = self.table(kind, layer, name, rows.schema)
+        table = self.table(kind, layer, name, rows.schema, **options)
         if table.version().number == 0:
             table.replace(rows)
         return table
@@ -115,11 +121,11 @@ class Warehouse:
             self.bronze(feed)
             self.silver(feed)
 
-    def open_tables(self) -> None:
-        """Show every table stored under the root in this session's catalog."""
+    def open_tables(self) -> list[StoredTable]:
+        """Show every table stored under the root in this session's catalog, and return them."""
         for layer in (BRONZE, SILVER, GOLD, AUDIT):
             for name in (self.root / layer).children():
-                folder = self.root / layer / name
-                if (folder / TABLE_FILE).exists():
-                    described = json.loads(folder.read_text(TABLE_FILE))
-                    self.table(TABLE_KINDS[described["kind"]], layer, name, described["columns"])
+                if self.has_table(layer, name):
+                    described = json.loads((self.root / layer / name).read_text(TABLE_FILE))
+                    self.table(TABLE_KINDS[described.pop("kind")], layer, name, **described)
+        return list(self._tables.values())

@@ -13,7 +13,7 @@ from tillhouse.operators.ordering import medians
 from tillhouse.plans.silver import clean_sales, sales_measures
 from tillhouse.plans.warehouse import SILVER, Warehouse, silver_schema
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import VersionedTable
+from tillhouse.sources.tables import VersionedTable, commit_together
 
 
 def out_of_sequence() -> Column:
@@ -110,6 +110,5 @@ def quarantine_sales(warehouse: Warehouse, bronze: Layer) -> tuple[VersionedTabl
     accepted = warehouse.table(VersionedTable, SILVER, "accepted_sales", silver_schema(SALES))
     quarantined = warehouse.table(VersionedTable, SILVER, "quarantined_sales", judged.schema)
     staged = quarantined.stage(judged.withColumn("accepted", F.col("reasons") == ""), "accepted")
-    accepted.commit(staged / "accepted=true")
-    quarantined.commit(staged / "accepted=false")
+    commit_together({accepted: staged / "accepted=true", quarantined: staged / "accepted=false"})
     return accepted, quarantined

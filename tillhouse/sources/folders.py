@@ -53,6 +53,19 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for a folder that the caller made in this run."""
+        if not self._file_system.delete(self._path, True) and self.exists():
+            raise OSError(f"could not remove {self.uri}")
+
+    def remove_on_exit(self) -> None:
+        """Like :meth:`remove`, but when the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
     def rename(self, target: Folder) -> None:
         """Give the folder a new name that is not taken yet."""
         if target.exists():

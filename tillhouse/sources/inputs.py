@@ -11,12 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.feeds import FEEDS, Feed, Layer
+from tillhouse.feeds import FEEDS, SALES, Feed, Layer
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.tables import VERSION
 from tillhouse.sources.uploads import FILES_SCHEMA, LINES_SCHEMA, Uploads
 
 LANDING_FILES = "landing_files"
 LANDING_LINES = "landing_lines"
+NIGHTLY_SALES = "nightly_sales"
 
 # The day that jobs on a data folder take for today, so that repeating one gives the same rows.
 DEFAULT_AS_OF = date(2025, 1, 1)
@@ -28,7 +30,8 @@ MICRO_BATCH_BYTES = 1 << 40
 def _place(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where in ``data_dir`` a table lies."""
     in_warehouse = f"{'audit' if table in (LANDING_FILES, LANDING_LINES) else 'bronze'}/{table}"
-    return in_warehouse if (Folder(spark, data_dir) / in_warehouse).exists() else f"{table}.parquet"
+    versions = (Folder(spark, data_dir) / in_warehouse).children(f"{VERSION}=")
+    return f"{in_warehouse}/{VERSION}={max(map(int, versions))}" if versions else f"{table}.parquet"
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
@@ -46,6 +49,11 @@ def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS
     return {feed: read_feed(spark, data_dir, feed) for feed in feeds}
 
 
+def read_nightly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw order lines of one year as the nightly loads first brought them, before it was reloaded in full."""
+    return _read(spark, data_dir, NIGHTLY_SALES, SALES.schema)
+
+
 def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:
     """The CSV files that were uploaded after the raw tables were taken."""
     return Uploads(

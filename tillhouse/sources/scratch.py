@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -30,17 +32,34 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(_process_folder().name).as_uri()
 
 
+@cache
+def _application_folder(spark: SparkSession, shared: str) -> Folder:
+    """A new folder in the shared one, which goes away when the application ends."""
+    folder = (Folder(spark, shared) / f"tillhouse-{spark.sparkContext.applicationId}-{uuid4().hex}").create()
+    folder.remove_on_exit()
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A name in the shared folder that nothing has used before."""
-    application = Folder(spark, shared_folder(spark)) / f"tillhouse-{spark.sparkContext.applicationId}"
-    return application / uuid4().hex
+    """A name in the shared folder that nothing has used before. What is put there lasts as long as the application."""
+    return _application_folder(spark, shared_folder(spark)) / uuid4().hex
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch folder, by default a new one, and read them from there.
 
     This cuts the lineage like ``checkpoint()``, and also tells later joins the true size.
     """
-    folder = scratch_folder(rows.sparkSession)
+    folder = folder or scratch_folder(rows.sparkSession)
     rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A scratch folder that is removed after the block, for work that a long-lived application repeats."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        folder.remove()

@@ -2,20 +2,22 @@
 
 Spark's own overwrite empties a Parquet table before the new rows exist, and a retried append
 doubles rows. Here every write goes to a staging folder and joins the table with one rename. No
-file is changed or removed. A table needs atomic folder renames and one writer at a time.
+file is ever changed. A table needs atomic folder renames and one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.session import run_together
 from tillhouse.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -24,6 +26,9 @@ BATCH = "batch"
 VERSION = "version"
 VERSION_FILE = "_version.json"
 STAGING_SUFFIX = ".staging"
+COMMITS = "_commits"
+REWRITTEN = "rewritten"
+WITHDRAWN = "_withdrawn"
 
 
 def sql_string(text: str) -> str:
@@ -31,21 +36,53 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+@dataclass(frozen=True)
+class Version:
+    """What is recorded beside a version's files, and so appears in the same rename."""
+
+    number: int = 0
+    merged: list[str] = field(default_factory=list)
+    partitions: dict[str, int] = field(default_factory=dict)
+    marker: str | None = None
+    """If set, the version counts only once this marker exists; see :func:`commit_together`."""
+
+
 class StoredTable:
-    """An external catalog table called ``name`` with its files under ``folder``."""
+    """An external catalog table called ``name``, with a subfolder of ``folder`` for each version."""
+
+    READER_OPTIONS = ""
 
     def __init__(self, name: str, folder: Folder, schema: StructType) -> None:
         self.spark = folder.spark
         self.name = name
         self.folder = folder.create()
         self.schema = schema.toNullable()
+        self._markers = Folder(self.spark, folder.uri.rpartition("/")[0]) / COMMITS
+        self._staging = Folder(self.spark, f"{folder.uri}{STAGING_SUFFIX}")
+        self._written: list[Folder] = []
+        self._point_catalog_at(self.version())
+
+    def version(self) -> Version:
+        """The newest committed version; number 0 is the one that a table starts with, empty."""
+        for number in self._version_numbers():
+            version = Version(**json.loads(self._version_folder(number).read_text(VERSION_FILE)))
+            if version.marker is None or (self._markers / version.marker).exists():
+                return version
+        return Version()
+
+    def batches(self) -> list[str]:
+        """The names of the input batches that the table has taken in."""
+        return self.version().merged
+
+    def holds(self, batch: str) -> bool:
+        return batch in self.batches()
 
     def stage(self, rows: DataFrame, *split_by: str) -> Folder:
         """Write rows where no reader looks, in one subfolder per value of ``split_by``.
 
         Columns that start with an underscore are kept in the files, but are not part of the table.
         """
-        staged = Folder(self.spark, f"{self.folder.uri}{STAGING_SUFFIX}") / uuid4().hex
+        staged = self._staging / uuid4().hex
         lineage = [name for name in rows.columns if name.startswith("_")]
         columns = dict.fromkeys([*self.schema.names, *lineage, *split_by])
         rows.selectExpr(*columns).write.partitionBy(*split_by).parquet(staged.uri)
@@ -55,30 +92,62 @@ class StoredTable:
         """The rows in one of the table's folders, such as a staged one."""
         return self.spark.read.schema(self.schema).parquet(folder.uri)
 
+    def obsolete_folders(self) -> list[Folder]:
+        """The folders of the versions that the current one no longer needs, and of writes that were cut short."""
+        version = self.version()
+        needed = {version.number, *version.partitions.values()}
+        folders = [self._version_folder(n) for n in sorted({0, *self._version_numbers()} - needed)]
+        folders += [self._staging / name for name in self._staging.children()]
+        return [folder for folder in folders if set(folder.children()) - {VERSION_FILE, "_SUCCESS"}]
+
+    def release(self) -> None:
+        """Remove the obsolete files that this very object wrote. Readers of earlier versions then fail.
+
+        Files from other runs are never removed; they stay among the :meth:`obsolete_folders`.
+        """
+        obsolete = tuple(f"{folder.uri}/" for folder in self.obsolete_folders())
+        for folder in self._written:
+            if f"{folder.uri}/".startswith(obsolete):
+                folder.remove()
+
+    def _version_numbers(self) -> list[int]:
+        return sorted(set(map(int, self.folder.children(f"{VERSION}="))) - {0}, reverse=True)
+
+    def _next_number(self) -> int:
+        return max(self._version_numbers(), default=0) + 1
+
+    def _version_folder(self, number: int) -> Folder:
+        return self.folder / f"{VERSION}={number}"
+
     def _move_in(self, staged: Folder, target: Folder) -> None:
         """The one step that makes a write part of the table. A folder that got no rows is made first."""
         staged.create().rename(target)
         log.info("%s: committed %s", self.name, target.uri)
 
-    def _create(self, location: Folder, clause: str = "") -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
-            f"USING parquet {clause} LOCATION {sql_string(location.uri)}"
-        )
+    def _add_version(self, staged: Folder, version: Version) -> None:
+        staged.write_text(VERSION_FILE, json.dumps(asdict(version)))
+        self._move_in(staged, self._version_folder(version.number))
+
+    def _point_catalog_at(self, version: Version) -> None:
+        location = sql_string(self._version_folder(version.number).create().uri)
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
+        else:
+            columns = self.schema.toDDL()
+            self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {self.READER_OPTIONS} LOCATION {location}")
 
 
 class AppendTable(StoredTable):
     """A table that grows by named batches. A batch is in the table whole and once, or not at all."""
 
-    def __init__(self, name: str, folder: Folder, schema: StructType) -> None:
-        super().__init__(name, folder, schema)
-        self._create(folder, "OPTIONS (recursiveFileLookup 'true')")
+    READER_OPTIONS = "OPTIONS (recursiveFileLookup 'true')"
 
     def batches(self) -> list[str]:
-        return self.folder.children(f"{BATCH}=")
-
-    def holds(self, batch: str) -> bool:
-        return (self.folder / f"{BATCH}={batch}").exists()
+        """The names of all batches that were ever added, withdrawn ones too."""
+        version = self.version()
+        folder = self._version_folder(version.number)
+        names = {*version.merged, *folder.children(f"{BATCH}="), *(folder / WITHDRAWN).children()}
+        return sorted(names - {REWRITTEN})
 
     def append(self, batch: str, rows: DataFrame, *split_by: str) -> None:
         """Add ``rows`` under the name ``batch``; do nothing if that name was added before."""
@@ -94,49 +163,57 @@ class AppendTable(StoredTable):
 
     def commit(self, batch: str, staged: Folder) -> None:
         """Make staged files visible as ``batch``."""
-        self._move_in(staged, self.folder / f"{BATCH}={batch}")
+        target = self._current_folder() / f"{BATCH}={batch}"
+        self._move_in(staged, target)
+        self._written.append(target)
         self.spark.catalog.refreshTable(self.name)
 
     def read(self, **extra_types: str) -> DataFrame:
         """The rows as of now. Name ``batch``, a ``split_by`` or a lineage column with its type to get it too."""
-        schema = StructType(list(self.schema))
-        for name, data_type in extra_types.items():
+        folder, schema = self._current_folder(), StructType(list(self.schema))
+        for name, data_type in {**extra_types, f"_{BATCH}": "string"}.items():
             schema.add(name, data_type)
-        rows = self.spark.read.schema(schema).parquet(self.folder.uri).selectExpr(*schema.names)
+        # Rewritten rows share a folder, and carry the name of their batch in a column.
+        columns = (f"coalesce(_{BATCH}, {BATCH}) AS {BATCH}" if name == BATCH else name for name in schema.names[:-1])
+        rows = self.spark.read.schema(schema).parquet(folder.uri).selectExpr(*columns)
         # Told that there are no rows, Spark drops the joins with this table from a plan.
-        return rows if self.batches() else rows.limit(0)
+        return rows if folder.children(f"{BATCH}=") else rows.limit(0)
+
+    def size(self) -> int:
+        """The bytes that the current rows take up."""
+        folder = self._current_folder()
+        return sum((folder / f"{BATCH}={batch}").size() for batch in folder.children(f"{BATCH}="))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace all rows by ``rows``, which name their ``batch``. The table still knows every batch that it had."""
+        version, staged = Version(self._next_number(), self.batches()), self._staging / uuid4().hex
+        inner = f"{BATCH}={REWRITTEN}"
+        self.stage(rows.withColumnRenamed(BATCH, f"_{BATCH}")).rename(staged.create() / inner)
+        self._add_version(staged, version)
+        self._written.append(self._version_folder(version.number) / inner)
+        self._point_catalog_at(version)
 
+    def withdraw(self, batch: str) -> None:
+        """Take a batch's rows out. Its name stays taken, so it cannot be added again.
 
-@dataclass(frozen=True)
-class Version:
-    """What is recorded beside a version's files, and so appears in the same rename."""
+        A batch with files of its own is just put aside. Otherwise the table is rewritten without it.
+        """
+        folder = self._current_folder()
+        if (folder / f"{BATCH}={batch}").exists():
+            (folder / f"{BATCH}={batch}").rename((folder / WITHDRAWN).create() / batch)
+            self.spark.catalog.refreshTable(self.name)
+            return
+        rows = self.read(batch="string")
+        if batch in self.version().merged and not rows.where(F.col(BATCH) == batch).isEmpty():
+            self.rewrite(rows.where(F.col(BATCH) != batch))
 
-    number: int = 0
-    merged: list[str] = field(default_factory=list)
-    partitions: dict[str, int] = field(default_factory=dict)
+    def _current_folder(self) -> Folder:
+        return self._version_folder(self._next_number() - 1)
 
 
 class VersionedTable(StoredTable):
     """A table that is replaced as a whole. Readers see the newest complete version."""
 
-    def __init__(self, name: str, folder: Folder, schema: StructType) -> None:
-        super().__init__(name, folder, schema)
-        self._point_catalog_at(self.version())
-
-    def version(self) -> Version:
-        """The newest version; number 0 is the empty table that was never written."""
-        number = max(map(int, self.folder.children(f"{VERSION}=")), default=0)
-        if number == 0:
-            return Version()
-        return Version(**json.loads(self._version_folder(number).read_text(VERSION_FILE)))
-
-    def batches(self) -> list[str]:
-        """The names of the input batches that the current rows include."""
-        return self.version().merged
-
-    def holds(self, batch: str) -> bool:
-        return batch in self.batches()
-
     def read(self) -> DataFrame:
         """The rows as of now; later versions don't disturb the returned DataFrame."""
         number = self.version().number
@@ -149,23 +226,38 @@ class VersionedTable(StoredTable):
 
     def commit(self, staged: Folder, merging: Iterable[str] = ()) -> None:
         """Make staged files the table's next version."""
-        previous = self.version()
-        self._publish(staged, Version(previous.number + 1, [*previous.merged, *merging]))
+        self._publish(staged, self._next_version(staged, merging))
 
-    def _version_folder(self, number: int) -> Folder:
-        return self.folder / f"{VERSION}={number}"
+    def _next_version(self, staged: Folder, merging: Iterable[str] = ()) -> Version:
+        return Version(self._next_number(), [*self.batches(), *merging])
+
+    def _add_version(self, staged: Folder, version: Version) -> None:
+        super()._add_version(staged, version)
+        self._written.append(self._version_folder(version.number))
 
     def _publish(self, staged: Folder, version: Version) -> None:
-        staged.write_text(VERSION_FILE, json.dumps(asdict(version)))
-        self._move_in(staged, self._version_folder(version.number))
+        self._add_version(staged, version)
         self._point_catalog_at(version)
 
-    def _point_catalog_at(self, version: Version) -> None:
-        location = self._version_folder(version.number).create()
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(location.uri)}")
-        else:
-            self._create(location)
+
+def commit_together(staged: Mapping[VersionedTable, Folder]) -> None:
+    """Give several tables of one layer their next versions, all or none.
+
+    The versions are moved in one by one, but count only from the moment that their common marker is made.
+    """
+    first = next(iter(staged))
+    marker = uuid4().hex
+
+    def add(table: VersionedTable) -> Version:
+        version = replace(table._next_version(staged[table]), marker=marker)
+        table._add_version(staged[table], version)
+        return version
+
+    if any(table._markers != first._markers for table in staged):
+        raise ValueError("only tables of one layer can be committed together")
+    versions = dict(zip(staged, run_together(first.spark, add, staged), strict=True))
+    (first._markers / marker).create()
+    run_together(first.spark, lambda table: table._point_catalog_at(versions[table]), staged)
 
 
 class PartitionedTable(VersionedTable):
@@ -186,36 +278,37 @@ class PartitionedTable(VersionedTable):
             if partitions is None or label in partitions
         ]
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.uri)
-        return reader.parquet(*paths).selectExpr(*self.schema.names)
+        rows = reader.parquet(*paths).selectExpr(*self.schema.names)
+        return rows if paths else rows.limit(0)
 
     def stage(self, rows: DataFrame, *split_by: str) -> Folder:
         return super().stage(rows, *split_by, self.partition_column)
 
-    def commit(self, staged: Folder, merging: Iterable[str] = ()) -> None:
-        self._swap(self.version().partitions, staged, merging)
-
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, merging: Iterable[str] = ()) -> None:
         """Swap the named partitions for ``rows``, which may also open new partitions."""
-        self._swap(partitions, self.stage(rows), merging)
-
-    def _swap(self, partitions: Collection[str], staged: Folder, merging: Iterable[str]) -> None:
-        previous = self.version()
-        kept = {label: n for label, n in previous.partitions.items() if label not in partitions}
-        written = dict.fromkeys(staged.children(f"{self.partition_column}="), previous.number + 1)
-        if clashes := sorted(kept.keys() & written.keys()):
+        kept = {label: n for label, n in self.version().partitions.items() if label not in partitions}
+        staged = self.stage(rows)
+        version = self._next_version(staged, merging)
+        if clashes := sorted(kept.keys() & version.partitions.keys()):
             raise ValueError(f"rows for {self.name} fall in partitions that are kept: {clashes}")
-        merged = [*previous.merged, *merging]
-        self._publish(staged, Version(previous.number + 1, merged, kept | written))
+        self._publish(staged, replace(version, partitions=kept | version.partitions))
+
+    def _next_version(self, staged: Folder, merging: Iterable[str] = ()) -> Version:
+        version = super()._next_version(staged, merging)
+        return replace(version, partitions=dict.fromkeys(staged.children(f"{self.partition_column}="), version.number))
 
     def _partition_folder(self, label: str, number: int) -> Folder:
         return self._version_folder(number) / f"{self.partition_column}={label}"
 
+    def _query(self, labels: Collection[str]) -> str:
+        """What readers see of the ``{stored}`` rows in the partitions with these labels."""
+        return "SELECT * FROM {stored}"
+
     def _point_catalog_at(self, version: Version) -> None:
-        """Build the entry under another name first, so SQL never sees a mix of two versions."""
-        column, draft = self.partition_column, f"{self.name}_draft"
-        self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        """Register the version under a name of its own and switch a view to it, so SQL always finds one whole."""
+        column, entry = self.partition_column, f"{self.name}_v{version.number}"
         self.spark.sql(
-            f"CREATE TABLE {draft} ({self.schema.toDDL()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {entry} ({self.schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({column}) LOCATION {sql_string(self.folder.uri)}"
         )
         locations = " ".join(
@@ -224,6 +317,9 @@ class PartitionedTable(VersionedTable):
             for label, number in version.partitions.items()
         )
         if locations:
-            self.spark.sql(f"ALTER TABLE {draft} ADD {locations}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
+            self.spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {locations}")
+        # Unlike CREATE OR REPLACE, ALTER does not drop the view in between.
+        verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name} AS {self._query(version.partitions).format(stored=entry)}")
+        if version.number > 1:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}_v{version.number - 2}")

@@ -6,30 +6,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, Layer
-from tillhouse.operators.joins import look_up, stack, upsert, with_keys_of
+from tillhouse.operators.joins import stack
 from tillhouse.operators.repeating import repeat_rows
 from tillhouse.plans import silver
 from tillhouse.plans.gold import DIM_CUSTOMERS
+from tillhouse.plans.gold_columns import DIMENSION_SCHEMAS
 from tillhouse.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
-from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import AppendTable, VersionedTable
+from tillhouse.session import side_by_side
+from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.streaming.catch_up import catch_up
 
 ERP_FEEDS = (DEMOGRAPHICS, LOCATIONS)
+# What each micro-batch said about a customer number: cleaned ERP rows, and the CRM ids that use it.
+NUMBER_SCHEMA = "cid string, micro_batch string, feed string, cst_id bigint, bdate date, gen string, cntry string"
 
 
-def _upsert_into(table: VersionedTable, changes: DataFrame, key: str) -> None:
-    """Replace the stored rows of the changed keys, computing ``changes`` only once."""
-    if table.version().number == 0:
-        table.replace(changes)
-    else:
-        table.replace(upsert(table.read(), materialize(changes), [key]))
-
-
-def update_latest_customers(warehouse: Warehouse, record_stream: DataFrame) -> VersionedTable:
+def update_latest_customers(warehouse: Warehouse, record_stream: DataFrame) -> KeyedTable:
     """Keep ``current_customers`` at each id's newest record, cleaned, with a count of its records.
 
     The state holds the best raw record per id. Only the ids of a micro-batch reach the sink, with
@@ -42,48 +38,51 @@ def update_latest_customers(warehouse: Warehouse, record_stream: DataFrame) -> V
         .agg(F.min_by(F.struct(*CUSTOMERS.columns), rank).alias("record"), F.count("*").alias("records_seen"))
         .select("record.*", "records_seen")
     )
-    table = warehouse.table(VersionedTable, SILVER, "current_customers", newest.schema)
+    table = warehouse.table(KeyedTable, SILVER, "current_customers", newest.schema, keys=["cst_id"])
+    catch_up(warehouse, "latest", newest, lambda records, _: table.upsert(silver.tidy_customers(records)), mode="update")
+    return table
 
-    def store(records: DataFrame, _: str) -> None:
-        _upsert_into(table, silver.tidy_customers(records), "cst_id")
 
-    catch_up(warehouse, "latest", newest, store, mode="update")
-    return table
+def _by_number(new: Layer, batch: str, as_of: date | None) -> DataFrame:
+    """A micro-batch as rows of ``NUMBER_SCHEMA``."""
+    parts = silver.clean({feed: new[feed] for feed in ERP_FEEDS}, as_of)
+    parts[CUSTOMERS] = new[CUSTOMERS].select(F.col("cst_key").alias("cid"), "cst_id")
+    rows = stack(part.withColumn("feed", F.lit(feed.table)) for feed, part in parts.items())
+    return rows.dropna(subset="cid").withColumn("micro_batch", F.lit(batch))
 
 
-def _affected(records: DataFrame, new_records: DataFrame, new_erp: Layer) -> DataFrame:
-    """The current records whose id or customer number occurs in a micro-batch."""
-    ids = new_records.select(F.col("cst_id").alias("new_id")).distinct()
-    numbers = stack(rows.select(F.col("cid").alias("new_number")) for rows in new_erp.values()).distinct()
-    marked = look_up(look_up(records, ids, F.expr("cst_id = new_id")), numbers, F.expr("cst_key = new_number"))
-    return marked.where("new_id IS NOT NULL OR new_number IS NOT NULL").select(*records.columns)
+def _combined(latest: DataFrame, numbers: KeyedTable) -> DataFrame:
+    """The dimension's rows, without keys, for some customers' latest raw records."""
+    known = numbers.rows_of(latest.select(F.col("cst_key").alias("cid")))
+    erp = {feed: known.where(F.col("feed") == feed.table).select(*feed.columns) for feed in ERP_FEEDS}
+    counted = DIM_CUSTOMERS.counted_rows({CUSTOMERS: silver.tidy_customers(latest), **erp})
+    return repeat_rows(counted, "copies", ["customer_id"], "copy")
 
 
-def update_enriched_customers(warehouse: Warehouse, streams: Layer, as_of: date | None = None) -> VersionedTable:
+def update_enriched_customers(warehouse: Warehouse, streams: Layer, as_of: date | None = None) -> KeyedTable:
     """Keep ``enriched_customers`` current from streams of CRM, demographics and location rows.
 
     A stream-stream join cannot take back a row when a match or a newer record turns up. So each
-    micro-batch is first added to three stored tables, and the customers that it concerns are then
-    combined afresh from those.
+    micro-batch is first added to two stored tables, one by id and one by customer number. The customers
+    that it concerns are then looked up in those and combined afresh.
     """
-    records = warehouse.table(VersionedTable, BRONZE, "streamed_latest_records", CUSTOMERS.schema)
-    erp = {feed: warehouse.table(AppendTable, SILVER, f"streamed_{feed.table}", feed.schema) for feed in ERP_FEEDS}
-
-    def combine(latest: DataFrame) -> DataFrame:
-        erp_rows = {feed: table.read() for feed, table in erp.items()}
-        counted = DIM_CUSTOMERS.counted_rows({CUSTOMERS: silver.tidy_customers(latest), **erp_rows})
-        return repeat_rows(counted, "copies", ["customer_id"], "copy").drop("copies", "copy")
-
-    enriched = warehouse.table(VersionedTable, GOLD, "enriched_customers", combine(records.read()).schema)
+    spark = warehouse.spark
+    records = warehouse.table(KeyedTable, BRONZE, "streamed_latest_records", CUSTOMERS.schema, keys=["cst_id"])
+    numbers = warehouse.table(KeyedTable, SILVER, "streamed_by_number", NUMBER_SCHEMA, keys=["cid", "micro_batch"])
+    without_key = StructType.fromDDL(DIMENSION_SCHEMAS[DIM_CUSTOMERS.name])[1:]
+    enriched = warehouse.table(KeyedTable, GOLD, "enriched_customers", without_key, keys=["customer_id"])
 
     def store(arrivals: DataFrame, batch: str) -> None:
         new = {feed: arrivals.dropna(subset=feed.table).select(f"{feed.table}.*") for feed in streams}
-        new_records = new.pop(CUSTOMERS)
-        new_erp = silver.clean(new, as_of)
-        run_together(warehouse.spark, lambda feed: erp[feed].append(batch, new_erp[feed]), erp)
-        rivals = with_keys_of(records.read(), new_records, ["cst_id"])
-        _upsert_into(records, silver.latest_records(rivals.unionByName(new_records)), "cst_id")
-        _upsert_into(enriched, combine(_affected(records.read(), new_records, new_erp)), "customer_id")
+        side_by_side(
+            spark,
+            lambda: records.upsert(silver.latest_records(records.rows_of(new[CUSTOMERS]).unionByName(new[CUSTOMERS]))),
+            lambda: numbers.upsert(_by_number(new, batch, as_of)),
+        )
+        new_erp = _by_number(new, batch, as_of).where(F.col("feed") != CUSTOMERS.table)
+        affected = numbers.rows_of(new_erp).select("cst_id").union(new[CUSTOMERS].select("cst_id")).dropna()
+        with temporary_folder(spark) as folder:
+            enriched.upsert(_combined(materialize(records.rows_of(affected), folder), numbers))
 
     arrivals = stack(rows.select(F.struct("*").alias(feed.table)) for feed, rows in streams.items())
     catch_up(warehouse, "enrichment", arrivals, store)

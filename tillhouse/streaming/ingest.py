@@ -9,13 +9,16 @@ from tillhouse.feeds import FEEDS
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import stack
 from tillhouse.operators.profiles import null_cells
-from tillhouse.plans.bronze import REJECTED_SCHEMA
+from tillhouse.plans.bronze import REJECTED_SCHEMA, STREAM_NAME, require_one_way_in
 from tillhouse.plans.warehouse import AUDIT, Warehouse
 from tillhouse.session import run_together
+from tillhouse.sources.scratch import temporary_folder
 from tillhouse.sources.tables import AppendTable
 from tillhouse.sources.uploads import Uploads, malformed, read_csv_lines
 from tillhouse.streaming.catch_up import catch_up
 
+REJECTED = "rejected"
+
 
 def rejected_lines(warehouse: Warehouse) -> AppendTable:
     """The streamed lines that did not fit their feed's schema."""
@@ -26,24 +29,28 @@ def ingest_lines(warehouse: Warehouse, uploads: Uploads) -> None:
     """Append the new valid lines to their feeds' bronze tables and quarantine the others.
 
     Every upload counts as a new file, so this suits sources that never send a file twice. An upload
-    must be listed in ``uploads.files`` before its lines arrive in the stream ``uploads.lines``.
+    must be listed in ``uploads.files`` before its lines arrive in the stream ``uploads.lines``. A warehouse
+    that has loaded uploads as whole files is refused, as the stream would store them again.
     """
     bronze = {feed: warehouse.bronze(feed) for feed in FEEDS}
+    for table in bronze.values():
+        require_one_way_in(table, streamed=True)
     quarantine = rejected_lines(warehouse)
 
     def store(lines: DataFrame, batch: str) -> None:
-        checked = Uploads(uploads.files, lines).checked_lines().persist()
-        valid = checked.where("defect IS NULL")
-        rows = {quarantine: malformed(checked)}
-        for feed, table in bronze.items():
-            typed = read_csv_lines(valid.where(F.col("table_name") == feed.table), feed)
-            rows[table] = typed.withColumnRenamed("file_id", "_file_id")
-        try:
-            run_together(lines.sparkSession, lambda table: table.append(batch, rows[table]), rows)
-        finally:
-            checked.unpersist()
+        """Check the lines once and write them out by table, so that each table reads only its own."""
+        target = F.when(F.isnotnull("defect"), REJECTED).otherwise(F.col("table_name"))
+        checked = Uploads(uploads.files, lines).checked_lines().withColumn("target", target)
+        with temporary_folder(warehouse.spark) as folder:
+            checked.where("table_name IS NOT NULL").write.partitionBy("target").parquet(folder.uri)
+            split = warehouse.spark.read.schema(checked.schema).parquet(folder.uri)
+            rows = {quarantine: malformed(split.where(F.col("target") == REJECTED))}
+            for feed, table in bronze.items():
+                typed = read_csv_lines(split.where(F.col("target") == feed.table), feed)
+                rows[table] = typed.withColumnRenamed("file_id", "_file_id")
+            run_together(warehouse.spark, lambda table: table.append(batch, rows[table]), rows)
 
-    catch_up(warehouse, "ingest", uploads.lines, store)
+    catch_up(warehouse, STREAM_NAME, uploads.lines, store)
 
 
 def ingested_per_file(warehouse: Warehouse) -> DataFrame:

@@ -22,7 +22,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, warehouse: Warehous
     """Append newly arrived CSV lines of all feeds to bronze, and count the outcome per upload.
 
     Unlike the daily load, this sets a malformed line aside in ``audit.rejected_lines`` and loads the
-    rest of its file, and it takes every upload for new.
+    rest of its file, and it takes every upload for new. So one warehouse cannot use both.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     ingest.ingest_lines(warehouse, stream_uploads(spark, data_dir))
@@ -35,7 +35,8 @@ def stream_fact_sales(
     """Clean order lines as they arrive and append them to a fact table with their dimension keys.
 
     Returns ``gold.streamed_fact_sales``, which ends up with the rows of the fact view however the lines
-    were batched.
+    were batched. The dimensions are fixed by the first call, so that a key means the same in every row: a
+    customer or product that is added later gets a null key. ``fact_late_key_repair`` is the job for those.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     silver = read_silver(spark, data_dir, [*DIM_CUSTOMERS.feeds, *DIM_PRODUCTS.feeds], as_of)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import SALES, Layer
 from tillhouse.functions.dates import int_to_date, month_label
 from tillhouse.functions.measures import total
+from tillhouse.operators.joins import with_keys_of
 from tillhouse.plans.gold import DIMENSIONS, Dimension, fact_rows
+from tillhouse.plans.gold_columns import DIMENSION_SCHEMAS
 from tillhouse.plans.silver import clean_sales
 from tillhouse.plans.warehouse import BRONZE, GOLD, Warehouse
 from tillhouse.session import run_together
+from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import AppendTable, VersionedTable
 from tillhouse.streaming.catch_up import catch_up
 
@@ -24,8 +27,10 @@ def append_to_fact(warehouse: Warehouse, line_stream: DataFrame, silver: Layer)
     """
 
     def stored(dimension: Dimension) -> DataFrame:
-        name = f"streamed_{dimension.name}"
-        return warehouse.table_starting_as(VersionedTable, GOLD, name, dimension.keyed_rows(silver)).read()
+        table = warehouse.table(VersionedTable, GOLD, f"streamed_{dimension.name}", DIMENSION_SCHEMAS[dimension.name])
+        if not table.version().number:
+            table.replace(dimension.keyed_rows(silver))
+        return table.read()
 
     customers, products = run_together(warehouse.spark, stored, DIMENSIONS)
     keyed = fact_rows(clean_sales(line_stream), customers, products)
@@ -51,23 +56,38 @@ def update_daily_totals(warehouse: Warehouse, line_stream: DataFrame) -> Version
     return table
 
 
+def stored_suspects(table: AppendTable, lines: DataFrame) -> DataFrame:
+    """The stored lines that share their ``_hash`` with one of ``lines``.
+
+    Of the months that occur, only the hashes are read. Whole lines are read just from the files where
+    one of those matched, so a micro-batch of new lines reads none.
+    """
+    months = [row.month for row in lines.select("month").distinct().collect()]
+    stored = table.read(_hash="long", month="string")
+    file = F.col("_metadata.file_path")
+    hashes = stored.where(F.col("month").isin(months)).select("_hash", file.alias("file"))
+    files = [row.file for row in with_keys_of(hashes, lines, ["_hash"]).select("file").distinct().collect()]
+    return with_keys_of(stored.where(file.isin(files)), lines, ["_hash"])
+
+
 def append_first_occurrences(warehouse: Warehouse, line_stream: DataFrame) -> AppendTable:
     """Append to ``distinct_sales`` the raw lines that it does not hold yet.
 
     ``dropDuplicates`` would keep a second copy of every line ever seen in the state store, and send
-    all copies of a line to one task. Here the table is its own state, and only the order months
-    that occur in a micro-batch are read back.
+    all copies of a line to one task. Here the table is its own state. Hashes narrow it down, and
+    whole lines decide.
     """
     table = warehouse.table(AppendTable, BRONZE, "distinct_sales", SALES.schema)
 
     def store(lines: DataFrame, batch: str) -> None:
-        if table.batches():
-            months = [row.month for row in lines.select("month").distinct().collect()]
-            fresh = lines.subtract(table.read(month="string").where(F.col("month").isin(months)))
-        else:
-            fresh = lines.distinct()
-        table.append(batch, fresh.hint("rebalance", "month"), "month")
-
-    month = month_label(int_to_date("sls_order_dt"))
-    catch_up(warehouse, "distinct", line_stream.withColumn("month", month), store)
+        fresh = lines.distinct().withColumns(
+            {"_hash": F.xxhash64(*SALES.columns), "month": month_label(int_to_date("sls_order_dt"))}
+        )
+        with temporary_folder(warehouse.spark) as folder:
+            if table.batches():
+                fresh = materialize(fresh, folder)
+                fresh = fresh.subtract(stored_suspects(table, fresh))
+            table.append(batch, fresh.hint("rebalance", "month"), "month")
+
+    catch_up(warehouse, "distinct", line_stream, store)
     return table
