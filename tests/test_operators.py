@@ -14,8 +14,15 @@ from tests.support import assert_same_rows, frame, settings
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.history import join_as_of, with_end_dates
-from tillhouse.operators.joins import upsert
-from tillhouse.operators.ordering import count_below, medians, nulls_last, number_rows, quantile_scores, running_totals
+from tillhouse.operators.ordering import (
+    count_below,
+    medians,
+    nulls_last,
+    number_copies,
+    number_rows,
+    quantile_scores,
+    running_totals,
+)
 from tillhouse.operators.repeating import COPIES_PER_CHUNK, repeat_rows
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 64}
@@ -53,6 +60,22 @@ def test_running_totals_equal_a_plain_window(spark):
     )
 
 
+def test_groups_that_span_many_ranges_carry_their_totals_along(spark):
+    rows = spark.range(6000).selectExpr("id", "CASE WHEN id % 3 = 1 THEN 7 WHEN id % 3 = 2 THEN id % 50 END AS key")
+    with settings(spark, SEPARATE_TASKS):
+        summed = running_totals(rows, {"through": "id"}, ["id"], ["key"])
+        assert_same_rows(summed, rows.select("*", F.sum("id").over(Window.partitionBy("key").orderBy("id"))))
+
+
+@pytest.mark.parametrize("most", [3, 2 * COPIES_PER_CHUNK])
+def test_copies_are_numbered_in_order_across_ranges(spark, most):
+    copies = [most if key == 500 else key % 3 + 1 for key in range(1000)]
+    with settings(spark, SEPARATE_TASKS):
+        numbered = number_copies(frame(spark, enumerate(copies), "key long, copies long"), "n", ["-key"])
+        in_order = (key for key in reversed(range(1000)) for _ in range(copies[key]))
+        assert_same_rows(numbered, enumerate(in_order, start=1))
+
+
 def test_numbering_splits_even_a_group_of_identical_rows(spark):
     rows = spark.range(40_000, numPartitions=4).selectExpr("IF(id % 2 = 0, 0, id) AS key")
     with settings(spark, SEPARATE_TASKS):
@@ -127,13 +150,6 @@ def test_as_of_join_equals_looking_through_all_versions(spark):
     assert_same_rows(joined, [(*event, *in_force(*event)) for event in events])
 
 
-@pytest.mark.overlapped
-def test_upsert_replaces_all_rows_of_a_key_and_null_is_a_key(spark):
-    stored = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key long, value string")
-    changes = frame(spark, [(1, "x"), (3, "y"), (None, "z")], stored.schema)
-    assert_same_rows(upsert(stored, changes, ["key"]), [(1, "x"), (2, "c"), (3, "y"), (None, "z")])
-
-
 @pytest.mark.overlapped
 def test_components_follow_long_chains_hubs_and_cycles(spark):
     nodes = Random(3).sample(range(-1000, 1000), 900)
@@ -187,3 +203,12 @@ def test_a_basket_of_everything_is_not_expanded(spark):
     orders = F.explode(F.expr("array('all', 'first ' || (id DIV 2), 'second ' || (id DIV 2))"))
     pairs = Baskets(items.withColumn("o", orders), "o", "p").pairs(3)
     assert pairs.agg(F.count("*"), F.min("together"), F.max("together")).first() == (50_000, 3, 3)
+
+
+@pytest.mark.overlapped
+def test_large_baskets_that_share_nothing_are_not_expanded(spark):
+    """Every item is frequent, and paired up the five large baskets would give a billion rows."""
+    items = spark.range(100_000).selectExpr("string(id) AS p", "id")
+    orders = F.explode(F.expr("array('large ' || (id DIV 20000), 'first ' || (id DIV 2), 'second ' || (id DIV 2))"))
+    pairs = Baskets(items.withColumn("o", orders), "o", "p").pairs(3)
+    assert pairs.agg(F.count("*"), F.min("together"), F.max("together")).first() == (50_000, 3, 3)

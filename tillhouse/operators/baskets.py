@@ -3,7 +3,8 @@
 Three things keep a huge basket from swamping the work:
 
 * It is held in *tiles* of a few hundred items, which different tasks pair up.
-* Its items that are too rare to qualify are removed before any pairing.
+* Only items that lie in enough *large* baskets are paired. Any other pair needs an ordinary basket
+  to qualify, so it is found there, and the few large baskets of its rarer item are asked for the other.
 * The very largest baskets are never expanded at all. A set that must be in ``n`` baskets is still
   found without ``n - 1`` of them, and these are then merely asked whether they contain it.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, stack
 from tillhouse.sources.scratch import materialize
 
 TILE_SIZE = 256
@@ -58,13 +59,11 @@ class Baskets:
         aside = self._largest(min_count - 1)
         found = _pairs_within(self._tiles.where("tile IS NULL"))
         if self._large_count > len(aside):
-            split = (
-                _tile_members(self._tiles.where(F.isnotnull("tile") & ~F.col("basket").isin(aside)))
-                .join(self.supports.where(F.col("support") >= min_count), "item", "left_semi")
-                .groupBy("basket", "tile")
-                .agg(F.collect_list("item").alias("items"))
-            )
-            found = found.union(_pairs_within(split)).union(_pairs_across(split))
+            large = _tile_members(self._tiles.where("tile IS NOT NULL"))
+            often_large = large.groupBy("item").agg((F.count("*") >= min_count).alias("often_large"))
+            members = materialize(look_up(large.where(~F.col("basket").isin(aside)), often_large, "item"))
+            split = members.where("often_large").groupBy("basket", "tile").agg(F.collect_list("item").alias("items"))
+            found = stack([found, _pairs_within(split), _pairs_across(split), _pairs_probed(found, members)])
         counts = found.groupBy("a", "b").agg(F.count("*").alias("together"))
         return self._completed(counts.select(F.array("a", "b").alias("items"), "together"), aside, min_count)
 
@@ -149,3 +148,14 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
         .select("one", F.explode("others").alias("other"))
         .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
     )
+
+
+def _pairs_probed(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Each candidate pair once per large basket that holds it, unless both its items are ``often_large``."""
+    either_way = candidates.distinct().selectExpr("a", "b", "stack(2, a, b, b, a) AS (rare, item)")
+    return (
+        either_way.join(members.where("NOT often_large").select("basket", F.col("item").alias("rare")), "rare")
+        .join(members, ["basket", "item"])
+        .where("often_large OR rare = a")
+        .select("a", "b")
+    )
