@@ -6,6 +6,8 @@ brings no more rows to a window than the calendar has.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +48,7 @@ def behavior(star: Star) -> DataFrame:
     orders = sales.groupBy("customer_id").agg(F.count_distinct("order_number").alias("order_count"))
     customers = DIM_CUSTOMERS.keyed_rows(star.silver).select("customer_key", "customer_id", "country")
     return (
-        customers.join(orders, "customer_id", "left")
-        .join(bought, "customer_id", "left")
+        look_up(customers, orders.join(bought, "customer_id"), "customer_id")
         .select(*customers.columns, "order_count", *bought.drop("customer_id").columns)
         .fillna(0)
     )
@@ -71,14 +72,18 @@ def by_demographics(star: Star) -> DataFrame:
 def record_history(records: DataFrame) -> DataFrame:
     """Each customer's cleaned states over time, from the raw CRM records: one per id and day of change.
 
-    A state lasts until the day before the next. An undated record comes last and ends no other.
+    A state lasts until the day before the next. An undated record, marked ``is_undated``, counts as the
+    newest, as it does in silver. It is taken to start on the day after the last dated one.
     """
-    by_day = Window.partitionBy("cst_id").orderBy(F.asc_nulls_last("valid_from"))
+    by_day = Window.partitionBy("cst_id").orderBy(F.asc_nulls_last("cst_create_date"))
+    previous = F.lag("cst_create_date").over(by_day)
+    day_after = F.date_add(previous, (previous < date.max).cast("int"))
     return (
         tidy_customers(newest_record_per(records.where("cst_id IS NOT NULL"), "cst_id", "cst_create_date"))
-        .withColumnRenamed("cst_create_date", "valid_from")
+        .withColumn("valid_from", F.coalesce("cst_create_date", day_after))
         .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_day), 1))
-        .withColumn("is_current", F.lead("cst_id").over(by_day).isNull())
+        .withColumns({"is_current": F.isnull("valid_to"), "is_undated": F.isnull("cst_create_date")})
+        .drop("cst_create_date")
     )
 
 

@@ -58,8 +58,8 @@ def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each category's change in yearly revenue by price, volume, and new and dropped products.
 
-    One row per category and year that follows a year with sales. The four effects add up exactly to
-    ``revenue`` less ``prior_revenue``.
+    One row per category and year in which it sold, or had sold the year before. ``revenue`` is the fact's,
+    returns and unknown products included, and the five effects add up exactly to its change.
     """
     return sales.revenue_bridge(read_star(spark, data_dir))
 
@@ -67,10 +67,9 @@ def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, day by day, how many lines were ordered but not yet shipped, and what they were worth.
 
-    One row per day on which a line was ordered or shipped. Lines that lack either date, or ship before
-    they were ordered, are left out.
+    One row per day, and one for lines without an order date. A line without a usable ship date stays open.
     """
-    return sales.order_backlog(read_lines(spark, data_dir))
+    return sales.order_backlog(read_feed(spark, data_dir, SALES))
 
 
 def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +211,6 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the states that each customer's CRM record went through, with the days they held.
 
     One row per id and day on which a record was made, cleaned as in silver, which keeps only the row
-    marked ``is_current``. It answers what was known of a customer on a past day.
+    marked ``is_current``. That is the one row of an id without an end, so a past day has one answer.
     """
     return customers.record_history(read_feed(spark, data_dir, CUSTOMERS))

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import or_unknown
-from tillhouse.functions.dates import month_label
+from tillhouse.functions.dates import int_to_date, month_label
 from tillhouse.functions.measures import total
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import look_up, stack
 from tillhouse.operators.profiles import distinct_sketch
 from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
+from tillhouse.plans.silver import clean_sales
 from tillhouse.plans.star import MEASURES, Star
 from tillhouse.sources.scratch import materialize
 
@@ -72,11 +73,13 @@ def cube(star: Star) -> DataFrame:
     ``rolled_up`` tells a subtotal from an unknown value: it adds 4 where years are summed over,
     2 for countries and 1 for categories.
 
-    A plain cube with a distinct count would shuffle every line eight times. Only the totals per cell
-    and the few patterns that orders form are expanded here, and a pattern counts once per subtotal.
+    A plain cube with a distinct count would shuffle every line eight times. Here the lines are joined
+    and summed once, per order and cell. Only the totals per cell and the few patterns that orders form are
+    expanded, and a pattern counts once per subtotal.
     """
-    sales = star.sales_with("country", "category").withColumn("order_year", F.year("order_date"))
     sums = [F.sum(measure).alias(measure) for measure in MEASURES]
+    lines = star.sales_with("country", "category").withColumn("order_year", F.year("order_date"))
+    sales = materialize(lines.groupBy("order_number", *CUBE_AXES).agg(*sums))
     subtotals = [["pattern", *axes] for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size)]
     return (
         stack([sales.groupBy(*CUBE_AXES).agg(*sums), _order_patterns(sales)])
@@ -112,64 +115,95 @@ def category_year_over_year(star: Star) -> DataFrame:
 
 
 def revenue_bridge(star: Star) -> DataFrame:
-    """Split each category's change in revenue from one year to the next into four effects that add up to it.
+    """Split each category's change in revenue from one year to the next into five effects that add up to it.
 
-    Only proper sales of known products count: a return or a line without an amount has no unit price.
+    Four compare each product's proper sales. Returns and other lines without a unit price make the
+    fifth. A category counts with 0 in a year in which only others sold.
     """
+    priced = F.expr("revenue > 0 AND units > 0")
+    figures = {"revenue": F.col("revenue"), "priced": F.when(priced, F.col("revenue")), "units": F.when(priced, F.col("units"))}
     sold = (
         star.sales_with(through=[DIM_CUSTOMERS])
-        .where("order_date IS NOT NULL AND revenue > 0 AND units > 0")
+        .dropna(subset="order_date")
         .groupBy("product_number", F.year("order_date").alias("order_year"))
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
-    )
-    listings = (
-        DIM_PRODUCTS.counted_rows(star.silver)
-        .groupBy("product_number", or_unknown("category").alias("category"))
-        .agg(F.sum("copies").alias("copies"))
-    )
-    yearly = materialize(
-        sold.join(listings, "product_number").selectExpr(
-            "category", "product_number", "order_year", "revenue * copies AS revenue", "units * copies AS units"
-        )
-    )
-    year_before = yearly.selectExpr(
-        "category", "product_number", "order_year + 1 AS order_year", "revenue AS prior_revenue", "units AS prior_units"
+        .agg(*(F.sum(value).alias(name) for name, value in figures.items()))
     )
+    listings = DIM_PRODUCTS.counted_rows(star.silver).groupBy("product_number", "category").agg(F.sum("copies").alias("n"))
+
+    def of_year(name: str, back: int) -> Column:
+        return F.sum(F.when(F.col("back") == back, F.col(name) * F.coalesce("n", F.lit(1))))
+
     return (
-        yearly.join(year_before, ["category", "product_number", "order_year"], "full")
-        .withColumn("at_prior_price", F.expr("cast(units AS DECIMAL(19, 0)) * prior_revenue DIV prior_units"))
+        look_up(sold, listings, "product_number")
+        .withColumn("back", F.explode(F.lit([0, 1])))
+        .groupBy(or_unknown("category").alias("category"), "product_number", F.expr("order_year + back AS order_year"))
+        .agg(
+            F.min("back").alias("back"),
+            *(of_year(name, 0).alias(name) for name in figures),
+            *(of_year(name, 1).alias(f"prior_{name}") for name in figures),
+        )
+        .withColumn("at_prior_price", F.expr("cast(units AS DECIMAL(19, 0)) * prior_priced DIV prior_units"))
         .groupBy("category", "order_year")
         .agg(
-            F.sum("prior_revenue").alias("prior_revenue"),
-            F.sum("revenue").alias("revenue"),
-            total(F.expr("revenue - at_prior_price")).alias("price_effect"),
-            total(F.expr("at_prior_price - prior_revenue")).alias("volume_effect"),
-            total(F.when(F.isnull("prior_revenue"), F.col("revenue"))).alias("new_products"),
-            total(F.when(F.isnull("revenue"), -F.col("prior_revenue"))).alias("dropped_products"),
+            total("prior_revenue").alias("prior_revenue"),
+            total("revenue").alias("revenue"),
+            total(F.expr("priced - at_prior_price")).alias("price_effect"),
+            total(F.expr("at_prior_price - prior_priced")).alias("volume_effect"),
+            total(F.when(F.isnull("prior_priced"), F.col("priced"))).alias("new_products"),
+            total(F.when(F.isnull("priced"), -F.col("prior_priced"))).alias("dropped_products"),
+            (total("revenue") - total("priced") - total("prior_revenue") + total("prior_priced")).alias("returns_effect"),
+            F.min("back").alias("back"),
         )
-        .dropna(subset=["prior_revenue", "revenue"])
+        .withColumn("back", F.min("back").over(Window.partitionBy("order_year")))
+        .where("back = 0")
+        .drop("back")
     )
 
 
-def order_backlog(lines: DataFrame) -> DataFrame:
-    """For each day with an order or a shipment, the silver lines that still wait to be shipped at its end.
+def order_backlog(lines: DataFrame, longest_pause: int = 366) -> DataFrame:
+    """For each day, the raw order lines that still wait to be shipped at its end.
 
     A line adds to the backlog on one day and takes from it on another, however long it waits in between.
+    Without a ship date it stays open; ``unreadable_lines`` are the open ones whose ship date is garbled
+    rather than missing. A line that ships before it was ordered never waits. Lines without an order
+    date are summed up in a row without a day.
+
+    Quiet days get a row too, unless nothing moves for over ``longest_pause`` days, as before a mistyped year.
     """
+    garbled = (F.col("sls_ship_dt") != 0) & int_to_date("sls_ship_dt").isNull()
     waits = (
-        lines.groupBy("sls_order_dt", "sls_ship_dt")
-        .agg(F.count("*").alias("lines"), total("sls_sales").alias("amount"))
-        .where("sls_order_dt <= sls_ship_dt")
+        clean_sales(lines.withColumn("garbled", garbled))
+        .groupBy(F.col("sls_order_dt").alias("ordered_on"), F.col("sls_ship_dt").alias("shipped_on"))
+        .agg(F.count("*").alias("lines"), total("sls_sales").alias("amount"), F.count_if("garbled").alias("garbled"))
     )
     moves = waits.selectExpr(
-        "stack(2, sls_order_dt, lines, 0L, amount, sls_ship_dt, 0L, lines, -amount) AS (day, ordered, shipped, change)"
-    )
-    so_far = Window.orderBy("day")
-    return moves.groupBy("day").agg(
-        F.sum("ordered").alias("lines_ordered"),
-        F.sum("shipped").alias("lines_shipped"),
-        F.sum(F.sum("ordered") - F.sum("shipped")).over(so_far).alias("open_lines"),
-        F.sum(F.sum("change")).over(so_far).alias("open_amount"),
+        "shipped_on",
+        """stack(2, ordered_on, lines, 0L, amount, garbled,
+                    IF(shipped_on > ordered_on, shipped_on, ordered_on), 0L, lines, -amount, 0L)
+           AS (day, ordered, shipped, change, garbled)""",
+    ).where("ordered > 0 OR shipped_on IS NOT NULL")
+    figures = ("ordered", "shipped", "change", "garbled")
+    by_day = Window.partitionBy(F.isnull("day")).orderBy("day")
+    pause = F.datediff(F.lead("day").over(by_day), "day")
+    return (
+        moves.groupBy("day")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .select(
+            "*",
+            F.sum(F.col("ordered") - F.col("shipped")).over(by_day).alias("open_lines"),
+            F.sum("change").over(by_day).alias("open_amount"),
+            F.sum("garbled").over(by_day).alias("unreadable_lines"),
+            F.when(pause <= longest_pause, pause - 1).otherwise(0).alias("quiet_days"),
+        )
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_days")))
+        .selectExpr(
+            "date_add(day, later) AS day",
+            "IF(later = 0, ordered, 0) AS lines_ordered",
+            "IF(later = 0, shipped, 0) AS lines_shipped",
+            "open_lines",
+            "open_amount",
+            "unreadable_lines",
+        )
     )
 
 
