@@ -57,6 +57,9 @@ def test_a_bad_file_fails_the_command_until_it_is_corrected(spark, tmp_path, cap
     assert "field_count in erp_loc_a101, first at line 2" in capsys.readouterr().out
     (source / LOCATIONS.path).write_text("cid,cntry\nK-7,DE\n")
     assert main(load) == 0
+    capsys.readouterr()
+    main(["obsolete", *load[3:]])
+    assert f"silver/{LOCATIONS.table}/version=1\n" in capsys.readouterr().out
 
 
 def test_waiting_files_are_listed(spark, tmp_path, capsys):
@@ -78,11 +81,20 @@ def test_a_job_is_described_with_its_parameters(capsys):
     assert "One row per" in shown and "--set gap_days=90" in shown
 
 
+@pytest.mark.overlapped
+def test_a_parameter_can_be_a_list(spark, awkward, tmp_path):
+    output = str(tmp_path / "versions")
+    main(["run", "dq_preview_product_rules", "--data", awkward, "--set", "product_keys=AA-BB,CC-DD-X1", "--output", output])
+    assert {row.prd_id for row in spark.read.parquet(output).collect()} == {3, 6}
+
+
 @pytest.mark.parametrize(
     "options, complaint",
     [
         (["sales_cube", "--set", "top=3"], "no parameter top"),
         (["sales_shipped_since", "--set", "since=soon"], "bad value for since"),
+        (["warehouse_trace_keys", "--set", "customer_ids=1,two"], "bad value for customer_ids"),
+        (["bronze_load_all", "--set", "now=noon"], "bad value for now"),
         (["sales_cube", "--warehouse", "anywhere"], "stores no tables"),
         (["bronze_sales", "--warehouse", "data"], "must differ"),
     ],

@@ -47,6 +47,24 @@ def test_the_gold_views_never_gather_a_table_in_one_task(spark, warehouse):
     assert "SinglePartition" not in physical_plan(spark.table(gold.publish_views(warehouse)[gold.FACT_SALES]))
 
 
+def test_reading_the_views_shuffles_nothing_while_the_dimensions_are_small(spark, sample):
+    assert not re.search("Exchange (hash|range)partitioning", physical_plan(JOBS["warehouse_end_to_end"](spark, sample)))
+
+
+def test_the_cube_joins_the_order_lines_before_its_two_branches_part(spark, awkward):
+    assert "Join" not in physical_plan(JOBS["sales_cube"](spark, awkward))
+
+
+def test_chosen_keys_reach_the_scan(spark, awkward):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        products = JOBS["dq_preview_product_rules"](spark, awkward, product_keys=["AA-BB-X2", "AA-BB"])
+        traced = JOBS["warehouse_trace_keys"](spark, awkward, customer_ids=[1, 2], product_numbers=[])
+        assert re.search(r"PushedFilters: \[In\(prd_key", physical_plan(products))
+        assert re.search(r"PushedFilters: \[In\(sls_cust_id", physical_plan(traced))
+    assert products.count() == 3
+    assert {row.cst_id for row in JOBS["dq_inspect_suspect_customers"](spark, awkward, [1, 2, 4]).collect()} == {1, 2}
+
+
 def lines_with_possible_dates(spark, data_dir):
     return silver.clean_sales(read_feed(spark, data_dir, SALES).where(~silver.has_impossible_date()))
 

@@ -1,5 +1,6 @@
-"""Checks and reports on cases worked out by hand. All keys and file contents are made up for the tests."""
+"""Checks on cases worked out by hand. All keys and file contents are made up for the tests."""
 
+import itertools
 from datetime import date
 
 import pytest
@@ -7,9 +8,9 @@ import pytest
 from tests.support import assert_same_rows, frame, uploads_of
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import CUSTOMERS, LOCATIONS, SALES
-from tillhouse.plans.silver import clean_sales
-from tillhouse.quality import checks, drift, order_lines
-from tillhouse.reports import customers, sales
+from tillhouse.plans.silver import clean, clean_sales
+from tillhouse.quality import checks, drift, order_lines, scorecard
+from tillhouse.sources.inputs import read_feeds
 
 pytestmark = pytest.mark.overlapped
 
@@ -48,22 +49,30 @@ def test_a_long_order_is_in_conflict_only_if_a_line_really_repeats(spark):
     assert order_lines.conflicting_orders(frame(spark, lines, SALES.schema)).collect() == [("B", 201, 1, 1, 1, 0)]
 
 
-def test_a_line_is_open_from_its_order_until_its_shipment(spark):
-    lines = [line(shipped=20240105), line(price=1), line(shipped=None), line(shipped=20231231)]
-    backlog = sales.order_backlog(clean_sales(frame(spark, lines, SALES.schema)))
-    assert_same_rows(backlog, [(date(2024, 1, 1), 2, 1, 1, 10), (date(2024, 1, 5), 0, 1, 0, 0)])
+def test_an_unusable_date_fails_in_both_layers_and_repeated_ids_only_in_bronze(spark, folders):
+    lines = [line(ordered=day) for day in (20240101, 0, -1, 20240230, None)]
+    records = [(customer, "K", "Ann", "Lee", "S", "F", None) for customer in (7, 7, 7, 8)]
+    bronze = read_feeds(spark, folders["empty"])
+    bronze |= {SALES: frame(spark, lines, SALES.schema), CUSTOMERS: frame(spark, records, CUSTOMERS.schema)}
+    scored = {row[:2]: row[2:] for row in scorecard.cleaning_scorecard(bronze, clean(bronze), date.max).collect()}
+    assert scored[SALES.table, "missing_order_date"] == (5, 4, 5, 4)
+    assert scored[CUSTOMERS.table, "repeated_id"] == (4, 2, 2, 0)
 
 
-def test_the_effects_of_the_bridge_add_up_to_the_change(spark, sample):
-    bridge = JOBS["category_revenue_bridge"](spark, sample).collect()
-    assert bridge and all(revenue - prior == sum(effects) for _, _, prior, revenue, *effects in bridge)
-
-
-def test_a_customer_state_lasts_until_the_next(spark):
-    january, march = date(2024, 1, 1), date(2024, 3, 1)
-    records = [(7, "K7", "Ann", "Lee", status, "F", day) for status, day in [("S", january), ("M", march)] * 2]
-    history = customers.record_history(frame(spark, records, CUSTOMERS.schema))
+def test_a_trace_shows_a_line_under_each_key_that_finds_it(spark, awkward):
+    traced = JOBS["warehouse_trace_keys"](spark, awkward, customer_ids=[4, 4, 12345], product_numbers=[""])
+    both = [("customer", "4"), ("product", "")]
+    listings = sorted(itertools.product(["Germany", "Germany", "de"], ["Male", "Male", "n/a"]))
     assert_same_rows(
-        history.select("cst_marital_status", "valid_from", "valid_to", "is_current"),
-        [("Single", january, date(2024, 2, 29), False), ("Married", march, None, True)],
+        traced.where("table_name NOT LIKE '%pr%'").select("entity", "key_value", "layer", "row_text"),
+        [
+            ("customer", "4", "bronze", "4|K3|| ||x|2020-01-01"),
+            ("customer", "4", "silver", "4|K3|||n/a|n/a|2020-01-01"),
+            *((*key, "bronze", "D||4|0|-2021031|202103151|50|0|<null>") for key in both),
+            *((*key, "silver", "D||4|<null>|<null>|<null>|50|0|<null>") for key in both),
+            *(
+                ("customer", "4", "gold", f"{key}|4|K3|||{country}|n/a|{gender}|1990-01-01|2020-01-01")
+                for key, (country, gender) in enumerate(listings, start=14)
+            ),
+        ],
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -13,8 +14,8 @@ from tillhouse.operators.joins import labelled, stack
 from tillhouse.plans import silver
 from tillhouse.plans.on_demand import read_lines, read_silver
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.quality import checks, drift, integration, order_lines, previews, scorecard
-from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed, read_feeds, read_uploads
+from tillhouse.quality import checks, drift, integration, order_lines, previews, reloads, scorecard, tracing
+from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed, read_feeds, read_nightly_sales, read_uploads
 
 
 def dq_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +30,13 @@ def dq_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dq_inspect_suspect_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_inspect_suspect_customers(spark: SparkSession, data_dir: str, customer_ids: Sequence[int] = ()) -> DataFrame:
     """Show all raw records of null or repeated customer ids, ranked as cleaning ranks them.
 
     ``flag_last`` counts an id's records from the newest, so 1 marks the one that silver keeps.
+    Name ``customer_ids`` to inspect just those.
     """
-    return previews.suspect_customer_records(read_feed(spark, data_dir, CUSTOMERS))
+    return previews.suspect_customer_records(previews.only(read_feed(spark, data_dir, CUSTOMERS), "cst_id", customer_ids))
 
 
 def dq_preview_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +99,13 @@ def dq_inverted_product_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, PRODUCTS).where("prd_end_dt < prd_start_dt")
 
 
-def dq_preview_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_preview_product_rules(spark: SparkSession, data_dir: str, product_keys: Sequence[str] = ()) -> DataFrame:
     """Dry run of the product key split and end-date rebuild, with old and new values side by side.
 
     One row per raw version; ``end_changed`` marks those whose end date cleaning would move. Nothing is
-    stored.
+    stored. Name raw ``product_keys`` to preview just those.
     """
-    return previews.product_rules(read_feed(spark, data_dir, PRODUCTS))
+    return previews.product_rules(previews.only(read_feed(spark, data_dir, PRODUCTS), "prd_key", product_keys))
 
 
 def dq_preview_erp_rules(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -119,6 +121,40 @@ def dq_preview_erp_rules(spark: SparkSession, data_dir: str, as_of: date = DEFAU
     )
 
 
+def dq_preview_erp_rows(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Dry run of the ERP customer rules row by row, showing whose values they change.
+
+    One row per demographics or location row, changed or not, with each value raw and cleaned.
+    ``customer_count`` is how many CRM customers have the cleaned id as their number, and ``customer_id``
+    the lowest of them. Nothing is stored.
+    """
+    return previews.erp_rows(read_feeds(spark, data_dir, [CUSTOMERS, DEMOGRAPHICS, LOCATIONS]), as_of)
+
+
+def warehouse_trace_keys(
+    spark: SparkSession,
+    data_dir: str,
+    customer_ids: Sequence[int] = (40025, 40223, 39999),
+    product_numbers: Sequence[str] = ("HM-Q1018-17", "LB-Z1026"),
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Show all records and order lines of chosen customers and products, layer by layer.
+
+    One row per key and row found in bronze, silver or a gold dimension, with that row's values joined by
+    ``|``. It answers where a value in a report came from.
+    """
+    return tracing.trace(read_feeds(spark, data_dir), customer_ids, product_numbers, as_of)
+
+
+def dq_reload_differences(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Compare a year of nightly loads with its full reload, to show on which days the feed broke.
+
+    One row per order day on which they differ, with the lines and revenue that the nightly loads had
+    missed and had in surplus. Reports made before the reload were off by that much.
+    """
+    return reloads.differences_by_day(read_nightly_sales(spark, data_dir), read_feed(spark, data_dir, SALES), year)
+
+
 def dq_nonpositive_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find raw order lines whose integer order date is zero or negative.
 

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, Feed, Layer
 from tillhouse.functions import codes
 from tillhouse.operators.history import with_end_dates
-from tillhouse.operators.joins import stack, with_keys_of
+from tillhouse.operators.joins import labelled, look_up, stack, with_keys_of
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans import silver
 
 
+def only(rows: DataFrame, column: str, chosen: Sequence[object]) -> DataFrame:
+    """The rows with one of the ``chosen`` values, a filter that reaches the scan; all rows if none is chosen."""
+    return rows.where(F.col(column).isin(list(chosen))) if chosen else rows
+
+
 def suspect_customer_records(records: DataFrame) -> DataFrame:
     """All raw records of null or repeated ids. ``flag_last`` is 1 on the one cleaning would keep."""
     suspects = records.groupBy("cst_id").count().where("count > 1 OR cst_id IS NULL")
@@ -69,3 +76,21 @@ def changed_values(rows: DataFrame, rule: Callable[[DataFrame], DataFrame]) -> D
         .groupBy("column_name", "old_value", "new_value")
         .agg(F.count("*").alias("row_count"))
     )
+
+
+def erp_rows(bronze: Layer, as_of: date) -> DataFrame:
+    """Every ERP row with its raw and cleaned values, and the CRM customers whose number it then has."""
+
+    def both_ways(feed: Feed) -> DataFrame:
+        rows = bronze[feed].withColumns({f"raw_{name}": F.col(name) for name in feed.columns})
+        changed = F.expr(" OR ".join(f"raw_{name} IS DISTINCT FROM {name}" for name in feed.columns))
+        return labelled(silver.clean_feed(feed, rows, as_of).withColumn("changed", changed), table_name=feed.table)
+
+    owners = (
+        silver.latest_records(bronze[CUSTOMERS])
+        .groupBy(F.col("cst_key").alias("cid"))
+        .agg(F.count("*").alias("customer_count"), F.min("cst_id").alias("customer_id"))
+    )
+    values = (column for name in ("cid", "bdate", "gen", "cntry") for column in (f"raw_{name}", name))
+    rows = look_up(stack(map(both_ways, (DEMOGRAPHICS, LOCATIONS))), owners, "cid").fillna(0, "customer_count")
+    return rows.select("table_name", *values, "changed", "customer_count", "customer_id")

@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Feed, Layer
+from tillhouse.functions.dates import int_to_date
 from tillhouse.functions.measures import measures_conflict
 from tillhouse.operators.joins import stack
 from tillhouse.plans.silver import sales_measures
 
+# The columns that should tell a table's rows apart. Every row of an id but the first fails ``repeated_id``.
+IDS = {CUSTOMERS: "cst_id", PRODUCTS: "prd_id", DEMOGRAPHICS: "cid", LOCATIONS: "cid"}
 
-def _rules(as_of: date) -> dict[Feed, dict[str, Column]]:
-    """Defects that can be stated in the same way for a bronze table and its silver table."""
+
+def _row_rules(as_of: date, layer: str) -> dict[Feed, dict[str, Column]]:
+    """Defects of single rows, stated so that they mean the same in bronze and in silver."""
 
     def padded(column: str) -> Column:
         return F.col(column) != F.trim(column)
@@ -32,7 +36,7 @@ def _rules(as_of: date) -> dict[Feed, dict[str, Column]]:
             "ends_before_start": F.expr("prd_end_dt < prd_start_dt"),
         },
         SALES: {
-            "missing_order_date": F.isnull("sls_order_dt"),
+            "missing_order_date": F.isnull(int_to_date("sls_order_dt") if layer == "bronze" else "sls_order_dt"),
             "conflicting_measures": measures_conflict(*sales_measures()),
         },
         DEMOGRAPHICS: {"born_in_future": F.col("bdate") > as_of, "padded_id": padded("cid")},
@@ -40,19 +44,20 @@ def _rules(as_of: date) -> dict[Feed, dict[str, Column]]:
     }
 
 
-def _failures(rows: DataFrame, rules: Mapping[str, Column], layer: str) -> DataFrame:
-    counts = rows.agg(
-        F.count("*").alias(f"{layer}_rows"), *(F.count_if(fails).alias(name) for name, fails in rules.items())
-    )
-    return counts.unpivot(f"{layer}_rows", list(rules), "rule", f"{layer}_failures")
+def _failures(rows: DataFrame, rules: Mapping[str, Column], key: str | None, layer: str) -> DataFrame:
+    counts = {name: F.count_if(fails) for name, fails in rules.items()}
+    if key:
+        counts["repeated_id"] = F.count(key) - F.count_distinct(key)
+    counted = rows.agg(F.count("*").alias(f"{layer}_rows"), *(count.alias(name) for name, count in counts.items()))
+    return counted.unpivot(f"{layer}_rows", list(counts), "rule", f"{layer}_failures")
 
 
 def cleaning_scorecard(bronze: Layer, silver: Layer, as_of: date) -> DataFrame:
     """Per table and rule, the rows and failures in both layers. What silver fails reaches reports."""
     counts = stack(
-        _failures(tables[feed], rules, layer).withColumn("table_name", F.lit(feed.table))
-        for feed, rules in _rules(as_of).items()
+        _failures(tables[feed], rules, IDS.get(feed), layer).withColumn("table_name", F.lit(feed.table))
         for layer, tables in (("bronze", bronze), ("silver", silver))
+        for feed, rules in _row_rules(as_of, layer).items()
     )
     figures = ("bronze_rows", "bronze_failures", "silver_rows", "silver_failures")
     return counts.groupBy("table_name", "rule").agg(*(F.max(name).alias(name) for name in figures))
