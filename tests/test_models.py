@@ -18,6 +18,9 @@ from tillhouse.plans.on_demand import read_lines, read_star
 from tillhouse.plans.star import Star
 
 MIDYEAR, LAST_QUARTER = date(2024, 7, 1), seasonality.Period(date(2024, 10, 1), date(2024, 12, 31))
+PEOPLE_SCHEMA = """
+    customer_id long, customer_number string, first_name string, last_name string, birthdate date, country string"""
+OUTAGE = seasonality.Period(date(2024, 1, 1), date(2024, 2, 19))
 
 at_two_sizes = pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 
@@ -45,15 +48,37 @@ def test_duplicates_need_agreeing_evidence(spark):
         (20, "K20", None, " ", born, "Norway"),
         (21, "K21", None, " ", born, "Norway"),
     ]
-    schema = """
-        customer_id long, customer_number string, first_name string, last_name string, birthdate date, country string"""
-    found = duplicates.likely_duplicates(frame(spark, people, schema))
+    found = duplicates.likely_duplicates(frame(spark, people, PEOPLE_SCHEMA))
     assert_same_rows(
-        found.select("customer_id", "matched_customer_id", "evidence", "name_distance"),
-        [(2, 1, "name_birthdate_country", 2), (3, 1, "name_birthdate", 1), (4, 1, "name_country", 0)],
+        found.select("customer_id", "matched_customer_id", "evidence", "score", "name_distance"),
+        [
+            (2, 1, "name_birthdate_country", 1.0, 2),
+            (3, 1, "name_birthdate", 0.95, 1),
+            (4, 1, "name_country", 0.7, 0),
+            (5, 3, "name_birthdate", 0.95, 1),
+            (12, 10, "name_country", 0.35, 0),
+            (13, 10, "name_birthdate_moved", 0.9, 0),
+            (14, 10, "name_birthdate_moved", 0.9, 0),
+        ],
     )
 
 
+@pytest.mark.overlapped
+def test_a_thousand_namesakes_remove_no_match_and_short_names_count(spark):
+    born = date(1980, 5, 1)
+    strangers = [(n, f"K{n}", "Ola", "Fenn", born + timedelta(n + 1), "Japan") for n in range(1000)]
+    people = [
+        (2000, "A", "Ola", "Fenn", born, "Japan"),
+        (2001, "B", "Ola", "Fenn", born, "Portugal"),
+        (3000, "C", "Min", "Lee-Kim", born, "Japan"),
+        (3001, "D", "Min", "Kim", born, "Japan"),
+        (4000, "E", "Jan", "van Quill", born, "Japan"),
+        (4001, "F", "Jan", "van Fenn", born, "Japan"),
+    ]
+    found = duplicates.likely_duplicates(frame(spark, strangers + people, PEOPLE_SCHEMA))
+    assert_same_rows(found.select("customer_id", "matched_customer_id"), [(2001, 2000), (3001, 3000)])
+
+
 @pytest.mark.overlapped
 @at_two_sizes
 def test_duplicates_recover_the_people_that_old_customer_numbers_give_away(spark, folders, size):
@@ -234,3 +259,47 @@ def test_alerts_find_a_lost_day_and_a_misscaled_feed_and_little_else(spark, fold
     nearby = [row for row in alerts if timedelta(0) < abs(row.order_date - in_cents) <= timedelta(days=20)]
     assert not [row for row in nearby if row.direction == "drop"]
     assert sum(row.member == "Footwear" for row in alerts) < 0.02 * 2 * 4 * 365
+
+
+@pytest.mark.overlapped
+def test_a_long_outage_raises_alerts_on_all_its_days_and_blinds_nothing_after_it(spark, folders):
+    star, lost = read_star(spark, folders["sf0.1"]), date(2024, 6, 12)
+    broken = star.silver[SALES].where(~OUTAGE.has("sls_order_dt") & (F.col("sls_order_dt") != lost))
+    alerts = anomalies.sales_anomalies(with_lines(star, broken)).collect()
+    drops = {row.order_date for row in alerts if (row.member, row.measure, row.direction) == ("all", "lines", "drop")}
+    assert drops == {lost, *(OUTAGE.first + timedelta(n) for n in range(len(OUTAGE)))}
+    assert all(row.expected > 0 for row in alerts)
+    without_outage = anomalies.sales_anomalies(star).where(F.col("order_date") > OUTAGE.last).count()
+    assert sum(lost != row.order_date > OUTAGE.last for row in alerts) <= 1.2 * without_outage
+
+
+@pytest.mark.overlapped
+def test_nightly_alerts_find_the_days_that_the_reload_gave_away(spark, folders):
+    data = folders["sf0.1"]
+    differences = duck(data).sql(plain_sql("dq_reload_differences")).fetchall()
+    off_by = {day: (missing + surplus) / lines for day, lines, missing, surplus, *_ in differences}
+    alerts = JOBS["nightly_load_alerts"](spark, data).collect()
+    badly_broken = {day for day, share in off_by.items() if share >= 0.5}
+    assert len(badly_broken & {row.order_date for row in alerts}) >= 0.95 * len(badly_broken)
+    drops = {row.order_date for row in alerts if row.direction == "drop"}
+    assert len(drops & off_by.keys()) >= 0.95 * len(drops)
+
+
+@pytest.mark.overlapped
+def test_the_forecast_learns_from_both_sides_of_an_outage(spark, sample):
+    def total_forecast(lines):
+        return forecast.forecast_units(with_lines(star, lines), LAST_QUARTER).agg(F.sum("forecast_units")).first()[0]
+
+    star = read_star(spark, sample)
+    broken = star.silver[SALES].where(~OUTAGE.has("sls_order_dt"))
+    volumes = broken.groupBy(F.col("sls_order_dt").alias("day")).agg(F.count("*").alias("volume"))
+    assert seasonality.find_trading(volumes).period == seasonality.Period(date(2021, 1, 1), date(2024, 12, 31))
+    assert total_forecast(broken) == pytest.approx(total_forecast(star.silver[SALES]), rel=0.03)
+
+
+@pytest.mark.overlapped
+@pytest.mark.parametrize("data", ["awkward", "random", "sf0.01"])
+def test_elasticities_equal_the_plain_regression(spark, folders, data):
+    expected = sorted(duck(folders[data]).sql(plain_sql("price_response")).fetchall())
+    found = sorted(JOBS["category_price_elasticity"](spark, folders[data]).collect())
+    assert [tuple(row) for row in found] == [pytest.approx(row, abs=1e-10) for row in expected]

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LATIN_WITH_MARKS = range(0xC0, 0x250)
+# Words that link the parts of family names, and tell nobody apart.
+PARTICLES = ["af", "al", "da", "de", "del", "den", "der", "di", "dos", "du", "el", "la", "ten", "ter", "van", "von", "zu"]
 
 
 def _base_letters() -> dict[str, str]:
@@ -26,8 +28,8 @@ def comparable_name(name: Column) -> Column:
 
 
 def name_words(name: Column) -> Column:
-    """The comparable parts of a name such as ``Quill-van Fenn``, without initials and short particles."""
-    return F.regexp_extract_all(_folded(name), F.lit(r"\p{L}{4,}"), 0)
+    """The comparable parts of a name such as ``Quill-van Fenn``, without initials and particles."""
+    return F.array_except(F.regexp_extract_all(_folded(name), F.lit(r"\p{L}{2,}"), 0), F.lit(PARTICLES))
 
 
 def typo_variants(name: Column) -> Column:

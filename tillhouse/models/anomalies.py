@@ -7,79 +7,95 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import or_unknown
 from tillhouse.functions.measures import total
-from tillhouse.models.seasonality import trading_period, typical_volumes
+from tillhouse.models.seasonality import find_trading
 from tillhouse.operators.joins import stack
 from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import materialize
 
-# An alert takes a series' level from this many days on either side. Each of them counts with at
-# most WILD_DAY_FACTOR times its usual value.
+# An alert takes a series' level from this many days on either side. Its level over all time counts as
+# PRIOR_DAYS more of them, and so takes over in the middle of a long outage.
 NEIGHBOUR_DAYS = 45
-WILD_DAY_FACTOR = 4
+PRIOR_DAYS = 3
 # The standard deviation of a normal distribution, in median absolute deviations.
 MAD_TO_DEVIATION = 1.4826
 
 
 def _daily_series(star: Star) -> DataFrame:
-    """Lines and revenue per day for every category and every country."""
+    """Lines and revenue per day for the whole feed, every category and every country."""
     return (
         star.sales_with("category", "country")
         .dropna(subset="order_date")
         .groupBy(*(or_unknown(name).alias(name) for name in ("category", "country")), F.col("order_date").alias("day"))
         .agg(F.sum("lines").alias("lines"), total("revenue").alias("revenue"))
-        .unpivot(["day", "lines", "revenue"], ["category", "country"], "dimension", "member")
+        .withColumn("feed", F.lit("all"))
+        .unpivot(["day", "lines", "revenue"], ["feed", "category", "country"], "dimension", "member")
         .groupBy("dimension", "member", "day")
         .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
     )
 
 
-def _with_every_trading_day(daily: DataFrame) -> DataFrame:
-    """Add the days on which a series sold nothing, and each day's ``typical`` overall volume."""
-    volumes = materialize(daily.groupBy("day").agg(F.sum("lines").alias("volume")))
-    trading = trading_period(volumes)
+def _with_every_day(daily: DataFrame) -> DataFrame:
+    """Every day of the trading period from a series' first sale on, sold or not, with its ``typical`` volume."""
+    trading = find_trading(daily.groupBy("day").agg(F.sum("lines").alias("volume")))
     if trading is None:
-        return daily.withColumn("typical", F.lit(None).cast("double"))
-    every_day = daily.select("dimension", "member").distinct().select("*", trading.each_day())
+        return daily.withColumns({"traded": F.lit(False), "typical": F.lit(None).cast("double")})
+    series = daily.groupBy("dimension", "member").agg(F.min("day").alias("first_sale"))
     return (
-        stack([daily, every_day])
+        stack([daily, series.select("*", trading.period.each_day()).where("day >= first_sale")])
         .groupBy("dimension", "member", "day")
         .agg(total("lines").alias("lines"), total("revenue").alias("revenue"))
-        .join(typical_volumes(volumes, trading, trading), "day", "left")
+        .join(trading.typical_volumes(trading.period), "day")
     )
 
 
-def sales_anomalies(star: Star, threshold: float = 5.0) -> DataFrame:
+def sales_anomalies(star: Star, threshold: float = 5.0, sound_within: float = 3.0) -> DataFrame:
     """The days on which a category's or country's lines or revenue stray far from what was expected.
 
-    ``expected`` is the calendar pattern at the series' level in the weeks around the day. ``score``
-    is the distance in standard deviations, taken on a square-root scale so that quiet and busy days
-    compare. The deviation is the series' own median one, but no less than that of counting noise.
+    ``expected`` is the calendar pattern at the series' level in the weeks around the day. Only *sound*
+    days set that level: those within ``sound_within`` deviations of the series' level over all time.
+    So neither a wild day nor weeks of outage change what is expected. A day of which nothing can be
+    expected, such as a mistyped date far outside the trading period, is not scored.
+
+    ``score`` is the distance in standard deviations, taken on a square-root scale so that quiet and busy
+    days compare. The deviation is the series' own median one, but no less than that of counting noise.
     A missing file shows as a ``drop``, and a file loaded twice, like a promotion, as a ``spike``.
     """
     series = Window.partitionBy("dimension", "member", "measure")
     around = series.orderBy(F.unix_date("day")).rangeBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)
+    traded, typical, sold = F.col("traded"), F.col("typical"), F.greatest("actual", F.lit(0))
 
-    def on_other_days(column: str) -> Column:
-        return F.sum(column).over(around) - F.col(column)
+    def on_root_scale(value: Column) -> Column:
+        return 2 * F.sqrt(F.try_divide(value, F.col("per_line")) + 0.375)
 
-    def on_root_scale(column: str) -> Column:
-        in_lines = F.try_divide(F.greatest(F.col(column), F.lit(0)), F.col("per_line"))
-        return 2 * F.sqrt(in_lines + 0.375)
+    def scored(days: DataFrame, level: Column) -> DataFrame:
+        deviation = F.median(F.when(traded, F.abs("residual"))).over(series) * MAD_TO_DEVIATION
+        return (
+            days.withColumn("expected", typical * level)
+            .withColumn("residual", on_root_scale(sold) - on_root_scale(F.col("expected")))
+            .withColumn("score", F.col("residual") / F.greatest(deviation, F.lit(1.0)))
+        )
 
-    # One wild day must not raise what is expected of its neighbours, so its part in their level is limited.
-    usual = F.col("typical") * F.median(F.when(F.col("actual") > 0, F.col("actual") / F.col("typical"))).over(series)
-    tamed = F.least(F.greatest("actual", F.lit(0)), WILD_DAY_FACTOR * usual)
-    level = F.try_divide(on_other_days("tamed"), on_other_days("typical"))
-    deviation = F.greatest(F.median(F.abs("residual")).over(series) * MAD_TO_DEVIATION, F.lit(1.0))
-    return (
-        _with_every_trading_day(materialize(_daily_series(star)))
+    def on_other_sound_days(value: Column) -> Column:
+        counted = F.when(traded & (F.abs("score") < sound_within), value).otherwise(0)
+        return F.sum(counted).over(around) - counted
+
+    # The median is proof against wild days. A series that rarely sells has to be thinned out by how rarely.
+    how_often = F.avg(F.when(traded, (sold > 0).cast("int"))).over(series)
+    overall = F.median(F.when(traded & (sold > 0), sold / typical)).over(series) * how_often
+    prior = PRIOR_DAYS * typical
+    local = (on_other_sound_days(sold) + prior * F.col("overall")) / (on_other_sound_days(typical) + prior)
+    # Revenue is counted in lines of a dear day, as the few dear lines make most of its noise.
+    per_line = F.percentile(F.try_divide(F.abs("actual"), "line_count"), 0.9).over(series)
+    described = ["dimension", "member", "day", "traded", "typical", "line_count"]
+    days = (
+        _with_every_day(materialize(_daily_series(star)))
         .withColumn("line_count", F.col("lines"))
-        .unpivot(["dimension", "member", "day", "typical", "line_count"], ["lines", "revenue"], "measure", "actual")
-        .withColumn("per_line", F.median(F.try_divide(F.abs("actual"), "line_count")).over(series))
-        .withColumn("tamed", tamed)
-        .withColumn("expected", F.zeroifnull(F.col("typical") * level))
-        .withColumn("residual", on_root_scale("actual") - on_root_scale("expected"))
-        .withColumn("score", F.col("residual") / deviation)
+        .unpivot(described, ["lines", "revenue"], "measure", "actual")
+        .withColumn("per_line", per_line)
+        .withColumn("overall", overall)
+    )
+    return (
+        scored(scored(days, F.col("overall")), local)
         .where(F.abs("score") >= threshold)
         .select(
             "dimension",

@@ -34,17 +34,22 @@ def _people(customers: DataFrame) -> DataFrame:
     )
 
 
-def _look_alikes(people: DataFrame, group: Sequence[str], agree_on: str | None = None) -> DataFrame:
-    """The people who share the known values of ``group`` with another customer number, and their ``head``.
+def _look_alikes(people: DataFrame, group: Sequence[str], unknown: Sequence[str] = ()) -> DataFrame:
+    """The people who share the known values of ``group`` with an earlier customer, their ``head``.
 
-    A group whose known values of ``agree_on`` differ holds several persons, and is left out.
+    Each of the ``unknown`` columns must be null for one of the two, so that they do not contradict each
+    other. ``rivals`` counts the different persons in the group for whom such a record could stand.
     """
-    usable = F.min("number") < F.max("number")
-    if agree_on:
-        usable &= F.min(agree_on).eqNullSafe(F.max(agree_on))
-    head = F.min(F.struct("customer_id", "number", "name", "first", "last", "birthdate", "country"))
-    groups = people.groupBy(*group).agg(head.alias("head"), usable.alias("usable"))
-    return look_up(people, groups.where("usable").drop("usable"), list(group), "inner")
+    person = F.struct("customer_id", "number", "name", "first", "last")
+    known = sum((F.when(F.isnotnull(name), 1 << bit).otherwise(0) for bit, name in enumerate(unknown)), F.lit(0))
+    # For each set of known columns, the earliest person who lacks all of them.
+    heads = F.array(*(F.min(F.when(known.bitwiseAND(mask) == 0, person)) for mask in range(1 << len(unknown))))
+    rivals = F.greatest(F.count_distinct(unknown[0]), F.lit(1)) if unknown else F.lit(1)
+    groups = people.groupBy(*group).agg(
+        heads.alias("heads"), rivals.alias("rivals"), (F.min("number") < F.max("number")).alias("usable")
+    )
+    found = look_up(people, groups.where("usable"), list(group), "inner").withColumn("head", F.col("heads")[known])
+    return found.where("head.customer_id < customer_id AND head.number != number")
 
 
 def _shared_spellings(people: DataFrame) -> DataFrame:
@@ -81,26 +86,26 @@ def likely_duplicates(customers: DataFrame) -> DataFrame:
     * ``name_country``: similar names and an equal country, with a birth date unknown.
     * ``name``: equal names, with a birth date and a country unknown.
 
-    All but the first apply only if no look-alike contradicts the others in what is known.
+    The ``score`` falls with the strength of the evidence, from 1. Where a record that lacks a value fits
+    several persons, the score is shared among them. So a namesake makes a match less sure, but never removes it.
     """
     spellings = materialize(_shared_spellings(materialize(_people(customers))))
-    similar, one_name = ["part", "intact", "variant"], ["part", "intact"]
-    by_one_name = spellings.where("variant IS NULL")
-    namesakes = _look_alikes(spellings.where("variant = other"), ["first", "last"], agree_on="birthdate")
+    similar, one_name, equal = ["part", "intact", "variant"], ["part", "intact"], ["first", "last"]
+    by_one_name, namesakes = spellings.where("variant IS NULL"), spellings.where("variant = other")
     evidence = {
-        "name_birthdate_country": _look_alikes(spellings, [*similar, "birthdate", "country"]),
-        "name_birthdate": _look_alikes(spellings, [*similar, "birthdate"], agree_on="country"),
-        "name_birthdate_moved": namesakes.where("birthdate = head.birthdate"),
-        "one_name_birthdate_country": _look_alikes(by_one_name, [*one_name, "birthdate", "country"], agree_on="other"),
-        "name_country": _look_alikes(spellings, [*similar, "country"], agree_on="birthdate"),
-        "name": namesakes.where("country IS NULL OR head.country IS NULL"),
+        "name_birthdate_country": (1.0, _look_alikes(spellings, [*similar, "birthdate", "country"])),
+        "name_birthdate": (0.95, _look_alikes(spellings, [*similar, "birthdate"], ["country"])),
+        "name_birthdate_moved": (0.9, _look_alikes(namesakes, [*equal, "birthdate"])),
+        "one_name_birthdate_country": (0.8, _look_alikes(by_one_name, [*one_name, "birthdate", "country"], ["other"])),
+        "name_country": (0.7, _look_alikes(spellings, [*similar, "country"], ["birthdate"])),
+        "name": (0.5, _look_alikes(namesakes, equal, ["birthdate", "country"])),
     }
     links = stack(
-        found.where("number != head.number").withColumns({"evidence": F.lit(name), "weakness": F.lit(place)})
-        for place, (name, found) in enumerate(evidence.items())
+        found.withColumns({"evidence": F.lit(name), "score": strength / F.col("rivals")})
+        for name, (strength, found) in evidence.items()
     )
-    strongest_first = [F.col(name) for name in ("weakness", "head.customer_id", "birthdate", "country")]
-    return first_per_key(links, ["customer_id"], strongest_first).select(
+    surest_first = [F.desc("score"), *map(F.col, ("head.customer_id", "evidence", "birthdate", "country"))]
+    return first_per_key(links, ["customer_id"], surest_first).select(
         "customer_id",
         F.col("head.customer_id").alias("matched_customer_id"),
         "name",
@@ -108,5 +113,6 @@ def likely_duplicates(customers: DataFrame) -> DataFrame:
         "birthdate",
         "country",
         "evidence",
+        "score",
         (F.levenshtein("first", "head.first") + F.levenshtein("last", "head.last")).alias("name_distance"),
     )

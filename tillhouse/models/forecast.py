@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import or_unknown
 from tillhouse.functions.measures import total
-from tillhouse.models.seasonality import Period, trading_period, typical_volumes
+from tillhouse.models.seasonality import Period, find_trading
 from tillhouse.plans.star import Star
 from tillhouse.sources.scratch import materialize
 
@@ -20,22 +20,24 @@ LEVEL_DAYS = 365
 OWN_SEASON_UNITS = 3000
 
 
-def _forecasts(history: DataFrame, horizon: Period) -> DataFrame:
-    """Per category and day of the horizon: shared pattern x recent level x the category's own month."""
-    volumes = materialize(history.groupBy("day").agg(F.sum("units").alias("volume")))
-    trading = trading_period(volumes)
+def _forecasts(history: DataFrame, horizon: Period, growth_years: float) -> DataFrame:
+    """Per category and day of the horizon: shared pattern x recent level x the category's own month.
+
+    Days on which the feed was out say nothing about demand, so they lower no level.
+    """
+    trading = find_trading(history.groupBy("day").agg(F.sum("units").alias("volume")))
     if trading is None:
         return history.select("category", "day", F.lit(0.0).alias("forecast_units"))
-    days = Period(trading.first, horizon.last)
+    days = Period(trading.period.first, horizon.last)
     recent = Period(horizon.first - timedelta(days=LEVEL_DAYS), horizon.first - timedelta(days=1))
-    past = F.col("day") < horizon.first
+    past, lately = F.col("traded"), F.col("traded") & recent.has("day")
     category, month = Window.partitionBy("category"), Window.partitionBy("category", F.month("day"))
 
     def summed(measure: str, when: Column, over: WindowSpec) -> Column:
         return F.zeroifnull(F.sum(F.when(when, F.col(measure))).over(over))
 
-    level = F.try_divide(summed("units", recent.has("day"), category), summed("typical", recent.has("day"), category))
     usual_level = F.try_divide(summed("units", past, category), summed("typical", past, category))
+    level = F.coalesce(F.try_divide(summed("units", lately, category), summed("typical", lately, category)), usual_level)
     own_season = (summed("units", past, month) + OWN_SEASON_UNITS) / (
         summed("typical", past, month) * usual_level + OWN_SEASON_UNITS
     )
@@ -43,17 +45,17 @@ def _forecasts(history: DataFrame, horizon: Period) -> DataFrame:
         history.select("category")
         .distinct()
         .select("category", days.each_day())
-        .join(typical_volumes(volumes, trading, days), "day")
+        .join(trading.typical_volumes(days, growth_years), "day")
         .join(history, ["category", "day"], "left")
         .select("category", "day", (F.col("typical") * level * own_season).alias("forecast_units"))
     )
 
 
-def forecast_units(star: Star, horizon: Period) -> DataFrame:
+def forecast_units(star: Star, horizon: Period, growth_years: float = 1.0) -> DataFrame:
     """Daily units per category over ``horizon``, learned only from the days before it.
 
     Beside each forecast stand the actual units and a naive baseline, the daily mean of an equally
-    long period just before, so that a past horizon serves as a test.
+    long period just before, so that a past horizon serves as a test. Growth is carried on for ``growth_years``.
     """
     daily = materialize(
         star.sales_with("category")
@@ -68,7 +70,7 @@ def forecast_units(star: Star, horizon: Period) -> DataFrame:
         .agg((total(F.when(just_before, F.col("units"))) / len(horizon)).alias("baseline_units"))
         .select("*", horizon.each_day())
         .join(daily, ["category", "day"], "left")
-        .join(_forecasts(history, horizon), ["category", "day"], "left")
+        .join(_forecasts(history, horizon, growth_years), ["category", "day"], "left")
         .select(
             "category",
             F.col("day").alias("forecast_date"),

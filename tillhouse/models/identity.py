@@ -1,4 +1,4 @@
-"""Finding the customer ids that shared customer numbers tie together.
+"""Finding the customer ids that shared customer numbers tie together, and merging their records.
 
 The ids that share a number are never paired with each other. Each is linked to the lowest of them,
 so the work stays linear even if a third of all records have one number.
@@ -6,11 +6,16 @@ so the work stays linear even if a third of all records have one number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.codes import UNKNOWN
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import look_up
+from tillhouse.operators.ordering import nulls_last
+from tillhouse.plans.gold import DIM_CUSTOMERS
+
+MASTER_COLUMNS = ("customer_number", "first_name", "last_name", "country", "marital_status", "gender", "birthdate")
 
 
 def _masters_of_linked_ids(records: DataFrame) -> DataFrame:
@@ -37,3 +42,30 @@ def identity_clusters(records: DataFrame) -> DataFrame:
         .withColumn("master_id", F.coalesce("master_id", "cst_id"))
     )
     return look_up(ids, sizes, "master_id").select("cst_id", "master_id", "cluster_size").fillna(1, "cluster_size")
+
+
+def golden_records(records: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """One master record per group of ids, from raw ``records``, rows of the dimension and silver ``lines``.
+
+    Each value is the newest known one among the group's rows. Lines are tied to the group by their buyer's
+    id and not through the dimension, so each counts once.
+    """
+    masters = _masters_of_linked_ids(records)
+
+    def by_master(rows: DataFrame, customer: str):
+        return rows.join(masters, F.col(customer) == F.col("cst_id"), "left").groupBy(
+            F.coalesce("master_id", customer).alias("master_id")
+        )
+
+    newest_first = F.struct(*map(F.expr, ["-unix_date(create_date)", *nulls_last(*DIM_CUSTOMERS.key_order)]))
+
+    def newest_known(name: str) -> Column:
+        return F.min_by(name, F.when(~F.col(name).cast("string").isin("", UNKNOWN), newest_first)).alias(name)
+
+    people = by_master(customers, "customer_id").agg(
+        F.count_distinct("customer_id").alias("account_count"), *map(newest_known, MASTER_COLUMNS)
+    )
+    bought = by_master(lines, "sls_cust_id").agg(
+        F.count_distinct("sls_ord_num").alias("order_count"), F.sum("sls_sales").alias("revenue")
+    )
+    return people.join(bought, "master_id", "left").fillna(0, ["order_count", "revenue"])

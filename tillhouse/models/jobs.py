@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS
+from tillhouse.feeds import CUSTOMERS, SALES
 from tillhouse.models import (
     anomalies,
     duplicates,
+    elasticity,
     forecast,
     identity,
     product_lines,
@@ -21,8 +22,10 @@ from tillhouse.models import (
 )
 from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from tillhouse.plans.on_demand import read_lines, read_silver, read_star
+from tillhouse.plans.silver import clean
+from tillhouse.plans.star import Star
 from tillhouse.reports.customers import recency_frequency_spend
-from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed
+from tillhouse.sources.inputs import DEFAULT_AS_OF, read_feed, read_feeds, read_nightly_sales
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +37,20 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_clusters(read_feed(spark, data_dir, CUSTOMERS))
 
 
+def customer_golden_records(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Merge each person's accounts and conflicting records into one master record, with sales counted once.
+
+    One row per master id of the identity clusters. Every field takes the newest value that is known.
+    """
+    customers = DIM_CUSTOMERS.counted_rows(read_silver(spark, data_dir, DIM_CUSTOMERS.feeds, as_of))
+    return identity.golden_records(read_feed(spark, data_dir, CUSTOMERS), customers, read_lines(spark, data_dir))
+
+
 def customer_fuzzy_matching(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Find people who registered twice without a shared key, by name, birth date and country.
 
-    One row per suspect id, with the earlier id it seems to repeat, both names and the kind of evidence,
-    for a person to confirm.
+    One row per suspect id, with the earlier id it seems to repeat, both names, the kind of evidence and
+    a ``score`` from 0 to 1, for a person to confirm. Below 0.5, the record would fit a namesake just as well.
     """
     customers = DIM_CUSTOMERS.counted_rows(read_silver(spark, data_dir, DIM_CUSTOMERS.feeds, as_of))
     return duplicates.likely_duplicates(customers)
@@ -102,3 +114,24 @@ def sales_anomaly_alerts(spark: SparkSession, data_dir: str, threshold: float =
     A missing file shows as a drop, and one loaded twice as a spike.
     """
     return anomalies.sales_anomalies(read_star(spark, data_dir), threshold)
+
+
+def nightly_load_alerts(spark: SparkSession, data_dir: str, year: int = 2024, threshold: float = 5.0) -> DataFrame:
+    """Flag the days of a year on which the nightly loads seem to have lost or doubled order lines.
+
+    The rows are those of ``sales_anomaly_alerts``, for the year as the nightly loads first brought it.
+    Earlier years teach the pattern; the year's later, full reload is not looked at.
+    """
+    raw = read_feeds(spark, data_dir)
+    as_loaded = raw[SALES].where(F.col("sls_order_dt") < year * 10_000).union(read_nightly_sales(spark, data_dir))
+    alerts = anomalies.sales_anomalies(Star(clean({**raw, SALES: as_loaded}, DEFAULT_AS_OF)), threshold)
+    return alerts.where(F.year("order_date") == year)
+
+
+def category_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for each category how strongly the units per order line respond to price.
+
+    One row per category, with the standard error. A product is compared only with itself in the same
+    year, so neither dear products nor inflation pass for a response. At -1, 1% more price costs 1% of units.
+    """
+    return elasticity.price_elasticity(read_star(spark, data_dir))

@@ -19,8 +19,6 @@ from tillhouse.sources.scratch import materialize
 
 # The season is a broken line through this many points of the year.
 SEASON_KNOTS = 26
-# Days with sales that are further apart than this belong to different stretches of trading.
-LONGEST_PAUSE_DAYS = 45
 
 
 @dataclass(frozen=True)
@@ -40,41 +38,56 @@ class Period:
         return F.explode(F.sequence(F.lit(self.first), F.lit(self.last))).alias("day")
 
 
-def trading_period(volumes: DataFrame) -> Period | None:
-    """The busiest stretch of days without a long pause, which leaves out mistyped, far-off dates.
+@dataclass(frozen=True)
+class Trading:
+    """The ``day`` and ``volume`` of all days of real trade, and the period that they span, outages included."""
+
+    days: DataFrame
+    period: Period
+
+    def typical_volumes(self, wanted: Period, growth_years: float = 1.0) -> DataFrame:
+        """Each ``day`` of ``wanted`` with its ``typical`` volume, and whether it ``traded``.
+
+        Growth is carried on for ``growth_years`` beyond the last trading day, and then held.
+        """
+        features = _calendar_features(self.period.last, growth_years).alias("features")
+        examples = self.days.select(features, F.log("volume").alias("label"))
+        calendar = self.days.sparkSession.range(1, numPartitions=1).select(wanted.each_day())
+        calendar = calendar.join(self.days, "day", "left").select("day", F.isnotnull("volume").alias("traded"))
+        if examples.agg(F.min("label") == F.max("label")).first()[0]:
+            return calendar.withColumn("typical", F.lit(1.0))
+        model = LinearRegression(solver="normal", regParam=0.005).fit(examples)
+        predicted = model.transform(calendar.select("*", features))
+        return materialize(predicted.select("day", "traded", F.exp("prediction").alias("typical")))
 
+
+def find_trading(volumes: DataFrame, least_share: float = 0.1, least_days: int = 7) -> Trading | None:
+    """Tell the days of real trade from outages and mistyped dates, on whichever side of a pause they lie.
+
+    A day trades if it has ``least_share`` of the usual volume, which is that of the day of the median sale.
+    It must also be one of ``least_days`` such days within a year either way, or of as many as any day is.
     ``volumes`` has one row per calendar day, so a single window can take them all.
     """
-    by_day = Window.orderBy("day")
-    pause = F.datediff("day", F.lag("day").over(by_day))
-    busiest = (
-        volumes.withColumn("resumes", pause > LONGEST_PAUSE_DAYS)
-        .withColumn("stretch", F.count_if("resumes").over(by_day))
-        .groupBy("stretch")
-        .agg(F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("days"))
-        .orderBy(F.desc("days"), F.desc("last"))
-        .first()
+    every_day = Window.partitionBy()
+    past_half = 2 * F.sum("volume").over(Window.orderBy("volume")) >= F.sum("volume").over(every_day)
+    days = materialize(
+        volumes.withColumn("past_half", past_half)
+        .withColumn("usual", F.min(F.when(F.col("past_half"), F.col("volume"))).over(every_day))
+        .where(F.col("volume") >= least_share * F.col("usual"))
+        .withColumn("nearby", F.count("*").over(Window.orderBy(F.unix_date("day")).rangeBetween(-365, 365)))
+        .withColumn("needed", F.least(F.max("nearby").over(every_day), F.lit(least_days)))
+        .where("nearby >= needed")
+        .select("day", "volume")
     )
-    return busiest and Period(busiest["first"], busiest["last"])
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    return first and Trading(days, Period(first, last))
 
 
-def _calendar_features(trading: Period) -> Column:
-    """Years of growth (held beyond a year ahead), the weekday, and a broken line through the year."""
-    years = f"array(least(datediff(day, DATE '{trading.last}') / 365.25D, 1))"
+def _calendar_features(last_day: date, growth_years: float) -> Column:
+    """Years of growth, the weekday, and a broken line through the year."""
+    years = f"array(least(datediff(day, DATE '{last_day}') / 365.25D, {growth_years}D))"
     weekdays = "transform(sequence(0, 6), each -> double(weekday(day) = each))"
     place = f"(dayofyear(day) - 1) * {SEASON_KNOTS} / 365.25D"
     nearness = f"greatest(1 - abs(pmod({place} - knot + 1, {SEASON_KNOTS}) - 1), 0)"
     season = f"transform(sequence(0, {SEASON_KNOTS - 1}), knot -> {nearness})"
     return array_to_vector(F.expr(f"concat({years}, {weekdays}, {season})"))
-
-
-def typical_volumes(volumes: DataFrame, trading: Period, days: Period) -> DataFrame:
-    """The ``typical`` volume of each of ``days``, learned from the ``volume`` per ``day`` in ``trading``."""
-    features = _calendar_features(trading).alias("features")
-    examples = volumes.where(trading.has("day")).select(features, F.log("volume").alias("label"))
-    calendar = volumes.sparkSession.range(1, numPartitions=1).select(days.each_day())
-    if examples.agg(F.min("label") == F.max("label")).first()[0]:
-        return calendar.withColumn("typical", F.lit(1.0))
-    model = LinearRegression(solver="normal", regParam=0.005).fit(examples)
-    predicted = model.transform(calendar.select("day", features))
-    return materialize(predicted.select("day", F.exp("prediction").alias("typical")))

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEASURES = ("recency_days", "frequency", "monetary")
-# The model is fitted on the cells of a grid, which is made finer until it has this many.
-FEWEST_CELLS = 100
-MOST_GRID_DECIMALS = 15
+# The model is fitted on a grid whose cells are a tenth of a standard deviation wide. The buyers of a cell are
+# dealt into this many parts, so that even buyers who crowd into a few cells can be told apart.
+PARTS_PER_CELL = 32
 # Seeding depends on how the points are partitioned, so that must not vary with the cluster.
 TRAINING_TASKS = 4
 SEED = 7
@@ -26,32 +26,30 @@ def _coordinates(buyers: DataFrame) -> list[Column]:
     return [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
 
 
-def _grid_cells(buyers: DataFrame, coordinates: Sequence[Column]) -> DataFrame:
-    """The buyers, counted per ``cell`` of a grid whose size does not grow with their number.
+def _grid_points(buyers: DataFrame, coordinates: Sequence[Column]) -> DataFrame:
+    """One buyer's point for each part of each cell, with the ``count`` of buyers that it stands for.
 
-    Cells are a tenth of a standard deviation wide, unless nearly all buyers crowd into a few of them.
+    The grid bounds their number, however many buyers there are.
     """
-    wanted = buyers.select(*MEASURES).distinct().limit(FEWEST_CELLS)
-    for decimals in range(1, MOST_GRID_DECIMALS + 1):
-        cell = F.array(*(F.round(x, decimals) for x in coordinates)).alias("cell")
-        cells = buyers.groupBy(cell).count().repartition(TRAINING_TASKS, "cell").sortWithinPartitions("cell").persist()
-        size = cells.count()
-        if size >= FEWEST_CELLS or size >= wanted.count():
-            break
-        cells.unpersist()
-    return cells
+    lot = F.xxhash64(*MEASURES)
+    return (
+        buyers.groupBy(*(F.round(x, 1) for x in coordinates), F.pmod(lot, F.lit(PARTS_PER_CELL)))
+        .agg(F.min_by(F.array(*coordinates), lot).alias("point"), F.count("*").alias("count"))
+        .repartition(TRAINING_TASKS, "point")
+        .sortWithinPartitions("point", "count")
+        .select(array_to_vector(F.col("point")).alias("features"), "count")
+    )
 
 
 def _centres(buyers: DataFrame, coordinates: Sequence[Column], segments: int) -> list[list[float]]:
-    cells = _grid_cells(buyers, coordinates)
-    points = cells.withColumn("features", array_to_vector(F.col("cell")))
+    points = _grid_points(buyers, coordinates).persist()
     try:
         if points.isEmpty():
             return [[0.0] * len(coordinates)]
         model = KMeans(k=segments, weightCol="count", seed=SEED, maxIter=60, tol=0.005).fit(points)
         return [centre.tolist() for centre in model.clusterCenters()]
     finally:
-        cells.unpersist()
+        points.unpersist()
 
 
 def assign_segments(buyers: DataFrame, segments: int = 5) -> DataFrame:
