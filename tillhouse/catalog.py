@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillhouse.incremental import jobs as incremental_jobs
+from tillhouse.maintenance import jobs as maintenance_jobs
 from tillhouse.models import jobs as model_jobs
 from tillhouse.plans import bronze_jobs, gold_jobs, silver_jobs
 from tillhouse.quality import jobs as quality_jobs
@@ -18,6 +19,7 @@ JOB_MODULES = (
     bronze_jobs,
     silver_jobs,
     gold_jobs,
+    maintenance_jobs,
     incremental_jobs,
     streaming_jobs,
     quality_jobs,

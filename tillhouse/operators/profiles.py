@@ -31,12 +31,13 @@ def null_cells(columns: Iterable[str]) -> Column:
     return _row_sum(f"int({column} IS NULL)" for column in columns)
 
 
-def cell_counts(rows: DataFrame) -> DataFrame:
-    """One row that counts rows, null cells, cells saying ``n/a`` and code points of text."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return rows.agg(
+def cell_counts(rows: DataFrame, *by: str) -> DataFrame:
+    """One row per value of ``by`` that counts rows, null cells, cells saying ``n/a`` and code points of text."""
+    cells = rows.drop(*by)
+    texts = [name for name, data_type in cells.dtypes if data_type == "string"]
+    return rows.groupBy(*by).agg(
         F.count("*").alias("row_count"),
-        total(null_cells(rows.columns)).alias("null_values"),
+        total(null_cells(cells.columns)).alias("null_values"),
         total(_row_sum(f"int({text} <=> '{UNKNOWN}')" for text in texts)).alias("unknown_values"),
         total(_row_sum(f"coalesce(length({text}), 0)" for text in texts)).alias("text_chars"),
     )
