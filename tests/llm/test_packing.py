@@ -26,7 +26,7 @@ def expected_pieces(library, texts, capacity):
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
         for piece, end in enumerate(sorted(range(len(ids), 0, -capacity))):
             start = max(end - capacity, 0)
-            yield doc_id, piece, start, end - start, ids[start:end].tobytes()
+            yield doc_id, piece, start, end - start, crc32(ids[start:end]), ids[start:end].tobytes()
 
 
 def count_gapless_sequences(rows, capacity):
@@ -57,14 +57,14 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 def test_the_job_is_within_a_percent_of_the_fewest_sequences(spark, sample, library):
     rows = jobs.packing_plan(spark, sample).collect()
     pieces = expected_pieces(library, sample_texts(sample).items(), 1024)
-    assert_same_rows([row[:5] for row in rows], [(*piece[:4], crc32(piece[4])) for piece in pieces])
+    assert_same_rows([row[:5] for row in rows], [piece[:5] for piece in pieces])
     assert count_gapless_sequences(rows, 1024) <= 1.01 * ceil(sum(row.length for row in rows) / 1024)
 
 
 @pytest.mark.overlapped
 def test_odd_rows_are_all_packed(spark, library):
     rows = pack(odd_documents(spark), tokenizer_file(BYTE_BPE_FILE), 1024, 2).collect()
-    assert_same_rows([row[:5] for row in rows], expected_pieces(library, ODD_TEXTS, 1024))
+    assert_same_rows([row[:6] for row in rows], expected_pieces(library, ODD_TEXTS, 1024))
     count_gapless_sequences(rows, 1024)
 
 
@@ -76,6 +76,6 @@ def test_shards_share_no_sequence_and_do_not_depend_on_partitions(spark, library
         for tasks in (1, 3)
     )
     assert_same_rows(one, many)
-    assert_same_rows([row[:5] for row in one], expected_pieces(library, enumerate(texts), 8))
+    assert_same_rows([row[:6] for row in one], expected_pieces(library, enumerate(texts), 8))
     assert len({row.sequence_id >> 32 for row in one}) > 3
     count_gapless_sequences(one, 8)

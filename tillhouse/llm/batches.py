@@ -42,6 +42,15 @@ def map_texts(docs: DataFrame, start_task: Callable[[], TextFunction], columns:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(run, schema)
 
 
+def deal(rows: DataFrame, group: str, groups: int) -> DataFrame:
+    """Shuffle by an integer column that numbers ``groups`` of equal size, giving them to the tasks in turn.
+
+    By hash, some tasks would get several groups and others none.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(groups, tasks), group)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     starts = np.ones(len(values), bool)

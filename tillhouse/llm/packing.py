@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import map_texts, to_blobs
+from tillhouse.llm.batches import deal, map_texts, to_blobs
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.vocabulary import TextEncoder, Vocabulary, load_vocabulary
 
@@ -85,13 +85,14 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
 
 def cut_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length`` and ``token_ids``. All pieces but a document's first are full."""
+    """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and ``token_ids``. Only a first piece is short."""
     total = (F.octet_length("token_ids") / ID_TYPE.itemsize).cast("long")
     ends = F.sequence((total - 1) % capacity + 1, total, F.lit(capacity))
     pieces = tokens.select("doc_id", "token_ids", F.posexplode(ends).alias("piece", "end"))
     start, length = F.greatest(F.col("end") - capacity, F.lit(0)), F.least("end", F.lit(capacity))
     ids = F.substring("token_ids", (start * ID_TYPE.itemsize + 1).cast("int"), (length * ID_TYPE.itemsize).cast("int"))
-    return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), ids.alias("token_ids"))
+    described = {"start": start, "length": length, "ids_crc32": F.crc32(ids), "token_ids": ids}
+    return pieces.select("doc_id", "piece", *(value.alias(name) for name, value in described.items()))
 
 
 def place_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
@@ -109,25 +110,30 @@ def place_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
                 if shard != current:
                     current, packer = shard, SumOfSquares(capacity)
                 places[row] = packer.place(length)
-            sequence_ids = batch["shard"].to_numpy() * SEQUENCES_PER_SHARD + places[:, 0]
+            sequence_ids = batch["shard"].to_numpy().astype(np.int64) * SEQUENCES_PER_SHARD + places[:, 0]
             yield batch.append_column("sequence_id", sequence_ids).append_column("offset", places[:, 1])
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "token_ids"), F.lit(shards)))
-    ordered = dealt.repartition(shards, "shard").sortWithinPartitions(
-        "shard", F.desc("length"), "doc_id", "piece", "token_ids"
-    )
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)).cast("int"))
+    ordered = deal(dealt, "shard", shards).sortWithinPartitions("shard", F.desc("length"), *pieces.columns)
     schema = StructType(list(dealt.schema)).add("sequence_id", "long").add("offset", "long")
     return ordered.mapInArrow(run, schema).drop("shard")
 
 
 def pack(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, pieces_per_shard: int = PIECES_PER_SHARD
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int,
+    pieces_per_shard: int = PIECES_PER_SHARD,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Tokenise, cut and place all rows of ``docs``, repeated ones and null ids too. One row per piece.
 
-    A null or empty text is the end token alone. An empty table gives no rows.
+    A null or empty text is the end token alone. An empty table gives no rows. Without ``with_ids`` the
+    result is just the plan, and no token is shuffled.
     """
     # A token has about as many bytes of text as of id, which is close enough to size the shards.
     expected = docs.agg(F.sum(1 + F.octet_length(whole_text()) / (capacity * ID_TYPE.itemsize))).first()[0] or 1
+    shards = math.ceil(expected / pieces_per_shard)
     pieces = cut_pieces(tokenize(docs, tokenizer_file, end_id), capacity)
-    return place_pieces(pieces, capacity, math.ceil(expected / pieces_per_shard))
+    return place_pieces(pieces if with_ids else pieces.drop("token_ids"), capacity, shards)
