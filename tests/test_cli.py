@@ -83,8 +83,8 @@ def test_a_job_is_described_with_its_parameters(capsys):
 
 @pytest.mark.overlapped
 def test_a_parameter_can_be_a_list(spark, awkward, tmp_path):
-    output = str(tmp_path / "versions")
-    main(["run", "dq_preview_product_rules", "--data", awkward, "--set", "product_keys=AA-BB,CC-DD-X1", "--output", output])
+    output, chosen = str(tmp_path / "versions"), "product_keys=AA-BB,CC-DD-X1"
+    main(["run", "dq_preview_product_rules", "--data", awkward, "--set", chosen, "--output", output])
     assert {row.prd_id for row in spark.read.parquet(output).collect()} == {3, 6}
 
 

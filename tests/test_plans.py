@@ -48,7 +48,8 @@ def test_the_gold_views_never_gather_a_table_in_one_task(spark, warehouse):
 
 
 def test_reading_the_views_shuffles_nothing_while_the_dimensions_are_small(spark, sample):
-    assert not re.search("Exchange (hash|range)partitioning", physical_plan(JOBS["warehouse_end_to_end"](spark, sample)))
+    plan = physical_plan(JOBS["warehouse_end_to_end"](spark, sample))
+    assert not re.search("Exchange (hash|range)partitioning", plan)
 
 
 def test_the_cube_joins_the_order_lines_before_its_two_branches_part(spark, awkward):

@@ -88,7 +88,8 @@ def test_an_order_of_two_categories_counts_once_in_their_subtotal(spark, tmp_pat
 
 def test_lead_times_take_the_first_day_that_reaches_each_percentile(spark, tmp_path):
     lines = [line(shipped=20240101 + days, due=20240104) for days in (0, 1, 3, 20)] + [line(shipped=20231231), line()]
-    assert_same_rows(report(spark, tmp_path, "shipping_lead_times", *lines), [("Germany", january(1), 4, 6.0, 1, 20, 1)])
+    lead_times = report(spark, tmp_path, "shipping_lead_times", *lines)
+    assert_same_rows(lead_times, [("Germany", january(1), 4, 6.0, 1, 20, 1)])
 
 
 def test_a_buyer_belongs_to_the_cohort_of_their_first_month(spark, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 LATIN_WITH_MARKS = range(0xC0, 0x250)
 # Words that link the parts of family names, and tell nobody apart.
-PARTICLES = ["af", "al", "da", "de", "del", "den", "der", "di", "dos", "du", "el", "la", "ten", "ter", "van", "von", "zu"]
+PARTICLES = "af al da de del den der di dos du el la ten ter van von zu".split()
 
 
 def _base_letters() -> dict[str, str]:

@@ -36,9 +36,9 @@ def _fits_within_groups(star: Star) -> DataFrame:
             *GROUP, "lines", "varied", "IF(varied, ln(price) - mean_x, 0) AS x", "ln(quantity) - mean_y AS y"
         )
     )
-    slopes = centred.groupBy(*GROUP).agg(F.expr("zeroifnull(try_divide(sum(lines * x * y), sum(lines * x * x))) AS slope"))
+    slope = F.expr("zeroifnull(try_divide(sum(lines * x * y), sum(lines * x * x))) AS slope")
     return (
-        look_up(centred, slopes, GROUP)
+        look_up(centred, centred.groupBy(*GROUP).agg(slope), GROUP)
         .groupBy(F.struct(*GROUP, "varied", "slope").alias("fit"))
         .agg(
             F.sum("lines").alias("lines"),

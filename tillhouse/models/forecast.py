@@ -37,7 +37,8 @@ def _forecasts(history: DataFrame, horizon: Period, growth_years: float) -> Data
         return F.zeroifnull(F.sum(F.when(when, F.col(measure))).over(over))
 
     usual_level = F.try_divide(summed("units", past, category), summed("typical", past, category))
-    level = F.coalesce(F.try_divide(summed("units", lately, category), summed("typical", lately, category)), usual_level)
+    recent_level = F.try_divide(summed("units", lately, category), summed("typical", lately, category))
+    level = F.coalesce(recent_level, usual_level)
     own_season = (summed("units", past, month) + OWN_SEASON_UNITS) / (
         summed("typical", past, month) * usual_level + OWN_SEASON_UNITS
     )

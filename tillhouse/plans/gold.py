@@ -98,8 +98,11 @@ class Dimension:
 
     def stage(self, warehouse: Warehouse, staged: Mapping[VersionedTable, Folder]) -> Folder:
         """Write the keyed rows for silver as it will be once the ``staged`` tables are committed."""
-        tables = {feed: warehouse.silver(feed) for feed in self.feeds}
-        silver = {feed: each.read_folder(staged[each]) if each in staged else each.read() for feed, each in tables.items()}
+
+        def rows_of(table: VersionedTable) -> DataFrame:
+            return table.read_folder(staged[table]) if table in staged else table.read()
+
+        silver = {feed: rows_of(warehouse.silver(feed)) for feed in self.feeds}
         return self.keyed_table(warehouse).stage(self.keyed_rows(silver))
 
 

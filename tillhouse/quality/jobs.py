@@ -36,7 +36,8 @@ def dq_inspect_suspect_customers(spark: SparkSession, data_dir: str, customer_id
     ``flag_last`` counts an id's records from the newest, so 1 marks the one that silver keeps.
     Name ``customer_ids`` to inspect just those.
     """
-    return previews.suspect_customer_records(previews.only(read_feed(spark, data_dir, CUSTOMERS), "cst_id", customer_ids))
+    records = read_feed(spark, data_dir, CUSTOMERS)
+    return previews.suspect_customer_records(previews.only(records, "cst_id", customer_ids))
 
 
 def dq_preview_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:

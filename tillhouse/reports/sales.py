@@ -120,18 +120,20 @@ def revenue_bridge(star: Star) -> DataFrame:
     Four compare each product's proper sales. Returns and other lines without a unit price make the
     fifth. A category counts with 0 in a year in which only others sold.
     """
-    priced = F.expr("revenue > 0 AND units > 0")
-    figures = {"revenue": F.col("revenue"), "priced": F.when(priced, F.col("revenue")), "units": F.when(priced, F.col("units"))}
+    proper = "revenue > 0 AND units > 0"
+    figures = {"revenue": "revenue", "priced": f"IF({proper}, revenue, NULL)", "units": f"IF({proper}, units, NULL)"}
+    unpriced_change = total("revenue") - total("priced") - (total("prior_revenue") - total("prior_priced"))
     sold = (
         star.sales_with(through=[DIM_CUSTOMERS])
         .dropna(subset="order_date")
         .groupBy("product_number", F.year("order_date").alias("order_year"))
-        .agg(*(F.sum(value).alias(name) for name, value in figures.items()))
+        .agg(*(F.sum(F.expr(value)).alias(name) for name, value in figures.items()))
     )
-    listings = DIM_PRODUCTS.counted_rows(star.silver).groupBy("product_number", "category").agg(F.sum("copies").alias("n"))
+    products = DIM_PRODUCTS.counted_rows(star.silver)
+    listings = products.groupBy("product_number", "category").agg(F.sum("copies").alias("copies"))
 
     def of_year(name: str, back: int) -> Column:
-        return F.sum(F.when(F.col("back") == back, F.col(name) * F.coalesce("n", F.lit(1))))
+        return F.sum(F.when(F.col("back") == back, F.col(name) * F.coalesce("copies", F.lit(1))))
 
     return (
         look_up(sold, listings, "product_number")
@@ -151,7 +153,7 @@ def revenue_bridge(star: Star) -> DataFrame:
             total(F.expr("at_prior_price - prior_priced")).alias("volume_effect"),
             total(F.when(F.isnull("prior_priced"), F.col("priced"))).alias("new_products"),
             total(F.when(F.isnull("priced"), -F.col("prior_priced"))).alias("dropped_products"),
-            (total("revenue") - total("priced") - total("prior_revenue") + total("prior_priced")).alias("returns_effect"),
+            unpriced_change.alias("returns_effect"),
             F.min("back").alias("back"),
         )
         .withColumn("back", F.min("back").over(Window.partitionBy("order_year")))

@@ -18,7 +18,7 @@ SELECT day, sum(if(ordered = day, lines, 0))::BIGINT AS lines_ordered,
 FROM days JOIN waits ON ordered <= day
 GROUP BY day
 UNION ALL
-SELECT ordered, sum(lines)::BIGINT, sum(if(shipped IS NULL, 0, lines))::BIGINT, sum(if(shipped IS NULL, lines, 0))::BIGINT,
-       sum(if(shipped IS NULL, amount, 0))::BIGINT, sum(garbled)::BIGINT
+SELECT ordered, sum(lines)::BIGINT, sum(if(shipped IS NULL, 0, lines))::BIGINT,
+       sum(if(shipped IS NULL, lines, 0))::BIGINT, sum(if(shipped IS NULL, amount, 0))::BIGINT, sum(garbled)::BIGINT
 FROM waits WHERE ordered IS NULL
 GROUP BY ordered

@@ -133,8 +133,8 @@ class StoredTable:
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
         else:
-            columns = self.schema.toDDL()
-            self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {self.READER_OPTIONS} LOCATION {location}")
+            layout = f"({self.schema.toDDL()}) USING parquet {self.READER_OPTIONS}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {layout} LOCATION {location}")
 
 
 class AppendTable(StoredTable):

@@ -39,7 +39,7 @@ def update_latest_customers(warehouse: Warehouse, record_stream: DataFrame) -> K
         .select("record.*", "records_seen")
     )
     table = warehouse.table(KeyedTable, SILVER, "current_customers", newest.schema, keys=["cst_id"])
-    catch_up(warehouse, "latest", newest, lambda records, _: table.upsert(silver.tidy_customers(records)), mode="update")
+    catch_up(warehouse, "latest", newest, lambda rows, _: table.upsert(silver.tidy_customers(rows)), mode="update")
     return table
 
 
