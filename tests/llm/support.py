@@ -18,9 +18,9 @@ LABEL_SCHEMA = "doc_id long, quality int, toxic int"
 
 # Names that the operators use for their own columns, or return.
 CLASHING_COLUMNS = """
-    a b base_failed block bucket class_id content copies count digest end family fingerprint grade group_size ids keep_id
-    kept lang_pred length licenses lot n n_tokens n_words node offset pair passage piece pool quality root row row_key
-    rules salt score sentence_ids shard size spans start stratum token token_ids total winner""".split()
+    a b base_failed block bucket class_id content copies count digest end family fingerprint grade group_size ids
+    keep_id kept lang_pred length licenses lot n n_tokens n_words node offset pair passage piece pool quality root row
+    row_key rules salt score sentence_ids shard size spans start stratum token token_ids total winner""".split()
 
 # Pieces from which awkward texts are put together.
 FRAGMENTS = [

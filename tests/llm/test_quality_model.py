@@ -51,8 +51,8 @@ def test_held_out_documents_are_graded_in_order(spark, folders):
 @pytest.mark.overlapped
 def test_odd_rows_and_ratings_give_proper_probabilities(spark):
     docs = odd_documents(spark)
-    ratings = frame(spark, [(1, 5), (1, 4), (2, None), (None, 3), (3, 1), (6, 4), (7, 1), (8, 2), (99, 9)], RATING_SCHEMA)
-    model = train(docs, ratings)
+    ratings = [(1, 5), (1, 4), (2, None), (None, 3), (3, 1), (6, 4), (7, 1), (8, 2), (99, 9)]
+    model = train(docs, frame(spark, ratings, RATING_SCHEMA))
     assert model.grades.tolist() == [1, 2, 4]
     rows = grade(docs, model, min_grade=4).collect()
     assert_same_rows([row[:1] for row in rows], [row[:1] for row in ODD_TEXTS])

@@ -106,8 +106,8 @@ def test_each_stratum_gets_the_cutoff_that_its_own_good_documents_allow(spark):
 
 def test_held_out_labels_confirm_the_guarantee(spark, folders):
     labels = read_labels(spark, folders["sf0.1"])
-    judged = apply_rules(read_documents(spark, folders["sf0.1"]), labels.where("doc_id % 3 > 0")).where("NOT base_failed")
-    held_out = judged.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    judged = apply_rules(read_documents(spark, folders["sf0.1"]), labels.where("doc_id % 3 > 0"))
+    held_out = judged.where("NOT base_failed").join(labels.where("doc_id % 3 = 0"), "doc_id")
     for row in held_out.groupBy("stratum", "quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect():
         if row.quality:
             assert row.kept >= 0.97

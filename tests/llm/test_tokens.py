@@ -118,4 +118,5 @@ def test_the_encoding_job(spark, sample, library):
         digests = (sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), text))
         return doc_id, len(ids), *digests
 
-    assert_same_rows(jobs.encoding_round_trip(spark, sample), [described(*each) for each in sample_texts(sample).items()])
+    expected = [described(*each) for each in sample_texts(sample).items()]
+    assert_same_rows(jobs.encoding_round_trip(spark, sample), expected)

@@ -25,4 +25,5 @@ BASE_QUALITY_COUNTS = r"""
            len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n_covered, 0) AS n_repeat_words,
            n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-    FROM texts LEFT JOIN (SELECT doc_id, count(DISTINCT covered) AS n_covered FROM repeated GROUP BY ALL) USING (doc_id)"""
+    FROM texts
+    LEFT JOIN (SELECT doc_id, count(DISTINCT covered) AS n_covered FROM repeated GROUP BY ALL) USING (doc_id)"""

@@ -17,8 +17,8 @@ from tillhouse.llm.batches import Memo, byte_pairs, cut_texts, to_blobs, to_byte
 
 # Chunks that are one word in every version of Unicode. All others go to the library's pre-tokenizer.
 ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
-# White space beyond ASCII.
-WIDE_SPACES = [chr(code) for code in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+# The code points of white space beyond ASCII.
+WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
 WordEncoder = Callable[[list[bytes]], dict[bytes, list[int]]]
 
@@ -85,7 +85,7 @@ class TextEncoder:
         for token in self._added:
             self._ends_word[byte_pairs(np.frombuffer(token, np.uint8))[1:]] = False
         self._ends_wide_space = np.zeros(1 << 16, bool)
-        self._ends_wide_space[[int.from_bytes(each.encode()[-2:]) for each in WIDE_SPACES]] = True
+        self._ends_wide_space[[int.from_bytes(chr(code).encode()[-2:]) for code in WIDE_SPACES]] = True
         self._chunk_ids = Memo(self._encode_chunks)
 
     def _split(self, chunk: bytes) -> list[bytes]:
