@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillhouse.llm.batches import run_starts, split_words, to_blobs, to_bytes
+from tillhouse.llm.batches import deal, run_starts, split_words, to_blobs, to_bytes
 from tillhouse.llm.corpus import whole_text
 
 BLOCK_BYTES = 8 << 20
@@ -87,13 +87,13 @@ def _documents(block: pa.Table) -> tuple[np.ndarray, pa.Array]:
 def _counts_by_range(block: int, shingles: Shingles, ranges: int) -> pa.Table:
     starts = run_starts(shingles.hashes)
     distinct, counts = shingles.hashes[starts], np.diff(starts, append=len(shingles.hashes))
-    range_of = ((distinct >> 32) * ranges >> 32).astype(np.int64)
+    range_of = ((distinct >> 32) * ranges >> 32).astype(np.int32)
     bounds = np.append(run_starts(range_of), len(distinct))
     keys = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
     return pa.table(
         {
             "range": range_of[bounds[:-1]],
-            "sender": np.full(len(bounds) - 1, block),
+            "sender": np.full(len(bounds) - 1, block, np.int32),
             "keys": to_blobs(keys, bounds),
             "counts": to_blobs(counts.astype(np.float32), bounds),
         }
@@ -132,8 +132,8 @@ def map_weighted_sets(
     n_documents, n_bytes = texts.agg(F.count_distinct("doc_id"), F.sum(F.octet_length("text") + 8 * width)).first()
     n_blocks = math.ceil((n_bytes or 1) / block_bytes)
 
-    def blocks():
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).groupBy("block")
+    def grouped(rows: DataFrame, column: str) -> GroupedData:
+        return deal(rows, column, n_blocks).groupBy(column)
 
     def count(block: pa.Table) -> pa.Table:
         return _counts_by_range(block["block"][0].as_py(), shingle(_documents(block)[1], width), n_blocks)
@@ -142,6 +142,7 @@ def map_weighted_sets(
         ids, its_texts = _documents(block)
         return use(_weigh(ids, shingle(its_texts, width), answers, n_documents))
 
-    messages = blocks().applyInArrow(count, "range long, sender long, keys binary, counts binary")
-    answers = messages.groupBy("range").applyInArrow(_add_up, "range long, sender long, counts binary")
-    return blocks().cogroup(answers.groupBy("sender")).applyInArrow(weigh, schema)
+    blocks = grouped(texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")), "block")
+    messages = blocks.applyInArrow(count, "range int, sender int, keys binary, counts binary")
+    answers = grouped(messages, "range").applyInArrow(_add_up, "range int, sender int, counts binary")
+    return blocks.cogroup(grouped(answers, "sender")).applyInArrow(weigh, schema)
