@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
@@ -31,6 +31,7 @@ SCHEMAS = {
     LANDING_LINES: LINES_SCHEMA,
     NIGHTLY_SALES: SALES.schema,
 }
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 Upload = tuple[int, str, str, Sequence[str]]
@@ -144,6 +145,27 @@ def crash_on_commit(warehouse: Warehouse, table: str, survives: int = 0):
         yield Doomed(warehouse.spark, warehouse.root.uri, prefix=f"doomed_{uuid4().hex[:8]}_")
 
 
+def assert_survives_lost_shuffles(spark: SparkSession, build: Callable[[], DataFrame]) -> None:
+    """Fetch a result, drop half of the output of its shuffles as a lost executor would, and fetch it again."""
+    environment = spark._jsc.sc().env()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+
+    def shuffle_ids() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keySet().mkString(" ").split()))
+
+    with settings(spark, MANY_TASKS):
+        result = build()
+        earlier = shuffle_ids()
+        before = result.collect()
+        shuffles = {shuffle: tracker.getNumAvailableOutputs(shuffle) for shuffle in shuffle_ids() - earlier}
+        for shuffle, tasks in shuffles.items():
+            for task in range(0, tasks, 2):
+                tracker.unregisterMapOutput(shuffle, task, executor)
+            assert tracker.getNumAvailableOutputs(shuffle) == tasks // 2
+        assert_same_rows(result.collect(), before)
+    assert any(tracker.getNumAvailableOutputs(shuffle) == tasks for shuffle, tasks in shuffles.items())
+
+
 def local_path(uri: str) -> Path:
     return Path(urlparse(uri).path)
 

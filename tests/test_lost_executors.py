@@ -2,30 +2,12 @@
 
 import pytest
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_survives_lost_shuffles
 from tillhouse.catalog import JOBS
 
-MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
-
-
-def shuffle_ids(tracker) -> set[int]:
-    return set(map(int, tracker.shuffleStatuses().keySet().mkString(" ").split()))
-
 
 @pytest.mark.parametrize(
     "name", ["gold_fact_sales", "dq_preview_product_rules", "dq_inspect_suspect_customers", "product_revenue_pareto"]
 )
 def test_losing_half_of_every_shuffle_changes_no_row(spark, sample, name):
-    environment = spark._jsc.sc().env()
-    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
-    with settings(spark, MANY_TASKS):
-        result = JOBS[name](spark, sample)
-        earlier = shuffle_ids(tracker)
-        before = result.collect()
-        shuffles = {shuffle: tracker.getNumAvailableOutputs(shuffle) for shuffle in shuffle_ids(tracker) - earlier}
-        for shuffle, tasks in shuffles.items():
-            for task in range(0, tasks, 2):
-                tracker.unregisterMapOutput(shuffle, task, executor)
-            assert tracker.getNumAvailableOutputs(shuffle) == tasks // 2
-        assert_same_rows(result.collect(), before)
-    assert any(tracker.getNumAvailableOutputs(shuffle) == tasks for shuffle, tasks in shuffles.items())
+    assert_survives_lost_shuffles(spark, lambda: JOBS[name](spark, sample))

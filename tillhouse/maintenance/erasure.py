@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES, Feed
+from tillhouse.feeds import CUSTOMERS, SALES, Feed
 from tillhouse.functions.dates import date_to_int, int_to_date
 from tillhouse.operators.joins import stack
 from tillhouse.plans import gold
