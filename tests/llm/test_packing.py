@@ -10,9 +10,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, awkward_texts, documents, odd_documents, sample_texts
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, assert_survives_lost_shuffles
 from tillhouse.llm import jobs
-from tillhouse.llm.corpus import BYTE_BPE_FILE, tokenizer_file
+from tillhouse.llm.corpus import BYTE_BPE_FILE, read_documents, tokenizer_file
 from tillhouse.llm.packing import SumOfSquares, pack
 
 
@@ -79,3 +79,8 @@ def test_shards_share_no_sequence_and_do_not_depend_on_partitions(spark, library
     assert_same_rows([row[:6] for row in one], expected_pieces(library, enumerate(texts), 8))
     assert len({row.sequence_id >> 32 for row in one}) > 3
     count_gapless_sequences(one, 8)
+
+
+def test_pieces_keep_their_places_when_an_executor_is_lost(spark, folders):
+    docs = read_documents(spark, folders["sf0.001"]).repartition(2, "doc_id")
+    assert_survives_lost_shuffles(spark, lambda: pack(docs, tokenizer_file(BYTE_BPE_FILE), 1024, 2, 100))
