@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, sample_texts
 from tests.support import assert_same_rows
 from tillhouse.llm import jobs, near_dedup
-from tillhouse.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
+from tillhouse.llm.near_dedup import Search, drop_near_duplicates, near_duplicate_classes
 from tillhouse.llm.shingles import map_weighted_sets
 from tillhouse.llm.weighted_minhash import Sampler
 
@@ -85,11 +85,11 @@ def test_frequencies_are_counted_over_all_blocks(spark):
 
 
 @pytest.mark.overlapped
-@pytest.mark.parametrize("method", [{"block_bytes": 20_000}, {"bands": 8, "rows_per_band": 1}])
-def test_chains_of_edits_equal_brute_force(spark, method):
+@pytest.mark.parametrize("search", [Search(block_bytes=20_000), Search(bands=8, rows_per_band=1)])
+def test_chains_of_edits_equal_brute_force(spark, search):
     """With one sample per band a whole family shares its buckets, and most links are not to a centre."""
     texts = families()
-    assert_same_rows(near_duplicate_classes(documents(spark, texts), **method), brute_force(dict(enumerate(texts))))
+    assert_same_rows(near_duplicate_classes(documents(spark, texts), search), brute_force(dict(enumerate(texts))))
 
 
 @pytest.mark.overlapped
