@@ -95,8 +95,10 @@ def test_each_stratum_gets_the_cutoff_that_its_own_good_documents_allow(spark):
         ("rare", 0, 200, 20),
     ]
     rows = [(stratum, quality, symbols) for stratum, quality, symbols, count in kinds for _ in range(count)]
-    docs = [(n, with_symbols(n, symbols), "en", stratum, 0) for n, (stratum, _, symbols) in enumerate(rows)]
     labels = frame(spark, [(n, quality, 0) for n, (_, quality, _) in enumerate(rows)], LABEL_SCHEMA)
+    unlabelled_with_a_stray_symbol = [("prose", 1, 1)] * 10
+    rows += unlabelled_with_a_stray_symbol
+    docs = [(n, with_symbols(n, symbols), "en", stratum, 0) for n, (stratum, _, symbols) in enumerate(rows)]
     judged = apply_rules(frame(spark, docs, DOCUMENT_SCHEMA), labels, stratum="source")
     rejected = Counter(rows[row.doc_id][:2] for row in judged.where("NOT kept").collect())
     assert (rejected["prose", 0], rejected["code", 0]) == (40, 40)
@@ -106,7 +108,7 @@ def test_each_stratum_gets_the_cutoff_that_its_own_good_documents_allow(spark):
 
 def test_held_out_labels_confirm_the_guarantee(spark, folders):
     labels = read_labels(spark, folders["sf0.1"])
-    judged = apply_rules(read_documents(spark, folders["sf0.1"]), labels.where("doc_id % 3 > 0"))
+    judged = apply_rules(read_documents(spark, folders["sf0.1"]).repartition(6), labels.where("doc_id % 3 > 0"))
     held_out = judged.where("NOT base_failed").join(labels.where("doc_id % 3 = 0"), "doc_id")
     for row in held_out.groupBy("stratum", "quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect():
         if row.quality:

@@ -121,6 +121,19 @@ def tolerated_rejections(trials: Column, risk: float, significance: float) -> Co
     return F.aggregate(F.sequence(F.lit(0).cast("long"), F.floor(trials * risk)), start, extend).largest
 
 
+@dataclass(frozen=True)
+class Guarantee:
+    """With this ``confidence``, for all strata at once, the calibrated rules together reject at most
+    ``max_false_rejection`` of the good documents that pass the base rules."""
+
+    max_false_rejection: float = 0.1
+    confidence: float = 0.95
+
+    def __post_init__(self) -> None:
+        if not (0 < self.max_false_rejection < 1 and 0.5 < self.confidence < 1):
+            raise ValueError("max_false_rejection must lie between 0 and 1, and confidence between 0.5 and 1")
+
+
 @dataclass(frozen=True)
 class Cutoffs:
     """The outcome of calibration."""
@@ -131,23 +144,18 @@ class Cutoffs:
     """``pool`` and its ``cutoffs``: a map from rule to percent, without the rules that stay off."""
 
 
-def calibrate(
-    measured: DataFrame, labels: DataFrame, max_false_rejection: float = 0.1, confidence: float = 0.95
-) -> Cutoffs:
+def calibrate(measured: DataFrame, labels: DataFrame, guarantee: Guarantee = Guarantee()) -> Cutoffs:
     """Choose cutoffs from ``measure``'s rows and ``labels`` with ``doc_id`` and ``quality`` (1 is good).
 
-    With the given ``confidence``, for all strata at once, the rules together reject at most
-    ``max_false_rejection`` of the good documents that pass the base rules. That risk is split evenly
-    over the rules, and the chance of error over rules and strata (Bonferroni). A rule's cutoffs are
-    nested, so testing them from lenient to strict needs no further correction. Of the cutoffs that
-    pass, the one with the fewest labelled mistakes is taken; on a tie, the most lenient.
+    The risk of false rejection is split evenly over the rules, and the chance of error over rules and
+    strata (Bonferroni). A rule's cutoffs are nested, so testing them from lenient to strict needs no
+    further correction. Of the cutoffs that pass, the one with the fewest labelled mistakes is taken, and
+    on a tie the more lenient. It lies halfway between the nearest labelled documents on either side.
 
     Strata with too few good labels to pass any test are pooled, and the guarantee then holds for the
     pool. If that is too small as well, its rules stay off. Labels with a null id or quality are
     ignored, and a document labelled several times counts once, with its best label.
     """
-    if not (0 < max_false_rejection < 1 and 0.5 < confidence < 1):
-        raise ValueError("max_false_rejection must lie between 0 and 1, and confidence between 0.5 and 1")
     verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
     holdout = look_up(measured.where("NOT base_failed").distinct(), verdicts, "doc_id", "inner")
     histogram = materialize(
@@ -156,8 +164,8 @@ def calibrate(
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )
     strata = histogram.groupBy("stratum").agg((F.sum("good") / len(RULES)).alias("good"))
-    risk = max_false_rejection / len(RULES)
-    significance = (1 - confidence) / (len(RULES) * max(strata.count(), 1))
+    risk = guarantee.max_false_rejection / len(RULES)
+    significance = (1 - guarantee.confidence) / (len(RULES) * max(strata.count(), 1))
     can_pass = F.col("good") * math.log1p(-risk) <= math.log(significance)
     pools = materialize(strata.where(can_pass).select("stratum", F.col("stratum").alias("pool")))
 
@@ -169,12 +177,13 @@ def calibrate(
         .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
         .withColumn("trials", F.sum("good").over(per_rule))
         .withColumns({"lost": F.sum("good").over(above), "caught": F.sum("bad").over(above)})
+        .withColumn("cutoff", F.floor((F.col("percent") + F.min("percent").over(above)) / 2))
     )
     certified = F.col("lost") <= tolerated_rejections(F.col("trials"), risk, significance)
     chosen = (
         candidates.where((F.col("caught") > F.col("lost")) & certified)
         .groupBy("pool", "rule")
-        .agg(F.max_by("percent", F.struct(F.col("caught") - F.col("lost"), "percent")).alias("cutoff"))
+        .agg(F.max_by("cutoff", F.struct(F.col("caught") - F.col("lost"), "cutoff")).alias("cutoff"))
         .groupBy("pool")
         .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     )
@@ -192,14 +201,18 @@ def judge(measured: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     return rows.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
-def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **guarantee: float) -> DataFrame:
+def apply_rules(
+    docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
+) -> DataFrame:
     """Measure, calibrate and judge, reading the texts once. One row per input row, repeated ones too."""
     measured = materialize(measure(docs, stratum))
-    return judge(measured, calibrate(measured, labels, **guarantee))
+    return judge(measured, calibrate(measured, labels, guarantee))
 
 
-def drop_rejected(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **guarantee: float) -> DataFrame:
+def drop_rejected(
+    docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
+) -> DataFrame:
     """The whole rows of ``docs`` that ``apply_rules`` keeps."""
-    rejected = apply_rules(docs, labels, stratum, **guarantee).where("NOT kept").select("row_key").distinct()
+    rejected = apply_rules(docs, labels, stratum, guarantee).where("NOT kept").select("row_key").distinct()
     rows = docs.select(_row_key(stratum).alias("row_key"), F.struct("*").alias("row"))
     return look_up(rows, rejected, "row_key", "left_anti").select("row.*")
