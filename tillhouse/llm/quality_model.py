@@ -129,7 +129,7 @@ def fit(features: Features, grades: np.ndarray, penalty: float) -> OrdinalModel:
         weights = WEIGHT_RATE * (np.clip(total, -penalty * seen, penalty * seen) - total) / np.sqrt(squares + 1)
         step_squares += by_step**2
         steps -= THRESHOLD_RATE * by_step / np.sqrt(step_squares + 1)
-    all_weights = np.zeros(FEATURES, np.float32)
+    all_weights = np.zeros(FEATURES)
     all_weights[used] = weights
     return OrdinalModel(distinct, ordered_thresholds(steps), all_weights)
 
@@ -139,7 +139,7 @@ def train(
 ) -> OrdinalModel:
     """Learn from ``ratings`` with ``doc_id`` and a numeric ``grade``; higher is better.
 
-    The model is fitted on a random sample of at most ``max_documents`` rated documents with ``max_bytes``
+    One task fits the model to a random sample of at most ``max_documents`` rated documents with ``max_bytes``
     of text. Ratings with a null are ignored, and a document rated several times has its lowest grade.
     """
     rated = ratings.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.min("grade").alias("grade"))
@@ -155,11 +155,17 @@ def train(
 
         return compute
 
-    examples = map_texts(sample, start_task, "columns array<int>, values array<float>")
-    table = examples.join(sample.select("doc_id", "grade", lot().alias("lot")), "doc_id").toArrow().sort_by("lot")
-    columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    cells = columns.value_parent_indices(), columns.flatten(), values.flatten()
-    return fit(Features(*(each.to_numpy() for each in cells)), table["grade"].to_numpy(), penalty)
+    def fit_examples(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by("lot")
+        columns, values = examples["columns"].combine_chunks(), examples["values"].combine_chunks()
+        cells = columns.value_parent_indices(), columns.flatten(), values.flatten()
+        model = fit(Features(*(each.to_numpy() for each in cells)), examples["grade"].to_numpy(), penalty)
+        return pa.table({name: [part.astype(np.float64).tobytes()] for name, part in vars(model).items()})
+
+    graded = sample.select("doc_id", F.col("grade").cast("double"), lot().alias("lot"))
+    examples = map_texts(sample, start_task, "columns array<int>, values array<float>").join(graded, "doc_id")
+    fitted = examples.groupBy().applyInArrow(fit_examples, "grades binary, thresholds binary, weights binary").collect()
+    return OrdinalModel(*map(np.frombuffer, fitted[0] if fitted else [b""] * 3))
 
 
 def grade(docs: DataFrame, model: OrdinalModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
