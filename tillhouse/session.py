@@ -44,6 +44,9 @@ def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Ite
 
     Waits for every call, then raises the first error, if any.
     """
+    items = list(items)
+    if len(items) < 2:
+        return [work(item) for item in items]
     with ThreadPoolExecutor() as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [call.result() for call in calls]
