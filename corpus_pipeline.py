@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import exact_dedup, near_dedup, quality_rules, secret_scan
 from tillhouse.llm.corpus import read_documents, read_labels
 from tillhouse.llm.jobs import training_pieces
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,8 +50,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
-    docs = read_documents(spark, data_dir)
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written to the shared folder and read back, and removed once the next is written. The
+    last one lasts as long as the application, so write it to where it is to stay.
+    """
+    docs, previous = read_documents(spark, data_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        folder = scratch_folder(spark)
+        docs = materialize(stage(spark, docs, data_dir), folder)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
