@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CHUNK_CHARS = 512
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once.
@@ -33,6 +35,24 @@ def running_sums(numbers: Column) -> Column:
     return let(numbers, lambda values: F.aggregate(steps(values), values, add_shifted))
 
 
+def substrings(text: Column, starts: Column, ends: Column) -> Column:
+    """The text from each start (code points from 0) up to its end; null where the end comes first.
+
+    ``substring`` counts its way from the beginning every time, which is quadratic for many parts of a
+    long text. So the text is cut into even chunks once, and each part is taken from those that it touches.
+    """
+
+    def parts(chunks: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first, last = (F.floor(place / CHUNK_CHARS).cast("int") for place in (start, end))
+            touched = F.array_join(F.transform(F.sequence(first, last), lambda number: F.get(chunks, number)), "")
+            return F.when(end >= start, F.substring(touched, start % CHUNK_CHARS + 1, end - start))
+
+        return F.zip_with(starts, ends, part)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), 0), parts)
+
+
 def share(part: Column | str, whole: Column | str) -> Column:
     """``part`` divided by ``whole``, and 0 where there is no whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

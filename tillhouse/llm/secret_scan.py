@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import whole_text
-from tillhouse.llm.expressions import let, running_sums
+from tillhouse.llm.expressions import let, running_sums, substrings
 from tillhouse.llm.sampling import sample_documents
 
 # For each kind: a pattern that ends with the secret, the group that holds it, and its least length.
@@ -164,8 +164,7 @@ def _blank_out(text: Column, spans: Column, placeholder: str) -> Column:
     and the next start exactly where no span covers it."""
     starts = F.concat(F.sort_array(spans.start), F.array(F.length(text)))
     ends = F.concat(F.array(F.lit(0)), F.sort_array(spans.end))
-    gaps = F.zip_with(ends, starts, lambda end, start: F.when(start >= end, F.substring(text, end + 1, start - end)))
-    return F.array_join(gaps, placeholder)
+    return F.array_join(substrings(text, ends, starts), placeholder)
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = PLACEHOLDER) -> DataFrame:
