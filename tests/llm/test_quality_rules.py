@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from itertools import accumulate
-from math import comb
+from math import comb, exp, lgamma, log
 from random import Random
 
 import pytest
@@ -81,6 +81,18 @@ def test_the_binomial_bound_is_exact(spark):
     assert_same_rows(found, [(n, exactly(n)) for n in sizes])
 
 
+def test_the_binomial_bound_holds_for_billions_of_labels(spark):
+    trials, risk, significance = 5 * 10**9, 0.02, 0.0025
+
+    def chance(k):
+        ways = lgamma(trials + 1) - lgamma(k + 1) - lgamma(trials - k + 1)
+        return exp(ways + k * log(risk) + (trials - k) * log(1 - risk))
+
+    found = frame(spark, [(trials,)], "n long").select(tolerated_rejections(F.col("n"), risk, significance)).first()[0]
+    tail = sum(map(chance, range(found - 100_000, found + 1)))
+    assert tail <= significance < tail + chance(found + 1)
+
+
 def test_each_stratum_gets_the_cutoff_that_its_own_good_documents_allow(spark):
     """Good code has more symbols than bad prose, and in forums bad documents outnumber the good that look alike."""
     kinds = [

@@ -105,20 +105,29 @@ def tolerated_rejections(trials: Column, risk: float, significance: float) -> Co
     """The largest k with P[Binomial(trials, risk) <= k] <= significance, or -1 if there is none.
 
     Seeing at most k rejections puts the exact (Clopper-Pearson) upper bound of their rate below ``risk``.
-    The tail is summed in logarithms, as its terms underflow for many trials.
+    Each term follows from the one before, in logarithms. Only those near the mean are added, as all the
+    others together are too small to change a double, so the work grows with the root of ``trials``.
     """
+    mean = trials * risk
+    # By Bernstein's inequality, less than exp(-70) of the probability lies this far from the mean.
+    reach = 12 * F.sqrt(mean) + 50
+    outcomes = F.sequence(F.greatest(F.floor(mean - reach), F.lit(0)), F.least(F.ceil(mean + reach), trials))
 
     def state(term: Column, tail: Column, largest: Column) -> Column:
         return F.struct(term.alias("term"), tail.alias("tail"), largest.alias("largest"))
 
-    def extend(so_far: Column, k: Column) -> Column:
-        term = so_far.term + F.log((trials - k) / (k + 1) * (risk / (1 - risk)))
-        largest = F.when(so_far.tail <= math.log(significance), k).otherwise(so_far.largest)
-        return state(term, term + F.log1p(F.exp(so_far.tail - term)), largest)
+    def add_up(limit: Column) -> Column:
+        """The whole sum and the last k at which it is within ``limit``, both relative to the first term."""
 
-    none = trials * math.log1p(-risk)
-    start = state(none, none, F.lit(-1).cast("long"))
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), F.floor(trials * risk)), start, extend).largest
+        def extend(so_far: Column, k: Column) -> Column:
+            term = so_far.term + F.log((trials - k) / (k + 1) * (risk / (1 - risk)))
+            tail = F.greatest(so_far.tail, term) + F.log1p(F.exp(-F.abs(so_far.tail - term)))
+            largest = F.when(so_far.tail <= limit, k).otherwise(so_far.largest)
+            return F.when(k < trials, state(term, tail, largest)).otherwise(so_far)
+
+        return F.aggregate(outcomes, state(F.lit(0.0), F.lit(0.0), F.lit(-1).cast("long")), extend)
+
+    return let(add_up(F.lit(math.inf)).tail + math.log(significance), add_up).largest
 
 
 @dataclass(frozen=True)
@@ -179,9 +188,11 @@ def calibrate(measured: DataFrame, labels: DataFrame, guarantee: Guarantee = Gua
         .withColumns({"lost": F.sum("good").over(above), "caught": F.sum("bad").over(above)})
         .withColumn("cutoff", F.floor((F.col("percent") + F.min("percent").over(above)) / 2))
     )
-    certified = F.col("lost") <= tolerated_rejections(F.col("trials"), risk, significance)
+    # Worked out once per rule, in the row that has none above it.
+    tolerated = F.when(F.isnull("lost"), tolerated_rejections(F.col("trials"), risk, significance))
     chosen = (
-        candidates.where((F.col("caught") > F.col("lost")) & certified)
+        candidates.withColumn("tolerated", F.max(tolerated).over(per_rule))
+        .where("caught > lost AND lost <= tolerated")
         .groupBy("pool", "rule")
         .agg(F.max_by("cutoff", F.struct(F.col("caught") - F.col("lost"), "cutoff")).alias("cutoff"))
         .groupBy("pool")
