@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_texts, to_bytes
@@ -140,11 +140,12 @@ def train(labelled: DataFrame, passages: int = 1_000, max_bytes: int = 1 << 18)
         return rows.withColumn("n", place).where(F.col("n") <= passages)
 
     usable = labelled.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
-    sizes = usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("doc_id")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     size_of = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string, long>")
-    ids = first(usable.drop("text").where(is_shortlisted(passages, size_of[F.col("lang")])), lot()).collect()
+    shortlist = usable.drop("text").where(is_shortlisted(passages, size_of[F.col("lang")])).distinct()
+    ids = first(shortlist, lot()).collect()
     cut_up = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)).alias("passage")
     pool = usable.where(is_among(ids)).select("lang", cut_up).where(F.col("passage").rlike(r"\p{L}")).distinct()
     drawn = defaultdict(list)

@@ -22,12 +22,12 @@ def lot() -> Column:
     return F.xxhash64(F.lit("training sample"), "doc_id")
 
 
-def is_shortlisted(wanted: int, rows: Column) -> Column:
-    """True for about twice the ``wanted`` first of that many ``rows``, so that only those need be ordered.
+def is_shortlisted(wanted: int, distinct_ids: Column) -> Column:
+    """True for about twice the ``wanted`` first of that many ids, so that only those need be ordered.
 
     Without it, every task of the scan would send its own first ones to one place.
     """
-    return lot() / 2.0**64 + 0.5 <= F.try_divide(F.lit(2 * wanted + 100), rows)
+    return lot() / 2.0**64 + 0.5 <= F.try_divide(F.lit(2 * wanted + 100), distinct_ids)
 
 
 def is_among(drawn: Iterable[Row]) -> Column:
@@ -39,7 +39,8 @@ def sample_documents(docs: DataFrame, max_documents: int, max_bytes: int) -> Dat
     """Whole documents in random order, one per id, until there are ``max_documents`` or ``max_bytes`` of text."""
     size = F.octet_length(whole_text()).alias("size")
     every_id = docs.select("doc_id").dropna()
-    ids = every_id.where(is_shortlisted(max_documents, F.lit(every_id.count()))).orderBy(lot()).take(max_documents)
+    distinct_ids = F.lit(every_id.agg(F.approx_count_distinct("doc_id")).first()[0])
+    ids = every_id.where(is_shortlisted(max_documents, distinct_ids)).distinct().orderBy(lot()).take(max_documents)
     drawn = materialize(first_per_key(docs.where(is_among(ids) & (size <= max_bytes)), ["doc_id"], [F.desc("text")]))
     sizes = drawn.select("doc_id", size).orderBy(lot()).take(max_documents)
     totals = accumulate(row.size for row in sizes)
