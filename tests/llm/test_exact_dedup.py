@@ -1,27 +1,27 @@
 """Exact deduplication, against plain SQL and with digests that collide."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, documents, odd_documents, stated
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, settings
 from tillhouse.llm import jobs
 from tillhouse.llm.exact_dedup import copy_groups, drop_copies, sha256
 from tillhouse.llm.plain_sql import EXACT_COPIES
 
-pytestmark = pytest.mark.overlapped
-
 
 def colliding(text):
     return F.length(text) % 3
 
 
+@pytest.mark.overlapped
 def test_the_job_matches_plain_sql(spark, sample):
     assert_same_rows(jobs.exact_copies(spark, sample), stated(EXACT_COPIES, sample))
 
 
+@pytest.mark.overlapped
 @pytest.mark.parametrize("digest", [sha256, colliding])
 def test_odd_rows_are_grouped_by_their_text_whatever_the_digest(spark, digest):
     groups = defaultdict(list)
@@ -36,10 +36,12 @@ def test_odd_rows_are_grouped_by_their_text_whatever_the_digest(spark, digest):
     assert_same_rows(survivors.select(docs.columns[:5]), {row for row in ODD_ROWS if row[0] == keep[row[1] or ""]})
 
 
+@pytest.mark.overlapped
 def test_nothing_is_normalised(spark):
     assert drop_copies(documents(spark, ["é", "e\N{COMBINING ACUTE ACCENT}", "É", "é ", "é"])).count() == 4
 
 
+@pytest.mark.overlapped
 def test_a_hot_text_is_combined_before_each_shuffle(spark):
     docs = spark.range(30_000, numPartitions=6).selectExpr("id AS doc_id", "string(IF(id % 3 = 0, 0, id)) AS text")
     survivors = drop_copies(docs)
@@ -47,3 +49,12 @@ def test_a_hot_text_is_combined_before_each_shuffle(spark):
     assert survivors.where("text = '0'").collect() == [(29_997, "0")]
     hot = copy_groups(docs).where("doc_id % 3 = 0").select("keep_id", "group_size").distinct()
     assert hot.collect() == [(29_997, 10_000)]
+
+
+@pytest.mark.parametrize("salts", [64, 200])
+def test_the_rows_of_a_hot_text_get_their_verdict_in_many_tasks(spark, salts):
+    docs = spark.range(30_000, numPartitions=6).selectExpr("id AS doc_id", "string(IF(id % 3 = 0, 0, id)) AS text")
+    without_help = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, without_help):
+        per_task = Counter(copy_groups(docs, salts=salts).select(F.spark_partition_id()).collect())
+    assert per_task.total() == 30_000 and max(per_task.values()) < 6000

@@ -19,6 +19,8 @@ from tillhouse.llm.corpus import whole_text
 from tillhouse.sources.scratch import materialize
 
 SALTS = 64
+# A group notes its salts in the bits of one long; any further salts share these.
+SALT_BITS = 64
 
 Digest = Callable[[Column], Column]
 
@@ -27,11 +29,15 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def _salt(salts: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int")
+
+
 def _salt_winners(docs: DataFrame, entry: Column, best: Column, digest: Digest, salts: int) -> DataFrame:
     """The first two steps. Each row competes with its ``entry``; ``best`` aggregates those as ``winner``."""
     entries = docs.select(
         digest(whole_text()).alias("digest"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
+        _salt(salts).alias("salt"),
         whole_text().alias("content"),
         entry.alias("winner"),
     )
@@ -45,20 +51,25 @@ def copy_groups(docs: DataFrame, digest: Digest = sha256, salts: int = SALTS) ->
     its ``keep_id``, and a null id loses to any other. Repeated rows each count and each get a row,
     with the same verdict. An empty table gives no rows.
     """
+    salt_bits = F.expr(f"bit_or(shiftleft(1L, salt % {SALT_BITS}))").alias("salt_bits")
     groups = (
         _salt_winners(docs, F.col("doc_id"), F.max("winner"), digest, salts)
         .repartition("digest")
         .groupBy("digest", "content")
-        .agg(F.max("winner").alias("keep_id"), F.sum("copies").alias("group_size"))
+        .agg(F.max("winner").alias("keep_id"), F.sum("copies").alias("group_size"), salt_bits)
     )
     # A digest now known to stand for one text leads its rows to their group without moving the text again.
     collides = F.count("*").over(Window.partitionBy("digest")) > 1
     groups = materialize(groups.withColumn("content", F.when(collides, F.col("content"))))
-    rows = docs.select("doc_id", digest(whole_text()).alias("digest"), whole_text().alias("content"))
-    placed = rows.drop("content").join(groups.where("content IS NULL").drop("content"), "digest")
-    colliding = groups.where("content IS NOT NULL")
+    # The verdict goes back to each salt that the group has, so its rows do not meet in one task here either.
+    its_salts = F.filter(F.lit(list(range(SALT_BITS))), lambda salt: F.getbit("salt_bits", salt) == 1)
+    verdicts = groups.withColumn("salt", F.explode(its_salts))
+    salt = (_salt(salts) % SALT_BITS).alias("salt")
+    rows = docs.select("doc_id", digest(whole_text()).alias("digest"), salt, whole_text().alias("content"))
+    placed = rows.drop("content").join(verdicts.where("content IS NULL").drop("content"), ["digest", "salt"])
+    colliding = verdicts.where("content IS NOT NULL")
     if not colliding.isEmpty():
-        placed = placed.unionByName(rows.join(colliding, ["digest", "content"]).drop("content"))
+        placed = placed.unionByName(rows.join(colliding, ["digest", "salt", "content"]).drop("content"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return placed.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
