@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, sample_texts
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 from tillhouse.llm import jobs, near_dedup
 from tillhouse.llm.near_dedup import Search, drop_near_duplicates, near_duplicate_classes
 from tillhouse.llm.shingles import map_weighted_sets
@@ -84,6 +84,17 @@ def test_frequencies_are_counted_over_all_blocks(spark):
     assert dict(found.collect()) == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.overlapped
+def test_an_id_with_a_third_of_the_rows_is_combined_before_the_shuffle(spark):
+    def sizes(sets):
+        return pa.table({"doc_id": sets.ids, "shingles": np.diff(sets.bounds)})
+
+    docs = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "IF(id = 3, 'z y x w v u', 'a b') AS text")
+    found = map_weighted_sets(docs, sizes, "doc_id long, shingles long", 5, block_bytes=20_000)
+    assert "partial_max(text" in physical_plan(found)
+    assert_same_rows(found, [(0, 2), *((n, 1) for n in range(3000) if n % 3)])
+
+
 @pytest.mark.overlapped
 @pytest.mark.parametrize("search", [Search(block_bytes=20_000), Search(bands=8, rows_per_band=1)])
 def test_chains_of_edits_equal_brute_force(spark, search):
@@ -117,7 +128,7 @@ def test_large_groups_of_copies_take_linear_work(spark, monkeypatch):
     verified, verify = [], near_dedup._verify
 
     def counting(pairs, *others):
-        verified.append(pairs.count())
+        verified.extend(pairs.collect())
         return verify(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_verify", counting)
@@ -125,4 +136,5 @@ def test_large_groups_of_copies_take_linear_work(spark, monkeypatch):
     text = F.when(F.col("id") % 3 < 2, F.concat(F.lit(prose(1, 150)), ending)).otherwise(F.col("id").cast("string"))
     classes = near_duplicate_classes(spark.range(9000).select(F.col("id").alias("doc_id"), text.alias("text")))
     assert classes.agg(F.count_if("kept"), F.count_if(F.col("class_id") == 0)).first() == (3001, 6000)
-    assert sum(verified) < 9000
+    assert len(verified) < 9000
+    assert max(Counter(pair.a for pair in verified).values()) <= Search().bands

@@ -78,12 +78,6 @@ def shingle(texts: pa.Array, width: int) -> Shingles:
     return Shingles(windows[starts], rows[starts], np.diff(starts, append=len(windows)))
 
 
-def _documents(block: pa.Table) -> tuple[np.ndarray, pa.Array]:
-    """The ids and texts of a block. Rows that share an id are one document, with the greatest of their texts."""
-    distinct = block.group_by("doc_id", use_threads=False).aggregate([("text", "max")])
-    return distinct["doc_id"].to_numpy(), distinct["text_max"].combine_chunks()
-
-
 def _counts_by_range(block: int, shingles: Shingles, ranges: int) -> pa.Table:
     starts = run_starts(shingles.hashes)
     distinct, counts = shingles.hashes[starts], np.diff(starts, append=len(shingles.hashes))
@@ -126,21 +120,28 @@ def map_weighted_sets(
     """What ``use`` makes of each block of the documents that have an id.
 
     A shingle that a text holds ``tf`` times, and ``df`` of all ``n`` documents hold, weighs
-    ``tf * (1 + ln((1 + n) / (1 + df)))``.
+    ``tf * (1 + ln((1 + n) / (1 + df)))``. Rows that share an id are one document, with the greatest of
+    their texts. They are combined before any shuffle, so that no block grows with their number.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    n_documents, n_bytes = texts.agg(F.count_distinct("doc_id"), F.sum(F.octet_length("text") + 8 * width)).first()
+    by_id = texts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("size"))
+    totals = by_id.agg(F.count("*"), F.sum(F.col("size") + 8 * width), F.bool_or(F.col("rows") > 1))
+    n_documents, n_bytes, ids_repeat = totals.first()
     n_blocks = math.ceil((n_bytes or 1) / block_bytes)
+    if ids_repeat:
+        texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
 
     def grouped(rows: DataFrame, column: str) -> GroupedData:
         return deal(rows, column, n_blocks).groupBy(column)
 
+    def shingles_of(block: pa.Table) -> Shingles:
+        return shingle(block["text"].combine_chunks(), width)
+
     def count(block: pa.Table) -> pa.Table:
-        return _counts_by_range(block["block"][0].as_py(), shingle(_documents(block)[1], width), n_blocks)
+        return _counts_by_range(block["block"][0].as_py(), shingles_of(block), n_blocks)
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, its_texts = _documents(block)
-        return use(_weigh(ids, shingle(its_texts, width), answers, n_documents))
+        return use(_weigh(block["doc_id"].to_numpy(), shingles_of(block), answers, n_documents))
 
     blocks = grouped(texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")), "block")
     messages = blocks.applyInArrow(count, "range int, sender int, keys binary, counts binary")
