@@ -13,7 +13,7 @@ from tests.llm.support import ODD_TEXTS, awkward_texts, documents, odd_documents
 from tests.support import assert_same_rows, assert_survives_lost_shuffles
 from tillhouse.llm import jobs
 from tillhouse.llm.corpus import BYTE_BPE_FILE, read_documents, tokenizer_file
-from tillhouse.llm.packing import SumOfSquares, pack
+from tillhouse.llm.packing import SumOfSquares, assemble, pack
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +81,26 @@ def test_shards_share_no_sequence_and_do_not_depend_on_partitions(spark, library
     count_gapless_sequences(one, 8)
 
 
+@pytest.mark.overlapped
+@pytest.mark.parametrize("hot_id", ["0", "NULL"])
+def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_the_shards(spark, library, hot_id):
+    docs = spark.range(6000).selectExpr(f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "'made up' AS text")
+    rows = pack(docs, tokenizer_file(BYTE_BPE_FILE), 64, 2, pieces_per_shard=300).collect()
+    assert max(Counter(row.sequence_id >> 32 for row in rows).values()) < 400
+    assert_same_rows([row[:6] for row in rows], expected_pieces(library, docs.collect(), 64))
+    count_gapless_sequences(rows, 64)
+
+
+@pytest.mark.overlapped
+def test_assembled_sequences_fall_into_their_pieces_at_the_offsets(spark, library):
+    found = []
+    for row in assemble(pack(odd_documents(spark), tokenizer_file(BYTE_BPE_FILE), 1024, 2)).collect():
+        ids = np.frombuffer(row.token_ids, "<u4")
+        assert len(ids) == row.length <= 1024
+        found += zip(row.doc_ids, map(bytes, np.split(ids, row.offsets[1:])), strict=True)
+    assert_same_rows(found, [(piece[0], piece[-1]) for piece in expected_pieces(library, ODD_TEXTS, 1024)])
+
+
 def test_pieces_keep_their_places_when_an_executor_is_lost(spark, folders):
     docs = read_documents(spark, folders["sf0.001"]).repartition(2, "doc_id")
     assert_survives_lost_shuffles(spark, lambda: pack(docs, tokenizer_file(BYTE_BPE_FILE), 1024, 2, 100))

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.batches import deal, map_texts, to_blobs
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.vocabulary import TextEncoder, Vocabulary, load_vocabulary
+from tillhouse.operators.repeating import repeat_rows
 
 ID_TYPE = np.dtype("<u4")
 PIECES_PER_SHARD = 50_000
@@ -95,11 +96,21 @@ def cut_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
     return pieces.select("doc_id", "piece", *(value.alias(name) for name, value in described.items()))
 
 
-def place_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
+def _with_shard(pieces: DataFrame, shards: int, spread_repeats: bool) -> DataFrame:
+    """Identical pieces have one hash. To spread them they are counted, and made again with a number each."""
+    keys = ["doc_id", "piece", "ids_crc32"]
+    if spread_repeats:
+        pieces = repeat_rows(pieces.groupBy(*pieces.columns).count(), "count", keys, "copy")
+        keys.append("copy")
+    return pieces.withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("int")).drop("copy")
+
+
+def place_pieces(pieces: DataFrame, capacity: int, shards: int, spread_repeats: bool = False) -> DataFrame:
     """The rows of ``cut_pieces`` with their ``sequence_id`` and ``offset``.
 
     Pieces are dealt to ``shards`` by a hash, so that each sees the same mix of lengths, and each shard is
     packed alone, longest piece first. The result does not depend on partitioning, or on retries.
+    ``spread_repeats`` keeps a much-repeated row from overfilling one shard, for two more shuffles.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +124,7 @@ def place_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
             sequence_ids = batch["shard"].to_numpy().astype(np.int64) * SEQUENCES_PER_SHARD + places[:, 0]
             yield batch.append_column("sequence_id", sequence_ids).append_column("offset", places[:, 1])
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)).cast("int"))
+    dealt = _with_shard(pieces, shards, spread_repeats)
     ordered = deal(dealt, "shard", shards).sortWithinPartitions("shard", F.desc("length"), *pieces.columns)
     schema = StructType(list(dealt.schema)).add("sequence_id", "long").add("offset", "long")
     return ordered.mapInArrow(run, schema).drop("shard")
@@ -133,7 +144,30 @@ def pack(
     result is just the plan, and no token is shuffled.
     """
     # A token has about as many bytes of text as of id, which is close enough to size the shards.
-    expected = docs.agg(F.sum(1 + F.octet_length(whole_text()) / (capacity * ID_TYPE.itemsize))).first()[0] or 1
-    shards = math.ceil(expected / pieces_per_shard)
+    expected = F.sum(1 + F.octet_length(whole_text()) / (capacity * ID_TYPE.itemsize))
+    by_id = docs.groupBy("doc_id").agg(expected.alias("pieces"), F.count("*").alias("rows"))
+    n_pieces, most_rows = by_id.agg(F.sum("pieces"), F.max("rows")).fillna(1).first()
     pieces = cut_pieces(tokenize(docs, tokenizer_file, end_id), capacity)
-    return place_pieces(pieces if with_ids else pieces.drop("token_ids"), capacity, shards)
+    return place_pieces(
+        pieces if with_ids else pieces.drop("token_ids"),
+        capacity,
+        shards=math.ceil(n_pieces / pieces_per_shard),
+        spread_repeats=most_rows > pieces_per_shard,
+    )
+
+
+def assemble(pieces: DataFrame) -> DataFrame:
+    """The pieces of ``pack`` as one row per training sequence, without padding.
+
+    ``token_ids`` holds the pieces end to end, and ``length`` counts its ids. ``doc_ids`` and ``offsets`` say
+    whose each piece is and where it begins, which a trainer needs to keep attention within a document.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("pieces"))
+    return sequences.select(
+        "sequence_id",
+        "length",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+        F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("token_ids"),
+    )
