@@ -120,6 +120,7 @@ def _spans_of(text: Column, kind: str, pattern: str, group: int, accept: Callabl
     def span(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, pattern, group) if group else match
         fields = {"start": end - F.length(secret), "rank": F.lit(KINDS.index(kind)), "end": end, "kind": F.lit(kind)}
+        fields["match_start"] = end - F.length(match)
         return F.when(accept(secret), F.struct(*(value.alias(name) for name, value in fields.items())))
 
     def located(matches: Column) -> Column:
@@ -131,10 +132,11 @@ def _spans_of(text: Column, kind: str, pattern: str, group: int, accept: Callabl
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
-def secret_spans(text: Column, model: RandomnessModel) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, *, whole_matches: bool = False) -> Column:
     """The spans of a text by start, then in the order of ``KINDS``. Spans of different kinds may overlap.
 
-    The model adds no span for a token that a pattern has found exactly.
+    A span covers the secret alone, or with ``whole_matches`` all that its pattern matched, such as the name
+    that it is assigned to. The model adds no span for a token that a pattern has found exactly.
     """
     found = [
         _spans_of(text, kind, pattern, group, lambda secret, least=least: F.length(secret) >= least)
@@ -149,14 +151,17 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
             same = F.exists(before, lambda other: other.start.eqNullSafe(span.start) & (other.end == span.end))
             return (span.kind != RANDOM) | ~same
 
-        return F.transform(F.filter(spans, is_new), lambda span: span.dropFields("rank"))
+        kept = F.filter(spans, is_new)
+        if whole_matches:
+            kept = F.sort_array(F.transform(kept, lambda span: span.withField("start", span.match_start)))
+        return F.transform(kept, lambda span: span.dropFields("rank", "match_start"))
 
     return let(F.sort_array(F.concat(*found)), without_repeats)
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, *, whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and ``spans`` for every row, repeated ones and null ids too. A null or empty text has none."""
-    return docs.select("doc_id", secret_spans(whole_text(), model).alias("spans"))
+    return docs.select("doc_id", secret_spans(whole_text(), model, whole_matches=whole_matches).alias("spans"))
 
 
 def _blank_out(text: Column, spans: Column, placeholder: str) -> Column:
