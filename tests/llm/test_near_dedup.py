@@ -18,11 +18,16 @@ from tillhouse.llm.shingles import map_weighted_sets
 from tillhouse.llm.weighted_minhash import Sampler
 
 
-def weighted_sets(texts):
+def shingle_counts(texts):
     counts = {}
     for doc_id, text in texts.items():
         words = text.lower().split()
         counts[doc_id] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+    return counts
+
+
+def weighted_sets(texts):
+    counts = shingle_counts(texts)
     holders = Counter(shingle for shingles in counts.values() for shingle in shingles)
     return {
         doc_id: {each: n * (1 + math.log((1 + len(texts)) / (1 + holders[each]))) for each, n in shingles.items()}
@@ -30,15 +35,19 @@ def weighted_sets(texts):
     }
 
 
+def is_similar(one, other):
+    common = sum(min(one[each], other[each]) for each in one.keys() & other.keys())
+    return common >= 0.8 * (sum(one.values()) + sum(other.values()) - common)
+
+
 def brute_force(texts):
-    sets, holders = weighted_sets(texts), defaultdict(list)
+    sets, counts, holders = weighted_sets(texts), shingle_counts(texts), defaultdict(list)
     for doc_id, shingles in sets.items():
         for shingle in shingles:
             holders[shingle].append(doc_id)
     classes = {doc_id: {doc_id} for doc_id in sets}
     for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
-        common = sum(min(sets[a][each], sets[b][each]) for each in sets[a].keys() & sets[b].keys())
-        if common >= 0.8 * (sum(sets[a].values()) + sum(sets[b].values()) - common):
+        if is_similar(sets[a], sets[b]) or is_similar(counts[a], counts[b]):
             joined = classes[a] | classes[b]
             classes |= dict.fromkeys(joined, joined)
     return [(doc_id, min(members), doc_id == min(members)) for doc_id, members in classes.items()]
@@ -138,3 +147,31 @@ def test_large_groups_of_copies_take_linear_work(spark, monkeypatch):
     assert classes.agg(F.count_if("kept"), F.count_if(F.col("class_id") == 0)).first() == (3001, 6000)
     assert len(verified) < 9000
     assert max(Counter(pair.a for pair in verified).values()) <= Search().bands
+
+
+def reworded(edits, word):
+    """One text with ``word`` in so many places. Three leave a Jaccard similarity of 0.81 with it, and four of 0.76."""
+    words = prose(1, 150).split()
+    words[20 : 20 * edits + 1 : 20] = [word] * edits
+    return " ".join(words)
+
+
+@pytest.mark.overlapped
+def test_near_copies_are_found_however_many_there_are(spark):
+    texts = [prose(1, 150), *(reworded(3, f"edit{n}") for n in range(1000))]
+    assert_same_rows(near_duplicate_classes(documents(spark, texts)), [(n, 0, n == 0) for n in range(len(texts))])
+
+
+def test_texts_that_just_miss_a_large_group_are_not_compared_with_its_members(spark, monkeypatch):
+    """Each edit occurs in two texts, so none is ruled out for shingles of its own."""
+    verified, verify = [], near_dedup._verify
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    texts = [f"{reworded(3 if n < 200 else 4, f'edit{n}')} {end}{n}" for n in range(400) for end in "xy"]
+    classes = near_duplicate_classes(documents(spark, [*texts, prose(1, 150)])).select("doc_id", "class_id")
+    assert sum(verified) < 5 * len(texts)
+    assert_same_rows(classes, [(n, n - n % 2 if 400 <= n < 800 else 0) for n in range(801)])

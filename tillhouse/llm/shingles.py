@@ -42,6 +42,7 @@ class WeightedSets(NamedTuple):
     bounds: np.ndarray
     hashes: np.ndarray
     weights: np.ndarray
+    counts: np.ndarray
     frequencies: np.ndarray
 
 
@@ -108,10 +109,11 @@ def _add_up(messages: pa.Table) -> pa.Table:
 def _weigh(ids: np.ndarray, shingles: Shingles, answers: pa.Table, n_documents: int) -> WeightedSets:
     distinct = to_bytes(answers.sort_by("range")["counts"].combine_chunks())[0].view(np.float32)
     frequencies = np.repeat(distinct, np.diff(run_starts(shingles.hashes), append=len(shingles.hashes)))
-    weights = shingles.counts.astype(np.float32) * (1 + np.log((1 + n_documents) / (1 + frequencies)))
+    counts = shingles.counts.astype(np.float32)
+    weights = counts * (1 + np.log((1 + n_documents) / (1 + frequencies)))
     order = np.argsort(shingles.rows.astype(np.min_scalar_type(len(ids))), kind="stable")
     bounds = np.append(0, np.cumsum(np.bincount(shingles.rows)))
-    return WeightedSets(ids, bounds, shingles.hashes[order], weights[order], frequencies[order])
+    return WeightedSets(ids, bounds, shingles.hashes[order], weights[order], counts[order], frequencies[order])
 
 
 def map_weighted_sets(

@@ -32,19 +32,25 @@ class Sampler:
         self._samples = np.arange(4 * quads)
 
     def signature(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each sample, a hash of the chosen element and of the step of its weight."""
-        least = np.full(len(self._samples), np.inf, np.float32)
-        chosen = np.zeros(len(self._samples), np.uint64)
+        """For each sample, a hash of the chosen element and of the step of its weight.
+
+        Several rows of ``weights`` share the random draws, and their signatures follow each other.
+        """
+        logs = np.log(np.atleast_2d(weights))
+        least = np.full((len(logs), len(self._samples)), np.inf, np.float32)
+        chosen = np.zeros(least.shape, np.uint64)
         for first in range(0, len(hashes), ELEMENTS_AT_ONCE):
             some = slice(first, first + ELEMENTS_AT_ONCE)
             r, c, beta = _draws(hashes[some], self._seeds)
-            steps = np.floor(np.log(weights[some])[:, None] / r + beta)
-            log_a = np.log(c) - r * (steps - beta + 1)
-            winners = log_a.argmin(axis=0)
-            best, step = log_a[winners, self._samples], steps[winners, self._samples].astype(np.int64)
-            chosen = np.where(best < least, hashes[some][winners] + step.view(np.uint64), chosen)
-            least = np.minimum(best, least)
-        return chosen[: self._size]
+            at_step_zero = np.log(c) - r * (1 - beta)
+            for row, log in enumerate(logs[:, some]):
+                log_a = at_step_zero - r * np.floor(log[:, None] / r + beta) if log.any() else at_step_zero
+                winners = log_a.argmin(axis=0)
+                won = winners, self._samples
+                best, step = log_a[won], np.floor(log[winners] / r[won] + beta[won]).astype(np.int64)
+                chosen[row] = np.where(best < least[row], hashes[some][winners] + step.view(np.uint64), chosen[row])
+                least[row] = np.minimum(best, least[row])
+        return chosen[:, : self._size].ravel()
 
 
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
