@@ -7,7 +7,7 @@ its spellings. So the work stays linear even if a third of all records look alik
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,13 @@ from tillhouse.functions.codes import UNKNOWN
 from tillhouse.functions.names import comparable_name, name_words, typo_variants
 from tillhouse.operators.history import first_per_key
 from tillhouse.operators.joins import look_up, stack
+from tillhouse.operators.sizing import lookup_table, spread
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
+# About so many spellings come of one name. This only sizes tasks.
+SPELLINGS_PER_NAME = 8
+
 
 def _people(customers: DataFrame) -> DataFrame:
     """What is compared of each customer, with null for all that is unknown."""
@@ -25,8 +30,8 @@ def _people(customers: DataFrame) -> DataFrame:
         "customer_id",
         F.expr("IF(trim(customer_number) != '', customer_number, 'id ' || customer_id)").alias("number"),
         F.concat_ws(" ", "first_name", "last_name").alias("name"),
-        "first_name",
-        "last_name",
+        name_words(F.col("first_name")).alias("first_words"),
+        name_words(F.col("last_name")).alias("last_words"),
         comparable_name(F.col("first_name")).alias("first"),
         comparable_name(F.col("last_name")).alias("last"),
         "birthdate",
@@ -52,25 +57,40 @@ def _look_alikes(people: DataFrame, group: Sequence[str], unknown: Sequence[str]
     return found.where("head.customer_id < customer_id AND head.number != number")
 
 
-def _shared_spellings(people: DataFrame) -> DataFrame:
-    """One row per person and spelling that somebody else has too. Most people have none.
+def _by_either_name(people: DataFrame) -> DataFrame:
+    """A row for each known ``part`` of a name, the first or the last, which is taken as ``intact``."""
+    either_name = F.expr("stack(2, 'first', first, last, last_words, 'last', last, first, first_words)")
+    sides = people.select("*", either_name.alias("part", "intact", "other", "other_words"))
+    return sides.dropna(subset="intact").drop("first_words", "last_words")
+
+
+def _spellings(sides: DataFrame) -> DataFrame:
+    """A row for each ``variant`` of the ``other`` name: itself, one word of it, or what is left without one letter."""
+    variants = F.array_union(typo_variants(F.col("other")), F.col("other_words"))
+    return sides.withColumn("variant", variants).withColumn("variant", F.explode_outer("variant")).drop("other_words")
+
+
+def _in_company(
+    rows: DataFrame,
+    group: Sequence[str],
+    unknown: Sequence[str] = (),
+    expand: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Those of the ``expand``-ed rows whose ``group`` has other members, and a null in each ``unknown`` column.
 
-    A spelling keeps one ``part`` of the name ``intact``, the first or the last, and has a ``variant`` of
-    the ``other``: itself, one word of it, or what is left without one letter. With a null variant the
-    birth date stands in for the other name.
+    Most people are alone in all their groups. That is found from hashes, so only the others travel expanded.
     """
-    either_name = F.expr("stack(2, 'first', first, last, last_name, 'last', last, first, first_name)")
-    of_other = F.concat(typo_variants(F.col("other")), name_words(F.col("other_as_written")))
-    stand_in = F.when(F.isnull("variant"), F.col("birthdate"))
-    spelled = (
-        people.select("*", either_name.alias("part", "intact", "other", "other_as_written"))
-        .withColumn("variant", F.array_append(F.coalesce(of_other, F.array()), F.lit(None).cast("string")))
-        .withColumn("variant", F.explode_outer("variant"))
-        .where("intact IS NOT NULL AND (variant IS NOT NULL OR birthdate IS NOT NULL)")
-        .withColumn("spelling", F.xxhash64("part", "intact", "variant", stand_in))
-    )
-    shared = spelled.groupBy("spelling").agg(F.expr("min(customer_id) < max(customer_id)").alias("is_shared"))
-    return spelled.join(materialize(shared.where("is_shared")), "spelling", "left_semi")
+
+    def keyed(some: DataFrame) -> DataFrame:
+        return (expand(some) if expand else some).dropna(subset=list(group)).withColumn("key", F.xxhash64(*group))
+
+    rows = rows.withColumn("row", F.xxhash64(*rows.columns))
+    usable = F.expr(" AND ".join(["count(*) > 1", *(f"bool_or({name} IS NULL)" for name in unknown)]))
+    entries = keyed(spread(rows, rows.count() * (SPELLINGS_PER_NAME if expand else 1), "row"))
+    shared = lookup_table(entries.groupBy("key").agg(usable.alias("usable")).where("usable").select("key"))
+    wanted = keyed(rows).select("row", "key").join(shared, "key").groupBy("row").agg(F.collect_set("key").alias("keys"))
+    found = keyed(look_up(rows, wanted, "row", "inner")).where("array_contains(keys, key)")
+    return materialize(found.drop("row", "key", "keys"))
 
 
 def likely_duplicates(customers: DataFrame) -> DataFrame:
@@ -89,15 +109,22 @@ def likely_duplicates(customers: DataFrame) -> DataFrame:
     The ``score`` falls with the strength of the evidence, from 1. Where a record that lacks a value fits
     several persons, the score is shared among them. So a namesake makes a match less sure, but never removes it.
     """
-    spellings = materialize(_shared_spellings(materialize(_people(customers))))
+    people = materialize(_people(customers))
+    sides = _by_either_name(people)
     similar, one_name, equal = ["part", "intact", "variant"], ["part", "intact"], ["first", "last"]
-    by_one_name, namesakes = spellings.where("variant IS NULL"), spellings.where("variant = other")
+    by_one_name, by_country, namesakes = side_by_side(
+        people.sparkSession,
+        lambda: _in_company(sides, [*one_name, "birthdate"]),
+        lambda: _in_company(sides, [*similar, "country"], ["birthdate"], _spellings),
+        lambda: _in_company(people, equal, ["birthdate", "country"]),
+    )
+    by_birth = _in_company(by_one_name, [*similar, "birthdate"], expand=_spellings)
     evidence = {
-        "name_birthdate_country": (1.0, _look_alikes(spellings, [*similar, "birthdate", "country"])),
-        "name_birthdate": (0.95, _look_alikes(spellings, [*similar, "birthdate"], ["country"])),
-        "name_birthdate_moved": (0.9, _look_alikes(namesakes, [*equal, "birthdate"])),
+        "name_birthdate_country": (1.0, _look_alikes(by_birth, [*similar, "birthdate", "country"])),
+        "name_birthdate": (0.95, _look_alikes(by_birth, [*similar, "birthdate"], ["country"])),
+        "name_birthdate_moved": (0.9, _look_alikes(by_birth.where("variant = other"), [*equal, "birthdate"])),
         "one_name_birthdate_country": (0.8, _look_alikes(by_one_name, [*one_name, "birthdate", "country"], ["other"])),
-        "name_country": (0.7, _look_alikes(spellings, [*similar, "country"], ["birthdate"])),
+        "name_country": (0.7, _look_alikes(by_country, [*similar, "country"], ["birthdate"])),
         "name": (0.5, _look_alikes(namesakes, equal, ["birthdate", "country"])),
     }
     links = stack(
