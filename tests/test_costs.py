@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import frame, settings
+from tillhouse.feeds import SALES
+from tillhouse.incremental.sales import open_keyed_sales
 from tillhouse.models.duplicates import likely_duplicates
 from tillhouse.operators import sizing
+from tillhouse.sources.inputs import read_feed
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 SIZED_BY_ROWS = "REPARTITION_BY_NUM"
@@ -68,3 +71,11 @@ def test_namesakes_who_differ_in_all_else_are_not_stored_once_per_spelling(spark
     columns = "customer_id long, customer_number string, first_name string, last_name string"
     assert likely_duplicates(frame(spark, people, f"{columns}, birthdate date, country string")).isEmpty()
     assert sum(rows.count() for rows in written if "variant" in rows.columns) == 0
+
+
+def test_lines_get_their_customer_keys_without_being_sorted(spark, warehouse, awkward, written):
+    lines, keys = read_feed(spark, awkward, SALES), frame(spark, [(1, 7)], "customer_id long, customer_key long")
+    with settings(spark, {BROADCAST_BYTES: -1}):
+        assert open_keyed_sales(warehouse, lines, keys).read().count() == lines.count()
+        assert not steps(written, "Sort", "sls_ord_num")
+    assert not any("status" in rows.columns for rows in written)

@@ -9,7 +9,8 @@ from tillhouse.feeds import SALES
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.measures import total
 from tillhouse.incremental.deliveries import Deliveries
-from tillhouse.operators.joins import look_up, stack
+from tillhouse.operators.joins import look_up, stack, unknown_keys
+from tillhouse.operators.sizing import lookup_table
 from tillhouse.plans.silver import clean_sales
 from tillhouse.plans.warehouse import GOLD, SILVER, Warehouse
 from tillhouse.sources.keyed_table import KeyedTable
@@ -100,9 +101,24 @@ def _with_customer_keys(lines: DataFrame, key_map: DataFrame, status_if_found: s
 
 
 def open_keyed_sales(warehouse: Warehouse, lines: DataFrame, key_map: DataFrame) -> PartitionedTable:
-    """The table ``keyed_sales``: cleaned lines with stable customer keys, split by key ``status``."""
-    start = _with_customer_keys(clean_sales(lines), key_map, "keyed")
-    return warehouse.table_starting_as(PartitionedTable, GOLD, "keyed_sales", start)
+    """The table ``keyed_sales``: cleaned lines with stable customer keys, split by key ``status``.
+
+    Each status is written on its own, so that no task sorts its lines. Only those with a key meet the whole map.
+    """
+    lines = clean_sales(lines).select(*SALES.columns)
+    fact = warehouse.table(PartitionedTable, GOLD, "keyed_sales", _with_customer_keys(lines, key_map, "keyed").schema)
+    if not fact.version().number:
+        keys = lookup_table(key_map.selectExpr("customer_id AS sls_cust_id", "customer_key"))
+        unknown = lookup_table(unknown_keys(lines, "sls_cust_id", key_map.select("customer_id")))
+        unkeyed = lines.withColumn("customer_key", F.lit(None).cast("bigint"))
+        fact.replace_by_parts(
+            {
+                "keyed": lines.join(keys, "sls_cust_id"),
+                "waiting": unkeyed.join(unknown, "sls_cust_id"),
+                "no_id": unkeyed.where("sls_cust_id IS NULL"),
+            }
+        )
+    return fact
 
 
 def repair_late_keys(fact: PartitionedTable, key_map: DataFrame) -> None:

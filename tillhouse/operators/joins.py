@@ -27,6 +27,14 @@ def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return look_up(rows, wanted, equal, "left_semi")
 
 
+def unknown_keys(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """Null, which equals nothing, and each value of ``key`` in ``rows`` that the one column of ``known`` lacks."""
+    used = rows.select(key).union(rows.sparkSession.sql("SELECT NULL")).distinct()
+    # Spark would move an anti join ahead of the grouping, and so shuffle a key for every row.
+    matched = used.join(known.toDF("_known").distinct(), F.col(key) == F.col("_known"), "left")
+    return matched.where("_known IS NULL").select(key)
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name and null where a part lacks one."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

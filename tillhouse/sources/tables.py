@@ -284,6 +284,17 @@ class PartitionedTable(VersionedTable):
     def stage(self, rows: DataFrame, *split_by: str) -> Folder:
         return super().stage(rows, *split_by, self.partition_column)
 
+    def replace_by_parts(self, parts: Mapping[str, DataFrame]) -> None:
+        """Swap in the rows of each label. Unlike a mix of labels, they are written without being sorted."""
+        staged = self._staging / uuid4().hex
+
+        def write(label: str) -> None:
+            folder = staged / f"{self.partition_column}={label}"
+            parts[label].select(*self.schema.names[:-1]).write.parquet(folder.uri)
+
+        run_together(self.spark, write, parts)
+        self.commit(staged)
+
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, merging: Iterable[str] = ()) -> None:
         """Swap the named partitions for ``rows``, which may also open new partitions."""
         kept = {label: n for label, n in self.version().partitions.items() if label not in partitions}
