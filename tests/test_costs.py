@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import frame, settings
+from tillhouse.catalog import JOBS
 from tillhouse.feeds import SALES
 from tillhouse.incremental.sales import open_keyed_sales
 from tillhouse.models.duplicates import likely_duplicates
@@ -79,3 +80,11 @@ def test_lines_get_their_customer_keys_without_being_sorted(spark, warehouse, aw
         assert open_keyed_sales(warehouse, lines, keys).read().count() == lines.count()
         assert not steps(written, "Sort", "sls_ord_num")
     assert not any("status" in rows.columns for rows in written)
+
+
+def test_an_undo_compares_the_fact_unsorted_and_in_tasks_sized_by_its_rows(spark, awkward):
+    with settings(spark, {BROADCAST_BYTES: -1}):
+        changes = [JOBS["warehouse_undo_load"](spark, awkward)]
+        assert not steps(changes, "Sort", "sls_ord_num")
+        (shuffle,) = steps(changes, "Exchange", "order_number")
+    assert SIZED_BY_ROWS in shuffle.text
