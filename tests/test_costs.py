@@ -11,6 +11,7 @@ from tillhouse.catalog import JOBS
 from tillhouse.feeds import SALES
 from tillhouse.incremental.sales import open_keyed_sales
 from tillhouse.models.duplicates import likely_duplicates
+from tillhouse.models.recommendations import recommend
 from tillhouse.operators import sizing
 from tillhouse.sources.inputs import read_feed
 
@@ -88,3 +89,12 @@ def test_an_undo_compares_the_fact_unsorted_and_in_tasks_sized_by_its_rows(spark
         assert not steps(changes, "Sort", "sls_ord_num")
         (shuffle,) = steps(changes, "Exchange", "order_number")
     assert SIZED_BY_ROWS in shuffle.text
+
+
+def test_ordinary_buyers_are_not_shuffled_once_per_place_in_a_ranking(spark):
+    product = "concat('F', id % 10, '-', IF(id % 7 < 4, id, id % 97)) AS sls_prd_key"
+    purchases = spark.range(40_000).selectExpr("id DIV 10 AS sls_cust_id", product)
+    with settings(spark, {BROADCAST_BYTES: "64k"}):
+        found = recommend(purchases)
+        assert len(found.toArrow()) == 40_000
+    assert sum(step.shuffled for step in steps([found], "Exchange", "place")) < 100_000

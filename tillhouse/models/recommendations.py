@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import look_up, stack
 from tillhouse.operators.ordering import running_totals
 from tillhouse.operators.repeating import repeat_rows
+from tillhouse.operators.sizing import spread
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
@@ -24,6 +25,8 @@ from tillhouse.sources.scratch import materialize
 PRIOR_PURCHASES = 8
 # The name of the ranking of all products. No family can have it, as families contain no hyphen.
 ALL_PRODUCTS = "-"
+# Most buyers need only so many places of a ranking, which are few enough to broadcast. The others join all places.
+HEAD_PLACES = 100
 
 
 def _rankings_of(product: str) -> Column:
@@ -45,27 +48,32 @@ def _interests(owned: DataFrame) -> DataFrame:
     return entries.groupBy("sls_cust_id", "ranking").agg(F.count("*").alias("owns"))
 
 
-def _candidates(owned: DataFrame, top: int) -> DataFrame:
+def _candidates(owned: DataFrame, purchases: int, top: int) -> DataFrame:
     """The products, owned or not, that may be among a buyer's ``top``, with their ``score``."""
-    products, interests, purchases = side_by_side(
+    products, interests = side_by_side(
         owned.sparkSession,
         lambda: materialize(_ranked_products(owned)),
         lambda: materialize(_interests(owned)),
-        owned.count,
     )
     affinity = F.when(F.col("ranking") != ALL_PRODUCTS, F.col("owns") * F.col("share")).otherwise(0.0)
     score = affinity + F.col("buyers") * (PRIOR_PURCHASES / max(purchases, 1))
     depth = f"owns + {top}"
+    heads = materialize(products.where(F.col("place") <= HEAD_PLACES).hint("rebalance"))
+    in_head = F.expr(depth) <= HEAD_PLACES
+
+    def with_products(shallow: DataFrame, deep: DataFrame) -> DataFrame:
+        return stack([shallow.join(heads, ["ranking", "place"]), deep.join(products, ["ranking", "place"])])
+
     # One ranking alone fills the list by that depth, so whatever scores below it there is out.
-    bars = (
-        interests.withColumn("place", F.expr(depth))
-        .join(products, ["ranking", "place"])
-        .groupBy("sls_cust_id")
-        .agg(F.max(score).alias("bar"))
-    )
+    last = interests.withColumn("place", F.expr(depth))
+    at_depth = with_products(last.where(in_head), last.where(~in_head))
+    bars = at_depth.groupBy("sls_cust_id").agg(F.max(score).alias("bar"))
+    barred = materialize(look_up(interests, bars, "sls_cust_id"))
     return (
-        repeat_rows(look_up(interests, bars, "sls_cust_id"), depth, ["sls_cust_id", "ranking"], "place")
-        .join(products, ["ranking", "place"])
+        with_products(
+            barred.where(in_head).withColumn("place", F.expr(f"explode(sequence(1, {depth}))")),
+            repeat_rows(barred.where(~in_head), depth, ["sls_cust_id", "ranking"], "place"),
+        )
         .where(score >= F.zeroifnull("bar"))
         .select("sls_cust_id", "sls_prd_key", score.alias("score"))
     )
@@ -73,10 +81,12 @@ def _candidates(owned: DataFrame, top: int) -> DataFrame:
 
 def recommend(purchases: DataFrame, top: int = 10) -> DataFrame:
     """For every buyer in ``purchases``, the ``top`` likeliest products they don't have, best first."""
-    owned = materialize(purchases.select("sls_cust_id", "sls_prd_key").dropna().distinct())
+    pairs = purchases.select("sls_cust_id", "sls_prd_key").dropna()
+    owned = materialize(spread(pairs, pairs.count(), *pairs.columns).distinct())
+    count, buyers = owned.agg(F.count("*"), F.approx_count_distinct("sls_cust_id")).first()
     best_first = Window.partitionBy("sls_cust_id").orderBy(F.desc("score"), "sls_prd_key")
     return (
-        stack([_candidates(owned, top), owned])
+        spread(stack([_candidates(owned, count, top), owned]), 2 * (count + top * buyers), *pairs.columns)
         .groupBy("sls_cust_id", "sls_prd_key")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
