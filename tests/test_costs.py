@@ -98,3 +98,9 @@ def test_ordinary_buyers_are_not_shuffled_once_per_place_in_a_ranking(spark):
         found = recommend(purchases)
         assert len(found.toArrow()) == 40_000
     assert sum(step.shuffled for step in steps([found], "Exchange", "place")) < 100_000
+
+
+def test_the_cube_groups_orders_in_tasks_sized_by_their_number(spark, awkward, written):
+    cube = JOBS["sales_cube"](spark, awkward)
+    shuffles = steps([*written, cube], "Exchange", "order_number")
+    assert shuffles and all(SIZED_BY_ROWS in shuffle.text for shuffle in shuffles)

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import SALES, Layer
+from tillhouse.operators.sizing import lookup_table, spread
 from tillhouse.plans.gold import DIMENSIONS, Dimension, fact_rows
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
 
 MEASURES = ("lines", "revenue", "units")
+# With buyer and day, so that lines without an order number, or with a stand-in for one, do not all go together.
+ORDER_KEYS = ("order_number", "customer_id", "order_date")
 
 
 @dataclass(frozen=True)
@@ -69,10 +71,14 @@ class Star:
             sales = sales.join(lookup, dimension.natural_key, "left").withColumns(multiplied).drop("matches")
         return sales
 
+    def sales_by_order(self, *attributes: str) -> DataFrame:
+        """The rows of :meth:`sales_with` in tasks of bounded size, for reports that keep something per order."""
+        return spread(self.sales_with(*attributes), self.silver[SALES].count(), *ORDER_KEYS)
+
     def _matches(self, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
         """How many dimension rows there are per natural key and value of the wanted columns."""
         counted = dimension.counted_rows(self.silver)
         wanted = [name for name in attributes if name in counted.columns]
         matches = counted.groupBy(dimension.natural_key, *wanted).agg(F.sum("copies").alias("matches"))
         # With no column to add, a key that has one row is as good as a key that has none.
-        return materialize(matches if wanted else matches.where("matches > 1"))
+        return lookup_table(matches if wanted else matches.where("matches > 1"))

@@ -16,9 +16,10 @@ from tillhouse.functions.dates import int_to_date, month_label
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import look_up, stack
 from tillhouse.operators.profiles import distinct_sketch
+from tillhouse.operators.sizing import spread
 from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from tillhouse.plans.silver import clean_sales
-from tillhouse.plans.star import MEASURES, Star
+from tillhouse.plans.star import MEASURES, ORDER_KEYS, Star
 from tillhouse.sources.scratch import materialize
 
 CUBE_AXES = ("order_year", "country", "category")
@@ -58,7 +59,7 @@ def _order_patterns(sales: DataFrame) -> DataFrame:
     An order cannot touch more cells than the cube has, however many lines it has.
     """
     return (
-        sales.dropna(subset="order_number")
+        spread(sales.dropna(subset="order_number"), sales.count(), "order_number")
         .groupBy("order_number")
         .agg(F.sort_array(F.collect_set(F.struct(*CUBE_AXES))).alias("cells"))
         .groupBy("cells")
@@ -78,8 +79,8 @@ def cube(star: Star) -> DataFrame:
     expanded, and a pattern counts once per subtotal.
     """
     sums = [F.sum(measure).alias(measure) for measure in MEASURES]
-    lines = star.sales_with("country", "category").withColumn("order_year", F.year("order_date"))
-    sales = materialize(lines.groupBy("order_number", *CUBE_AXES).agg(*sums))
+    lines = star.sales_by_order("country", "category").withColumn("order_year", F.year("order_date"))
+    sales = materialize(lines.groupBy(*ORDER_KEYS, *CUBE_AXES).agg(*sums).select("order_number", *CUBE_AXES, *MEASURES))
     subtotals = [["pattern", *axes] for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size)]
     return (
         stack([sales.groupBy(*CUBE_AXES).agg(*sums), _order_patterns(sales)])
