@@ -13,6 +13,8 @@ from tillhouse.incremental.sales import open_keyed_sales
 from tillhouse.models.duplicates import likely_duplicates
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators import sizing
+from tillhouse.sources.extracts import list_files, read_extract, write_extract
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import read_feed
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
@@ -104,3 +106,11 @@ def test_the_cube_groups_orders_in_tasks_sized_by_their_number(spark, awkward, w
     cube = JOBS["sales_cube"](spark, awkward)
     shuffles = steps([*written, cube], "Exchange", "order_number")
     assert shuffles and all(SIZED_BY_ROWS in shuffle.text for shuffle in shuffles)
+
+
+def test_the_rows_of_one_large_task_are_extracted_in_several_parts(spark, tmp_path):
+    lines = spark.range(300_000, numPartitions=1).selectExpr(*(f"id AS {name}" for name in SALES.columns))
+    source = Folder(spark, str(tmp_path))
+    write_extract(lines, source, SALES)
+    assert list_files(source).count() == 2
+    assert read_extract(source, SALES, quoted_line_breaks=True).count() == 300_000

@@ -12,6 +12,8 @@ from tillhouse.sources.folders import Folder
 
 # A quote inside quotes is doubled. Unless that is said twice, the reader drops NUL characters there.
 DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "dateFormat": "yyyy-MM-dd"}
+# A part that may have line breaks inside quotes is read by one task. So many order lines take some 16 MB.
+ROWS_PER_PART = 250_000
 
 
 def list_files(folder: Folder) -> DataFrame:
@@ -24,7 +26,7 @@ def write_extract(rows: DataFrame, source: Folder, feed: Feed) -> None:
     """Write a feed at its path under ``source``, as a folder of CSV parts with a header each."""
     target = source / feed.path
     unfinished = Folder(source.spark, f"{target.uri}.{uuid4().hex}")
-    rows.select(*feed.columns).write.options(**DIALECT).csv(
+    rows.select(*feed.columns).write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_PART).csv(
         unfinished.uri,
         lineSep="\r\n",
         emptyValue="",
