@@ -114,3 +114,11 @@ def test_the_rows_of_one_large_task_are_extracted_in_several_parts(spark, tmp_pa
     write_extract(lines, source, SALES)
     assert list_files(source).count() == 2
     assert read_extract(source, SALES, quoted_line_breaks=True).count() == 300_000
+
+
+def test_restatements_shuffle_only_the_keys_dates_and_amounts_of_lines(spark, awkward, written):
+    with settings(spark, {BROADCAST_BYTES: -1}):
+        moves = JOBS["sales_restatements"](spark, awkward)
+        assert not steps([*written, moves], "Exchange", "sls_price")
+        joins = steps([*written, moves], "SortMergeJoin", "sls_ord_num")
+    assert all("was_stored" in join.columns for join in joins) and len(joins) <= 1

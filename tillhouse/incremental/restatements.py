@@ -10,34 +10,44 @@ from tillhouse.functions.measures import total
 from tillhouse.incremental.deliveries import Deliveries
 from tillhouse.incremental.sales import MERGE_KEY
 from tillhouse.operators.joins import stack
+from tillhouse.operators.sizing import lookup_table
 from tillhouse.plans.silver import clean_sales
 from tillhouse.sources.scratch import materialize
 
 KINDS = ("new", "restated", "displaced")
 
 
+def _amounts(lines: DataFrame, *others: str) -> DataFrame:
+    return clean_sales(lines).select(*MERGE_KEY, "sls_order_dt", "sls_sales", *others)
+
+
 def revenue_moves(lines: DataFrame, deliveries: Deliveries) -> DataFrame:
     """Per upload and order month, the lines and revenue that it adds to and displaces from the raw ``lines``.
 
     A line enters with its delivery, the stored ones with delivery 0, and leaves with the next delivery that
-    has its merge key. So one join with the list of deliveries per key dates both moves.
+    has its merge key. So one join with the list of deliveries per key dates both moves. The stored lines
+    are shuffled once at most: those that no upload mentions only count towards their month's opening revenue.
     """
-    mentions = materialize(deliveries.rows.groupBy(*MERGE_KEY).agg(F.collect_set("arrival").alias("arrivals")))
-    stored_keys = lines.join(mentions, MERGE_KEY, "left_semi").select(*MERGE_KEY, F.lit(True).alias("was_stored"))
-    delivered = deliveries.rows.join(stored_keys.distinct(), MERGE_KEY, "left")
+    mentions = lookup_table(deliveries.rows.groupBy(*MERGE_KEY).agg(F.collect_set("arrival").alias("arrivals")))
+    stored = _amounts(lines)
+    displaced = materialize(stored.join(mentions, MERGE_KEY))
+    stored_keys = displaced.select(*MERGE_KEY, F.lit(True).alias("was_stored")).distinct()
+    delivered = _amounts(deliveries.rows, "arrival").join(mentions, MERGE_KEY, "left")
+    order_month = month_label(F.col("sls_order_dt")).alias("order_month")
+    sums = F.count("*").alias("lines"), total("sls_sales").alias("revenue")
     moves = (
-        clean_sales(stack([lines.withColumn("arrival", F.lit(0)), delivered]))
-        .join(mentions, MERGE_KEY, "left")
+        stack([displaced.withColumn("arrival", F.lit(0)), delivered.join(stored_keys, MERGE_KEY, "left")])
         .groupBy(
-            month_label(F.col("sls_order_dt")).alias("order_month"),
+            order_month,
             F.col("arrival").alias("enters"),
             F.expr("IF(was_stored OR arrival > array_min(arrivals), 'restated', 'new') AS enters_as"),
             F.expr("array_min(filter(arrivals, other -> other > arrival)) AS leaves"),
         )
-        .agg(F.count("*").alias("lines"), total("sls_sales").alias("revenue"))
+        .agg(*sums)
         .selectExpr("*", "stack(2, enters, enters_as, leaves, 'displaced') AS (arrival, kind)")
-        .dropna(subset="arrival")
+        .where("arrival > 0")
     )
+    opening = stored.groupBy(order_month).agg(*sums).withColumns({"arrival": F.lit(0), "kind": F.lit("new")})
 
     def of_kind(kind: str, figure: str) -> Column:
         return total(F.when(F.col("kind") == kind, F.col(figure))).alias(f"{kind}_{figure}")
@@ -46,7 +56,8 @@ def revenue_moves(lines: DataFrame, deliveries: Deliveries) -> DataFrame:
     change = F.expr("new_revenue + restated_revenue - displaced_revenue")
     file_id = F.get(F.lit([*deliveries.batches]).cast("array<bigint>"), F.col("arrival").cast("int") - 1)
     return (
-        moves.groupBy("arrival", "order_month")
+        stack([opening, moves])
+        .groupBy("arrival", "order_month")
         .agg(*(of_kind(*each) for each in figures))
         .withColumn("revenue_after", F.sum(change).over(Window.partitionBy("order_month").orderBy("arrival")))
         .where("arrival > 0")
