@@ -1,5 +1,6 @@
 """What jobs shuffle, sort and hold once their tables are large. All people and orders are made up for the tests."""
 
+import re
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from tillhouse.operators import sizing
 from tillhouse.sources.extracts import list_files, read_extract, write_extract
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import read_feed
+from tillhouse.streaming.sales import distinct_by_month
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 SIZED_BY_ROWS = "REPARTITION_BY_NUM"
@@ -122,3 +124,16 @@ def test_restatements_shuffle_only_the_keys_dates_and_amounts_of_lines(spark, aw
         assert not steps([*written, moves], "Exchange", "sls_price")
         joins = steps([*written, moves], "SortMergeJoin", "sls_ord_num")
     assert all("was_stored" in join.columns for join in joins) and len(joins) <= 1
+
+
+def test_streamed_lines_are_shuffled_once(spark, awkward, written):
+    JOBS["stream_sales_dedup"](spark, awkward)
+    (shuffle,) = steps(written, "Exchange", "sls_ord_num")
+    assert re.search(f"rangepartitioning.*{SIZED_BY_ROWS}", shuffle.text)
+
+
+def test_a_line_streamed_over_and_over_is_combined_before_the_shuffle(spark):
+    lines = spark.range(300_000).selectExpr("least(id, 100) AS _hash", "'2024-01' AS month", "id % 2 AS sls_sales")
+    distinct = distinct_by_month(lines)
+    assert len(distinct.toArrow()) == 102
+    assert sum(step.shuffled for step in steps([distinct], "Exchange", "_hash")) < 1000

@@ -9,6 +9,7 @@ from tillhouse.feeds import SALES, Layer
 from tillhouse.functions.dates import int_to_date, month_label
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import with_keys_of
+from tillhouse.operators.sizing import tasks_for
 from tillhouse.plans.gold import DIMENSIONS, Dimension, fact_rows
 from tillhouse.plans.gold_columns import DIMENSION_SCHEMAS
 from tillhouse.plans.silver import clean_sales
@@ -18,6 +19,10 @@ from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import AppendTable, VersionedTable
 from tillhouse.streaming.catch_up import catch_up
 
+# This share of a micro-batch tells its size, and which lines come so often that one task should not get them all.
+SAMPLED_SHARE = 0.001
+MANY_COPIES = 100_000
+
 
 def append_to_fact(warehouse: Warehouse, line_stream: DataFrame, silver: Layer) -> AppendTable:
     """Clean new raw lines and append them to ``streamed_fact_sales`` with their dimension keys.
@@ -70,6 +75,20 @@ def stored_suspects(table: AppendTable, lines: DataFrame) -> DataFrame:
     return with_keys_of(stored.where(file.isin(files)), lines, ["_hash"])
 
 
+def distinct_by_month(lines: DataFrame) -> DataFrame:
+    """All distinct ``lines``, in tasks of bounded size that each cover few values of ``month``, from one shuffle.
+
+    Lines that were sent over and over are combined beforehand. The sample only steers the work, never the result.
+    """
+    sampled = lines.select("_hash").sample(SAMPLED_SHARE, seed=0).groupBy("_hash").count()
+    if_frequent = F.when(F.col("count") >= SAMPLED_SHARE * MANY_COPIES, F.col("_hash"))
+    count, frequent = sampled.agg(total("count"), F.collect_list(if_frequent)).first()
+    if frequent:
+        is_frequent = F.col("_hash").isin(frequent)
+        lines = lines.where(~is_frequent).union(lines.where(is_frequent).distinct())
+    return lines.repartitionByRange(tasks_for(lines.sparkSession, count / SAMPLED_SHARE), "month", "_hash").distinct()
+
+
 def append_first_occurrences(warehouse: Warehouse, line_stream: DataFrame) -> AppendTable:
     """Append to ``distinct_sales`` the raw lines that it does not hold yet.
 
@@ -80,14 +99,15 @@ def append_first_occurrences(warehouse: Warehouse, line_stream: DataFrame) -> Ap
     table = warehouse.table(AppendTable, BRONZE, "distinct_sales", SALES.schema)
 
     def store(lines: DataFrame, batch: str) -> None:
-        fresh = lines.distinct().withColumns(
+        fresh = lines.withColumns(
             {"_hash": F.xxhash64(*SALES.columns), "month": month_label(int_to_date("sls_order_dt"))}
         )
         with temporary_folder(warehouse.spark) as folder:
             if table.batches():
-                fresh = materialize(fresh, folder)
-                fresh = fresh.subtract(stored_suspects(table, fresh))
-            table.append(batch, fresh.hint("rebalance", "month"), "month")
+                fresh = materialize(fresh, folder / "fresh")
+                stored = materialize(stored_suspects(table, fresh), folder / "stored")
+                fresh = fresh.join(stored, [fresh[name].eqNullSafe(stored[name]) for name in SALES.columns], "anti")
+            table.append(batch, distinct_by_month(fresh), "month")
 
     catch_up(warehouse, "distinct", line_stream, store)
     return table
