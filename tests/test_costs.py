@@ -137,3 +137,8 @@ def test_a_line_streamed_over_and_over_is_combined_before_the_shuffle(spark):
     distinct = distinct_by_month(lines)
     assert len(distinct.toArrow()) == 102
     assert sum(step.shuffled for step in steps([distinct], "Exchange", "_hash")) < 1000
+
+
+def test_demographics_count_orders_in_tasks_sized_by_their_number(spark, awkward):
+    (shuffle,) = steps([JOBS["sales_by_demographics"](spark, awkward)], "Exchange", "birthdate")
+    assert SIZED_BY_ROWS in shuffle.text

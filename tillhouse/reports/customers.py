@@ -58,7 +58,7 @@ def by_demographics(star: Star) -> DataFrame:
     """Sales to known customers by gender, marital status and decade of age when ordering (-1 if unknown)."""
     age = age_on(F.col("birthdate"), F.col("order_date"))
     return (
-        star.sales_with("gender", "marital_status", "birthdate")
+        star.sales_by_order("gender", "marital_status", "birthdate")
         .dropna(subset="gender")
         .groupBy("gender", "marital_status", F.coalesce((age / 10).cast("int") * 10, F.lit(-1)).alias("age_decade"))
         .agg(
