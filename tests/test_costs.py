@@ -142,3 +142,10 @@ def test_a_line_streamed_over_and_over_is_combined_before_the_shuffle(spark):
 def test_demographics_count_orders_in_tasks_sized_by_their_number(spark, awkward):
     (shuffle,) = steps([JOBS["sales_by_demographics"](spark, awkward)], "Exchange", "birthdate")
     assert SIZED_BY_ROWS in shuffle.text
+
+
+def test_quarantine_shuffles_no_line_while_few_keys_are_unknown(spark, awkward, written):
+    with settings(spark, {BROADCAST_BYTES: 1000}):
+        JOBS["sales_quarantine"](spark, awkward)
+        assert not steps(written, "Exchange", "sls_ord_num")
+    assert sum("sls_ord_num" in rows.columns for rows in written) == 2

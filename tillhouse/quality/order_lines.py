@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CUSTOMERS, PRODUCTS, SALES, Layer
 from tillhouse.functions.codes import product_number
 from tillhouse.functions.measures import implied_price, measures_conflict, repaired_amount, total
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import unknown_keys
 from tillhouse.operators.ordering import medians
+from tillhouse.operators.sizing import lookup_table
 from tillhouse.plans.silver import clean_sales, sales_measures
 from tillhouse.plans.warehouse import SILVER, Warehouse, silver_schema
+from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import VersionedTable, commit_together
 
@@ -87,28 +89,39 @@ def conflicting_orders(lines: DataFrame) -> DataFrame:
 
 
 def with_reasons(bronze: Layer) -> DataFrame:
-    """The cleaned order lines, with the rules that each one breaks in ``reasons``, or empty text."""
-    products = bronze[PRODUCTS].select(product_number(F.col("prd_key")).alias("known_product")).distinct()
-    customers = bronze[CUSTOMERS].select(F.col("cst_id").alias("known_customer")).distinct()
-    lines = look_up(clean_sales(bronze[SALES]), products, F.expr("sls_prd_key = known_product"))
-    lines = look_up(lines, customers, F.expr("sls_cust_id = known_customer"))
+    """The cleaned order lines, with the rules that each one breaks in ``reasons``, or empty text.
+
+    The lines are joined with the keys that are unknown. While those are few, no line is shuffled.
+    """
+    known = {
+        "sls_prd_key": bronze[PRODUCTS].select(product_number(F.col("prd_key"))),
+        "sls_cust_id": bronze[CUSTOMERS].select("cst_id"),
+    }
+
+    def unknown(key: str) -> DataFrame:
+        keys = unknown_keys(bronze[SALES], key, known[key])
+        return lookup_table(keys.selectExpr(f"{key} AS _{key}", f"true AS {key}_unknown"))
+
+    lines = clean_sales(bronze[SALES])
+    for key, table in zip(known, run_together(lines.sparkSession, unknown, known), strict=True):
+        lines = lines.join(table, F.expr(f"{key} <=> _{key}"), "left")
     rules = {
         "order_number": F.isnull("sls_ord_num"),
         "order_date": F.isnull("sls_order_dt"),
         "date_sequence": out_of_sequence(),
         "measures": measures_conflict(*sales_measures()),
-        "product": F.isnull("known_product"),
-        "customer": F.isnull("known_customer"),
+        "product": F.col("sls_prd_key_unknown"),
+        "customer": F.col("sls_cust_id_unknown"),
     }
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
     return lines.select(*SALES.columns, reasons.alias("reasons"))
 
 
 def quarantine_sales(warehouse: Warehouse, bronze: Layer) -> tuple[VersionedTable, VersionedTable]:
-    """Replace the tables ``accepted_sales`` and ``quarantined_sales``, in a single pass."""
+    """Replace the tables ``accepted_sales`` and ``quarantined_sales``. Writing each on its own spares a sort."""
     judged = with_reasons(bronze)
     accepted = warehouse.table(VersionedTable, SILVER, "accepted_sales", silver_schema(SALES))
     quarantined = warehouse.table(VersionedTable, SILVER, "quarantined_sales", judged.schema)
-    staged = quarantined.stage(judged.withColumn("accepted", F.col("reasons") == ""), "accepted")
-    commit_together({accepted: staged / "accepted=true", quarantined: staged / "accepted=false"})
+    rows = {accepted: judged.where("reasons = ''"), quarantined: judged.where("reasons != ''")}
+    commit_together(dict(run_together(warehouse.spark, lambda table: (table, table.stage(rows[table])), rows)))
     return accepted, quarantined
