@@ -2,18 +2,22 @@
 
 import re
 from datetime import date, timedelta
+from types import SimpleNamespace
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import frame, settings
+from tests.support import assert_matches_sql, frame, local_path, reopened, settings
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import SALES
 from tillhouse.incremental.sales import open_keyed_sales
 from tillhouse.models.duplicates import likely_duplicates
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators import sizing
+from tillhouse.plans.bronze import seed_bronze
+from tillhouse.plans.silver import refresh_silver
 from tillhouse.sources.extracts import list_files, read_extract, write_extract
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import read_feed
@@ -149,3 +153,56 @@ def test_quarantine_shuffles_no_line_while_few_keys_are_unknown(spark, awkward,
         JOBS["sales_quarantine"](spark, awkward)
         assert not steps(written, "Exchange", "sls_ord_num")
     assert sum("sls_ord_num" in rows.columns for rows in written) == 2
+
+
+def test_published_sales_are_shuffled_only_by_customer_while_the_products_fit_in_memory(spark, awkward):
+    with settings(spark, {BROADCAST_BYTES: 1}):
+        sales = JOBS["warehouse_end_to_end"](spark, awkward)
+        shuffles = steps([sales], "Exchange", "sls_ord_num") + steps([sales], "Exchange", "order_number")
+        keys = [re.search(r"hashpartitioning\((\w+)", shuffle.text)[1] for shuffle in shuffles]
+        assert keys == ["sls_cust_id", "customer_key"]
+        assert not any(shuffle.columns & {"sls_prd_key", "product_number", "category"} for shuffle in shuffles)
+        assert not steps([sales], "Sort", "sls_ord_num") + steps([sales], "Sort", "order_number")
+        assert_matches_sql(sales, "warehouse_end_to_end", awkward)
+
+
+def test_a_table_is_broadcast_or_hashed_only_if_its_rows_fit_however_small_its_files(spark, monkeypatch):
+    def hint(length, prefer_broadcast=True):
+        table = spark.range(1000).selectExpr("id", f"repeat('x', {length}) AS name")
+        return sizing.join_hint(table, 2000, prefer_broadcast=prefer_broadcast)
+
+    monkeypatch.setattr(sizing, "MOST_BROADCAST_BYTES", 1 << 20)
+    monkeypatch.setattr(sizing, "HASH_TABLE_BYTES_PER_TASK", 1 << 20)
+    assert hint(10) is None
+    with settings(spark, {BROADCAST_BYTES: 1000}):
+        assert [hint(10), hint(1000), hint(10_000)] == ["BROADCAST", "SHUFFLE_HASH", None]
+        assert hint(10, prefer_broadcast=False) == "SHUFFLE_HASH"
+    with settings(spark, {BROADCAST_BYTES: -1}):
+        assert hint(10) == "SHUFFLE_HASH"
+
+
+@pytest.mark.parametrize(
+    "master, memory, megabytes",
+    [
+        ("local[4]", {}, 256),
+        ("local[4]", {"spark.driver.memory": "6g"}, 1536),
+        ("yarn", {"spark.driver.memory": "6g", "spark.executor.memory": "2048"}, 512),
+        ("yarn", {"spark.driver.memory": "2G", "spark.executor.memory": "6g"}, 512),
+        ("local", {"spark.driver.memory": "6g", "spark.driver.maxResultSize": "50m"}, 100),
+        ("local", {"spark.driver.memory": "64g", "spark.driver.maxResultSize": "0"}, 2048),
+    ],
+)
+def test_the_tightest_memory_setting_bounds_a_broadcast(master, memory, megabytes):
+    session = SimpleNamespace(conf={BROADCAST_BYTES: "10MB", **memory}, sparkContext=SimpleNamespace(master=master))
+    assert sizing.broadcast_room(session) == megabytes << 20
+
+
+def test_order_lines_are_stored_with_the_stronger_codec_by_later_sessions_too(spark, warehouse, awkward):
+    seed_bronze(warehouse, {SALES: read_feed(spark, awkward, SALES)})
+    warehouse.silver(SALES)
+    later = reopened(warehouse)
+    later.open_tables()
+    refresh_silver(later, {SALES: later.bronze(SALES).read()})
+    for table in (later.bronze(SALES), later.silver(SALES)):
+        files = [pq.read_metadata(local_path(file)) for file in table.read().inputFiles()]
+        assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
