@@ -9,15 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_matches_sql, frame, local_path, reopened, settings
+from tests.support import assert_matches_sql, assert_same_rows, frame, local_path, physical_plan, reopened, settings
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import SALES
 from tillhouse.incremental.sales import open_keyed_sales
 from tillhouse.models.duplicates import likely_duplicates
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators import sizing
+from tillhouse.operators.profiles import CellCounter
 from tillhouse.plans.bronze import seed_bronze
-from tillhouse.plans.silver import refresh_silver
+from tillhouse.plans.silver import CLEANED_ROW_BY_ROW, clean_feed, refresh_silver
 from tillhouse.sources.extracts import list_files, read_extract, write_extract
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import read_feed
@@ -122,6 +123,28 @@ def test_the_rows_of_one_large_task_are_extracted_in_several_parts(spark, tmp_pa
     assert read_extract(source, SALES, quoted_line_breaks=True).count() == 300_000
 
 
+def test_a_first_load_does_not_read_the_bronze_order_lines_again_to_count_them(spark, warehouse, awkward):
+    counts = JOBS["warehouse_first_load"](spark, awkward, warehouse)
+    read_again = set(re.findall(r"/bronze/(\w+)/", " ".join(counts.inputFiles())))
+    assert read_again == {"crm_cust_info", "crm_prd_info"}
+    assert_matches_sql(counts, "warehouse_first_load", awkward)
+
+
+@pytest.mark.parametrize("feed", CLEANED_ROW_BY_ROW, ids=lambda feed: feed.table)
+def test_feeds_that_are_counted_while_they_are_cleaned_need_no_shuffle(spark, awkward, feed):
+    assert "Exchange" not in physical_plan(clean_feed(feed, read_feed(spark, awkward, feed)))
+
+
+@pytest.mark.parametrize(
+    "rows, counts",
+    [([], (0, 0, 0, 0)), ([(1, "n/a"), (1, "n/a"), (None, None), (2, ""), (None, " \U0001f600")], (5, 3, 2, 8))],
+)
+def test_cells_are_counted_as_they_are_read_whatever_the_write_makes_of_them(spark, tmp_path, rows, counts):
+    counter = CellCounter(frame(spark, rows, "id long, name string"))
+    counter.rows.dropna().selectExpr("upper(name) AS name").write.parquet(str(tmp_path / "names"))
+    assert_same_rows(counter.counts(), [counts])
+
+
 def test_restatements_shuffle_only_the_keys_dates_and_amounts_of_lines(spark, awkward, written):
     with settings(spark, {BROADCAST_BYTES: -1}):
         moves = JOBS["sales_restatements"](spark, awkward)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import UNKNOWN
@@ -31,16 +31,36 @@ def null_cells(columns: Iterable[str]) -> Column:
     return _row_sum(f"int({column} IS NULL)" for column in columns)
 
 
-def cell_counts(rows: DataFrame, *by: str) -> DataFrame:
-    """One row per value of ``by`` that counts rows, null cells, cells saying ``n/a`` and code points of text."""
-    cells = rows.drop(*by)
+def _cell_totals(cells: DataFrame) -> list[Column]:
     texts = [name for name, data_type in cells.dtypes if data_type == "string"]
-    return rows.groupBy(*by).agg(
+    return [
         F.count("*").alias("row_count"),
         total(null_cells(cells.columns)).alias("null_values"),
         total(_row_sum(f"int({text} <=> '{UNKNOWN}')" for text in texts)).alias("unknown_values"),
         total(_row_sum(f"coalesce(length({text}), 0)" for text in texts)).alias("text_chars"),
-    )
+    ]
+
+
+def cell_counts(rows: DataFrame, *by: str) -> DataFrame:
+    """One row per value of ``by`` that counts rows, null cells, cells saying ``n/a`` and code points of text."""
+    return rows.groupBy(*by).agg(*_cell_totals(rows.drop(*by)))
+
+
+class CellCounter:
+    """Takes a table's :func:`cell_counts` while its ``rows`` are read for a write, which spares a scan.
+
+    The write must read all of ``rows`` and shuffle nothing. Ahead of a shuffle, Spark would count a task
+    again each time that it is run again.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self._observation = Observation()
+        self.rows = table.observe(self._observation, *_cell_totals(table))
+
+    def counts(self) -> DataFrame:
+        """The one row of counts. Waits until the write is done."""
+        figures = ", ".join(f"{value}L AS {name}" for name, value in self._observation.get.items())
+        return self.rows.sparkSession.sql(f"SELECT {figures}")
 
 
 def _per_column(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
