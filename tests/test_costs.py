@@ -115,6 +115,13 @@ def test_the_cube_groups_orders_in_tasks_sized_by_their_number(spark, awkward, w
     assert shuffles and all(SIZED_BY_ROWS in shuffle.text for shuffle in shuffles)
 
 
+def test_the_cube_shuffles_the_joined_lines_once_and_without_buyer_or_day(spark, awkward, written):
+    cube = JOBS["sales_cube"](spark, awkward)
+    (shuffle,) = steps([*written, cube], "Exchange", "order_number")
+    assert not shuffle.columns & {"customer_id", "order_date"}
+    assert not any("order_number" in rows.columns for rows in written)
+
+
 def test_the_rows_of_one_large_task_are_extracted_in_several_parts(spark, tmp_path):
     lines = spark.range(300_000, numPartitions=1).selectExpr(*(f"id AS {name}" for name in SALES.columns))
     source = Folder(spark, str(tmp_path))

@@ -86,6 +86,19 @@ def test_an_order_of_two_categories_counts_once_in_their_subtotal(spark, tmp_pat
     assert cells[7, None, None, None] == (4, 36, 5, 2)
 
 
+def test_an_order_counts_once_across_its_buyers_years_and_repeated_lines(spark, tmp_path):
+    scattered = [line(), line(), line(20240102), line(20230101, buyer=2), line(None, product=None, buyer=None)]
+    unnumbered = [line(order=None), line(order=None), line(None, order=None, product="B1", buyer=None)]
+    cube = report(spark, tmp_path, "sales_cube", *scattered, *unnumbered, line(order=""), line(order=" "))
+    cells = {row[:4]: (row.line_count, row.order_count) for row in cube.collect()}
+    assert cells[0, 2024, "Germany", "Tents"] == (7, 3)
+    assert cells[0, 2023, "Peru", "Tents"] == cells[0, None, None, None] == (1, 1)
+    assert cells[0, None, None, "Boots"] == (1, 0)
+    assert cells[3, None, None, None] == (2, 1)
+    assert cells[6, None, None, "Tents"] == (8, 3)
+    assert cells[7, None, None, None] == (10, 3)
+
+
 def test_lead_times_take_the_first_day_that_reaches_each_percentile(spark, tmp_path):
     lines = [line(shipped=20240101 + days, due=20240104) for days in (0, 1, 3, 20)] + [line(shipped=20231231), line()]
     lead_times = report(spark, tmp_path, "shipping_lead_times", *lines)

sales_cube: shuffle the joined lines by order only once

Symptom: The cube shuffled about ten times the bytes that it read.
Evidence: Of 815 MB at ten times sf0.1, 213 MB dealt the joined lines by order, buyer and day, and 103 MB dealt their 4,371,508 stored sums again by order alone.
Fix: Lines are dealt once, by order number and without buyer or day, and each order gives its sums and its set of cells where it lands; lines without a number are still spread, and a task takes half as many lines as it holds them twice.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 768 -> 607 s, shuffle 5.48 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.81 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 3337 -> 2601 s, shuffle 56.43 -> 40.64 GB, spill 0.90 -> 0.00 GB, read 8.60 -> 4.86 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 743 -> 613 s, shuffle 5.74 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.80 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -8,10 +8,10 @@ no more than one that does not.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import SALES, Layer
@@ -71,9 +71,20 @@ class Star:
             sales = sales.join(lookup, dimension.natural_key, "left").withColumns(multiplied).drop("matches")
         return sales
 
-    def sales_by_order(self, *attributes: str) -> DataFrame:
-        """The rows of :meth:`sales_with` in tasks of bounded size, for reports that keep something per order."""
-        return spread(self.sales_with(*attributes), self.silver[SALES].count(), *ORDER_KEYS)
+    def sales_by_order(
+        self,
+        *attributes: str,
+        derived: Mapping[str, Column] | None = None,
+        keys: Sequence[str] = ORDER_KEYS,
+        weight: int = 1,
+    ) -> DataFrame:
+        """The rows of :meth:`sales_with` in tasks of bounded size, for reports that keep something per order.
+
+        The ``derived`` columns are added first, and rows with equal ``keys`` then share a task. A row counts
+        ``weight`` times towards the size of its task.
+        """
+        sales = self.sales_with(*attributes).withColumns(dict(derived or {}))
+        return spread(sales, weight * self.silver[SALES].count(), *keys)
 
     def _matches(self, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
         """How many dimension rows there are per natural key and value of the wanted columns."""

@@ -16,13 +16,14 @@ from tillhouse.functions.dates import int_to_date, month_label
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import look_up, stack
 from tillhouse.operators.profiles import distinct_sketch
-from tillhouse.operators.sizing import spread
 from tillhouse.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS
 from tillhouse.plans.silver import clean_sales
-from tillhouse.plans.star import MEASURES, ORDER_KEYS, Star
+from tillhouse.plans.star import MEASURES, Star
 from tillhouse.sources.scratch import materialize
 
 CUBE_AXES = ("order_year", "country", "category")
+# Only lines without an order number have a lane, which keeps them from all going to one task.
+WHOLE_ORDER = ("order_number", "lane")
 
 
 def _order_month() -> Column:
@@ -53,34 +54,53 @@ def monthly_trends(star: Star) -> DataFrame:
     )
 
 
-def _order_patterns(sales: DataFrame) -> DataFrame:
-    """Group the orders by the set of cube cells they touch: one row per ``pattern`` and cell, with its ``orders``.
+def _measure_sums() -> list[Column]:
+    return [F.sum(measure).alias(measure) for measure in MEASURES]
+
+
+def _order_cells(lines: DataFrame) -> DataFrame:
+    """The sums per order and cube cell. The first row of each order also lists all the ``cells`` that it touches.
 
     An order cannot touch more cells than the cube has, however many lines it has.
     """
+    cells = F.arrays_zip(*(F.col(f"parts.{axis}").alias(axis) for axis in CUBE_AXES))
     return (
-        spread(sales.dropna(subset="order_number"), sales.count(), "order_number")
-        .groupBy("order_number")
-        .agg(F.sort_array(F.collect_set(F.struct(*CUBE_AXES))).alias("cells"))
-        .groupBy("cells")
-        .agg(F.min("order_number").alias("pattern"), F.count("*").alias("orders"))
-        .select("pattern", "orders", F.inline("cells"))
+        lines.groupBy(*WHOLE_ORDER, *CUBE_AXES)
+        .agg(*_measure_sums())
+        .groupBy(*WHOLE_ORDER)
+        .agg(F.sort_array(F.collect_list(F.struct(*CUBE_AXES, *MEASURES))).alias("parts"))
+        .select("*", F.posexplode("parts").alias("place", "part"))
+        .select("part.*", F.when(F.expr("place = 0 AND order_number IS NOT NULL"), cells).alias("cells"))
     )
 
 
+def _order_patterns(sales: DataFrame) -> DataFrame:
+    """The sets of cube cells that orders touch: one row per ``pattern`` and cell, with its ``orders``."""
+    return sales.dropna(subset="cells").select("pattern", "orders", F.inline("cells"))
+
+
 def cube(star: Star) -> DataFrame:
     """Sales by year, country and category with all subtotals.
 
     ``rolled_up`` tells a subtotal from an unknown value: it adds 4 where years are summed over,
     2 for countries and 1 for categories.
 
-    A plain cube with a distinct count would shuffle every line eight times. Here the lines are joined
-    and summed once, per order and cell. Only the totals per cell and the few patterns that orders form are
-    expanded, and a pattern counts once per subtotal.
+    A plain cube with a distinct count would shuffle every line eight times. Here the joined lines are
+    shuffled once, by order, and each order is summed up where it lands. Only the totals per cell and the few
+    patterns that orders form are expanded, and a pattern counts once per subtotal.
     """
-    sums = [F.sum(measure).alias(measure) for measure in MEASURES]
-    lines = star.sales_by_order("country", "category").withColumn("order_year", F.year("order_date"))
-    sales = materialize(lines.groupBy(*ORDER_KEYS, *CUBE_AXES).agg(*sums).select("order_number", *CUBE_AXES, *MEASURES))
+    sums = _measure_sums()
+    lane = F.when(F.isnull("order_number"), F.hash("customer_id", "order_date"))
+    lines = star.sales_by_order(
+        "country",
+        "category",
+        derived={"order_year": F.year("order_date"), "lane": lane},
+        keys=WHOLE_ORDER,
+        # A task holds its rows twice: by order and cell, and by order.
+        weight=2,
+    )
+    totals = _order_cells(lines).groupBy(*CUBE_AXES, "cells").agg(*sums, F.count("cells").alias("orders"))
+    sales = materialize(totals.withColumn("pattern", F.monotonically_increasing_id()))
     subtotals = [["pattern", *axes] for size in range(len(CUBE_AXES) + 1) for axes in combinations(CUBE_AXES, size)]
     return (
         stack([sales.groupBy(*CUBE_AXES).agg(*sums), _order_patterns(sales)])
