@@ -122,6 +122,18 @@ def test_the_cube_shuffles_the_joined_lines_once_and_without_buyer_or_day(spark,
     assert not any("order_number" in rows.columns for rows in written)
 
 
+def test_the_cube_sheds_the_product_number_before_it_shuffles_by_customer(spark, awkward, written):
+    with settings(spark, {BROADCAST_BYTES: -1}):
+        cube = JOBS["sales_cube"](spark, awkward)
+        shuffles = steps([*written, cube], "Exchange", "order_number")
+        assert [shuffle.columns & {"product_number", "country"} for shuffle in reversed(shuffles)] == [
+            {"product_number"},
+            set(),
+            {"country"},
+        ]
+        assert_matches_sql(cube, "sales_cube", awkward)
+
+
 def test_the_rows_of_one_large_task_are_extracted_in_several_parts(spark, tmp_path):
     lines = spark.range(300_000, numPartitions=1).selectExpr(*(f"id AS {name}" for name in SALES.columns))
     source = Folder(spark, str(tmp_path))

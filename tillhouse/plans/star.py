sales_cube: join products before customers

Symptom: With both dimensions too large to broadcast, the shuffle between the cube's two joins was its largest.
Evidence: At ten times sf0.1 it wrote 231 of 682 MB, as every line carried both its product number and its country as text.
Fix: Products are joined first, so the product number is dropped after one shuffle and the country is added only ahead of the last; nothing more is broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 768 -> 607 s, shuffle 5.48 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.81 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 3337 -> 2601 s, shuffle 56.43 -> 40.64 GB, spill 0.90 -> 0.00 GB, read 8.60 -> 4.86 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 743 -> 613 s, shuffle 5.74 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.80 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -74,6 +74,7 @@ class Star:
     def sales_by_order(
         self,
         *attributes: str,
+        through: Sequence[Dimension] = DIMENSIONS,
         derived: Mapping[str, Column] | None = None,
         keys: Sequence[str] = ORDER_KEYS,
         weight: int = 1,
@@ -83,7 +84,7 @@ class Star:
         The ``derived`` columns are added first, and rows with equal ``keys`` then share a task. A row counts
         ``weight`` times towards the size of its task.
         """
-        sales = self.sales_with(*attributes).withColumns(dict(derived or {}))
+        sales = self.sales_with(*attributes, through=through).withColumns(dict(derived or {}))
         return spread(sales, weight * self.silver[SALES].count(), *keys)
 
     def _matches(self, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:

@@ -94,6 +94,8 @@ def cube(star: Star) -> DataFrame:
     lines = star.sales_by_order(
         "country",
         "category",
+        # Products first: their number is the wider key, and so travels through one shuffle only.
+        through=[DIM_PRODUCTS, DIM_CUSTOMERS],
         derived={"order_year": F.year("order_date"), "lane": lane},
         keys=WHOLE_ORDER,
         # A task holds its rows twice: by order and cell, and by order.
