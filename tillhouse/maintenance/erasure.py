@@ -12,6 +12,7 @@ from tillhouse.functions.dates import date_to_int, int_to_date
 from tillhouse.operators.joins import stack
 from tillhouse.plans import gold
 from tillhouse.plans.bronze import LINEAGE
+from tillhouse.plans.full_run import rebuild_from_bronze
 from tillhouse.plans.silver import clean_feed, refresh_silver
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import run_together
@@ -37,9 +38,14 @@ def lapsed_ids(warehouse: Warehouse, cutoff: date) -> DataFrame:
     return materialize(last_seen.where(F.isnull("day") | (F.col("day") < cutoff)).select("cst_id"))
 
 
-def erase(warehouse: Warehouse, ids: DataFrame, as_of: date | None = None) -> list[Folder]:
+def erase(
+    warehouse: Warehouse, ids: DataFrame, as_of: date | None = None, *, rebuild_all: bool = False
+) -> list[Folder]:
     """Blank the CRM records of the distinct ``ids``, drop the ERP rows of numbers that only they use, and rebuild.
 
+    Only the customers' tables are rebuilt, unless ``rebuild_all`` asks for all of silver and gold. Use that
+    when bronze has new rows: a rebuild ahead of the erasure would build the customers' tables twice.
+
     Old versions that this ``warehouse`` object wrote are removed. The library deletes nothing from other
     runs, so it returns the folders that may still hold the data: older versions, the text of uploads, and
     tables of merges and streams. Erasure is complete once the operator has cleared those.
@@ -56,7 +62,10 @@ def erase(warehouse: Warehouse, ids: DataFrame, as_of: date | None = None) -> li
         return cleaned.join(numbers, "cid", "left_anti").select("raw.*")
 
     run_together(warehouse.spark, lambda feed: warehouse.bronze(feed).rewrite(remaining(feed)), bronze)
-    refresh_silver(warehouse, {feed: warehouse.bronze(feed).read() for feed in bronze}, as_of)
+    if rebuild_all:
+        rebuild_from_bronze(warehouse, as_of)
+    else:
+        refresh_silver(warehouse, {feed: warehouse.bronze(feed).read() for feed in bronze}, as_of)
     gold.refresh_stored_star(warehouse)
     return _release_old_copies(warehouse)
 
