@@ -9,7 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, local_path, physical_plan, reopened, settings
+from tests.support import (
+    add_to_data_dir,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    local_path,
+    physical_plan,
+    reopened,
+    settings,
+)
 from tillhouse.catalog import JOBS
 from tillhouse.feeds import SALES
 from tillhouse.incremental.sales import open_keyed_sales
@@ -115,6 +124,17 @@ def test_the_cube_groups_orders_in_tasks_sized_by_their_number(spark, awkward, w
     assert shuffles and all(SIZED_BY_ROWS in shuffle.text for shuffle in shuffles)
 
 
+@pytest.mark.parametrize("lines, tasks", [(90, 180), (150, 200), (201, 402)])
+def test_smaller_tasks_never_make_the_cube_buffer_a_shuffle_that_could_be_streamed(
+    spark, tmp_path, monkeypatch, written, lines, tasks
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    orders = [(f"O{n}", "X1", 1, 20240101, None, None, 5, 1, 5) for n in range(lines)]
+    JOBS["sales_cube"](spark, add_to_data_dir(tmp_path, {SALES.table: orders}))
+    (shuffle,) = steps(written, "Exchange", "order_number")
+    assert f", {tasks}), {SIZED_BY_ROWS}" in shuffle.text
+
+
 def test_the_cube_shuffles_the_joined_lines_once_and_without_buyer_or_day(spark, awkward, written):
     cube = JOBS["sales_cube"](spark, awkward)
     (shuffle,) = steps([*written, cube], "Exchange", "order_number")

sales_cube: keep smaller tasks from buffering the order shuffle

Symptom: From 50 million lines on, the cube's half-size tasks made the join ahead of them hold its whole output in memory.
Evidence: In a local run at 100 times sf0.1 the shuffle had 242 tasks, over the 200 that Spark streams to, and the event log showed 268 MB in a join task.
Fix: The extra tasks stop at Spark's limit unless the lines alone need more; beyond it the number of tasks grows with the lines as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 768 -> 607 s, shuffle 5.48 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.81 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 3337 -> 2601 s, shuffle 56.43 -> 40.64 GB, spill 0.90 -> 0.00 GB, read 8.60 -> 4.86 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 743 -> 613 s, shuffle 5.74 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.80 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -26,6 +26,15 @@ def tasks_for(spark: SparkSession, count: float) -> int:
     return max(math.ceil(count / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
+def weighted_count(spark: SparkSession, count: int, weight: int) -> int:
+    """``count`` times ``weight``, or less if the weight alone would turn a streamed shuffle into a buffered one.
+
+    Spark streams rows to only so many tasks. For more, each sender first gathers all its output in memory.
+    """
+    streamed = ROWS_PER_TASK * int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return weight * count if count > streamed else min(weight * count, streamed)
+
+
 def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """Shuffle about ``count`` rows by ``keys`` into tasks of bounded size, ahead of grouping them.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import SALES, Layer
-from tillhouse.operators.sizing import lookup_table, spread
+from tillhouse.operators.sizing import lookup_table, spread, weighted_count
 from tillhouse.plans.gold import DIMENSIONS, Dimension, fact_rows
 from tillhouse.session import run_together
 
@@ -82,10 +82,10 @@ class Star:
         """The rows of :meth:`sales_with` in tasks of bounded size, for reports that keep something per order.
 
         The ``derived`` columns are added first, and rows with equal ``keys`` then share a task. A row counts
-        ``weight`` times towards the size of its task.
+        up to ``weight`` times towards the size of its task.
         """
         sales = self.sales_with(*attributes, through=through).withColumns(dict(derived or {}))
-        return spread(sales, weight * self.silver[SALES].count(), *keys)
+        return spread(sales, weighted_count(self.spark, self.silver[SALES].count(), weight), *keys)
 
     def _matches(self, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
         """How many dimension rows there are per natural key and value of the wanted columns."""
