@@ -7,7 +7,10 @@ from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import (
     add_to_data_dir,
@@ -184,6 +187,12 @@ def test_cells_are_counted_as_they_are_read_whatever_the_write_makes_of_them(spa
     assert_same_rows(counter.counts(), [counts])
 
 
+def test_a_model_can_be_applied_after_cells_were_counted_in_the_same_session(spark, tmp_path):
+    CellCounter(spark.range(4)).rows.write.parquet(str(tmp_path / "ids"))
+    examples = spark.range(4).select(F.expr("id DIV 2 AS label"), array_to_vector(F.array("id")).alias("features"))
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 4
+
+
 def test_restatements_shuffle_only_the_keys_dates_and_amounts_of_lines(spark, awkward, written):
     with settings(spark, {BROADCAST_BYTES: -1}):
         moves = JOBS["sales_restatements"](spark, awkward)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.codes import UNKNOWN
 from tillhouse.functions.measures import total
+from tillhouse.session import in_own_session
 
 # A mergeable sketch of a column's distinct non-null values. Its 2**14 HyperLogLog buckets give a
 # standard error of about 0.8%. Values are hashed first: the sketch takes no dates and skips empty text.
@@ -54,13 +55,15 @@ class CellCounter:
     """
 
     def __init__(self, table: DataFrame) -> None:
+        self._spark = table.sparkSession
         self._observation = Observation()
-        self.rows = table.observe(self._observation, *_cell_totals(table))
+        # A session that has observed can no longer be serialized, and MLlib's fitted models carry theirs along.
+        self.rows = in_own_session(table).observe(self._observation, *_cell_totals(table))
 
     def counts(self) -> DataFrame:
         """The one row of counts. Waits until the write is done."""
         figures = ", ".join(f"{value}L AS {name}" for name, value in self._observation.get.items())
-        return self.rows.sparkSession.sql(f"SELECT {figures}")
+        return self._spark.sql(f"SELECT {figures}")
 
 
 def _per_column(rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:

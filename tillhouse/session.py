@@ -6,9 +6,10 @@ import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -39,6 +40,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def in_own_session(rows: DataFrame) -> DataFrame:
+    """``rows`` in a copy of their session, with the same settings, for work that would leave its mark on it."""
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()).table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``work`` for all items at once, so small tables don't queue behind large ones.
 
